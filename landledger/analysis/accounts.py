@@ -1,0 +1,84 @@
+"""Land accounts over all classes, per municipality and per state."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from landledger.functions.classes import class_at_level, is_change
+from landledger.functions.numbers import or_zero, ratio, sum_if
+from landledger.model import FLOW_GRAIN, LandModel
+from landledger.operators.joins import lookup
+from landledger.operators.reshape import sum_years, unpivot_years, year_column
+from landledger.schemas import CLASS_LEVELS
+from landledger.study import Study
+
+
+def class_accounts(flows: DataFrame) -> DataFrame:
+    """Book summed flows on both their classes, as hectares kept, gained and lost per period."""
+    sides = F.explode(F.array_distinct(F.array("class_from", "class_to")))
+    is_gain = is_change() & (F.col("class_name") == F.col("class_to"))
+    is_loss = is_change() & (F.col("class_name") == F.col("class_from"))
+    return (
+        flows.withColumn("class_name", sides)
+        .groupBy("geocode", "period", "class_name")
+        .agg(
+            or_zero(sum_if(~is_change())).alias("kept_ha"),
+            or_zero(sum_if(is_gain)).alias("gained_ha"),
+            or_zero(sum_if(is_loss)).alias("lost_ha"),
+        )
+        .withColumn("net_ha", F.col("gained_ha") - F.col("lost_ha"))
+    )
+
+
+def state_matrix(model: LandModel) -> DataFrame:
+    """Pool the flows per state, with the share of each origin that went to each destination."""
+    from_origin = F.sum("area_ha").over(Window.partitionBy("state", "period", "class_from"))
+    return (
+        model.flows()
+        .groupBy("state", *FLOW_GRAIN)
+        .agg(F.sum("area_ha").alias("area_ha"), F.count("*").alias("geocodes"))
+        .withColumn("origin_share", ratio(F.col("area_ha"), from_origin))
+    )
+
+
+def transition_reach(model: LandModel, sketch_bits: int = 14) -> DataFrame:
+    """Estimate how many municipalities show each change, per period and, with a null period, ever.
+
+    Each period keeps a HyperLogLog sketch of ``2 ** sketch_bits`` registers. The figure over all
+    periods merges those sketches instead of reading the flows again.
+    """
+    per_period = (
+        model.flows(is_change() & (F.col("area_ha") > 0))
+        .groupBy("class_from", "class_to", "period")
+        .agg(
+            F.sum("area_ha").alias("area_ha"),
+            F.hll_sketch_agg("geocode", sketch_bits).alias("sketch"),
+        )
+    )
+    # A sketch united with itself forgets the order of its input, so the estimate is repeatable.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return (
+        per_period.withColumn("period", F.explode(F.array("period", F.lit(None))))
+        .groupBy("class_from", "class_to", "period")
+        .agg(F.sum("area_ha").alias("area_ha"), F.hll_union_agg("sketch").alias("sketch"))
+        .select("class_from", "class_to", "period", "area_ha", estimate.alias("approx_geocodes"))
+    )
+
+
+def hierarchy_rollup(sheet: DataFrame, municipalities: DataFrame, study: Study) -> DataFrame:
+    """Total the coverage sheets per state and year at every level of the class hierarchy.
+
+    This reads the sheets, not the stocks, because a class may be filed under several parents.
+    The levels and years are unfolded last, when a few rows per state are all that is left.
+    """
+    years = study.years
+    rows = sheet.select("geocode", *CLASS_LEVELS, *map(year_column, years))
+    in_state = lookup(rows, municipalities.select("geocode", "state"), ["geocode"])
+    labels = F.array(*(class_at_level(depth) for depth in range(len(CLASS_LEVELS))))
+    by_level = (
+        sum_years(in_state, ["state", *CLASS_LEVELS], years)
+        .select("*", F.posexplode(labels).alias("class_level", "label"))
+        .where(F.col("label").isNotNull())
+    )
+    totals = unpivot_years(sum_years(by_level, ["state", "class_level", "label"], years), years)
+    whole_level = F.sum("area_ha").over(Window.partitionBy("state", "class_level", "year"))
+    return totals.withColumn("area_share", ratio(F.col("area_ha"), whole_level))

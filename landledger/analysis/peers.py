@@ -1,0 +1,55 @@
+"""Comparison groups: each city together with the cities of its state nearest in population."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landledger.model import LandModel
+from landledger.operators.joins import lookup
+from landledger.operators.ordered import with_nearest
+
+
+def comparison_groups(municipalities: DataFrame, peer_count: int) -> DataFrame:
+    """List the group of every municipality.
+
+    Returns:
+        ``anchor_geocode``, ``peer_rank``, the member's ``geocode`` and its ``population_gap``.
+        Rank 0 is the anchor itself. Peers follow by gap, ties to the lower geocode.
+    """
+    places = municipalities.select("geocode", "state", "population")
+    itself = F.struct(F.lit(0).cast("bigint").alias("gap"), F.col("geocode"))
+    members = F.posexplode(F.array_prepend("nearest", itself)).alias("peer_rank", "member")
+    return (
+        with_nearest(places, "geocode", "state", "population", peer_count)
+        .select(F.col("geocode").alias("anchor_geocode"), members)
+        .selectExpr("anchor_geocode", "peer_rank", "member.geocode", "member.gap AS population_gap")
+    )
+
+
+def population_peers(municipalities: DataFrame, peer_count: int) -> DataFrame:
+    """List every municipality's peers, without the municipality itself."""
+    groups = comparison_groups(municipalities, peer_count)
+    return groups.where(F.col("peer_rank") > 0).withColumnRenamed("geocode", "peer_geocode")
+
+
+def anchor_group(municipalities: DataFrame, anchor: int, peer_count: int) -> DataFrame:
+    """List the geocodes of one anchor's group, by a top-k scan. An absent anchor has none."""
+    is_anchor = F.col("geocode") == anchor
+    target = municipalities.where(is_anchor).select(F.struct("state", "population")).scalar()
+    return (
+        municipalities.withColumn("anchor", target)
+        .where(F.col("state") == F.col("anchor.state"))
+        .withColumn("gap", F.abs(F.col("population") - F.col("anchor.population")))
+        .orderBy(~is_anchor, "gap", "geocode")
+        .limit(peer_count + 1)
+        .select("geocode")
+    )
+
+
+def in_every_group(model: LandModel, figures: DataFrame, how: str = "inner") -> DataFrame:
+    """Show each municipality's ``figures`` once in every group that it belongs to.
+
+    Where many cities tie in population, the same few are everyone's peers, so this join is skewed.
+    With ``how="left"``, members without figures stay.
+    """
+    groups = comparison_groups(model.municipalities, model.study.peer_count)
+    return lookup(groups.drop("population_gap"), figures, ["geocode"], how)
