@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return, for DuckDB over the source tables.
 
 Each package keeps them in its ``sql`` folder, one file per result. They favour the obvious over
-the fast, so they serve as documentation and as an independent check on the Spark jobs. A first
-line like ``-- uses: flows, groups`` names the other files that a statement selects from.
+the fast, so they serve as documentation and as an independent check on the Spark jobs. Opening
+lines like ``-- uses: flows, decades`` name the other files that a statement selects from.
 """
 
 from pathlib import Path
@@ -26,7 +26,7 @@ def definition(name: str) -> str:
 
     def add(wanted: str) -> None:
         text = files[wanted].read_text(encoding="utf-8")
-        if text.startswith(_USES):
+        while text.startswith(_USES):
             used, text = text.removeprefix(_USES).split("\n", 1)
             for other in used.split(","):
                 add(other.strip())

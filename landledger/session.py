@@ -1,11 +1,12 @@
 """Starting a Spark session, and small helpers for running jobs on one."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def ship_to_executors(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them.
+
+    Executors then need Python, NumPy and Arrow, but no copy of this library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

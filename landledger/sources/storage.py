@@ -25,6 +25,10 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._path.toString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """List the folder's entries in order. A folder that does not exist has none."""
         if not self._files.exists(self._path):

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -27,6 +28,7 @@ from landledger.operators.constraints import require_constraints
 from landledger.operators.joins import lookup
 from landledger.operators.reshape import union_all
 from landledger.schemas import Table
+from landledger.session import side_by_side
 from landledger.sources.storage import Folder, scratch_folder
 
 MAX_LAYERS = 8
@@ -99,6 +101,10 @@ class Transaction(Snapshot):
         """Make ``rows`` the table's whole content."""
         self._start(table, table.ddl or rows.schema.toDDL(), [self._write(table, rows)])
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables, writing them at the same time."""
+        side_by_side(self.spark, *(partial(self.replace, *item) for item in contents.items()))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` without touching the stored ones."""
         if not self.has(table):
