@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landledger.schemas import AREA
+from landledger.schemas import AREA, PERCENT
 
 _NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _COUNT = r"\A *([0-9]{1,9})(\.[0-9]*)? *\z"
@@ -52,7 +52,7 @@ def percent(part: Column, whole: Column) -> Column:
     """
     nudged = 2000 * part + F.when(part < 0, -F.abs(whole)).otherwise(F.abs(whole))
     whole_steps = nudged - F.try_mod(nudged, 2 * whole)
-    return F.try_divide(whole_steps, 20 * whole).cast("decimal(33,1)")
+    return F.try_divide(whole_steps, 20 * whole).cast(PERCENT)
 
 
 def percent_growth(first: Column, last: Column) -> Column:

@@ -42,6 +42,14 @@ def publish_views(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
     farming.transitions_by_period(model).createOrReplaceTempView("farm_transitions_by_period")
 
 
+def publish_everything(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
+    """Name every stored table, quarantines and reports too, and the views if there is a model."""
+    for table in tables.tables():
+        tables.read(table).createOrReplaceTempView(table.name)
+    if all(map(tables.has, MODEL_TABLES)):
+        publish_views(tables, study)
+
+
 def view_totals(spark: SparkSession) -> DataFrame:
     """Query each published view for its ``row_count`` and its total ``hectares``."""
     return union_all(

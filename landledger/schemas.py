@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 # Hectares are decimals, so that a sum does not depend on the order of its rows.
 AREA = "decimal(38,6)"
+PERCENT = "decimal(33,1)"
 CLASS_LEVELS = tuple(f"class_level_{depth}" for depth in range(5))
 
 

@@ -1,8 +1,12 @@
 """The source tables of a delivery, read with declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landledger.operators.reshape import year_column
 from landledger.schemas import CLASS_LEVELS
@@ -54,6 +58,13 @@ def read_source(
     return reader.parquet(path)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Turn a few rows of Python values into a table that needs no Python worker to be read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """A folder that holds each source table as ``<name>.parquet``, indexed by table name."""

@@ -50,9 +50,9 @@ class Snapshot:
         self._root = root
         self._tables = release["tables"]
 
-    def table_names(self) -> list[str]:
-        """List the stored tables."""
-        return sorted(self._tables)
+    def tables(self) -> list[Table]:
+        """List the stored tables. A name is all that it takes to `read` one."""
+        return [Table(name) for name in sorted(self._tables)]
 
     def folders(self) -> list[str]:
         """List the data folders in use. A retention job may remove those that no reader needs."""
@@ -72,16 +72,17 @@ class Snapshot:
         for layer in reversed(entry["layers"]):
             folders = (f"{self._root}/{folder}" for folder in layer["folders"])
             rows = self.spark.read.schema(entry["schema"]).parquet(*folders)
-            current.append(_without(rows, union_all(upserted), table) if upserted else rows)
+            current.append(_without(rows, union_all(upserted), entry) if upserted else rows)
             if layer["upsert"]:
                 upserted.append(rows)
         return union_all(current)
 
 
-def _without(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
-    if table.key:
-        return rows.join(newer, list(table.key), "left_anti")
-    return lookup(rows, newer.select(*table.slice_key).distinct(), table.slice_key, "left_anti")
+def _without(rows: DataFrame, newer: DataFrame, entry: dict[str, Any]) -> DataFrame:
+    if entry["key"]:
+        return rows.join(newer, entry["key"], "left_anti")
+    slices = newer.select(*entry["slice_key"]).distinct()
+    return lookup(rows, slices, entry["slice_key"], "left_anti")
 
 
 class Transaction(Snapshot):
@@ -149,8 +150,12 @@ class Transaction(Snapshot):
         return folder
 
     def _start(self, table: Table, schema: str, folders: list[str]) -> None:
-        layer = {"folders": folders, "upsert": False}
-        self._tables[table.name] = {"schema": schema, "layers": [layer]}
+        self._tables[table.name] = {
+            "schema": schema,
+            "key": list(table.key),
+            "slice_key": list(table.slice_key),
+            "layers": [{"folders": folders, "upsert": False}],
+        }
 
     def _set_layers(self, table: Table, layers: list[dict[str, Any]]) -> None:
         self._tables[table.name] = {**self._tables[table.name], "layers": layers}
