@@ -1,10 +1,11 @@
 -- uses: farm_shifts
-SELECT there.geocode, there.period,
-       there.class_from AS losing_class, there.class_to AS gaining_class,
-       there.area_ha::DOUBLE AS gross_ha, coalesce(back.area_ha, 0)::DOUBLE AS returned_ha,
-       (there.area_ha - coalesce(back.area_ha, 0))::DOUBLE AS net_ha
-FROM farm_shifts AS there
-LEFT JOIN farm_shifts AS back
-  ON back.geocode = there.geocode AND back.period = there.period
- AND back.class_from = there.class_to AND back.class_to = there.class_from
-WHERE there.area_ha > coalesce(back.area_ha, 0)
+SELECT geocode, period, class_from AS losing_class, class_to AS gaining_class,
+       sum(there)::DOUBLE AS gross_ha, sum(back)::DOUBLE AS returned_ha,
+       sum(there - back)::DOUBLE AS net_ha
+FROM (
+    SELECT geocode, period, class_from, class_to, area_ha AS there, 0 AS back FROM farm_shifts
+    UNION ALL
+    SELECT geocode, period, class_to, class_from, 0, area_ha FROM farm_shifts
+)
+GROUP BY ALL
+HAVING sum(there) > sum(back)

@@ -1,8 +1,8 @@
 -- uses: stocks
 -- Percentages are worked out in whole millionths of a hectare, so that no digit is lost.
 SELECT geocode, year, area_ha, first_ha,
-       CAST((2000 * gain + sign(gain) * abs(base)) // nullif(2 * base, 0) AS DOUBLE) / 10
-           AS growth_pct
+       (2000 * gain + sign(gain) * abs(base)) // nullif(2 * base, 0) AS tenths,
+       tenths / 10 AS growth_pct
 FROM (
     SELECT s.geocode, s.year, s.area_ha, b.area_ha AS first_ha,
            CAST((s.area_ha - b.area_ha) * 1000000 AS HUGEINT) AS gain,

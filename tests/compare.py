@@ -51,3 +51,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         kinds = [_SPARK_TYPES[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, kinds)), result.dtypes
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Collect some columns, or all, as plain tuples in a fixed order."""
+    chosen = result.select(*columns) if columns else result
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
