@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landledger.analysis.peers import in_every_group
 from landledger.functions.classes import is_from_pasture, is_new_urban
-from landledger.functions.numbers import percent, ratio, sum_if
+from landledger.functions.numbers import or_zero, percent, ratio, sum_if
 from landledger.functions.periods import end_year, is_decade, start_year
 from landledger.model import LandModel
 from landledger.operators.reshape import ordered_within, pivot_mean
@@ -47,6 +47,32 @@ def origin_mix(model: LandModel) -> DataFrame:
     return mix.withColumn("share_pct", percent(F.col("area_ha"), F.col("total_ha")))
 
 
+def origin_preference(model: LandModel) -> DataFrame:
+    """Tell whether a city seeks a class out, or merely builds over whatever there is most of.
+
+    ``urbanised_share`` is the part of a class's area at the start of a decade that became urban.
+    ``preference`` divides it by the same share of all non-urban land, so 1 means indifference.
+    """
+    study = model.study
+    sums = [
+        F.sum("area_ha").alias("available_ha"),
+        or_zero(sum_if(is_new_urban(study))).alias("urbanised_ha"),
+    ]
+    open_land = is_decade(study) & (F.col("class_from") != study.urban.label)
+    all_classes = Window.partitionBy("geocode", "period")
+    own = ratio(F.col("urbanised_ha"), F.col("available_ha"))
+    overall = ratio(*(F.sum(area).over(all_classes) for area in ("urbanised_ha", "available_ha")))
+    return model.flows(open_land, ["period", "class_from"], sums).select(
+        "geocode",
+        "period",
+        F.col("class_from").alias("origin_class"),
+        "available_ha",
+        "urbanised_ha",
+        own.alias("urbanised_share"),
+        ratio(own, overall).alias("preference"),
+    )
+
+
 def share_by_period(model: LandModel) -> DataFrame:
     """Give pasture's share of new urban land, per municipality and period."""
     return period_shares(model).select("geocode", "period", *SHARE_COLUMNS)

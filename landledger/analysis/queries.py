@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.analysis import accounts, dashboard, farming, growth, origins, peers, rankings
+from landledger.analysis import dashboard, farming, growth, origins, peers, rankings, regions
 from landledger.model import SourceModel
 from landledger.operators.reshape import as_report
-from landledger.sources.storage import materialize
+from landledger.sources.storage import scratch_folder
 
 
 def population_peers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def growth_matrix_by_peer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's growth curve as one line of text, stored for a charting tool."""
-    return materialize(growth.chart_series(SourceModel(spark, data_dir)), "chart-series")
+    return growth.write_chart_series(SourceModel(spark, data_dir), scratch_folder(spark, "charts"))
 
 
 def endpoint_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def urban_origin_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(origins.origin_mix(SourceModel(spark, data_dir)))
 
 
+def urban_origin_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more, or less, each class was built over than its extent alone would explain."""
+    return as_report(origins.origin_preference(SourceModel(spark, data_dir)))
+
+
 def pasture_share_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each city's new urban land had been pasture, per period."""
     return as_report(origins.share_by_period(SourceModel(spark, data_dir)))
@@ -131,24 +136,24 @@ def farm_net_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hectares that every class kept, gained and lost, per municipality and period."""
-    return as_report(accounts.class_accounts(SourceModel(spark, data_dir).flows()))
+    return as_report(SourceModel(spark, data_dir).accounts())
 
 
 def state_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's class-to-class flows, with the rate at which origins turn into destinations."""
-    return as_report(accounts.state_matrix(SourceModel(spark, data_dir)))
+    return as_report(regions.state_matrix(SourceModel(spark, data_dir)))
 
 
 def approx_transition_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widespread each kind of land change is, in estimated municipalities."""
-    return as_report(accounts.transition_reach(SourceModel(spark, data_dir)))
+    return as_report(regions.transition_reach(SourceModel(spark, data_dir)))
 
 
 def coverage_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's land cover per year, from the coarsest class level to the finest."""
     model = SourceModel(spark, data_dir)
     sheet = model.sources["coverage_sheet"]
-    return as_report(accounts.hierarchy_rollup(sheet, model.municipalities, model.study))
+    return as_report(regions.hierarchy_rollup(sheet, model.municipalities, model.study))
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Land accounts over all classes, per municipality and per state."""
+"""Land cover and land change over all classes, pooled per state or nationwide."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.classes import class_at_level, is_change
-from landledger.functions.numbers import or_zero, ratio, sum_if
+from landledger.functions.numbers import ratio
 from landledger.model import FLOW_GRAIN, LandModel
 from landledger.operators.joins import lookup
 from landledger.operators.reshape import sum_years, unpivot_years, year_column
@@ -12,23 +12,6 @@ from landledger.schemas import CLASS_LEVELS
 from landledger.study import Study
 
 
-def class_accounts(flows: DataFrame) -> DataFrame:
-    """Book summed flows on both their classes, as hectares kept, gained and lost per period."""
-    sides = F.explode(F.array_distinct(F.array("class_from", "class_to")))
-    is_gain = is_change() & (F.col("class_name") == F.col("class_to"))
-    is_loss = is_change() & (F.col("class_name") == F.col("class_from"))
-    return (
-        flows.withColumn("class_name", sides)
-        .groupBy("geocode", "period", "class_name")
-        .agg(
-            or_zero(sum_if(~is_change())).alias("kept_ha"),
-            or_zero(sum_if(is_gain)).alias("gained_ha"),
-            or_zero(sum_if(is_loss)).alias("lost_ha"),
-        )
-        .withColumn("net_ha", F.col("gained_ha") - F.col("lost_ha"))
-    )
-
-
 def state_matrix(model: LandModel) -> DataFrame:
     """Pool the flows per state, with the share of each origin that went to each destination."""
     from_origin = F.sum("area_ha").over(Window.partitionBy("state", "period", "class_from"))
@@ -47,7 +30,7 @@ def transition_reach(model: LandModel, sketch_bits: int = 14) -> DataFrame:
     periods merges those sketches instead of reading the flows again.
     """
     per_period = (
-        model.flows(is_change() & (F.col("area_ha") > 0))
+        model.flow_lines(is_change() & (F.col("area_ha") > 0))
         .groupBy("class_from", "class_to", "period")
         .agg(
             F.sum("area_ha").alias("area_ha"),

@@ -20,7 +20,7 @@ from landledger.schemas import (
 )
 from landledger.session import get_session
 from landledger.sources.database import URL_SETTING, Database
-from landledger.sources.file_tree import FileTree, archived_lines, quick_listing
+from landledger.sources.file_tree import FileTree, archived_lines, many_small_files
 from landledger.sources.tables import read_source
 from landledger.sources.warehouse import Warehouse
 from landledger.streaming.watchers import WATCHERS
@@ -54,9 +54,12 @@ class Commands:
 
     def ingest_population(self) -> None:
         """Replace the population staging table."""
-        options = self.options
-        sheet = self._population_sheet()
-        loaded = population.load_population(sheet, self.warehouse, options.state, options.expected_rows)
+        loaded = population.load_population(
+            self._population_sheet(),
+            self.warehouse,
+            state=self.options.state,
+            expected_rows=self.options.expected_rows,
+        )
         print(f"{loaded} population rows loaded")
 
     def ingest_coverage(self) -> None:
@@ -139,7 +142,7 @@ class Commands:
         """Keep a table current from a folder in which files arrive."""
         model = SourceModel(self.spark, self.options.data, self.study)
         job = WATCHERS[self.options.job](self.options.inbox, model)
-        with quick_listing(self.spark):
+        with many_small_files(self.spark):
             job.start(self.warehouse, self.options.every).awaitTermination()
 
     def sql(self) -> None:
@@ -164,7 +167,8 @@ class Commands:
         path = self.options.coverage
         if _is_parquet(path):
             return self._source("coverage_sheet", path)
-        return workbooks.read_coverage_sheets(FileTree(self.spark, path), self.warehouse, self.study)
+        tree = FileTree(self.spark, path)
+        return workbooks.read_coverage_sheets(tree, self.warehouse, self.study)
 
     def _export_lines(self) -> DataFrame:
         path = self.options.exports

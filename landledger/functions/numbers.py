@@ -47,7 +47,7 @@ def ratio(part: Column, whole: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """Give ``100 * part / whole`` to one decimal, halves away from zero; null if ``whole`` is 0.
 
-    Spark rounds a quotient of wide decimals to six places, so rounding that again would turn
+    A quotient of wide decimals is already rounded to six places, so rounding it again would turn
     12.2499999 into 12.3. Here half a step is added and the remainder dropped, which is exact.
     """
     nudged = 2000 * part + F.when(part < 0, -F.abs(whole)).otherwise(F.abs(whole))

@@ -15,6 +15,7 @@ from landledger.operators.joins import lookup
 from landledger.schemas import STAGING_TRANSITION, Table
 from landledger.session import side_by_side
 from landledger.sources.exports import parse_lines, summarize_files
+from landledger.sources.file_tree import many_small_files
 from landledger.sources.storage import materialize
 from landledger.sources.warehouse import Warehouse
 
@@ -63,10 +64,12 @@ def screen_exports(lines: DataFrame, city_folders: DataFrame, municipalities: Da
     The files are read and parsed once. No file is ever gathered in one task: its verdict is an
     aggregate, which is then joined back to its lines.
     """
-    parsed = materialize(parse_lines(lines), "export-lines")
+    with many_small_files(lines.sparkSession):
+        parsed = materialize(parse_lines(lines), "export-lines")
     is_export = F.col("period").isNotNull()
     reason = unresolved_reason().when(is_export & (F.col("bad_lines") > 0), "bad_lines")
-    listed = lookup(summarize_files(parsed), resolve_folders(city_folders, municipalities), ["slug"])
+    folders = resolve_folders(city_folders, municipalities)
+    listed = lookup(summarize_files(parsed), folders, ["slug"])
     files = materialize(listed.withColumn("reason", reason), "export-files")
 
     is_refused = F.col("reason").isNotNull()

@@ -4,8 +4,8 @@ A *stock* is the area of one class in one municipality and year. A *flow* is the
 from one class to another in one municipality and period. The model can stand on a delivery's raw
 tables or on a built warehouse, and gives the same answers from both.
 
-Rows are always summed per municipality before they meet the municipality table. A city that is
-mapped in a million pieces therefore reaches every later join as a handful of rows.
+Rows are summed per municipality before they meet the municipality table. A city that is mapped in
+a million pieces therefore reaches every later join as a handful of rows.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.functions.classes import leaf_class
-from landledger.operators.joins import broadcast_if_small
+from landledger.functions.classes import is_change, leaf_class
+from landledger.functions.numbers import or_zero, sum_if
+from landledger.operators.joins import broadcast_if_small, lookup
 from landledger.operators.reshape import sum_years, unpivot_years
 from landledger.schemas import DIM_CLASS, DIM_MUNICIPALITY, FACT_COVERAGE, FACT_TRANSITION
 from landledger.sources.tables import SourceTables
@@ -82,9 +83,35 @@ class LandModel(ABC):
             by: The grain within a municipality.
             measures: Aggregates to compute in place of the summed ``area_ha``.
         """
-        rows = self._transitions if where is None else self._transitions.where(where)
         measures = measures or [F.sum("area_ha").alias("area_ha")]
-        return rows.groupBy("geocode", *by).agg(*measures).join(self.municipalities, "geocode")
+        totals = self._picked(where).groupBy("geocode", *by).agg(*measures)
+        return totals.join(self.municipalities, "geocode")
+
+    def accounts(self, where: Column | None = None) -> DataFrame:
+        """Book each flow on both its classes, as hectares kept, gained and lost per period."""
+        sides = F.explode(F.array_distinct(F.array("class_from", "class_to")))
+        is_gain = is_change() & (F.col("class_name") == F.col("class_to"))
+        is_loss = is_change() & (F.col("class_name") == F.col("class_from"))
+        return (
+            self._picked(where)
+            .withColumn("class_name", sides)
+            .groupBy("geocode", "period", "class_name")
+            .agg(
+                or_zero(sum_if(~is_change())).alias("kept_ha"),
+                or_zero(sum_if(is_gain)).alias("gained_ha"),
+                or_zero(sum_if(is_loss)).alias("lost_ha"),
+            )
+            .withColumn("net_ha", F.col("gained_ha") - F.col("lost_ha"))
+            .join(self.municipalities, "geocode", "left_semi")
+        )
+
+    def flow_lines(self, where: Column | None = None) -> DataFrame:
+        """Give the flows unsummed, each with its ``state``, for totals across municipalities."""
+        lines = self._picked(where).select("geocode", *FLOW_GRAIN, "area_ha")
+        return lookup(lines, self.municipalities.select("geocode", "state"), ["geocode"])
+
+    def _picked(self, where: Column | None) -> DataFrame:
+        return self._transitions if where is None else self._transitions.where(where)
 
 
 class SourceModel(LandModel):

@@ -4,11 +4,11 @@ Only flows of a positive area define a rate. A matrix has at most a cell per pai
 however many rows went into it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.periods import end_year
-from landledger.model import LandModel
+from landledger.model import FLOW_GRAIN, LandModel
 from landledger.operators.joins import broadcast_if_small
 from landledger.operators.matrices import as_rates, fit_to_margins, long_run_shares, spread
 from landledger.operators.reshape import union_all
@@ -19,32 +19,38 @@ DECADES_AHEAD = 3
 BALANCING_SWEEPS = 20
 
 
-def _positive_flows(model: LandModel, periods: list[str]) -> DataFrame:
-    return model.flows(F.col("period").isin(periods) & (F.col("area_ha") > 0))
+def _is_positive_in(periods: list[str]) -> Column:
+    return F.col("period").isin(periods) & (F.col("area_ha") > 0)
+
+
+def _stored_edges(model: LandModel, periods: list[str]) -> DataFrame:
+    """Sum the flows once, for all the steps that follow them."""
+    area = F.col("area_ha").cast("double")
+    edges = model.flows(_is_positive_in(periods)).select("geocode", *FLOW_GRAIN, area)
+    return materialize(edges, "edges")
 
 
 def project_cover(model: LandModel, decades: int = DECADES_AHEAD) -> DataFrame:
     """Project each municipality's classes some decades on, at the rates of its last decade."""
-    study = model.study
-    edges = _positive_flows(model, study.decades[-1:])
-    edges = materialize(edges.select("geocode", "class_from", "class_to", "area_ha"), "flows")
+    edges = _stored_edges(model, model.study.decades[-1:])
     rates = as_rates(edges, ["geocode"], "class_from", "class_to", "area_ha")
-    ends = "stack(2, class_to, double(area_ha), class_from, 0D) AS (label, amount)"
-    amounts = edges.selectExpr("geocode", ends).groupBy("geocode", "label")
-    amounts = amounts.agg(F.sum("amount").alias("amount"))
-    projections = []
-    for step in range(1, decades + 1):
-        amounts = spread(amounts, rates, ["geocode"])
-        projections.append(amounts.withColumn("year", F.lit(study.decade_years[-1] + step * DECADE)))
-    return union_all(projections).selectExpr(
-        "geocode", "label AS class_name", "year", "amount AS area_ha"
+    both_ends = "stack(2, class_to, area_ha, class_from, 0D) AS (label, amount)"
+    amounts = (
+        edges.selectExpr("geocode", both_ends)
+        .groupBy("geocode", "label")
+        .agg(F.sum("amount").alias("amount"))
     )
+    year, projections = model.study.decade_years[-1], []
+    for _ in range(decades):
+        year, amounts = year + DECADE, spread(amounts, rates, ["geocode"])
+        projections.append(amounts.select("geocode", "label", F.lit(year).alias("year"), "amount"))
+    return union_all(projections).toDF("geocode", "class_name", "year", "area_ha")
 
 
 def long_run_mix(model: LandModel) -> DataFrame:
     """Give each state's present land mix, and the one that its last decade's rates lead to."""
     pooled = (
-        _positive_flows(model, model.study.decades[-1:])
+        model.flow_lines(_is_positive_in(model.study.decades[-1:]))
         .groupBy("state", "class_from", "class_to")
         .agg(F.sum("area_ha").alias("area_ha"))
     )
@@ -60,13 +66,12 @@ def trace_urban_land(model: LandModel) -> DataFrame:
     """
     study = model.study
     *earlier, last = study.decades
-    edges = _positive_flows(model, study.decades)
-    edges = materialize(edges.select("geocode", "period", "class_from", "class_to", "area_ha"), "flows")
+    edges = _stored_edges(model, study.decades)
     decades = edges.groupBy("geocode").agg(F.count_distinct("period").alias("decades"))
     amounts = (
         edges.where((F.col("period") == last) & (F.col("class_to") == study.urban.label))
         .join(decades.where(F.col("decades") == len(study.decades)), "geocode", "left_semi")
-        .selectExpr("geocode", "class_from AS label", "double(area_ha) AS amount")
+        .selectExpr("geocode", "class_from AS label", "area_ha AS amount")
     )
     for period in reversed(earlier):
         decade = edges.where(F.col("period") == period)
@@ -93,7 +98,7 @@ def balance_flows(model: LandModel, sweeps: int = BALANCING_SWEEPS) -> DataFrame
         ),
     )
     return (
-        _positive_flows(model, model.study.decades)
+        model.flows(_is_positive_in(model.study.decades))
         .groupBy("geocode", "period")
         .agg(flows.alias("flows"))
         .withColumn("year", end_year())
@@ -105,7 +110,7 @@ def balance_flows(model: LandModel, sweeps: int = BALANCING_SWEEPS) -> DataFrame
 
 
 def _stocks_by_label(model: LandModel) -> DataFrame:
-    """Map labels to positive stocks ``at_start`` and ``at_end`` of the decade ending in ``year``."""
+    """Map labels to positive stocks ``at_start`` and ``at_end`` of the decade up to ``year``."""
     stock = F.when(F.col("area_ha") > 0, F.col("area_ha").cast("double"))
     return (
         model.stocks(years=model.study.decade_years)

@@ -1,4 +1,4 @@
-"""Linear models kept as plain tables of weights, so that any SQL client can inspect or apply them."""
+"""Linear models kept as plain tables of weights, which any SQL client can inspect or apply."""
 
 from __future__ import annotations
 

@@ -32,7 +32,7 @@ def backtest_pasture_led(model: LandModel, warehouse: Warehouse) -> DataFrame:
     Returns:
         The true ``pasture_led`` and its predicted ``probability``, for each city that grew.
     """
-    first, *_, last = model.study.decades
+    first, last = model.study.decades[0], model.study.decades[-1]
     cases = materialize(_cases(model), "pasture-cases")
     # The first decade has no history by definition, which would say nothing about a city.
     past = cases.where(~F.col("period").isin(first, last))
@@ -78,7 +78,7 @@ def _cases(model: LandModel) -> DataFrame:
 
 
 def _quality(predictions: DataFrame) -> DataFrame:
-    """Measure the area under the ROC curve, null unless both outcomes occur, and the Brier score."""
+    """Measure the Brier score and, if both outcomes occur, the area under the ROC curve."""
     scored = predictions.withColumn("label", F.col("pasture_led").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
     return scored.agg(

@@ -11,7 +11,8 @@ traced (geocode, origin_class, year, area_ha) AS (
     SELECT t.geocode, coalesce(class_from, origin_class), year - 10,
            sum(t.area_ha * coalesce(backward_rate, 1))
     FROM traced AS t
-    LEFT JOIN complete AS f ON f.geocode = t.geocode AND class_to = origin_class AND last_year = year
+    LEFT JOIN complete AS f
+      ON f.geocode = t.geocode AND class_to = origin_class AND last_year = year
     WHERE year > 1985
     GROUP BY ALL
 )

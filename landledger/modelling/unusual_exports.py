@@ -13,7 +13,6 @@ from landledger.functions.periods import end_year, start_year
 from landledger.model import LandModel
 from landledger.modelling.landscapes import landscape_types
 from landledger.operators.joins import broadcast_if_small, lookup
-from landledger.session import side_by_side
 from landledger.sources.exports import EXPORT_KEY
 from landledger.sources.storage import materialize
 from landledger.study import DECADE
@@ -23,6 +22,7 @@ UNMAPPED = -1
 
 _KIND = ("landscape", "span")
 _CELL = ("origin", "destination")
+_QUARTILES = [0.25, 0.5, 0.75]
 _DISTANCES = ("mix_distance", "rate_distance")
 # The least spread assumed for a kind, so that a few near-identical exports inflate no score.
 _MIN_SPREAD = 0.02
@@ -37,20 +37,15 @@ def score_exports(model: LandModel, transitions: DataFrame) -> DataFrame:
         as ``mix_distance`` and ``rate_distance``. ``score`` counts the interquartile ranges by
         which the more unusual of the two exceeds its median, and ``stands_out_in`` names that one.
     """
-    landscapes, cells = side_by_side(
-        model.spark,
-        lambda: landscape_types(model).members.selectExpr("geocode", "cluster_id AS landscape"),
-        lambda: materialize(_export_cells(transitions, model.legend), "export-cells"),
-    )
-    span = F.coalesce(end_year() - start_year(), F.lit(DECADE))
-    placed = lookup(cells, landscapes, ["geocode"], "left").fillna({"landscape": UNMAPPED})
-    distances = materialize(_distances(placed.withColumn("span", span)), "export-distances")
+    landscapes = landscape_types(model).members.selectExpr("geocode", "cluster_id AS landscape")
+    lines = transitions.select(*EXPORT_KEY, "class_from", "class_to", "area_ha")
+    placed = lookup(lines, landscapes, ["geocode"], "left").fillna({"landscape": UNMAPPED})
+    cells = materialize(_export_cells(placed, model.legend), "export-cells")
+    distances = materialize(_distances(cells), "export-distances")
 
-    quartiles = distances.groupBy(*_KIND).agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in _DISTANCES)
-    )
+    usual = (F.percentile_approx(name, _QUARTILES).alias(f"usual_{name}") for name in _DISTANCES)
     mix, rates = (_excess(F.col(name), F.col(f"usual_{name}")) for name in _DISTANCES)
-    return lookup(distances, quartiles, _KIND).select(
+    return lookup(distances, distances.groupBy(*_KIND).agg(*usual), _KIND).select(
         *EXPORT_KEY,
         "landscape",
         "total_ha",
@@ -70,10 +65,11 @@ def _export_cells(transitions: DataFrame, legend: DataFrame) -> DataFrame:
     return (
         transitions.join(labels.toDF("origin"), F.expr("class_from = origin"), "left")
         .join(labels.toDF("destination"), F.expr("class_to = destination"), "left")
-        .groupBy(*EXPORT_KEY, *_CELL)
-        .agg(F.sum(F.greatest(area, F.lit(0))).alias("area_ha"))
+        .groupBy(*EXPORT_KEY, "landscape", *_CELL)
+        .agg(F.sum(F.greatest(area, F.lit(0))).cast("double").alias("area_ha"))
         .withColumn("share", ratio(area, total))
         .withColumn("rate", ratio(area, from_origin))
+        .withColumn("span", F.coalesce(end_year() - start_year(), F.lit(DECADE)))
     )
 
 
@@ -99,7 +95,7 @@ def _distances(cells: DataFrame) -> DataFrame:
         lookup(cells, materialize(typical, "typical-exports"), [*_KIND, *_CELL], "left")
         .groupBy(*EXPORT_KEY, *_KIND)
         .agg(
-            F.sum("area_ha").alias("total_ha"),
+            F.round(F.sum("area_ha"), 6).alias("total_ha"),
             or_zero(F.sum(F.when(is_unknown, share))).alias("unknown_share"),
             hellinger(F.try_divide(share, rate), "typical_mix").alias("mix_distance"),
             hellinger(rate, "typical_rate").alias("rate_distance"),

@@ -50,7 +50,7 @@ def backtest_forecast(model: LandModel, warehouse: Warehouse) -> DataFrame:
     before. The model and its error, beside that of assuming no change, go into ``warehouse``.
 
     Returns:
-        ``base_ha``, ``actual_ha`` and ``predicted_ha`` of each city with urban land in the base year.
+        ``base_ha``, ``actual_ha`` and ``predicted_ha`` of each city that had urban land by then.
     """
     base_year = model.study.last_year - DECADE
     cases = materialize(_cases(model, [base_year - DECADE, base_year]), "forecast-cases")

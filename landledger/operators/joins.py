@@ -52,7 +52,7 @@ def salted_join(
 
     Only the `HOT_KEYS` most frequent keys are split, which bounds the list that is broadcast.
     Every other key holds less than ``1 / HOT_KEYS`` of the rows and is joined as usual, so the
-    result is that of a plain join.
+    result is that of a plain join. Finding those keys takes an extra pass over the key columns.
     """
     # Structs with null fields compare as equal, so a flood of null keys is split too.
     key = F.struct(*on)
@@ -68,16 +68,13 @@ def salted_join(
         )
     )
     shards = F.coalesce("_shards", F.lit(1))
+    # Unlike a random salt, this one is the same when a lost task runs again. Its second part
+    # spreads a flood of identical rows.
+    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
     dealt = rows.join(hot_keys, key == F.col("_hot_key"), "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), shards).alias("_shard")
+        *rows.columns, F.pmod(salt, shards).alias("_shard")
     )
     copied = table.join(hot_keys, key == F.col("_hot_key"), "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
     return dealt.join(copied, [*on, "_shard"], how).drop("_shard")
-
-
-def flag_present(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """Add a boolean column that tells whether a row's key is among the unique keys of ``table``."""
-    keys = table.select(*on, F.lit(True).alias(flag))
-    return lookup(rows, keys, on, "left").withColumn(flag, F.col(flag).isNotNull())

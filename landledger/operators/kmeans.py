@@ -39,9 +39,10 @@ class Clusters:
     cost: float
 
     @property
-    def gain(self) -> float:
-        """How much the cost falls if each centre moves to its cluster's mean."""
-        return float(self.sizes @ np.square(self.means - self.centres).sum(axis=1))
+    def is_settled(self) -> bool:
+        """Whether moving each centre to its cluster's mean would hardly lower the cost."""
+        gain = self.sizes @ np.square(self.means - self.centres).sum(axis=1)
+        return gain <= MIN_GAIN * self.cost or np.allclose(self.means, self.centres)
 
 
 def fit_clusters(rows: DataFrame, vector: str, count: int) -> Clusters:
@@ -52,7 +53,7 @@ def fit_clusters(rows: DataFrame, vector: str, count: int) -> Clusters:
     micro = _split(rows, vector, seeds)
     clusters = _split(rows, vector, _best_start(micro, count))
     for _ in range(MAX_PASSES):
-        if clusters.gain <= MIN_GAIN * clusters.cost or np.allclose(clusters.means, clusters.centres):
+        if clusters.is_settled:
             break
         clusters = _split(rows, vector, clusters.means)
     return clusters

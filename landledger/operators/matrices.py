@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 _SQUARINGS = 128
 
 
-def as_rates(edges: DataFrame, keys: Sequence[str], source: str, target: str, weight: str) -> DataFrame:
-    """Give each ``label`` of a matrix its ``outlets``: its targets, with its share going to each."""
+def as_rates(
+    edges: DataFrame, keys: Sequence[str], source: str, target: str, weight: str
+) -> DataFrame:
+    """Give each ``label`` of a matrix its ``outlets``: its targets, and the share of each."""
     total = F.sum(weight).cast("double")
     outlets = F.transform(
         F.collect_list(F.struct(target, weight)),
@@ -64,8 +66,8 @@ def long_run_shares(edges: DataFrame, key: str, source: str, target: str, weight
         return pd.DataFrame({key: matrix[key].iloc[0], "label": labels, **shares})
 
     cells = edges.select(key, source, target, F.col(weight).cast("double"))
-    schema = f"{key} {cells.dtypes[0][1]}, label string, current_share double, long_run_share double"
-    return cells.groupBy(key).applyInPandas(solve, schema)
+    results = "label string, current_share double, long_run_share double"
+    return cells.groupBy(key).applyInPandas(solve, f"{key} {dict(cells.dtypes)[key]}, {results}")
 
 
 def fit_to_margins(cells: Column, sweeps: int) -> Column:

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from landledger.functions.numbers import or_zero
 from landledger.operators.joins import lookup
 
-# A block spans 0.4% of its values' size. All 38-digit decimals fit in 45,000 blocks.
-_BLOCKS_PER_LOG_UNIT = 256
+# Blocks per unit of a value's natural logarithm. At 256 a block spans 0.4% of its values' size,
+# and all 38-digit decimals fit in 45,000 blocks. The search for nearest values passes on several
+# rows per block, so it takes wider ones, of 6%.
+_FINE_BLOCKS = 256
+_WIDE_BLOCKS = 16
 
 
-def _block(value: str) -> Column:
+def _block(value: str, resolution: int) -> Column:
     """Number the blocks in the order of their values, on a scale that suits skewed sizes."""
-    number = F.col(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BLOCKS_PER_LOG_UNIT)
+    number = f"double({value})"
+    return F.expr(f"floor(sign({number}) * log1p(abs({number})) * {resolution})")
 
 
 def totals_below(
@@ -37,7 +40,7 @@ def totals_below(
         rows.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
         .agg(*(F.sum(measure).alias(measure) for measure in measures))
-        .withColumn("_block", _block(value))
+        .withColumn("_block", _block(value, _FINE_BLOCKS))
     )
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     lower_blocks = earlier.partitionBy(*groups).orderBy("_block")
@@ -45,11 +48,9 @@ def totals_below(
     offsets = points.groupBy(*groups, "_block").agg(
         *(or_zero(F.sum(F.sum(m)).over(lower_blocks)).alias(f"_{m}_offset") for m in measures)
     )
-    return points.join(offsets, [*groups, "_block"]).select(
-        *groups,
-        value,
-        *((F.col(f"_{m}_offset") + or_zero(F.sum(m).over(lower_points))).alias(m) for m in measures),
-    )
+    totals = (F.col(f"_{m}_offset") + or_zero(F.sum(m).over(lower_points)) for m in measures)
+    result = points.join(offsets, [*groups, "_block"]).select(*groups, value, *totals)
+    return result.toDF(*groups, value, *measures)
 
 
 def with_overall_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
@@ -83,16 +84,9 @@ def totals_within(
         includes the rows at its own centre.
     """
     points = rows.groupBy(*groups, value).agg(*(F.sum(m).alias(m) for m in measures))
-    centre = F.col(value).cast("bigint")
-    marks = points.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct((centre - reach).alias("_at"), F.lit(-1).alias("_sign")),
-                F.struct(centre.alias("_at"), F.lit(0).alias("_sign")),
-                F.struct((centre + reach + 1).alias("_at"), F.lit(1).alias("_sign")),
-            )
-        ),
+    marks = points.withColumn("_reach", reach.cast("bigint")).selectExpr(
+        *points.columns,
+        f"stack(3, {value} - _reach, -1, bigint({value}), 0, {value} + _reach + 1, 1) (_at, _sign)",
     )
     is_centre = F.col("_sign") == 0
     weighted = marks.withColumns({m: F.when(is_centre, F.col(m)) for m in measures})
@@ -145,7 +139,7 @@ def _with_candidates(points: DataFrame, group: str, value: str, count: int) -> D
         & F.lead(value, count).over(in_block).isNotNull()
     )
     return (
-        points.withColumn("_block", _block(value))
+        points.withColumn("_block", _block(value, _WIDE_BLOCKS))
         .withColumns({"_in_block": around, "_is_inner": is_inner})
         .withColumn("_block", F.when(F.col("_is_inner"), F.col("_block")))
         .select(group, value, F.array_union("_in_block", around).alias("_candidates"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.errors import SettingError
-from landledger.functions.numbers import or_zero
 from landledger.ingest.coverage import load_coverage
 from landledger.ingest.population import load_population
 from landledger.ingest.transitions import load_transitions, screen_exports
@@ -176,6 +175,6 @@ def facts_per_municipality(tables: Snapshot) -> DataFrame:
     report = tables.read(DIM_MUNICIPALITY).select("geocode", "municipality")
     for kind, fact in {"coverage": FACT_COVERAGE, "transition": FACT_TRANSITION}.items():
         count, area = F.count("*").alias(f"{kind}_facts"), F.sum("area_ha").alias(f"{kind}_ha")
-        report = report.join(tables.read(fact).groupBy("geocode").agg(count, area), "geocode", "left")
-        report = report.withColumn(f"{kind}_facts", or_zero(f"{kind}_facts"))
+        totals = tables.read(fact).groupBy("geocode").agg(count, area)
+        report = report.join(totals, "geocode", "left").fillna({f"{kind}_facts": 0})
     return report

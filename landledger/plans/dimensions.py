@@ -53,7 +53,7 @@ def flag_comparison_group(draft: Transaction, study: Study = DEFAULT_STUDY) -> b
     if stored.where(F.col("geocode") == study.anchor).isEmpty():
         log.warning("anchor %d is not in %s; nobody flagged", study.anchor, DIM_MUNICIPALITY.name)
         return False
-    group = stored.join(anchor_group(stored, study.anchor, study.peer_count), "geocode", "left_semi")
+    group = stored.join(anchor_group(stored, study.anchor, study.peer_count), "geocode")
     draft.upsert(DIM_MUNICIPALITY, group.withColumn(_FLAG, F.lit(True)))
     return True
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.functions.classes import leaf_class
-from landledger.operators.joins import broadcast_if_small, flag_present
+from landledger.operators.joins import broadcast_if_small, lookup
 from landledger.operators.reshape import sum_years, unpivot_years
 from landledger.schemas import DIM_CLASS, DIM_MUNICIPALITY, FACT_COVERAGE, FACT_TRANSITION, Table
 from landledger.sources.warehouse import Snapshot, Transaction
@@ -24,7 +24,7 @@ def load_coverage_facts(staged: DataFrame, draft: Transaction) -> None:
     """Replace the coverage facts from long staging rows."""
     rows = staged.withColumn("class_name_en", leaf_class())
     totals = _sum_by_key(with_class_ids(rows, draft), FACT_COVERAGE)
-    _store_coverage(rows, totals, draft)
+    _store_coverage(_of_known_places(totals, draft), rows, draft)
 
 
 def load_coverage_facts_from_sheet(
@@ -33,7 +33,7 @@ def load_coverage_facts_from_sheet(
     """Replace the coverage facts straight from wide sheet rows, when no staging table is kept."""
     rows = sheet.withColumn("class_name_en", leaf_class())
     totals = sum_years(with_class_ids(rows, draft), ["geocode", "class_id"], study.years)
-    _store_coverage(rows, unpivot_years(totals, study.years), draft)
+    _store_coverage(unpivot_years(_of_known_places(totals, draft), study.years), rows, draft)
 
 
 def load_transition_facts(transitions: DataFrame, draft: Transaction) -> None:
@@ -46,33 +46,34 @@ def load_transition_facts(transitions: DataFrame, draft: Transaction) -> None:
         "class_id_to": "unknown_destination",
         "area_ha": "no_area",
     }
-    totals = _sum_by_key(rows.dropna(subset=list(needed)), FACT_TRANSITION)
+    facts = _of_known_places(_sum_by_key(rows.dropna(subset=list(needed)), FACT_TRANSITION), draft)
     rejected = _rejects(rows, needed, draft).select(*transitions.columns, "reason")
-    _store(FACT_TRANSITION, totals, {QUARANTINED_TRANSITIONS: rejected}, draft)
+    draft.replace_all({FACT_TRANSITION: facts, QUARANTINED_TRANSITIONS: rejected})
+    draft.verify(FACT_TRANSITION)
+
+
+def _store_coverage(facts: DataFrame, rows: DataFrame, draft: Transaction) -> None:
+    rejected = _rejects(rows, {"class_name_en": "no_class"}, draft)
+    draft.replace_all({FACT_COVERAGE: facts, QUARANTINED_COVERAGE: rejected})
+    draft.verify(FACT_COVERAGE)
 
 
 def _sum_by_key(rows: DataFrame, fact: Table) -> DataFrame:
     return rows.groupBy(*fact.key).agg(F.sum("area_ha").alias("area_ha"))
 
 
+def _of_known_places(totals: DataFrame, tables: Snapshot) -> DataFrame:
+    """Keep the totals of stored cities, ordered so that a query for one city skips most pages."""
+    known = totals.join(tables.read(DIM_MUNICIPALITY), "geocode", "left_semi")
+    return known.sortWithinPartitions("geocode")
+
+
 def _rejects(rows: DataFrame, needed: dict[str, str], tables: Snapshot) -> DataFrame:
     """Pick the rows of unknown places or with a null in a ``needed`` column, giving the reason."""
     reason = F.coalesce(
-        F.when(~F.col("is_known"), "unknown_geocode"),
+        F.when(F.col("is_known").isNull(), "unknown_geocode"),
         *(F.when(F.col(column).isNull(), complaint) for column, complaint in needed.items()),
     )
-    flagged = flag_present(rows, tables.read(DIM_MUNICIPALITY), ["geocode"], "is_known")
-    return flagged.select(*rows.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def _store_coverage(rows: DataFrame, totals: DataFrame, draft: Transaction) -> None:
-    rejected = _rejects(rows, {"class_name_en": "no_class"}, draft)
-    _store(FACT_COVERAGE, totals, {QUARANTINED_COVERAGE: rejected}, draft)
-
-
-def _store(
-    fact: Table, totals: DataFrame, quarantine: dict[Table, DataFrame], draft: Transaction
-) -> None:
-    known = totals.join(draft.read(DIM_MUNICIPALITY), "geocode", "left_semi")
-    draft.replace_all({fact: known, **quarantine})
-    draft.verify(fact)
+    places = tables.read(DIM_MUNICIPALITY).select("geocode", F.lit(True).alias("is_known"))
+    judged = lookup(rows, places, ["geocode"], "left").select(*rows.columns, reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())

@@ -66,8 +66,8 @@ def extend_dim_class(spark: SparkSession, data_dir: str) -> DataFrame:
         before = draft.read(DIM_CLASS).selectExpr("class_name_en", "class_id AS old_class_id")
         dimensions.add_classes(sources["coverage_updates"], sources["class_translations"], draft)
     is_new = F.col("old_class_id").isNull().alias("is_new")
-    ids = draft.read(DIM_CLASS).join(before, "class_name_en", "left")
-    return as_report(ids.select("class_name_en", "class_name_pt", is_new, "old_class_id", "class_id"))
+    ids = as_report(draft.read(DIM_CLASS).join(before, "class_name_en", "left"))
+    return ids.select("class_name_en", "class_name_pt", is_new, "old_class_id", "class_id")
 
 
 def load_fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +129,11 @@ def _new_edition(sources: SourceTables) -> DataFrame:
 def _stored(sources: SourceTables, wanted: Sequence[Table]) -> Warehouse:
     """Load the ``wanted`` dimensions and facts from the source tables into a new warehouse."""
     warehouse = Warehouse.scratch(sources.spark, "warehouse")
-    sheet, translations = sources["coverage_sheet"], sources["class_translations"]
+    places, sheet = sources["municipalities"], sources["coverage_sheet"]
     with warehouse.transaction() as draft:
         dimension_loads = {
-            DIM_MUNICIPALITY: lambda: dimensions.add_municipalities(sources["municipalities"], draft),
-            DIM_CLASS: lambda: dimensions.add_classes(sheet, translations, draft),
+            DIM_MUNICIPALITY: lambda: dimensions.add_municipalities(places, draft),
+            DIM_CLASS: lambda: dimensions.add_classes(sheet, sources["class_translations"], draft),
         }
         fact_loads = {
             FACT_COVERAGE: lambda: facts.load_coverage_facts_from_sheet(sheet, draft),

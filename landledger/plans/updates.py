@@ -42,8 +42,18 @@ def append_coverage(updates: DataFrame, translations: DataFrame, draft: Transact
     side_by_side(draft.spark, store_accepted, lambda: draft.upsert(QUARANTINED_BATCHES, refused))
 
 
+def _with_previous_area(figures: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add each figure's stored ``previous_ha``, or null.
+
+    An outer join alone would shuffle all facts even for a few figures, so they are narrowed first.
+    """
+    key = list(FIGURE_KEY)
+    stored = named_coverage_facts(tables).join(figures, key, "left_semi")
+    return figures.join(stored.withColumnRenamed("area_ha", "previous_ha"), key, "left")
+
+
 def _judge_batches(rows: DataFrame, tables: Snapshot) -> DataFrame:
-    stored = named_coverage_facts(tables).select(*FIGURE_KEY, F.lit(True).alias("is_stored"))
+    figures = rows.groupBy(*FIGURE_KEY).agg(F.count("*").alias("copies"))
     known = tables.read(DIM_MUNICIPALITY).select("geocode", F.lit(True).alias("is_known"))
     status = (
         F.when(F.col("is_known").isNull(), "unknown_geocode")
@@ -52,13 +62,11 @@ def _judge_batches(rows: DataFrame, tables: Snapshot) -> DataFrame:
         .otherwise("appended")
     )
     return (
-        rows.groupBy(*FIGURE_KEY)
-        .agg(F.count("*").alias("copies"))
-        .join(stored, list(FIGURE_KEY), "left")
+        _with_previous_area(figures, tables)
         .groupBy(*BATCH_KEY)
         .agg(
             F.sum("copies").alias("offered_rows"),
-            F.bool_or("is_stored").alias("has_stored"),
+            (F.count("previous_ha") > 0).alias("has_stored"),
             (F.max("copies") > 1).alias("has_repeats"),
         )
         .join(known, "geocode", "left")
@@ -86,7 +94,6 @@ def upsert_coverage(updates: DataFrame, translations: DataFrame, draft: Transact
     """
     rows = updates.withColumn("class_name_en", leaf_class())
     places = draft.read(DIM_MUNICIPALITY).select("geocode")
-    previous = named_coverage_facts(draft).withColumnRenamed("area_ha", "previous_ha")
     winners = (
         rows.groupBy(*FIGURE_KEY)
         .agg(latest_version(*CLASS_LEVELS).alias("latest"))
@@ -95,7 +102,7 @@ def upsert_coverage(updates: DataFrame, translations: DataFrame, draft: Transact
     )
 
     def store_winners() -> None:
-        draft.replace(COVERAGE_CHANGES, winners.join(previous, list(FIGURE_KEY), "left"))
+        draft.replace(COVERAGE_CHANGES, _with_previous_area(winners, draft))
         changes = draft.read(COVERAGE_CHANGES)
         add_classes(changes, translations, draft)
         draft.upsert(FACT_COVERAGE, with_class_ids(changes, draft))
@@ -108,10 +115,10 @@ def change_report(tables: Snapshot) -> DataFrame:
     """List every coverage fact with the ``action`` of the last upsert and its ``previous_ha``."""
     action = F.when(F.col("previous_ha").isNull(), "inserted").otherwise("updated").alias("action")
     changes = tables.read(COVERAGE_CHANGES).select(*FIGURE_KEY, "previous_ha", action)
-    is_kept = F.col("action").isNull()
+    previous = F.when(F.col("action").isNull(), F.col("area_ha")).otherwise(F.col("previous_ha"))
     return (
         named_coverage_facts(tables)
         .join(changes, list(FIGURE_KEY), "left")
-        .withColumn("previous_ha", F.when(is_kept, F.col("area_ha")).otherwise(F.col("previous_ha")))
+        .withColumn("previous_ha", previous)
         .fillna({"action": "kept"})
     )

@@ -42,6 +42,12 @@ def publish_views(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
     farming.transitions_by_period(model).createOrReplaceTempView("farm_transitions_by_period")
 
 
+def cache_views(spark: SparkSession) -> None:
+    """Have each published view computed once, on first use, for a session that slices it often."""
+    for view in VIEWS:
+        spark.catalog.cacheTable(view)
+
+
 def publish_everything(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
     """Name every stored table, quarantines and reports too, and the views if there is a model."""
     for table in tables.tables():

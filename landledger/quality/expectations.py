@@ -10,14 +10,13 @@ from landledger.operators.joins import lookup
 from landledger.operators.reshape import sum_years, union_all, unpivot_years
 
 
-def with_territory_bounds(totals: DataFrame, expectations: DataFrame) -> DataFrame:
-    """Add ``low_ha`` and ``high_ha``: the tightest bounds that any rule sets on a city's area."""
-    bounds = (
+def territory_bounds(expectations: DataFrame) -> DataFrame:
+    """Give ``low_ha`` and ``high_ha``: the tightest bounds that any rule sets on a city's area."""
+    return (
         expectations.where(F.col("measure") == "territory_area")
         .groupBy("geocode")
         .agg(F.max("low_ha").alias("low_ha"), F.min("high_ha").alias("high_ha"))
     )
-    return lookup(totals, bounds, ["geocode"], "left").select(*totals.columns, "low_ha", "high_ha")
 
 
 def broken_bound(area: Column) -> Column:
@@ -33,39 +32,41 @@ def area_conservation(model: LandModel, expectations: DataFrame) -> DataFrame:
     totals = model.flows(by=["period"]).selectExpr("geocode", "period", "area_ha AS total_ha")
     unchecked = F.when(F.coalesce("low_ha", "high_ha").isNull(), "unchecked")
     status = F.coalesce(unchecked, broken_bound(F.col("total_ha")), F.lit("ok"))
-    return with_territory_bounds(totals, expectations).withColumn("status", status)
+    bounded = totals.join(territory_bounds(expectations), "geocode", "left")
+    return bounded.withColumn("status", status)
 
 
 def spot_values(model: SourceModel) -> DataFrame:
     """Evaluate each rule on a city's population, its number of periods, or one class's area."""
-    observed = F.col("observed")
-    is_exact = F.coalesce(observed == F.col("expected"), F.lit(False))
-    is_within = observed.isNotNull() & broken_bound(observed).isNull()
+    observers = {
+        "population": _observe_population,
+        "period_count": _observe_period_count,
+        "class_area": _observe_class_area,
+    }
+    rules, measure, observed = model.sources["expectations"], F.col("measure"), F.col("observed")
+    is_within_bounds = observed.isNotNull() & broken_bound(observed).isNull()
+    is_as_expected = F.coalesce(observed == F.col("expected"), F.lit(False))
+    passed = F.when(measure == "class_area", is_within_bounds).otherwise(is_as_expected)
+    found = (observe(rules.where(measure == name), model) for name, observe in observers.items())
+    return union_all(found).select("rule_id", measure, observed, passed.alias("passed"))
 
-    def rules(measure: str) -> DataFrame:
-        return model.sources["expectations"].where(F.col("measure") == measure)
 
+def _observe_population(rules: DataFrame, model: SourceModel) -> DataFrame:
     populations = model.municipalities.selectExpr("geocode", "population AS observed")
-    periods = model.sources["transition_rows"].groupBy("geocode").agg(
-        F.count_distinct("period").alias("observed")
-    )
-    areas = _stocks_named_by(rules("class_area"), model)
-    verdicts = [
-        lookup(rules("population"), populations, ["geocode"], "left").withColumn("passed", is_exact),
-        lookup(rules("period_count"), periods, ["geocode"], "left")
-        .withColumn("observed", or_zero(observed))
-        .withColumn("passed", is_exact),
-        lookup(rules("class_area"), areas, ["geocode", "class_name", "year"], "left").withColumn(
-            "passed", is_within
-        ),
-    ]
-    return union_all(rows.select("rule_id", "measure", "observed", "passed") for rows in verdicts)
-
-
-def _stocks_named_by(rules: DataFrame, model: SourceModel) -> DataFrame:
-    """Unfold the years of only those cities and classes that some rule asks about."""
-    years, key = model.study.years, ["geocode", "class_name"]
+    return lookup(rules, populations, ["geocode"], "left")
+
+
+def _observe_period_count(rules: DataFrame, model: SourceModel) -> DataFrame:
+    per_city = model.sources["transition_rows"].groupBy("geocode")
+    periods = per_city.agg(F.count_distinct("period").alias("observed"))
+    return lookup(rules, periods, ["geocode"], "left").withColumn("observed", or_zero("observed"))
+
+
+def _observe_class_area(rules: DataFrame, model: SourceModel) -> DataFrame:
+    """Look the stocks up, unfolding the years of only those series that some rule asks about."""
+    years, series = model.study.years, ["geocode", "class_name"]
     sheet = model.sources["coverage_sheet"].withColumn("class_name", leaf_class())
-    asked = rules.select(*key).distinct().join(model.municipalities, "geocode", "left_semi")
-    totals = sum_years(sheet, key, years).join(asked, key, "left_semi")
-    return unpivot_years(totals, years).withColumnRenamed("area_ha", "observed")
+    asked = rules.select(*series).distinct().join(model.municipalities, "geocode", "left_semi")
+    totals = sum_years(sheet, series, years).join(asked, series, "left_semi")
+    stocks = unpivot_years(totals, years).withColumnRenamed("area_ha", "observed")
+    return lookup(rules, stocks, [*series, "year"], "left")

@@ -4,28 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.model import SourceModel
-from landledger.operators.reshape import union_all
 from landledger.quality import collection, expectations, keys, sheets
 from landledger.schemas import Table
+from landledger.session import side_by_side
+from landledger.sources.tables import literal_rows
 from landledger.sources.warehouse import Warehouse
 
-GATE_SUMMARY = Table("quality_gate")
+GATE_SUMMARY = Table(
+    "quality_gate",
+    {"check_name": "string", "failures": "bigint", "passed": "boolean", "may_publish": "boolean"},
+)
 PUBLISHABLE = "publishable"
 
 
 def failing_rows(model: SourceModel) -> dict[str, DataFrame]:
     """Give the rows that fail each blocking check, by the check's name."""
-    sources = model.sources
-    failed = ~F.col("passed")
+    sources, status, failed = model.sources, F.col("status"), ~F.col("passed")
     territories = expectations.area_conservation(model, sources["expectations"])
+    periods = collection.period_sets(model, sources["transition_rows"])
     return {
-        "check_sheet_row_counts": sheets.row_counts(sources).where(F.col("status") == "refused"),
+        "check_sheet_row_counts": sheets.row_counts(sources).where(status == "refused"),
         "check_required_columns": sheets.required_columns(sources).where(failed),
         "check_unique_keys": keys.repeated_fact_keys(model),
         "check_foreign_keys": keys.broken_links(model).where(failed),
         "orphan_coverage_rows": keys.orphan_coverage(model),
-        "check_area_conservation": territories.where(F.col("status").isin("too_small", "too_large")),
-        "check_period_sets": collection.period_sets(model, sources["transition_rows"]).where(failed),
+        "check_area_conservation": territories.where(status.isin("too_small", "too_large")),
+        "check_period_sets": periods.where(failed),
         "check_spot_values": expectations.spot_values(model).where(failed),
     }
 
@@ -39,12 +43,9 @@ def run_gate(model: SourceModel, reports: Warehouse) -> bool:
     findings = {Table(name): rows for name, rows in failing_rows(model).items()}
     with reports.transaction() as draft:
         draft.replace_all(findings)
-        counts = union_all(
-            draft.read(check).agg(F.lit(check.name).alias("check_name"), F.count("*").alias("failures"))
-            for check in findings
-        ).withColumn("passed", F.col("failures") == 0)
-        all_passed = counts.agg(F.bool_and("passed")).scalar()
-        draft.replace(GATE_SUMMARY, counts.withColumn("may_publish", all_passed))
-        may_publish = draft.read(GATE_SUMMARY).first().may_publish
+        failures = side_by_side(model.spark, *(draft.read(check).count for check in findings))
+        may_publish = not any(failures)
+        verdicts = [(check.name, n, n == 0, may_publish) for check, n in zip(findings, failures)]
+        draft.replace(GATE_SUMMARY, literal_rows(model.spark, verdicts, GATE_SUMMARY.ddl))
         draft.marks[PUBLISHABLE] = model.sources.folder if may_publish else None
     return may_publish

@@ -22,11 +22,10 @@ def repeated_fact_keys(model: SourceModel) -> DataFrame:
     """List the fact keys that staging holds more than once, which the fact loads add up."""
     flows = repeated_keys(model.sources["transition_rows"], ["geocode", *FLOW_GRAIN])
     stocks = repeated_keys(_staged_series(model), ["geocode", "class_name"])
-    return (
-        flows.selectExpr("'fact_transition' AS table_name", "*")
-        .withColumnRenamed("class_from", "class_name")
-        .unionByName(stocks.selectExpr("'fact_coverage' AS table_name", "*"), allowMissingColumns=True)
-    )
+    flows = flows.selectExpr("'fact_transition' AS table_name", "*")
+    stocks = stocks.selectExpr("'fact_coverage' AS table_name", "*")
+    renamed = flows.withColumnRenamed("class_from", "class_name")
+    return renamed.unionByName(stocks, allowMissingColumns=True)
 
 
 def broken_links(model: SourceModel) -> DataFrame:

@@ -87,6 +87,12 @@ def flag_data_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(collection.data_availability(model, model.sources["transition_rows"]))
 
 
+def collection_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decade exports not yet collected, with the comparison groups that wait for each."""
+    model = SourceModel(spark, data_dir)
+    return collection.backlog(model, model.sources["transition_rows"])
+
+
 def find_coarse_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports whose legend is too coarse to show their city's urban land."""
     model = SourceModel(spark, data_dir)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.analysis.accounts import class_accounts
 from landledger.functions.numbers import or_zero, sum_if
 from landledger.functions.periods import end_year, is_decade
 from landledger.model import LandModel
@@ -26,7 +25,7 @@ def stock_against_flow(model: LandModel, tolerance_ha: float = TOLERANCE_HA) ->
     study = model.study
     net_flow = _net_flow_to(study.urban.label).alias("flow_change_ha")
     change = F.col("area_ha") - F.lag("area_ha").over(Window.partitionBy("geocode").orderBy("year"))
-    stocks = model.urban_stocks(study.decade_years).select("geocode", "year", change.alias("change"))
+    stocks = model.urban_stocks(study.decade_years).withColumn("change", change)
     both = (
         model.flows(is_decade(study), ["period"], [net_flow])
         .withColumn("year", end_year())
@@ -45,7 +44,7 @@ def decades_against_full_span(model: LandModel, tolerance_ha: float = TOLERANCE_
     is_direct = F.col("period") == study.full_span
     periods = F.size(F.collect_set("period").over(Window.partitionBy("geocode")))
     both = (
-        class_accounts(model.flows(is_decade(study) | is_direct))
+        model.accounts(is_decade(study) | is_direct)
         .withColumn("periods", periods)
         .where(F.col("periods") == len(study.decades) + 1)
         .groupBy("geocode", "class_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.classes import leaf_class
-from landledger.functions.numbers import or_zero, sum_if
+from landledger.functions.numbers import sum_if
 from landledger.functions.text import composed, has_non_ascii, misread_as_latin1
 from landledger.ingest.population import CELLS, is_place_row, named_cells
 from landledger.operators.constraints import null_counts
@@ -13,25 +13,27 @@ from landledger.operators.reshape import union_all
 from landledger.schemas import CLASS_LEVELS, STAGING_TRANSITION
 from landledger.sources.tables import SourceTables
 
+_REQUIRED_IN_COVERAGE = ("geocode", "municipality", "state", "class_level_0")
+
 
 def row_counts(sources: SourceTables) -> DataFrame:
     """Compare each sheet's rows with the number announced last, to catch cut or doubled sheets."""
-    population = named_cells(sources["population_sheet"])
-    evidence = [
-        sources["coverage_sheet"].selectExpr("'coverage_rows' AS measure", "sheet_id", "true AS counts"),
-        population.select(
-            F.lit("population_rows").alias("measure"), "sheet_id", is_place_row().alias("counts")
-        ),
-    ]
-    rules = sources["expectations"].where(F.col("measure").isin("coverage_rows", "population_rows"))
+    counted = {
+        "coverage_rows": (sources["coverage_sheet"], F.lit(True)),
+        "population_rows": (named_cells(sources["population_sheet"]), is_place_row()),
+    }
+    delivered = union_all(
+        rows.select(F.lit(measure).alias("measure"), "sheet_id", counts.alias("counts"))
+        for measure, (rows, counts) in counted.items()
+    )
+    rules = sources["expectations"].where(F.col("measure").isin(list(counted)))
     status = (
         F.when(F.col("expected").isNull(), "unchecked")
         .when(F.col("expected") == F.col("observed"), "ok")
         .otherwise("refused")
     )
     return (
-        union_all(evidence)
-        .unionByName(rules.where(F.col("sheet_id").isNotNull()), allowMissingColumns=True)
+        delivered.unionByName(rules.where(F.col("sheet_id").isNotNull()), allowMissingColumns=True)
         .groupBy("measure", "sheet_id")
         .agg(
             F.count_if("counts").alias("observed"),
@@ -45,14 +47,15 @@ def required_columns(sources: SourceTables) -> DataFrame:
     """Count the nulls in every raw column that a complete staging row needs."""
     places = named_cells(sources["population_sheet"]).where(is_place_row())
     required = {
-        "coverage_sheet": null_counts(
-            sources["coverage_sheet"], ["geocode", "municipality", "state", CLASS_LEVELS[0]]
-        ),
-        "transition_rows": null_counts(sources["transition_rows"], list(STAGING_TRANSITION.columns)),
-        "population_sheet": null_counts(places, CELLS[1:]),
+        "coverage_sheet": (sources["coverage_sheet"], _REQUIRED_IN_COVERAGE),
+        "transition_rows": (sources["transition_rows"], list(STAGING_TRANSITION.columns)),
+        "population_sheet": (places, CELLS[1:]),
     }
-    counts = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in required.items())
-    return union_all(counts).withColumn("passed", F.col("null_rows") == 0)
+    counts = union_all(
+        null_counts(rows, columns).select(F.lit(name).alias("table_name"), "*")
+        for name, (rows, columns) in required.items()
+    )
+    return counts.withColumn("passed", F.col("null_rows") == 0)
 
 
 def name_encoding(sheet: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -71,9 +74,8 @@ def name_encoding(sheet: DataFrame, municipalities: DataFrame) -> DataFrame:
         .groupBy("geocode")
         .agg(status.alias("status"), sum_if(spelling != name, "count").alias("differing_rows"))
     )
-    return accented.join(verdicts, "geocode", "left").withColumns(
-        {"status": F.coalesce("status", F.lit("missing")), "differing_rows": or_zero("differing_rows")}
-    )
+    unseen = {"status": "missing", "differing_rows": 0}
+    return accented.join(verdicts, "geocode", "left").fillna(unseen)
 
 
 def class_hierarchies(sheet: DataFrame) -> DataFrame:

@@ -42,20 +42,23 @@ class Database:
     connections: int = 8
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace the content of several tables, given parents first, in one transaction.
+        """Replace the content of several tables in one transaction, creating those that are new.
 
         Tasks fill keyless side tables in parallel. Only then are the rows moved into the real
         tables, so readers never see a partial copy and their views and grants stay in place.
+        Foreign keys are checked in bulk after the move, which is much faster than row by row.
         """
+        stored = [table for table in contents if self.has(table.name)]
         sides = {table: f"{table.name}_in_{uuid4().hex[:12]}" for table in contents}
         try:
             moves = [self._upload(table, rows, sides[table]) for table, rows in contents.items()]
-            creates = [_create_statement(table) for table in contents if not self.has(table.name)]
-            clears = [
-                f"{'TRUNCATE TABLE' if table.parents else 'DELETE FROM'} {table.name}"
-                for table in reversed(list(contents))
-            ]
-            self.execute(*creates, *clears, *moves)
+            self.execute(
+                *(_unlink(table, column) for table in stored for column in table.parents),
+                *(f"TRUNCATE TABLE {table.name}" for table in stored),
+                *(_create(table) for table in contents if table not in stored),
+                *moves,
+                *(_link(table, column) for table in contents for column in table.parents),
+            )
         finally:
             self.execute(*(f"DROP TABLE {side}" for side in sides.values() if self.has(side)))
 
@@ -110,7 +113,7 @@ class Database:
             {f"{column}_length": F.length(column) for column in _text_keys(table)}
             | {c: F.col(c).cast(types[c]) for c, kind in table.columns.items() if kind == AREA}
         )
-        rows.write.options(
+        rows.orderBy(*table.key).write.options(
             createTableColumnTypes=", ".join(f"{c} {types[c]}" for c in table.required),
             numPartitions=self.connections,
             batchsize=10_000,
@@ -139,18 +142,22 @@ def _column_types(table: Table) -> dict[str, str]:
     return declared | {f"{column}_length": "INTEGER" for column in _text_keys(table)}
 
 
-def _create_statement(table: Table) -> str:
+def _create(table: Table) -> str:
     key = [*table.key, *(f"{column}_length" for column in _text_keys(table))]
-    columns = (
+    columns = ", ".join(
         f'"{column}" {kind}{"" if column in table.optional else " NOT NULL"}'
         for column, kind in _column_types(table).items()
     )
-    links = (
-        f'FOREIGN KEY ("{column}") REFERENCES {parent.name}'
-        for column, parent in table.parents.items()
-    )
-    clauses = ", ".join([*columns, f"PRIMARY KEY ({_quoted(key)})", *links])
-    return f"CREATE TABLE {table.name} ({clauses})"
+    return f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({_quoted(key)}))"
+
+
+def _link(table: Table, column: str) -> str:
+    rule = f'FOREIGN KEY ("{column}") REFERENCES {table.parents[column].name}'
+    return f"ALTER TABLE {table.name} ADD CONSTRAINT {table.name}_{column} {rule}"
+
+
+def _unlink(table: Table, column: str) -> str:
+    return f"ALTER TABLE {table.name} DROP CONSTRAINT {table.name}_{column}"
 
 
 @contextmanager

@@ -22,6 +22,7 @@ KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BLOCK_OF_LINES = r"(?s).{1,250000}+[^\n]*+|\A\z"
 _LONGEST_NAME = 200
 
 
@@ -42,13 +43,13 @@ class FileTree:
 
     def files(self) -> DataFrame:
         """Read each file whole, as ``path`` and binary ``content``."""
-        with quick_listing(self.spark):
+        with many_small_files(self.spark):
             files = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
         return files.select(self._path(), "content")
 
     def lines(self) -> DataFrame:
         """Read text files as ``path``, ``position`` and ``line``. Long files span several tasks."""
-        with quick_listing(self.spark):
+        with many_small_files(self.spark):
             text = self.spark.read.schema("line string").text(self.root, **_TEXT_OPTIONS)
         return with_positions(self._tagged(text))
 
@@ -73,11 +74,14 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List folders with two tasks per core. Spark's default is one task per folder."""
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return session_settings(spark, {setting: tasks})
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from spending a task on every folder it lists and every few files it reads."""
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "64KB",
+    }
+    return session_settings(spark, settings)
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -87,9 +91,18 @@ def with_positions(lines: DataFrame) -> DataFrame:
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
-    """Read an archive table's text ``content`` just as `FileTree.lines` would read the files."""
+    """Read an archive table's text ``content`` just as `FileTree.lines` would read the files.
+
+    Texts are dealt out in blocks of whole lines, so that a very long one spans several tasks too.
+    """
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    return archive.select("path", F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    blocks = F.posexplode(F.regexp_extract_all(text, F.lit(_BLOCK_OF_LINES), 0))
+    return (
+        archive.select("path", blocks.alias("block", "text"))
+        .repartition("path", "block")
+        .select("path", "block", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select("path", F.struct("block", "number").alias("position"), "line")
+    )
 
 
 def unpack(archive: DataFrame, root: str) -> FileTree:

@@ -7,7 +7,8 @@ write goes to a fresh folder, and a small numbered release file says which folde
     <root>/_releases/<number>.json
 
 Nothing is ever overwritten or deleted, so a reader keeps a consistent picture while jobs run.
-Jobs may run side by side as long as each table has one writer at a time.
+Jobs may run side by side as long as each table has one writer at a time. Jobs in separate processes
+also need a file system that refuses to rename onto an existing file, as HDFS does.
 """
 
 from __future__ import annotations
@@ -134,7 +135,11 @@ class Transaction(Snapshot):
         layers = [*self._tables[table.name]["layers"], newest]
         self._set_layers(table, layers)
         if len(layers) > MAX_LAYERS:
-            self.replace(table, self.read(table))
+            self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends or upserts have scattered, into one folder."""
+        self.replace(table, self.read(table))
 
     def adopt(self, other: Snapshot) -> None:
         """Take over every table of a `Warehouse.branch`, without copying any data."""
@@ -168,6 +173,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).address
         self._log = Folder(spark, f"{self.root}/{log}")
+        self._seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -200,10 +206,14 @@ class Warehouse:
             self._publish(draft.changes)
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        names = [name for name in self._log.names() if name.endswith(".json")]
-        if not names:
+        """Find the newest release. After one listing, it is enough to look for the next number."""
+        number = self._seen or max(map(_release_number, self._log.names()), default=0)
+        while self._log.has(_release_name(number + 1)):
+            number += 1
+        self._seen = number
+        if not number:
             return 0, {"tables": {}, "marks": {}}
-        return int(names[-1].removesuffix(".json")), json.loads(self._log.read_text(names[-1]))
+        return number, json.loads(self._log.read_text(_release_name(number)))
 
     def _publish(self, changes: dict[str, dict[str, Any]]) -> None:
         """Write the next release, building on that of any job that takes the number first."""
@@ -212,4 +222,12 @@ class Warehouse:
             while not published:
                 number, release = self._latest()
                 text = json.dumps({part: release[part] | changes[part] for part in release})
-                published = self._log.create_text(f"{number + 1:010d}.json", text)
+                published = self._log.create_text(_release_name(number + 1), text)
+
+
+def _release_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _release_number(name: str) -> int:
+    return int(name.removesuffix(".json")) if name.endswith(".json") else 0

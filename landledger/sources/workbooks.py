@@ -1,36 +1,36 @@
-"""One named sheet of many ``.xlsx`` workbooks, read in parallel as rows of text cells.
+"""One named sheet of many ``.xlsx`` workbooks, as rows of text cells.
 
-Spark has no reader for the format, so tasks unzip the files and stream out the cells. All typing
-and summing is left to Spark. A zip cannot be split, so the work spreads by file.
+Spark has no reader for the format. One task per file only inflates the sheet and cuts it into
+pieces. A shuffle deals those out, so the slow part, reading the cells, is parallel even for a
+single huge workbook. All typing and summing is left to later DataFrame steps.
 """
 
 import io
-import posixpath
-import zlib
-from collections.abc import Iterator, Sequence
-from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
-from zipfile import BadZipFile, ZipFile
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landledger.operators.joins import lookup
 from landledger.session import ship_to_executors
+from landledger.sources.file_tree import many_small_files
 from landledger.sources.storage import materialize
+from landledger.sources.xlsx import DAMAGE, piece_rows, sheet_pieces
 
 ship_to_executors(__name__)
 
-_SCHEMA = "path string, row_index bigint, cells array<string>, reason string"
-_ARROW_TYPES = {
-    "path": pa.string(),
-    "row_index": pa.int64(),
-    "cells": pa.list_(pa.string()),
-    "reason": pa.string(),
-}
-_ROWS_PER_BATCH = 5_000
-_DAMAGE = (BadZipFile, EOFError, LookupError, ParseError, RuntimeError, ValueError, zlib.error)
+PIECE_BYTES = 512 * 1024
+
+_PIECES = (
+    "path string, piece int, xml binary, strings map<int,string>, places array<int>, "
+    "header_index bigint, reason string"
+)
+_ROWS = "path string, row_index bigint, cells array<string>, reason string"
 
 
 def read_sheet(
@@ -46,104 +46,58 @@ def read_sheet(
 
     Returns:
         The rows, as ``path``, ``row_index`` from 0 and text ``cells``, null where absent. Then
-        the refused files, as ``path`` and ``reason``. A file that breaks off midway gives no rows.
+        the refused files, as ``path`` and ``reason``. A file damaged anywhere gives no rows.
     """
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for batch in batches
-            for path, content in zip(batch["path"], batch["content"])
-            for record in _records(path.as_py(), content.as_py(), sheet, columns)
-        )
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=pa.schema(_ARROW_TYPES))
-
-    found = materialize(files.select("path", "content").mapInArrow(extract, _SCHEMA), "sheet-cells")
+    pieces = _flat_map(files, partial(_cut_workbook, sheet, columns, PIECE_BYTES), _PIECES)
+    rows = _flat_map(pieces.repartition("path", "piece"), _read_piece, _ROWS)
+    with many_small_files(files.sparkSession):
+        rows = materialize(rows, "sheet-cells")
     is_refusal = F.col("reason").isNotNull()
-    refused = found.where(is_refusal).select("path", "reason")
-    return lookup(found.where(~is_refusal).drop("reason"), refused, ["path"], "left_anti"), refused
-
-
-def _records(
-    path: str, content: bytes, sheet: str, columns: Sequence[str] | int
-) -> Iterator[tuple]:
-    try:
-        with ZipFile(io.BytesIO(content)) as book:
-            rows = _rows(book, sheet)
-            if isinstance(columns, int):
-                places = range(columns)
-            else:
-                _, header = next(rows, (0, {}))
-                place_of = {heading: place for place, heading in reversed(header.items())}
-                places = [place_of.get(heading) for heading in columns]
-            for row_index, cells in rows:
-                yield path, row_index, [cells.get(place) for place in places], None
-    except _DAMAGE as error:
-        yield path, None, None, f"{type(error).__name__}: {error}"
-
-
-def _rows(book: ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield each row that has a value, with its index and its texts by column number."""
-    sheet_part, string_parts = _locate(book, sheet)
-    strings = [_text(item) for part in string_parts for item in _elements(book, part, "si")]
-    number = 0
-    for row in _elements(book, sheet_part, "row"):
-        number = int(row.get("r", number + 1))
-        cells, place = {}, -1
-        for cell in row:
-            place = _column_number(cell.get("r")) if cell.get("r") else place + 1
-            if (value := _value(cell, strings)) is not None:
-                cells[place] = value
-        if cells:
-            yield number - 1, cells
-
-
-def _locate(book: ZipFile, sheet: str) -> tuple[str, list[str]]:
-    """Find the zip member that holds a sheet, and the one, if any, with the shared strings."""
-    links = fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    parts = {
-        link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-        for link in links
-    }
-    strings = [parts[link.get("Id")] for link in links if "sharedStrings" in link.attrib["Type"]]
-    for entry in fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
-        for attribute, link in entry.items():
-            if entry.get("name") == sheet and attribute.endswith("}id"):
-                return parts[link], strings
-    raise LookupError(f"no sheet named {sheet}")
-
-
-def _elements(book: ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements of one kind, emptying each after use so that memory stays small."""
-    suffix = "}" + tag
-    with book.open(part) as xml:
-        for _, element in iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _value(cell: Element, strings: list[str]) -> str | None:
-    kind = cell.get("t")
-    for child in cell:
-        if child.tag.endswith("}is"):
-            return _text(child)
-        if child.tag.endswith("}v") and child.text is not None:
-            if kind == "s":
-                return strings[int(child.text)]
-            return str(child.text == "1").upper() if kind == "b" else child.text
-    return None
+    refused = rows.where(is_refusal).groupBy("path").agg(F.min("reason").alias("reason"))
+    return lookup(rows.where(~is_refusal).drop("reason"), refused, ["path"], "left_anti"), refused
+
+
+def _flat_map(
+    rows: DataFrame, expand: Callable[[dict], Iterator[list[dict]]], schema: str
+) -> DataFrame:
+    """Replace each row with batches of new ones or, if its file is damaged, with the ``reason``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def expand_safely(row: dict) -> Iterator[list[dict]]:
+        try:
+            yield from [[row]] if row.get("reason") else expand(row)
+        except DAMAGE as error:
+            yield [{"path": row["path"], "reason": f"{type(error).__name__}: {error}"}]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for records in expand_safely(row):
+                yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-def _text(item: Element) -> str:
-    """Join a string's plain or rich-text runs, leaving out phonetic hints."""
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    return rows.mapInArrow(run, schema)
+
+
+def _cut_workbook(
+    sheet: str, columns: Sequence[str] | int, size: int, file: dict
+) -> Iterator[list[dict]]:
+    layout = {"places": range(columns), "header_index": -1} if isinstance(columns, int) else None
+    with ZipFile(io.BytesIO(file["content"])) as book:
+        for piece, (xml, strings) in enumerate(sheet_pieces(book, sheet, size)):
+            layout = layout or _find_headings(piece_rows(xml, strings), columns)
+            if layout:
+                yield [dict(layout, path=file["path"], piece=piece, xml=xml, strings=strings)]
+
+
+def _find_headings(rows: Iterator[tuple[int, dict]], headings: Sequence[str]) -> dict | None:
+    for row_index, cells in rows:
+        place_of = {text: place for place, text in reversed(cells.items())}
+        return {"places": list(map(place_of.get, headings)), "header_index": row_index}
+    return None
 
 
-def _column_number(address: str) -> int:
-    """Turn the letters of an address like ``AB12`` into a column number from 0."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+def _read_piece(piece: dict) -> Iterator[list[dict]]:
+    yield [
+        {"path": piece["path"], "row_index": index, "cells": list(map(cells.get, piece["places"]))}
+        for index, cells in piece_rows(piece["xml"], dict(piece["strings"]))
+        if index > piece["header_index"]
+    ]

@@ -1,14 +1,15 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landledger.schemas import Table
 from landledger.session import session_settings
-from landledger.sources.file_tree import quick_listing
+from landledger.sources.file_tree import many_small_files
 from landledger.sources.storage import materialize
 from landledger.sources.warehouse import Transaction, Warehouse
 
@@ -21,6 +22,21 @@ _STATE_SETTINGS = {
 }
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row on once, however far apart its repeats arrive.
+
+    A streaming deduplication has no step before its shuffle, so a row that floods the stream would
+    flood one task. Here each task first drops the repeats among the rows that it has in hand.
+    """
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and what to do with each of its batches.
@@ -59,7 +75,7 @@ class StreamJob:
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Take in all that has arrived since the last run, then stop."""
-        with quick_listing(warehouse.spark):
+        with many_small_files(warehouse.spark):
             self.start(warehouse).awaitTermination()
 
     def apply(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:

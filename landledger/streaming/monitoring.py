@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from landledger.functions.numbers import or_zero
 from landledger.functions.periods import is_decade
-from landledger.quality.expectations import broken_bound, with_territory_bounds
+from landledger.operators.joins import lookup
+from landledger.quality.expectations import broken_bound, territory_bounds
 from landledger.schemas import AREA, Table
 from landledger.sources.exports import EXPORT_KEY
 from landledger.sources.warehouse import Transaction
-from landledger.streaming.job import StreamJob
+from landledger.streaming.job import StreamJob, first_deliveries
 from landledger.study import DEFAULT_STUDY, Study
 
 LATE_AFTER_HOURS = 24
@@ -63,7 +64,7 @@ def area_alerts(lines: DataFrame, expectations: DataFrame) -> StreamJob:
     totals = lines.groupBy(*EXPORT_KEY).agg(or_zero(F.sum("area_ha")).alias("total_ha"))
 
     def store(changed: DataFrame, draft: Transaction) -> None:
-        judged = with_territory_bounds(changed, expectations)
+        judged = lookup(changed, territory_bounds(expectations), ["geocode"])
         raised = judged.withColumn("alert", broken_bound(F.col("total_ha"))).dropna(subset="alert")
         untouched = draft.read(OPEN_ALERTS).join(changed, list(EXPORT_KEY), "left_anti")
         draft.replace(OPEN_ALERTS, untouched.unionByName(raised))
@@ -79,7 +80,7 @@ def collection_progress(lines: DataFrame, study: Study = DEFAULT_STUDY) -> Strea
     """
     rows = lines.where(is_decade(study))
     arrivals = rows.select("geocode", "period", "loaded_at")
-    new_exports = rows.select("geocode", "export_id").dropDuplicates()
+    new_exports = first_deliveries(rows.select("geocode", "export_id"))
     first_arrivals = (
         F.min(F.when(F.col("period") == decade, F.col("loaded_at"))) for decade in study.decades
     )

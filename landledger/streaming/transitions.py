@@ -11,7 +11,7 @@ from landledger.session import side_by_side
 from landledger.sources.file_tree import FileTree, with_positions
 from landledger.sources.storage import materialize
 from landledger.sources.warehouse import Transaction
-from landledger.streaming.job import StreamJob
+from landledger.streaming.job import StreamJob, first_deliveries
 
 PASTURE_SHARES = Table(
     "live_pasture_shares",
@@ -51,13 +51,9 @@ def pasture_shares(lines: DataFrame, model: LandModel) -> StreamJob:
     only after they are summed.
     """
     legend = materialize(model.legend, "legend")
-    sums = (
-        with_known_labels(lines.where(is_new_urban(model.study)), legend)
-        .drop("loaded_at")
-        .dropDuplicates()
-        .groupBy(*PASTURE_SHARES.key)
-        .agg(*pasture_sums(model.study))
-    )
+    new_urban = with_known_labels(lines.where(is_new_urban(model.study)), legend)
+    counted = first_deliveries(new_urban.drop("loaded_at"))
+    sums = counted.groupBy(*PASTURE_SHARES.key).agg(*pasture_sums(model.study))
 
     def store(changed: DataFrame, draft: Transaction) -> None:
         known = changed.join(model.municipalities, "geocode", "left_semi")

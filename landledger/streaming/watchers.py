@@ -1,4 +1,4 @@
-"""Each stream job set up on an inbox folder, with the tables that stand still taken from a model."""
+"""Each stream job set up on an inbox folder, with its static tables taken from a model."""
 
 from collections.abc import Callable
 

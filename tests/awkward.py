@@ -28,7 +28,7 @@ from tests.delivery import (
 _HOT = 3500001
 _GEOCODES = list(range(_HOT, _HOT + 36))
 _UNKNOWN = [9900001, 9900002]
-_NAMES = ["Águas", "Alto", "alto", "Alto ", "São Brás", "Sao-Bras", "Zé d'Oeste", "Éden", "Ubá", "Z"]
+_NAMES = ["Águas", "Alto", "alto", "Alto ", "São Brás", "Sao-Bras", "Zé d'Oeste", "Éden", "Á", "Z"]
 _PERIODS = [*DECADES, "1985-2025", "1985-1995 ", "1995_2005", "2015-2025 (1)", "", "Ãno"]
 _AREAS = [0, 0, 1, 1, 49, 351, 12.25, 0.000001, 87.749999, -3, 99999999999.999999, None]
 _HEADER = '"1985","1995","Área (ha)"\n'

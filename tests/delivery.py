@@ -39,7 +39,7 @@ _SCHEMAS = {
         **_HIERARCHY,
         **{f"y{year}": _AREA for year in YEARS},
     },
-    "coverage_updates": {**_PLACE, **_HIERARCHY, "year": _INT, "area_ha": _AREA, "issued_at": _TIME},
+    "coverage_updates": _PLACE | _HIERARCHY | {"year": _INT, "area_ha": _AREA, "issued_at": _TIME},
     "transition_rows": {
         "export_id": _LONG,
         "line_no": _INT,
@@ -113,7 +113,9 @@ def update(geocode: int, kind: str, year: int, area: float, day: int = 1, **othe
     return sheet_row(geocode, kind, {}) | figure | other
 
 
-def flow(geocode: int, period: str, origin: str, to: str, area: float | None, **other: object) -> dict:
+def flow(
+    geocode: int, period: str, origin: str, to: str, area: float | None, **other: object
+) -> dict:
     return {
         "export_id": 1,
         "line_no": 1,
@@ -131,12 +133,12 @@ def flow(geocode: int, period: str, origin: str, to: str, area: float | None, **
 def population_rows(rows: list[list], sheet_id: int = 1) -> list[dict]:
     """Put a title and a header above the given cells."""
     sheet = [["Moradores"], ["UF", "Estado", "Local", "Nome", "Moradores"], *rows]
-    return [{"sheet_id": sheet_id, "row_index": at, "cells": cells} for at, cells in enumerate(sheet)]
+    return [{"sheet_id": sheet_id, "row_index": at, "cells": row} for at, row in enumerate(sheet)]
 
 
 def export_text(period: str, flows: list[dict]) -> str:
     header = '"{}","{}","Área (ha)"\n'.format(*period.split("-"))
-    return header + "".join('"{class_from}","{class_to}",{area_ha}\n'.format(**row) for row in flows)
+    return header + "".join(map('"{class_from}","{class_to}",{area_ha}\n'.format_map, flows))
 
 
 def archive(files: dict[str, str | bytes]) -> list[dict]:
@@ -158,7 +160,9 @@ _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationshi
 _LINKS = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 
 
-def workbook(sheets: dict[str, list[list]], strings: str = "shared", cut_at: int | None = None) -> bytes:
+def workbook(
+    sheets: dict[str, list[list]], strings: str = "shared", cut_at: int | None = None
+) -> bytes:
     """Build an ``.xlsx`` file. Null cells and empty rows are left out, as spreadsheets do.
 
     Args:
@@ -196,6 +200,7 @@ def workbook(sheets: dict[str, list[list]], strings: str = "shared", cut_at: int
             book.writestr(f"xl/{part}", sheet[:cut_at])
         listing = f'<workbook {_MAIN} xmlns:r="{_LINK_TYPES}"><sheets>{entries}</sheets></workbook>'
         book.writestr("xl/workbook.xml", listing)
-        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships {_LINKS}>{links}</Relationships>")
+        links = f"<Relationships {_LINKS}>{links}</Relationships>"
+        book.writestr("xl/_rels/workbook.xml.rels", links)
         book.writestr("xl/strings.xml", f"<sst {_MAIN}>{''.join(shared)}</sst>")
     return content.getvalue()

@@ -3,10 +3,11 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from landledger.errors import LoadRefusedError, SettingError
 from landledger.plans.build import build
-from landledger.plans.views import VIEWS, publish_views, view_totals
+from landledger.plans.views import VIEWS, cache_views, publish_views, view_totals
 from landledger.schemas import (
     DIM_CLASS,
     DIM_MUNICIPALITY,
@@ -22,7 +23,7 @@ from tests.worked_example import ALFA, STUDY
 
 
 def contents(warehouse):
-    return {table.name: rows_of(warehouse.read(table)) for table in (*STAGING_TABLES, *MODEL_TABLES)}
+    return {table: rows_of(warehouse.read(table)) for table in (*STAGING_TABLES, *MODEL_TABLES)}
 
 
 def build_until(stop_in, inputs, warehouse):
@@ -65,6 +66,14 @@ def test_views_can_be_stacked_in_sql(spark, example_warehouse):
     assert view_totals(spark).where("row_count > 0").count() == len(VIEWS) == 8
 
 
+def test_cached_views_serve_their_slices_from_memory(spark, example_warehouse, capsys):
+    publish_views(example_warehouse.snapshot(), STUDY)
+    cache_views(spark)
+    spark.sql("SELECT * FROM pasture_to_urban_ranking WHERE municipality = 'Beta'").explain()
+    spark.catalog.clearCache()
+    assert "InMemoryRelation" in capsys.readouterr().out
+
+
 def test_a_build_that_stops_in_every_step_ends_like_an_unbroken_one(
     example_inputs, example_warehouse, warehouse
 ):
@@ -86,7 +95,7 @@ def test_a_rerun_replaces_everything_and_a_refused_one_nothing(
     before = contents(warehouse)
     assert before != contents(example_warehouse)
 
-    one_label = example_inputs.class_translations.selectExpr("class_name_en", "'x' AS class_name_pt")
+    one_label = example_inputs.class_translations.withColumn("class_name_pt", F.lit("Soja"))
     with pytest.raises(LoadRefusedError, match="class_name_pt"):
         build(replace(example_inputs, class_translations=one_label), warehouse, STUDY)
     assert contents(warehouse) == before

@@ -117,7 +117,8 @@ def test_the_gate_opens_only_while_every_check_passes(warehouse, tmp_path):
 def test_a_stream_catches_up_with_its_inbox(example_dir, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     write_table(inbox / "1.parquet", "transition_rows", example.FLOWS)
-    assert run("stream", "daily-intake", inbox=inbox, data=example_dir, warehouse=warehouse.root) == 0
+    status = run("stream", "daily-intake", inbox=inbox, data=example_dir, warehouse=warehouse.root)
+    assert status == 0
     assert rows_of(warehouse.read(DAILY_INTAKE), "row_count") == [(len(example.FLOWS),)]
 
 

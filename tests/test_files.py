@@ -1,6 +1,8 @@
-"""Folder trees, CSV exports and workbooks: exact round trips, and what happens to damaged files."""
+"""Folder trees, CSV exports and workbooks: what is read, and what becomes of damaged files."""
 
+import io
 from decimal import Decimal
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from landledger.quality.collection import audit_files
 from landledger.session import session_settings
 from landledger.sources.file_tree import FileTree, archived_lines, unpack
 from landledger.sources.tables import SourceTables, read_source
+from landledger.sources.workbooks import read_sheet
+from landledger.sources.xlsx import sheet_pieces
 from tests.compare import rows_of
 from tests.delivery import LEVELS, archive, workbook, write_delivery, write_files
 
@@ -66,11 +70,12 @@ def test_a_hand_kept_list_can_be_csv(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def workbook_dir(tmp_path_factory):
-    files = {}
-    for strings in ("shared", "inline", "rich"):
-        sheets = {"Draft": [["geocode"]], "COVERAGE_11": COVERAGE_ROWS, "Municípios": POPULATION_ROWS}
-        content = workbook(sheets, strings)
-        files |= {f"{kind}/{strings} 1.xlsx": content for kind in ("cobertura", "moradores", "outros")}
+    sheets = {"Draft": [["geocode"]], "COVERAGE_11": COVERAGE_ROWS, "Municípios": POPULATION_ROWS}
+    files = {
+        f"{folder}/{strings} 1.xlsx": workbook(sheets, strings)
+        for folder in ("cobertura", "moradores", "outros")
+        for strings in ("shared", "inline", "rich")
+    }
     return write_delivery(tmp_path_factory.mktemp("workbooks"), workbooks=archive(files))
 
 
@@ -100,6 +105,23 @@ def test_population_workbooks_are_read_by_position(spark, workbook_dir):
     ]
 
 
+@pytest.fixture
+def small_pieces(monkeypatch):
+    monkeypatch.setattr("landledger.sources.workbooks.PIECE_BYTES", 300)
+
+
+@pytest.mark.usefixtures("small_pieces")
+def test_a_long_sheet_reads_the_same_in_pieces(spark, tmp_path):
+    cells = [[f"Cidade <row r={number}>", str(number)] for number in range(500)]
+    content = workbook({"S": [["number", "name"], *([int(text), name] for name, text in cells)]})
+    assert len(list(sheet_pieces(ZipFile(io.BytesIO(content)), "S", 300))) > 100
+    files = FileTree(spark, write_files(tmp_path, {"long.xlsx": content})).files()
+    rows, refused = read_sheet(files, "S", ["name", "number"])
+    assert rows_of(rows, "row_index", "cells") == list(enumerate(cells, start=1))
+    assert refused.isEmpty()
+
+
+@pytest.mark.usefixtures("small_pieces")
 def test_damaged_workbooks_give_no_rows_and_are_quarantined(spark, tmp_path, warehouse):
     sound = workbook({"COVERAGE_11": COVERAGE_ROWS})
     # These files are corrupted on purpose.

@@ -20,7 +20,8 @@ from landledger.functions.text import (
 from landledger.sources.tables import literal_rows
 from landledger.study import Study
 
-NOT_NUMBERS = [None, "", " ", "-", ".", "1,5", "n/d", "NaN", "Infinity", "1d", "0x1", "1\n", "8 (1)"]
+BLANKS = [None, "", " "]
+NOT_NUMBERS = [*BLANKS, "-", ".", "1,5", "n/d", "NaN", "Infinity", "1d", "0x1", "1\n", "8 (1)"]
 
 # The garbled and decomposed names are damaged on purpose.
 CASES = {

@@ -123,5 +123,6 @@ def test_merging_twice_leaves_the_same_slices(screen, warehouse):
     for last_action in ("added", "replaced"):
         report = merge_transitions(intake, warehouse).orderBy("geocode", "period").collect()
         assert [row.action for row in report] == ["replaced", "kept", "kept", last_action]
-        assert rows_of(warehouse.read(STAGING_TRANSITION), "geocode", "period", "area_ha") == expected
+        staged = warehouse.read(STAGING_TRANSITION)
+        assert rows_of(staged, "geocode", "period", "area_ha") == expected
         assert rows_of(warehouse.read(QUARANTINED_FILES), "path") == [("alfa/c.csv",)]

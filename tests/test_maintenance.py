@@ -117,7 +117,8 @@ def apply_twice(job, sources, warehouse):
         figures.append(rows_of(named_coverage_facts(draft).where(F.col("area_ha") > 0)))
     assert figures[0] == figures[1]
     assert first_folders <= set(warehouse.snapshot().folders())
-    assert rows_of(warehouse.read(DIM_CLASS), "class_id", "class_name_en") == [(1, URBAN), (2, CANE)]
+    classes = warehouse.read(DIM_CLASS)
+    assert rows_of(classes, "class_id", "class_name_en") == [(1, URBAN), (2, CANE)]
     return figures[0]
 
 

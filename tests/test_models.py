@@ -113,7 +113,8 @@ def test_cities_of_equal_proportions_share_a_landscape_type(spark, tmp_path):
         for size in sizes
         for kind, area in {"urban": 1, "pasture": 7, "cane": 13}.items()
     ]
-    data_dir = write_delivery(tmp_path, municipalities=list(map(place, sizes)), coverage_sheet=sheet)
+    places = list(map(place, sizes))
+    data_dir = write_delivery(tmp_path, municipalities=places, coverage_sheet=sheet)
     members = modelling.cluster_land_profiles(spark, data_dir)
     assert rows_of(members, "cluster_id") == [(0,)] * len(sizes)
 
@@ -138,17 +139,10 @@ def test_forecast_beats_assuming_no_change_and_says_by_how_much(spark, sample_di
 
 def test_forecast_sees_nothing_after_its_base_year(spark, tmp_path):
     def predictions(later_factor):
-        sheet = [
-            sheet_row(
-                city,
-                "urban",
-                {
-                    year: math.exp(city * (year - 1985) / 500) * (later_factor if year > 2015 else 1)
-                    for year in YEARS
-                },
-            )
-            for city in range(20)
-        ]
+        def area(city, year):
+            return math.exp(city * (year - 1985) / 500) * (later_factor if year > 2015 else 1)
+
+        sheet = [sheet_row(city, "urban", {y: area(city, y) for y in YEARS}) for city in range(20)]
         tables = {"municipalities": list(map(place, range(20))), "coverage_sheet": sheet}
         data_dir = write_delivery(tmp_path / str(later_factor), **tables)
         return rows_of(modelling.forecast_urban_area(spark, data_dir), "geocode", "predicted_ha")

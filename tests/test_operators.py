@@ -24,13 +24,13 @@ NO_SHORTCUTS = {
 
 @pytest.fixture(scope="module")
 def points():
-    """Rows of (key, group, value): a third tied, a third crowded together and a third spread out."""
+    """Rows of (key, group, value): a third tied, a third crowded and a third spread out."""
     dice = random.Random(2)
-    keys = dice.sample(range(10_000), 900)
-    rows = [
-        (key, dice.choice("aab"), dice.choice([5000, dice.randint(99_000, 101_000), int(2 ** dice.uniform(-1, 30))]))
-        for key in keys
-    ]
+
+    def value():
+        return dice.choice([5000, dice.randint(90_000, 110_000), int(2 ** dice.uniform(-1, 30))])
+
+    rows = [(key, dice.choice("aab"), value()) for key in dice.sample(range(10_000), 900)]
     return [*rows, (10_001, "alone", 5), (10_002, "pair", 0), (10_003, "pair", 2**31 - 1)]
 
 
@@ -44,7 +44,7 @@ def test_nearest_values_match_all_pairs(points, point_rows, count):
     found = with_nearest(point_rows, "id", "team", "value", count).collect()
     assert len(found) == len(points)
     for row in found:
-        others = [(abs(v - row.value), k) for k, team, v in points if team == row.team and k != row.id]
+        others = [(abs(v - row.value), k) for k, t, v in points if t == row.team and k != row.id]
         assert row.nearest == sorted(others)[:count]
 
 
@@ -70,7 +70,8 @@ def test_band_totals_match_all_pairs(points, point_rows):
 @pytest.fixture(scope="module")
 def skewed(spark):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS key"
-    table = literal_rows(spark, [(7, "a"), (7, "b"), (8, "c"), (99, "d"), (None, "e")], "key bigint, tag string")
+    tags = [(7, "a"), (7, "b"), (8, "c"), (99, "d"), (None, "e")]
+    table = literal_rows(spark, tags, "key bigint, tag string")
     return spark.range(3000).selectExpr(key, "id"), table
 
 

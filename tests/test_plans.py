@@ -1,0 +1,63 @@
+"""The shape of the physical plans, which decides whether a query still works on huge tables."""
+
+import re
+
+import pytest
+
+from landledger.analysis import queries as analysis
+from landledger.catalog import QUERIES
+from landledger.plans.views import publish_views
+from landledger.quality import queries as quality
+from landledger.session import session_settings
+from tests.worked_example import ALFA, STUDY
+
+REPORTS = [
+    name
+    for name, query in QUERIES.items()
+    if query.__module__ in (analysis.__name__, quality.__name__)
+]
+
+
+@pytest.fixture
+def plan_of(spark, capsys):
+    """Explain a result as it would be planned if no growing table were small."""
+
+    def explain(result):
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield explain
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_join_only_on_keys_and_stay_in_the_jvm(spark, example_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, example_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+    assert bool(re.search("Python|Pandas|InArrow", plan)) == (name == "check_name_encoding")
+
+
+def test_a_question_about_two_years_reads_two_year_columns(spark, example_dir, plan_of):
+    plan = plan_of(analysis.population_band_benchmark(spark, example_dir))
+    assert set(re.findall(r"\b(y\d{4}):decimal", plan)) == {"y1985", "y2025"}
+
+
+def test_label_filters_reach_the_transition_files(spark, example_dir, plan_of):
+    plan = plan_of(analysis.pasture_to_urban_ranking(spark, example_dir))
+    assert re.search(r"PushedFilters: .*EqualTo\(class_from,Pastagem\)", plan)
+
+
+def test_peers_are_found_without_a_step_in_a_single_task(spark, example_dir, plan_of):
+    assert "SinglePartition" not in plan_of(analysis.population_peers(spark, example_dir))
+
+
+def test_yearly_figures_reuse_the_shuffle_that_summed_the_sheets(spark, example_dir, plan_of):
+    plan = plan_of(QUERIES["urban_trend_fit"](spark, example_dir))
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["geocode", "geocode"]
+
+
+@pytest.mark.parametrize("view", ["urban_area_series", "pasture_share_by_period"])
+def test_a_view_of_one_city_filters_the_fact_files(spark, example_warehouse, plan_of, view):
+    publish_views(example_warehouse.snapshot(), STUDY)
+    plan = plan_of(spark.sql(f"SELECT * FROM {view} WHERE geocode = {ALFA}"))
+    assert re.search(rf"/fact_\w+/.*\nPushedFilters: .*EqualTo\(geocode,{ALFA}\)", plan)

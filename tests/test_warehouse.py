@@ -88,7 +88,8 @@ def test_piled_up_upserts_are_folded_into_one_folder(warehouse, rows, monkeypatc
             draft.upsert(KEYED, rows((step, "first"), (step - 1, "second")))
         folders.append(len(warehouse.snapshot().folders()))
     assert folders == [1, 2, 1, 2]
-    assert rows_of(warehouse.read(KEYED)) == [*((at, "second") for at in range(-1, 3)), (3, "first")]
+    overwritten = [(key, "second") for key in range(-1, 3)]
+    assert rows_of(warehouse.read(KEYED)) == [*overwritten, (3, "first")]
 
 
 def test_scratch_space_lies_under_the_shared_checkpoint_folder(spark):
