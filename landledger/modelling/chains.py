@@ -4,10 +4,10 @@ Only flows of a positive area define a rate. A matrix has at most a cell per pai
 however many rows went into it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.functions.periods import end_year
+from landledger.functions.periods import end_year, start_year
 from landledger.model import FLOW_GRAIN, LandModel
 from landledger.operators.joins import broadcast_if_small
 from landledger.operators.matrices import as_rates, fit_to_margins, long_run_shares, spread
@@ -86,6 +86,8 @@ def balance_flows(model: LandModel, sweeps: int = BALANCING_SWEEPS) -> DataFrame
 
     A class without a positive stock in that year gives no target, and its flows are left alone.
     """
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "stocks"))).alias("stocks")
+    stocks = stocks_by_label(model).groupBy("geocode").agg(by_year)
     flows = F.sort_array(F.collect_list(F.struct("class_from", "class_to", "area_ha")))
     cells = F.transform(
         "flows",
@@ -101,22 +103,22 @@ def balance_flows(model: LandModel, sweeps: int = BALANCING_SWEEPS) -> DataFrame
         model.flows(_is_positive_in(model.study.decades))
         .groupBy("geocode", "period")
         .agg(flows.alias("flows"))
-        .withColumn("year", end_year())
-        .join(_stocks_by_label(model), ["geocode", "year"], "left")
+        .join(stocks, "geocode", "left")
+        .withColumn("at_start", F.try_element_at("stocks", start_year()))
+        .withColumn("at_end", F.try_element_at("stocks", end_year()))
         .withColumn("balanced_ha", fit_to_margins(cells, sweeps))
         .select("geocode", "period", F.inline(F.arrays_zip("flows", "balanced_ha")))
         .select("geocode", "period", "flows.*", "balanced_ha")
     )
 
 
-def _stocks_by_label(model: LandModel) -> DataFrame:
-    """Map labels to positive stocks ``at_start`` and ``at_end`` of the decade up to ``year``."""
-    stock = F.when(F.col("area_ha") > 0, F.col("area_ha").cast("double"))
+def stocks_by_label(model: LandModel) -> DataFrame:
+    """Map labels to their positive ``stocks``, per municipality and year that bounds a decade."""
+    entries = F.collect_list(F.struct("class_name_pt", F.col("area_ha").cast("double")))
     return (
         model.stocks(years=model.study.decade_years)
+        .where(F.col("area_ha") > 0)
         .join(broadcast_if_small(model.legend), "class_name_en")
-        .repartition("geocode")
         .groupBy("geocode", "year")
-        .agg(F.map_from_entries(F.collect_list(F.struct("class_name_pt", stock))).alias("at_end"))
-        .withColumn("at_start", F.lag("at_end").over(Window.partitionBy("geocode").orderBy("year")))
+        .agg(F.map_from_entries(entries).alias("stocks"))
     )

@@ -1,16 +1,17 @@
-"""Ranking exports by how little they look like the others from their kind of landscape.
+"""Ranking exports by how badly they fit the landscape that they are filed under.
 
-An export is compared with the typical one of its landscape type and time span in two ways: the mix
-of classes it starts from, and the rates at which they change. An export of another town or region
-stands out in the first; swapped years or a wrong legend level stand out in the second.
+Two things make an export implausible. Its classes may change at other rates than is usual for its
+type of landscape, as with swapped years or a wrong legend level. Or the land that it starts and
+ends with may not be its city's mapped land, as with another town, a wider region or a double load.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.functions.numbers import or_zero, ratio
+from landledger.functions.numbers import or_zero, ratio, sum_if
 from landledger.functions.periods import end_year, start_year
 from landledger.model import LandModel
+from landledger.modelling.chains import stocks_by_label
 from landledger.modelling.landscapes import landscape_types
 from landledger.operators.joins import broadcast_if_small, lookup
 from landledger.sources.exports import EXPORT_KEY
@@ -22,86 +23,103 @@ UNMAPPED = -1
 
 _KIND = ("landscape", "span")
 _CELL = ("origin", "destination")
+_SIGNALS = ("rate_distance", "cover_mismatch")
 _QUARTILES = [0.25, 0.5, 0.75]
-_DISTANCES = ("mix_distance", "rate_distance")
-# The least spread assumed for a kind, so that a few near-identical exports inflate no score.
-_MIN_SPREAD = 0.02
+# The least spread assumed for a kind, so that near-identical exports inflate no score.
+_MIN_SPREAD = 0.03
 
 
 def score_exports(model: LandModel, transitions: DataFrame) -> DataFrame:
     """Score every export. The higher the ``score``, the sooner someone should look at it.
 
     Returns:
-        Per export: its ``landscape`` type, ``total_ha``, the ``unknown_share`` of that area with a
-        label outside the legend, and Hellinger distances from the typical export, between 0 and 1,
-        as ``mix_distance`` and ``rate_distance``. ``score`` counts the interquartile ranges by
-        which the more unusual of the two exceeds its median, and ``stands_out_in`` names that one.
+        Per export, its ``landscape`` type, its ``total_ha`` and three figures between 0 and 1:
+
+        * ``unknown_share``: the part of its area with a label outside the legend.
+        * ``rate_distance``: the Hellinger distance from the mean rates of its landscape and span.
+        * ``cover_mismatch``: the part of the land that its city's exports for the period and the
+          coverage sheets disagree on, at the end that fits better. Null if the sheets cannot tell.
+
+        ``score`` counts the interquartile ranges by which the more unusual of the last two exceeds
+        the median of like exports, and ``stands_out_in`` names that one.
     """
     landscapes = landscape_types(model).members.selectExpr("geocode", "cluster_id AS landscape")
     lines = transitions.select(*EXPORT_KEY, "class_from", "class_to", "area_ha")
     placed = lookup(lines, landscapes, ["geocode"], "left").fillna({"landscape": UNMAPPED})
     cells = materialize(_export_cells(placed, model.legend), "export-cells")
-    distances = materialize(_distances(cells), "export-distances")
+    mismatches = _cover_mismatches(cells, model)
+    signals = _rate_distances(cells).join(mismatches, ["geocode", "period"], "left")
+    signals = materialize(signals, "export-signals")
 
-    usual = (F.percentile_approx(name, _QUARTILES).alias(f"usual_{name}") for name in _DISTANCES)
-    mix, rates = (_excess(F.col(name), F.col(f"usual_{name}")) for name in _DISTANCES)
-    return lookup(distances, distances.groupBy(*_KIND).agg(*usual), _KIND).select(
+    usual = (F.percentile_approx(name, _QUARTILES).alias(f"usual_{name}") for name in _SIGNALS)
+    rates, cover = (_excess(F.col(name), F.col(f"usual_{name}")) for name in _SIGNALS)
+    return lookup(signals, signals.groupBy(*_KIND).agg(*usual), _KIND).select(
         *EXPORT_KEY,
         "landscape",
         "total_ha",
         "unknown_share",
-        *_DISTANCES,
-        F.greatest(mix, rates).alias("score"),
-        F.when(mix > rates, "mix").otherwise("rates").alias("stands_out_in"),
+        *_SIGNALS,
+        F.greatest(rates, cover).alias("score"),
+        F.when(cover > rates, "cover").otherwise("rates").alias("stands_out_in"),
     )
 
 
-def _export_cells(transitions: DataFrame, legend: DataFrame) -> DataFrame:
-    """Give each export's matrix as shares of its area. All unknown labels merge into null."""
+def _export_cells(lines: DataFrame, legend: DataFrame) -> DataFrame:
+    """Give each export's matrix as shares and rates. All unknown labels merge into null."""
     labels = broadcast_if_small(legend.select("class_name_pt").distinct())
-    area = F.col("area_ha")
+    area = F.col("area_ha").cast("double")
     total = F.sum(area).over(Window.partitionBy(*EXPORT_KEY))
     from_origin = F.sum(area).over(Window.partitionBy(*EXPORT_KEY, "origin"))
     return (
-        transitions.join(labels.toDF("origin"), F.expr("class_from = origin"), "left")
+        lines.join(labels.toDF("origin"), F.expr("class_from = origin"), "left")
         .join(labels.toDF("destination"), F.expr("class_to = destination"), "left")
         .groupBy(*EXPORT_KEY, "landscape", *_CELL)
-        .agg(F.sum(F.greatest(area, F.lit(0))).cast("double").alias("area_ha"))
+        .agg(F.sum(F.greatest("area_ha", F.lit(0))).alias("area_ha"))
         .withColumn("share", ratio(area, total))
         .withColumn("rate", ratio(area, from_origin))
         .withColumn("span", F.coalesce(end_year() - start_year(), F.lit(DECADE)))
     )
 
 
-def _distances(cells: DataFrame) -> DataFrame:
+def _rate_distances(cells: DataFrame) -> DataFrame:
     """Measure each export against the mean of its kind, in which all exports weigh the same."""
-    share, rate = F.col("share"), F.col("rate")
-    from_origin = F.sum(share).over(Window.partitionBy(*_KIND, "origin"))
+    share = F.col("share")
+    is_known = F.col("origin").isNotNull() & F.col("destination").isNotNull()
+    from_origin = F.sum(F.sum(share)).over(Window.partitionBy(*_KIND, "origin"))
     typical = (
-        cells.where(share > 0)
-        .dropna(subset=list(_CELL))
+        cells.where(is_known & (share > 0))
         .groupBy(*_KIND, *_CELL)
-        .agg(F.sum(share).alias("share"))
-        .withColumn("typical_mix", from_origin / F.sum(share).over(Window.partitionBy(*_KIND)))
-        .select(*_KIND, *_CELL, "typical_mix", (share / from_origin).alias("typical_rate"))
+        .agg((F.sum(share) / from_origin).alias("typical_rate"))
     )
-
-    def hellinger(own: Column, usual: str) -> Column:
-        overlap = F.sum(share * F.sqrt(F.try_divide(usual, own)))
-        return F.sqrt(F.greatest(1 - or_zero(overlap), F.lit(0.0)))
-
-    is_unknown = F.col("origin").isNull() | F.col("destination").isNull()
+    overlap = F.sum(share * F.sqrt(F.try_divide("typical_rate", "rate")))
     return (
-        lookup(cells, materialize(typical, "typical-exports"), [*_KIND, *_CELL], "left")
+        lookup(cells, materialize(typical, "typical-rates"), [*_KIND, *_CELL], "left")
         .groupBy(*EXPORT_KEY, *_KIND)
         .agg(
-            F.round(F.sum("area_ha"), 6).alias("total_ha"),
-            or_zero(F.sum(F.when(is_unknown, share))).alias("unknown_share"),
-            hellinger(F.try_divide(share, rate), "typical_mix").alias("mix_distance"),
-            hellinger(rate, "typical_rate").alias("rate_distance"),
+            F.sum("area_ha").alias("total_ha"),
+            or_zero(sum_if(~is_known, "share")).alias("unknown_share"),
+            F.sqrt(F.greatest(1 - or_zero(overlap), F.lit(0.0))).alias("rate_distance"),
         )
     )
 
 
+def _cover_mismatches(cells: DataFrame, model: LandModel) -> DataFrame:
+    """Set a city's exports against its stocks. They are pooled, as each may show just a piece."""
+    both_ends = F.stack(F.lit(2), start_year(), "origin", end_year(), "destination")
+    stock = or_zero(F.try_element_at("stocks", "label"))
+    mapped = F.aggregate(F.map_values("stocks"), F.lit(0.0), lambda total, area: total + area)
+    agreed = ratio(F.sum(F.least("exported", stock)), F.greatest(F.sum("exported"), F.max(mapped)))
+    return (
+        cells.select("geocode", "period", "area_ha", both_ends.alias("year", "label"))
+        .groupBy("geocode", "period", "year", "label")
+        .agg(F.sum("area_ha").cast("double").alias("exported"))
+        .join(stocks_by_label(model), ["geocode", "year"])
+        .groupBy("geocode", "period", "year")
+        .agg((1 - agreed).alias("mismatch"))
+        .groupBy("geocode", "period")
+        .agg(F.min("mismatch").alias("cover_mismatch"))
+    )
+
+
 def _excess(value: Column, quartiles: Column) -> Column:
     return (value - quartiles[1]) / F.greatest(quartiles[2] - quartiles[0], F.lit(_MIN_SPREAD))

@@ -15,6 +15,11 @@ def get_session(app_name: str = "landledger") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, and put the earlier ones back afterwards."""

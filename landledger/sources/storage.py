@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from landledger.errors import SettingError
+from landledger.session import is_single_machine
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -72,7 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise SettingError(f"set {SCRATCH_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="landledger-"))
         root = context.getCheckpointDir()

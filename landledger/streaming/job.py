@@ -4,22 +4,29 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landledger.schemas import Table
-from landledger.session import session_settings
+from landledger.session import is_single_machine, session_settings
 from landledger.sources.file_tree import many_small_files
 from landledger.sources.storage import materialize
 from landledger.sources.warehouse import Transaction, Warehouse
 
-# No row is ever too late, so state never expires. It is kept on disk unless the session objects.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Choose how streams keep their state, wherever the session has not chosen."""
+    # No row is ever too late, so state never expires and belongs on disk.
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_single_machine(spark):
+        # Partitions of state are never merged, so any beyond the cores only add checkpoint files.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -69,8 +76,7 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.apply(batch, number, warehouse))
         )
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        with session_settings(spark, settings):
+        with session_settings(spark, _state_settings(spark)):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> None:

@@ -193,19 +193,19 @@ def test_tampered_exports_score_far_above_the_rest(spark, large_dir):
     ordinary = score_exports(model, rows).toPandas().sort_values("score")
     assert len(ordinary) == rows.select("export_id", "geocode", "period").distinct().count()
 
-    # Made-up copies of one unremarkable export: filed elsewhere, all built over, and mislabelled.
-    sound = ordinary.iloc[len(ordinary) // 4]
-    elsewhere = ordinary.query("landscape >= 0 and landscape != @sound.landscape").iloc[0]
-    lines = rows.where(F.col("export_id") == int(sound.export_id))
-    damages = {
-        -1: {"geocode": F.lit(int(elsewhere.geocode))},
-        -2: {"class_to": F.lit(model.study.urban.label)},
-        -3: {"class_from": F.upper("class_from")},
-    }
-    for export_id, damage in damages.items():
-        rows = rows.unionByName(lines.withColumns(damage | {"export_id": F.lit(export_id)}))
-    scored = score_exports(model, rows).toPandas().set_index("export_id")
-
-    assert (scored.score[list(damages)] > ordinary.score.quantile(0.9)).all()
-    assert scored.stands_out_in[[-1, -2]].tolist() == ["mix", "rates"]
-    assert scored.unknown_share[-3] == pytest.approx(1)
+    # Four unremarkable exports of different cities are damaged on purpose, each in its own way.
+    sound = ordinary.dropna().drop_duplicates("geocode").query("geocode != 3500001").iloc[100:104]
+    region, town, dug_up, shouted = (F.col("export_id") == n for n in sound.export_id.tolist())
+    area, origin, destination = F.col("area_ha"), F.col("class_from"), F.col("class_to")
+    damaged = rows.withColumns(
+        {
+            "area_ha": F.when(region, 5 * area).otherwise(area),
+            "class_from": F.when(town, "Pedreira").when(shouted, F.upper(origin)).otherwise(origin),
+            "class_to": F.when(town | dug_up, "Pedreira").otherwise(destination),
+        }
+    )
+    scored = score_exports(model, damaged).toPandas().set_index("export_id").loc[sound.export_id]
+
+    assert (scored.score > ordinary.score.quantile(0.9)).all()
+    assert scored.stands_out_in.tolist()[:3] == ["cover", "cover", "rates"]
+    assert scored.unknown_share.iloc[3] == pytest.approx(1)
