@@ -17,6 +17,7 @@ from landledger.operators.joins import lookup
 from landledger.operators.vectors import (
     as_matrix,
     draw_vectors,
+    fixed_uniform,
     nearest,
     row_blocks,
     with_nearest_centre,
@@ -28,6 +29,7 @@ MIN_CELL_SIZE = 256
 MAX_CELLS = 65_536
 
 _ASKERS_PER_SHARD = 4_096
+_SPARE_PIVOTS = 100
 _RADIUS_SLACK = 1 + 1e-9
 
 
@@ -78,7 +80,8 @@ def _shortlists(members: DataFrame, wanted: int, reach: float, min_cell_size: in
     total = distinct.count()
     cells = max(1, min(total // min_cell_size, math.isqrt(total), MAX_CELLS))
     shards = total // cells // _ASKERS_PER_SHARD + 1
-    pivots = draw_vectors(distinct, "vector", cells)
+    eligible = distinct.where(fixed_uniform(["vector"]) * total < 2 * cells + _SPARE_PIVOTS)
+    pivots = draw_vectors(eligible, "vector", cells)
     placed = with_nearest_centre(members, "vector", pivots).drop("distance")
 
     shard = F.pmod(F.hash("vector_id"), F.lit(shards))

@@ -1,9 +1,10 @@
 """Euclidean helpers for tasks that receive an ``array<double>`` column as a NumPy matrix."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,7 @@ _ROUNDING_MARGIN = 1e-13
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long vectors as a matrix with a row for each."""
-    values = pa.chunked_array(vectors if isinstance(vectors, pa.ChunkedArray) else [vectors])
-    return values.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
 def row_blocks(rows: int, columns: int) -> Iterator[slice]:
@@ -67,11 +67,17 @@ def with_nearest_centre(rows: DataFrame, vector: str, centres: np.ndarray) -> Da
     return rows.withColumn("_nearest", assign(vector)).select(*rows.columns, "_nearest.*")
 
 
+def fixed_uniform(columns: Sequence[str]) -> Column:
+    """Give a number between 0 and 1 that looks random but depends on a row's values alone."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
+
+
 def draw_vectors(rows: DataFrame, vector: str, count: int, weight: Column | int = 1) -> np.ndarray:
     """Draw up to ``count`` distinct vectors, with chances in proportion to a positive weight.
 
-    The draw depends on hashes of the rows alone, so partitioning and retries cannot change it.
+    Neither partitioning nor retries can change the draw. Each task offers ``count`` vectors, so a
+    large draw should start from rows that are already thinned out.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(*rows.columns), 12) + 0.5) / 2**52
-    drawn = rows.orderBy(-F.log(uniform) / weight).limit(count).select(vector).collect()
+    waiting_time = -F.log(fixed_uniform(rows.columns)) / weight
+    drawn = rows.orderBy(waiting_time).limit(count).select(vector).collect()
     return np.unique(np.array([row[0] for row in drawn]), axis=0)

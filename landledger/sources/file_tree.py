@@ -20,7 +20,9 @@ ship_to_executors(__name__)
 # By default a file stream skips files that are dated a week before the newest one it has seen.
 KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+SMALL_FILE_BYTES = 1024 * 1024
+
+_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _BLOCK_OF_LINES = r"(?s).{1,250000}+[^\n]*+|\A\z"
 _LONGEST_NAME = 200
@@ -43,23 +45,31 @@ class FileTree:
 
     def files(self) -> DataFrame:
         """Read each file whole, as ``path`` and binary ``content``."""
-        with many_small_files(self.spark):
-            files = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-        return files.select(self._path(), "content")
+        return self._scan("binaryFile").select(self._path(), "content")
 
     def lines(self) -> DataFrame:
-        """Read text files as ``path``, ``position`` and ``line``. Long files span several tasks."""
-        with many_small_files(self.spark):
-            text = self.spark.read.schema("line string").text(self.root, **_TEXT_OPTIONS)
-        return with_positions(self._tagged(text))
+        """Read text files as ``path``, ``position`` and ``line``.
+
+        Long files are split over several tasks. Small ones are read whole, which is much faster.
+        """
+        is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
+        texts = self._scan("binaryFile").where(is_small).select(self._path(), _text().alias("text"))
+        small = texts.select("path", F.lit(0).alias("block"), F.explode(F.split("text", "\n")))
+        long = self._split_lines(self._scan("text").where(~is_small))
+        return with_positions(long.union(small))
 
     def line_stream(self) -> DataFrame:
         """Stream the lines of files as they appear. Pass each batch through `with_positions`."""
-        reader = self.spark.readStream.schema("line string").options(**KEEP_LATE_FILES)
-        return self._tagged(reader.text(self.root, **_TEXT_OPTIONS))
+        reader = self.spark.readStream.options(**_OPTIONS, **KEEP_LATE_FILES)
+        return self._split_lines(reader.schema("value string").text(self.root))
 
-    def _tagged(self, text: DataFrame) -> DataFrame:
-        return text.select(self._path(), F.col("_metadata.file_block_start").alias("block"), "line")
+    def _scan(self, file_format: str) -> DataFrame:
+        with many_small_files(self.spark):
+            return self.spark.read.load(self.root, file_format, **_OPTIONS)
+
+    def _split_lines(self, text: DataFrame) -> DataFrame:
+        block = F.col("_metadata.file_block_start").alias("block")
+        return text.select(self._path(), block, F.col("value").alias("line"))
 
     def _path(self) -> Column:
         root = re.sub(r"^[^:]+:(//[^/]*)?", "", Folder(self.spark, self.root).address)
@@ -70,6 +80,10 @@ class FileTree:
         return path.alias("path")
 
 
+def _text() -> Column:
+    return F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -95,8 +109,7 @@ def archived_lines(archive: DataFrame) -> DataFrame:
 
     Texts are dealt out in blocks of whole lines, so that a very long one spans several tasks too.
     """
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    blocks = F.posexplode(F.regexp_extract_all(text, F.lit(_BLOCK_OF_LINES), 0))
+    blocks = F.posexplode(F.regexp_extract_all(_text(), F.lit(_BLOCK_OF_LINES), 0))
     return (
         archive.select("path", blocks.alias("block", "text"))
         .repartition("path", "block")

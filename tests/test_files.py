@@ -11,7 +11,7 @@ from landledger.ingest import queries, workbooks
 from landledger.quality.collection import audit_files
 from landledger.session import session_settings
 from landledger.sources.file_tree import FileTree, archived_lines, unpack
-from landledger.sources.tables import SourceTables, read_source
+from landledger.sources.tables import SourceTables, literal_rows, read_source
 from landledger.sources.workbooks import read_sheet
 from landledger.sources.xlsx import sheet_pieces
 from tests.compare import rows_of
@@ -45,7 +45,8 @@ def test_any_archive_survives_being_unpacked_and_read_back(spark, awkward_dir, t
     assert all(root in file.parents for file in tmp_path.rglob("*") if file.is_file())
 
 
-def test_a_file_that_is_split_over_tasks_has_only_one_header(spark, tmp_path):
+def test_a_file_that_is_split_over_tasks_has_only_one_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("landledger.sources.file_tree.SMALL_FILE_BYTES", 1000)
     content = "\n" * 3000 + "1985,1995,7\r\n" + "Soja,Café,1\r\n" * 2000 + "Soja,Café,n/d"
     tree = FileTree(spark, write_files(tmp_path, {"são+josé/1985-1995.csv": content}))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -54,7 +55,17 @@ def test_a_file_that_is_split_over_tasks_has_only_one_header(spark, tmp_path):
     assert audit == [("são+josé/1985-1995.csv", "bad_lines", 2001, 1)]
 
 
-def test_a_tree_and_its_archive_read_alike(spark, awkward_dir, tmp_path):
+def test_an_archived_text_of_many_blocks_keeps_every_line(spark):
+    lines = [f"Soja,Café \N{SEEDLING},{number}" for number in range(60_000)]
+    archived = literal_rows(spark, [("a/b.csv", "\n".join(lines))], "path string, content string")
+    found = archived_lines(archived).where("line != ''").orderBy("position").collect()
+    assert [row.line for row in found] == lines
+    assert found[-1].position.block > 2
+
+
+@pytest.mark.parametrize("small", [0, 100, 10**6])
+def test_a_tree_and_its_archive_read_alike(spark, awkward_dir, tmp_path, monkeypatch, small):
+    monkeypatch.setattr("landledger.sources.file_tree.SMALL_FILE_BYTES", small)
     files = SourceTables(spark, awkward_dir)["transition_files"].where("length(content) > 1")
     tree = unpack(files, str(tmp_path))
     assert rows_of(audit_files(tree.lines())) == rows_of(audit_files(archived_lines(files)))
