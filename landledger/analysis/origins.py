@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.analysis.peers import in_every_group
 from landledger.functions.classes import is_from_pasture, is_new_urban
 from landledger.functions.numbers import or_zero, percent, ratio, sum_if
 from landledger.functions.periods import end_year, is_decade, start_year
@@ -87,7 +86,7 @@ def share_of_origins(origins: DataFrame, study: Study) -> DataFrame:
 def share_vs_peers(model: LandModel) -> DataFrame:
     """Give pasture's share per period for every city of each comparison group."""
     shares = period_shares(model).select("geocode", "municipality", "period", *SHARE_COLUMNS)
-    return in_every_group(model, shares).select("anchor_geocode", *shares.columns)
+    return model.in_every_group(shares).select("anchor_geocode", *shares.columns)
 
 
 def share_matrix(model: LandModel) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.analysis import dashboard, farming, growth, origins, peers, rankings, regions
+from landledger import peers
+from landledger.analysis import dashboard, farming, growth, origins, rankings, regions
 from landledger.model import SourceModel
 from landledger.operators.reshape import as_report
 from landledger.sources.storage import scratch_folder

@@ -92,6 +92,8 @@ class Commands:
             export_lines=self._export_lines(),
             city_folders=self._source("city_folders", self.options.city_folders),
             class_translations=self._source("class_translations", self.options.translations),
+            expected_population_rows=self.options.population_rows,
+            expected_coverage_rows=self.options.coverage_rows,
         )
         build.build(inputs, self.warehouse, self.study, self.options.resume)
         build.table_totals(self.warehouse.snapshot()).show(truncate=False)
@@ -209,6 +211,8 @@ _ARGUMENTS = {
     "--state": {"help": "load only this state, spelled as the sheet spells it"},
     "--city": {"action": "append", "help": "load only this city; may be repeated"},
     "--expected-rows": {"type": int, "help": "refuse the load if the row count differs"},
+    "--population-rows": {"type": int, "help": "refuse the build unless so many places load"},
+    "--coverage-rows": {"type": int, "help": "refuse the build unless the sheets are this long"},
     "--strict": {"action": "store_true", "help": "change nothing if any file is refused"},
     "--resume": {"action": "store_true", "help": "continue a build that stopped"},
     "--insert-only": {"action": "store_true", "help": "leave stored municipalities as they are"},
@@ -226,7 +230,7 @@ _YEARS = "--first-year --last-year"
 _COMMANDS: dict[Callable[[Commands], None], str] = {
     Commands.build: (
         "--warehouse --population --coverage --exports --city-folders --translations "
-        f"--anchor --peers {_YEARS} --resume"
+        f"--population-rows --coverage-rows --anchor --peers {_YEARS} --resume"
     ),
     Commands.ingest_population: "--warehouse --population --state --expected-rows",
     Commands.ingest_coverage: f"--warehouse --coverage --state --city --expected-rows {_YEARS}",

@@ -21,6 +21,7 @@ from landledger.functions.classes import is_change, leaf_class
 from landledger.functions.numbers import or_zero, sum_if
 from landledger.operators.joins import broadcast_if_small, lookup
 from landledger.operators.reshape import sum_years, unpivot_years
+from landledger.peers import comparison_groups
 from landledger.schemas import DIM_CLASS, DIM_MUNICIPALITY, FACT_COVERAGE, FACT_TRANSITION
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Snapshot
@@ -110,6 +111,19 @@ class LandModel(ABC):
         lines = self._picked(where).select("geocode", *FLOW_GRAIN, "area_ha")
         return lookup(lines, self.municipalities.select("geocode", "state"), ["geocode"])
 
+    def in_every_group(self, figures: DataFrame, how: str = "inner") -> DataFrame:
+        """Show a municipality's ``figures`` in each comparison group that it belongs to.
+
+        This adds ``anchor_geocode`` and ``peer_rank``. With ``how="left"``, members without figures
+        stay. Where many cities tie in population, the same few are everyone's peers, so the join
+        must bear skew.
+        """
+        return lookup(self._groups, figures, ["geocode"], how)
+
+    @cached_property
+    def _groups(self) -> DataFrame:
+        return comparison_groups(self.municipalities, self.study.peer_count).drop("population_gap")
+
     def _picked(self, where: Column | None) -> DataFrame:
         return self._transitions if where is None else self._transitions.where(where)
 

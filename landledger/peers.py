@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.model import LandModel
-from landledger.operators.joins import lookup
 from landledger.operators.ordered import with_nearest
 
 
@@ -43,13 +41,3 @@ def anchor_group(municipalities: DataFrame, anchor: int, peer_count: int) -> Dat
         .limit(peer_count + 1)
         .select("geocode")
     )
-
-
-def in_every_group(model: LandModel, figures: DataFrame, how: str = "inner") -> DataFrame:
-    """Show each municipality's ``figures`` once in every group that it belongs to.
-
-    Where many cities tie in population, the same few are everyone's peers, so this join is skewed.
-    With ``how="left"``, members without figures stay.
-    """
-    groups = comparison_groups(model.municipalities, model.study.peer_count)
-    return lookup(groups.drop("population_gap"), figures, ["geocode"], how)

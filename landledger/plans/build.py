@@ -46,13 +46,18 @@ _OPEN_BUILD = "open_build"
 
 @dataclass(frozen=True)
 class BuildInputs:
-    """The raw material of a build. ``export_lines`` comes from a folder tree or an archive."""
+    """The raw material of a build. ``export_lines`` comes from a folder tree or an archive.
+
+    If an expected number of rows is given, any other number refuses the build.
+    """
 
     population_sheet: DataFrame
     coverage_sheet: DataFrame
     export_lines: DataFrame
     city_folders: DataFrame
     class_translations: DataFrame
+    expected_population_rows: int | None = None
+    expected_coverage_rows: int | None = None
 
 
 def inputs_from_sources(sources: SourceTables) -> BuildInputs:
@@ -124,10 +129,12 @@ class _Stages:
         ]
 
     def population(self) -> None:
-        load_population(self.inputs.population_sheet, self.branch)
+        expected = self.inputs.expected_population_rows
+        load_population(self.inputs.population_sheet, self.branch, expected_rows=expected)
 
     def coverage(self) -> None:
-        load_coverage(self.inputs.coverage_sheet, self.branch, self.study)
+        expected = self.inputs.expected_coverage_rows
+        load_coverage(self.inputs.coverage_sheet, self.branch, self.study, expected_rows=expected)
 
     def municipalities(self) -> None:
         with self.branch.transaction() as draft:

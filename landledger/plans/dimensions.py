@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.analysis.peers import anchor_group, comparison_groups
 from landledger.functions.classes import leaf_class
 from landledger.functions.numbers import or_zero
 from landledger.operators.joins import broadcast_if_small
 from landledger.operators.reshape import first_per_key
+from landledger.peers import anchor_group, comparison_groups
 from landledger.schemas import CLASS_LEVELS, DIM_CLASS, DIM_MUNICIPALITY, Table
 from landledger.sources.warehouse import Transaction
 from landledger.study import DEFAULT_STUDY, Study

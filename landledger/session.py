@@ -9,10 +9,18 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Jobs here build many small plans, so generated code is kept and Python call sites are not traced.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "landledger") -> SparkSession:
     """Start or join a session. The master and its sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -6,6 +6,9 @@ write goes to a fresh folder, and a small numbered release file says which folde
     <root>/<table>/<write id>/part-*.parquet
     <root>/_releases/<number>.json
 
+A table is a short list of layers of such folders, oldest first. The rows of a layer that was
+upserted stand in for the older rows with their keys.
+
 Nothing is ever overwritten or deleted, so a reader keeps a consistent picture while jobs run.
 Jobs may run side by side as long as each table has one writer at a time. Jobs in separate processes
 also need a file system that refuses to rename onto an existing file, as HDFS does.
@@ -109,7 +112,7 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` without touching the stored ones."""
-        if not self.has(table):
+        if not self._has_data(table):
             self.replace(table, rows)
             return
         *layers, last = self._tables[table.name]["layers"]
@@ -128,7 +131,7 @@ class Transaction(Snapshot):
         """
         if not (table.key or table.slice_key):
             raise ValueError(f"{table.name} declares no key to upsert on")
-        if not self.has(table):
+        if not self._has_data(table):
             self.replace(table, rows)
             return
         newest = {"folders": [self._write(table, rows)], "upsert": True}
@@ -149,6 +152,9 @@ class Transaction(Snapshot):
         """Fail the transaction if the table, as it would be published, breaks one of its rules."""
         require_constraints(table, self.read)
 
+    def _has_data(self, table: Table) -> bool:
+        return self.has(table) and bool(self._tables[table.name]["layers"][0]["folders"])
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
         table.conform(rows).write.parquet(f"{self._root}/{folder}")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from landledger.plans.build import build, inputs_from_sources
+from landledger.session import SESSION_SETTINGS
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Warehouse
 from tests import worked_example
@@ -17,12 +18,11 @@ from tests.awkward import write_awkward_delivery
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

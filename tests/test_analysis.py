@@ -7,8 +7,8 @@ from itertools import groupby
 import pytest
 
 from landledger.analysis import farming, growth, origins, queries, rankings
-from landledger.analysis.peers import anchor_group, comparison_groups
 from landledger.model import SourceModel, StoredModel
+from landledger.peers import anchor_group, comparison_groups
 from tests.compare import rows_of
 from tests.delivery import CLASSES
 from tests.worked_example import ALFA, BETA, DELTA, EPSILON, FIRST, GAMA, LAST, STUDY

@@ -98,6 +98,8 @@ def test_a_rerun_replaces_everything_and_a_refused_one_nothing(
     one_label = example_inputs.class_translations.withColumn("class_name_pt", F.lit("Soja"))
     with pytest.raises(LoadRefusedError, match="class_name_pt"):
         build(replace(example_inputs, class_translations=one_label), warehouse, STUDY)
+    with pytest.raises(LoadRefusedError, match="expected 3 coverage sheet rows"):
+        build(replace(example_inputs, expected_coverage_rows=3), warehouse, STUDY)
     assert contents(warehouse) == before
 
     assert len(build(example_inputs, warehouse, STUDY)) == 7

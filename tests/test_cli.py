@@ -62,6 +62,8 @@ def test_build_from_raw_files_then_ask_in_sql(raw, warehouse, example_warehouse,
         exports=raw / "exports",
         city_folders=raw / "folders.csv",
         translations=raw / "translations.csv",
+        population_rows=len(example.PLACES),
+        coverage_rows=len(example.SHEET),
         anchor=example.ALFA,
         peers=4,
     )

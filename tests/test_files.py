@@ -48,11 +48,11 @@ def test_any_archive_survives_being_unpacked_and_read_back(spark, awkward_dir, t
 def test_a_file_that_is_split_over_tasks_has_only_one_header(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("landledger.sources.file_tree.SMALL_FILE_BYTES", 1000)
     content = "\n" * 3000 + "1985,1995,7\r\n" + "Soja,Café,1\r\n" * 2000 + "Soja,Café,n/d"
-    tree = FileTree(spark, write_files(tmp_path, {"são+josé/1985-1995.csv": content}))
+    tree = FileTree(spark, write_files(tmp_path, {"são+brás/1985-1995.csv": content}))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert tree.lines().select(F.spark_partition_id()).distinct().count() > 10
         audit = rows_of(audit_files(tree.lines()))
-    assert audit == [("são+josé/1985-1995.csv", "bad_lines", 2001, 1)]
+    assert audit == [("são+brás/1985-1995.csv", "bad_lines", 2001, 1)]
 
 
 def test_an_archived_text_of_many_blocks_keeps_every_line(spark):
@@ -135,7 +135,7 @@ def test_a_long_sheet_reads_the_same_in_pieces(spark, tmp_path):
 @pytest.mark.usefixtures("small_pieces")
 def test_damaged_workbooks_give_no_rows_and_are_quarantined(spark, tmp_path, warehouse):
     sound = workbook({"COVERAGE_11": COVERAGE_ROWS})
-    # These files are corrupted on purpose.
+    # These corrupted files are made up for the test.
     damaged = {
         "cut-off zip.xlsx": sound[:300],
         "cut-off sheet.xlsx": workbook({"COVERAGE_11": COVERAGE_ROWS * 300}, cut_at=-50),

@@ -23,7 +23,7 @@ from landledger.study import Study
 BLANKS = [None, "", " "]
 NOT_NUMBERS = [*BLANKS, "-", ".", "1,5", "n/d", "NaN", "Infinity", "1d", "0x1", "1\n", "8 (1)"]
 
-# The garbled and decomposed names are damaged on purpose.
+# The garbled and decomposed names are made up for the test.
 CASES = {
     parse_number: {
         " 12.5 ": Decimal("12.5"),

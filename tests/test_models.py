@@ -193,7 +193,7 @@ def test_tampered_exports_score_far_above_the_rest(spark, large_dir):
     ordinary = score_exports(model, rows).toPandas().sort_values("score")
     assert len(ordinary) == rows.select("export_id", "geocode", "period").distinct().count()
 
-    # Four unremarkable exports of different cities are damaged on purpose, each in its own way.
+    # Four unremarkable exports of different cities each get a fault, made up for the test.
     sound = ordinary.dropna().drop_duplicates("geocode").query("geocode != 3500001").iloc[100:104]
     region, town, dug_up, shouted = (F.col("export_id") == n for n in sound.export_id.tolist())
     area, origin, destination = F.col("area_ha"), F.col("class_from"), F.col("class_to")
