@@ -33,12 +33,14 @@ class Intake:
 
     Attributes:
         rows: The staging rows of the accepted files.
+        slices: Each ``geocode`` and ``period`` that those rows cover.
         refused_files: ``path``, ``slug``, ``reason`` and ``bad_lines`` of the exports with a bad
             line, and of all files in a folder whose city is unknown or ambiguous.
         missing_folders: The listed cities that have no file at all.
     """
 
     rows: DataFrame
+    slices: DataFrame
     refused_files: DataFrame
     missing_folders: DataFrame
 
@@ -77,6 +79,7 @@ def screen_exports(lines: DataFrame, city_folders: DataFrame, municipalities: Da
     data_lines = lookup(parsed, accepted, ["path"]).where(F.col("position") > F.col("header"))
     return Intake(
         rows=STAGING_TRANSITION.conform(data_lines),
+        slices=accepted.where(F.col("data_lines") > 0).select("geocode", "period").distinct(),
         refused_files=files.where(is_refused).select("path", "slug", "reason", "bad_lines"),
         missing_folders=city_folders.join(files.select("slug").distinct(), "slug", "left_anti"),
     )
@@ -122,6 +125,10 @@ def merge_transitions(intake: Intake, warehouse: Warehouse) -> DataFrame:
             lambda: draft.upsert(STAGING_TRANSITION, intake.rows),
             lambda: draft.upsert(QUARANTINED_FILES, intake.refused_files),
         )
+    return _merge_report(before, draft.read(STAGING_TRANSITION), intake.slices)
+
+
+def _merge_report(before: DataFrame, after: DataFrame, offered: DataFrame) -> DataFrame:
     key = list(STAGING_TRANSITION.slice_key)
     action = (
         F.when(F.col("offered").isNull(), "kept")
@@ -129,9 +136,9 @@ def merge_transitions(intake: Intake, warehouse: Warehouse) -> DataFrame:
         .otherwise("replaced")
     )
     return (
-        slice_totals(draft.read(STAGING_TRANSITION))
+        slice_totals(after)
         .join(before.groupBy(key).agg(F.count("*").alias("old_rows")), key, "left")
-        .join(intake.rows.groupBy(key).agg(F.count("*").alias("offered")), key, "left")
+        .join(offered.withColumn("offered", F.lit(True)), key, "left")
         .withColumns({"action": action, "old_rows": or_zero("old_rows")})
         .select(*key, "action", "old_rows", "row_count", "area_ha")
     )

@@ -53,8 +53,8 @@ class LandModel(ABC):
         """Rows with an area and two labels of the legend, not yet summed."""
 
     @abstractmethod
-    def _sum_stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
-        """Sum the coverage that meets ``where`` to ``area_ha``, per ``keys`` and ``year``."""
+    def _stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
+        """Give the stocks that meet ``where``, per ``keys`` and ``year``, with their place."""
 
     def stocks(
         self, classes: Sequence[str] | None = None, years: Sequence[int] | None = None
@@ -62,14 +62,12 @@ class LandModel(ABC):
         """Give ``area_ha`` per municipality, ``class_name_en`` and ``year``; by default all."""
         name = F.col("class_name_en")
         wanted = name.isNotNull() if classes is None else name.isin(list(classes))
-        totals = self._sum_stocks(wanted, ["geocode", "class_name_en"], years or self.study.years)
-        return totals.join(self.municipalities, "geocode")
+        return self._stocks(wanted, ["geocode", "class_name_en"], years or self.study.years)
 
     def urban_stocks(self, years: Sequence[int] | None = None) -> DataFrame:
         """Give the urban ``area_ha`` per municipality and ``year``."""
         is_urban = F.col("class_name_en") == self.study.urban.name
-        totals = self._sum_stocks(is_urban, ["geocode"], years or self.study.years)
-        return totals.join(self.municipalities, "geocode")
+        return self._stocks(is_urban, ["geocode"], years or self.study.years)
 
     def flows(
         self,
@@ -152,9 +150,11 @@ class SourceModel(LandModel):
     def _transitions(self) -> DataFrame:
         return with_known_labels(self.sources["transition_rows"], self.legend)
 
-    def _sum_stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
+    def _stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
         sheet = self.sources["coverage_sheet"].withColumn("class_name_en", leaf_class())
-        return unpivot_years(sum_years(sheet.where(where), keys, years), years)
+        # A city's rows come together while still wide, which spares later steps the shuffle.
+        totals = sum_years(sheet.where(where), keys, years).repartition("geocode")
+        return unpivot_years(totals.join(self.municipalities, "geocode"), years)
 
 
 class StoredModel(LandModel):
@@ -176,9 +176,9 @@ class StoredModel(LandModel):
     def _transitions(self) -> DataFrame:
         return named_transition_facts(self.tables, "class_name_pt")
 
-    def _sum_stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
+    def _stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
         facts = named_coverage_facts(self.tables).where(where & F.col("year").isin(list(years)))
-        return facts.select(*keys, "year", "area_ha")
+        return facts.select(*keys, "year", "area_ha").join(self.municipalities, "geocode")
 
 
 def with_known_labels(transitions: DataFrame, legend: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.errors import LoadRefusedError
 from landledger.model import LandModel
 from landledger.operators.kmeans import fit_clusters
 from landledger.operators.neighbours import nearest_neighbours
@@ -15,6 +16,8 @@ from landledger.sources.tables import literal_rows
 
 LANDSCAPE_CENTRES = Table("landscape_centres")
 LANDSCAPE_TYPES = 6
+# A profile has a place for every class. Real legends have a few dozen.
+MAX_CLASSES = 10_000
 
 # Shares are cut to this many parts by exact division, so that cities with the same proportions
 # get the very same profile whatever their size.
@@ -55,8 +58,10 @@ def land_profiles(model: LandModel) -> tuple[DataFrame, list[str]]:
     share = f"(area * {_SHARE_PARTS} div total) / {_SHARE_PARTS}"
     shares = F.expr(f"transform_values(areas, (name, area) -> {share})").alias("shares")
     sparse = materialize(areas.select("geocode", "main_class", shares), "profiles")
-    names = sparse.select(F.explode(F.map_keys("shares"))).distinct()
-    classes = sorted(name for (name,) in names.collect())
+    names = sparse.select(F.explode(F.map_keys("shares")).alias("name")).distinct()
+    classes = [name for (name,) in names.orderBy("name").take(MAX_CLASSES + 1)]
+    if len(classes) > MAX_CLASSES:
+        raise LoadRefusedError(f"over {MAX_CLASSES} classes; the class names must be damaged")
     profile = F.transform(
         F.lit(classes).cast("array<string>"),
         lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0)),

@@ -26,7 +26,8 @@ from landledger.sources.storage import materialize
 
 DEFAULT_REACH = 0.5
 MIN_CELL_SIZE = 256
-MAX_CELLS = 65_536
+# The pivots are broadcast, so their coordinates are held to 16 MB.
+MAX_PIVOT_COORDINATES = 2_000_000
 
 _ASKERS_PER_SHARD = 4_096
 _SPARE_PIVOTS = 100
@@ -77,8 +78,8 @@ def nearest_neighbours(
 def _shortlists(members: DataFrame, wanted: int, reach: float, min_cell_size: int) -> DataFrame:
     """Give each distinct vector its ``found`` members, nearest first."""
     distinct = members.where(F.col("copy") == 1).select("vector")
-    total = distinct.count()
-    cells = max(1, min(total // min_cell_size, math.isqrt(total), MAX_CELLS))
+    total, length = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    cells = max(1, min(total // min_cell_size, math.isqrt(total), MAX_PIVOT_COORDINATES // length))
     shards = total // cells // _ASKERS_PER_SHARD + 1
     eligible = distinct.where(fixed_uniform(["vector"]) * total < 2 * cells + _SPARE_PIVOTS)
     pivots = draw_vectors(eligible, "vector", cells)

@@ -86,7 +86,9 @@ def _value(cell: Element, strings: Mapping[int, str]) -> str | None:
 
 def _text(item: Element) -> str:
     """Join a string's plain or rich-text runs, leaving out phonetic hints."""
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    if item.tag.endswith("}t"):
+        return item.text or ""
+    return "".join(_text(part) for part in item if part.tag.endswith(("}t", "}r")))
 
 
 def _column_number(address: str) -> int:
