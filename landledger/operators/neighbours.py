@@ -22,14 +22,18 @@ from landledger.operators.vectors import (
     row_blocks,
     with_nearest_centre,
 )
+from landledger.session import ship_to_executors
 from landledger.sources.storage import materialize
 
+ship_to_executors(__name__)
+
 DEFAULT_REACH = 0.5
 MIN_CELL_SIZE = 256
 # The pivots are broadcast, so their coordinates are held to 16 MB.
 MAX_PIVOT_COORDINATES = 2_000_000
+# A larger cell is dealt out to several tasks.
+ASKERS_PER_SHARD = 4_096
 
-_ASKERS_PER_SHARD = 4_096
 _SPARE_PIVOTS = 100
 _RADIUS_SLACK = 1 + 1e-9
 
@@ -80,7 +84,7 @@ def _shortlists(members: DataFrame, wanted: int, reach: float, min_cell_size: in
     distinct = members.where(F.col("copy") == 1).select("vector")
     total, length = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     cells = max(1, min(total // min_cell_size, math.isqrt(total), MAX_PIVOT_COORDINATES // length))
-    shards = total // cells // _ASKERS_PER_SHARD + 1
+    shards = total // cells // ASKERS_PER_SHARD + 1
     eligible = distinct.where(fixed_uniform(["vector"]) * total < 2 * cells + _SPARE_PIVOTS)
     pivots = draw_vectors(eligible, "vector", cells)
     placed = with_nearest_centre(members, "vector", pivots).drop("distance")
@@ -102,20 +106,8 @@ def _plan_visits(placed: DataFrame, pivots: np.ndarray, wanted: int, reach: floa
     def plan(cell: pa.Table) -> pa.Table:
         askers = cell.filter(cell["copy"].to_numpy() == 1)
         vectors, home = as_matrix(askers["vector"]), shared.value[cell["centre"][0].as_py()]
-        radius = np.full(len(vectors), np.inf)
-        for points in (as_matrix(cell["vector"]), shared.value):
-            if len(points) >= wanted:
-                radius = nearest(vectors, points, wanted)[1][:, -1] * _RADIUS_SLACK
-                break
-        spokes = shared.value - home
-        lengths = np.linalg.norm(spokes, axis=1)
-        pairs = []
-        for block in row_blocks(len(vectors), len(spokes)):
-            # The distance to the plane halfway along each spoke, times the spoke's length.
-            borders = lengths**2 / 2 - (vectors[block] - home) @ spokes.T
-            near = borders / np.where(lengths > 0, lengths, 1) <= reach * radius[block, None]
-            pairs.append(np.argwhere(near) + [block.start, 0])
-        asker, centre = np.concatenate(pairs).T
+        radius, lookout = _radii(vectors, as_matrix(cell["vector"]), shared.value, wanted, reach)
+        asker, centre = _cells_in_sight(vectors - home, shared.value - home, lookout)
         visits = askers.select(["vector_id", "vector"]).take(asker)
         return visits.append_column("centre", [centre]).append_column("radius", [radius[asker]])
 
@@ -123,6 +115,32 @@ def _plan_visits(placed: DataFrame, pivots: np.ndarray, wanted: int, reach: floa
     return placed.groupBy("centre", "shard").applyInArrow(plan, schema)
 
 
+def _radii(
+    vectors: np.ndarray, cellmates: np.ndarray, pivots: np.ndarray, wanted: int, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give each vector a radius that surely holds enough members, and how far to look for cells.
+
+    If its own cell is too empty, the pivots vouch for the radius, and all of it must be searched.
+    """
+    for points, share in ((cellmates, reach), (pivots, 1)):
+        if len(points) >= wanted:
+            radius = nearest(vectors, points, wanted)[1][:, -1] * _RADIUS_SLACK
+            return radius, share * radius
+    endless = np.full(len(vectors), np.inf)
+    return endless, endless
+
+
+def _cells_in_sight(vectors: np.ndarray, pivots: np.ndarray, lookout: np.ndarray) -> np.ndarray:
+    """Number each vector and cell whose border is within ``lookout``, the home pivot being at 0."""
+    lengths = np.linalg.norm(pivots, axis=1)
+    directions = pivots / np.where(lengths > 0, lengths, 1)[:, None]
+    pairs = []
+    for block in row_blocks(len(vectors), len(pivots)):
+        to_border = lengths / 2 - vectors[block] @ directions.T
+        pairs.append(np.argwhere(to_border <= lookout[block, None]) + [block.start, 0])
+    return np.concatenate(pairs).T
+
+
 def _search(visits: DataFrame, hosts: DataFrame, wanted: int) -> DataFrame:
     """Give each visitor of a cell the nearest members there that lie within its radius."""
 

@@ -110,6 +110,12 @@ def test_a_study_can_follow_other_classes(spark, example_dir):
     assert rows_of(origins.share_by_period(model)) == [(ALFA, FIRST, 500, 500, 100)]
 
 
+def test_a_study_can_start_in_another_year(spark, example_dir):
+    model = SourceModel(spark, example_dir, replace(STUDY, first_year=2005))
+    assert rows_of(growth.endpoint_ranking(model).where(IN_ALFA)) == [(ALFA, 8000, 12000, 50, 2, 2)]
+    assert rows_of(origins.overall_share(model).where(IN_ALFA)) == [(ALFA, 1, 280, 500, 56)]
+
+
 ORDERS = {
     queries.urban_area_series: lambda row: row.year,
     queries.urban_growth_vs_peers: lambda row: (row.municipality, row.year),

@@ -58,6 +58,29 @@ def test_reach_of_a_full_sketch_ignores_order_and_repeats(spark, tmp_path):
     assert list(estimates) == [pytest.approx(len(places), rel=0.05)]
 
 
+def test_land_is_carried_forwards_and_traced_back_through_other_classes(spark, tmp_path):
+    moves = [
+        [("cane", "pasture", 30), ("pasture", "pasture", 10)],
+        [("pasture", "pasture", 40)],
+        [("cane", "cane", 5)],
+        [("pasture", "urban", 20), ("pasture", "pasture", 20), ("cane", "urban", 5)],
+    ]
+    data_dir = write_delivery(
+        tmp_path,
+        municipalities=[place(1)],
+        coverage_sheet=[sheet_row(1, kind, {}) for kind in ("pasture", "cane", "urban")],
+        transition_rows=[flow(1, period, *m) for period, ms in zip(DECADES, moves) for m in ms],
+    )
+    traced = modelling.trace_urban_land_to_1985(spark, data_dir)
+    assert rows_of(traced) == [(1, "Cana", 20), (1, "Pastagem", 5)]
+    projected = modelling.project_land_cover(spark, data_dir).where("year = 2055")
+    assert rows_of(projected, "class_name", "area_ha") == [
+        ("Cana", 0),
+        ("Pastagem", 2.5),
+        ("Área Urbanizada", 42.5),
+    ]
+
+
 def test_long_run_mix_is_the_mean_of_very_many_steps(spark, sample_dir):
     places = SourceModel(spark, sample_dir).municipalities.toPandas()
     flows = brute_force.table("positive_flows", sample_dir).query("period == '2015-2025'")

@@ -14,7 +14,9 @@ def as_rows(spark, vectors):
     return literal_rows(spark, list(enumerate(vectors.tolist())), "id bigint, v array<double>")
 
 
-def test_full_reach_is_exact_among_copies_and_near_copies(spark):
+@pytest.mark.parametrize("shard_size", [10, 1000])
+def test_full_reach_is_exact_among_copies_and_near_copies(spark, monkeypatch, shard_size):
+    monkeypatch.setattr("landledger.operators.neighbours.ASKERS_PER_SHARD", shard_size)
     random = np.random.default_rng(3)
     scattered = random.dirichlet([0.4] * 8, 400)
     copies = np.tile(scattered[0], (300, 1))
@@ -37,6 +39,12 @@ def test_default_reach_finds_nearly_all_neighbours_across_many_cells(spark):
     assert np.mean([row.distance <= fifth[row.id] + 1e-12 for row in found]) >= 0.97
 
 
+def test_rows_in_nearly_empty_cells_still_get_all_their_neighbours(spark):
+    rows = as_rows(spark, np.random.default_rng(6).normal(size=(900, 30)))
+    found = nearest_neighbours(rows, "id", "v", 5, reach=0.01, min_cell_size=1)
+    assert found.count() == 5 * 900
+
+
 @pytest.mark.parametrize("size", [1, 2, 4])
 def test_few_rows_are_all_each_others_neighbours(spark, size):
     found = nearest_neighbours(as_rows(spark, np.eye(size)), "id", "v", 5)
