@@ -14,7 +14,8 @@ from landledger.functions.text import clean_label, export_period, top_folder
 EXPORT_KEY = ("export_id", "geocode", "period")
 
 LINE_SCHEMA = "origin string, destination string, area string, malformed string"
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+_MAX_FIELDS = 100_000
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed", "maxColumns": _MAX_FIELDS}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -24,11 +25,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     two labels and a number. ``names_period`` tells whether it would do as the file's header.
     Empty lines lose their position, so they take no part in anything but keep their file in sight.
     """
-    text = F.regexp_replace("line", r"\r\z", "")
-    fields = lines.select(
+    text = F.col("text")
+    # A line with too many fields would make the parser fail the job instead of just the line.
+    parsable = F.when(F.substring_index(text, ",", _MAX_FIELDS) == text, text)
+    fields = lines.withColumn("text", F.regexp_replace("line", r"\r\z", "")).select(
         "path",
         F.when(text != "", F.col("position")).alias("position"),
-        F.from_csv(text, LINE_SCHEMA, _CSV_OPTIONS).alias("field"),
+        F.from_csv(parsable, LINE_SCHEMA, _CSV_OPTIONS).alias("field"),
     )
     field = F.col("field")
     named_file = F.concat(F.lit("/"), field.origin, F.lit("-"), field.destination, F.lit(".csv"))

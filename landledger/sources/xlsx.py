@@ -4,6 +4,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from lzma import LZMAError
 from xml.etree.ElementTree import Element, ParseError, fromstring
 from zipfile import BadZipFile, ZipFile
 
@@ -12,7 +13,8 @@ from landledger.session import ship_to_executors
 ship_to_executors(__name__)
 
 # What reading a damaged workbook can raise.
-DAMAGE = (BadZipFile, EOFError, LookupError, ParseError, RuntimeError, ValueError, zlib.error)
+_BAD_COMPRESSION = (EOFError, LZMAError, OSError, zlib.error)
+DAMAGE = (*_BAD_COMPRESSION, BadZipFile, LookupError, ParseError, RuntimeError, ValueError)
 
 _ROWS_BEGIN = re.compile(rb"<(\w+:|)sheetData>")
 _NUMBERED_ROW = re.compile(rb'<(\w+:|)row r="')

@@ -45,6 +45,7 @@ _ODD_CONTENTS = [
     f"{_HEADER}{_LINE}0.1234567\n{_LINE}1E15\n",
     *(f"{_HEADER}{_LINE}1\n{_LINE}{end}\n" for end in ["", "1,", '"1,5"', "NaN", "1e999", "1d"]),
     *(f"{_HEADER}{line}\n" for line in ["  ", '"",Soja,1', '"""""",Soja,1', "Soja,1"]),
+    *(_HEADER + "," * commas for commas in (99_999, 100_000)),
 ]
 _ODD_FILE_NAMES = [
     "_antigo.csv",
