@@ -1,7 +1,15 @@
 """Land-cover change analytics on Spark: how cities grew, and what they grew over."""
 
-from landledger.model import LandModel, SourceModel, StoredModel
+from landledger.model import AnchorModel, LandModel, SourceModel, StoredModel
 from landledger.sources.warehouse import Warehouse
 from landledger.study import LandClass, Study
 
-__all__ = ["LandClass", "LandModel", "SourceModel", "StoredModel", "Study", "Warehouse"]
+__all__ = [
+    "AnchorModel",
+    "LandClass",
+    "LandModel",
+    "SourceModel",
+    "StoredModel",
+    "Study",
+    "Warehouse",
+]

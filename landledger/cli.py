@@ -221,7 +221,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at an interval like '1 minute' instead of catching up once"},
     "--output": {"help": f"a new folder for the result; by default {_SHOWN_ROWS} rows are shown"},
     "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
-    "--anchor": {"type": int, "help": "geocode of the city whose group is flagged"},
+    "--anchor": {"type": int, "help": "geocode of the city being studied"},
     "--peers": {"type": int, "help": "how many peers join each anchor"},
     "--first-year": {"type": int, "help": "the first mapped year"},
     "--last-year": {"type": int, "help": "the last mapped year"},
@@ -242,7 +242,7 @@ _COMMANDS: dict[Callable[[Commands], None], str] = {
     Commands.quality_gate: f"--data --reports {_YEARS}",
     Commands.copy_to_database: "--warehouse --url",
     Commands.stream: f"job --inbox --warehouse --data --every {_YEARS}",
-    Commands.sql: f"statement --warehouse --output --format --peers {_YEARS}",
+    Commands.sql: f"statement --warehouse --output --format --anchor --peers {_YEARS}",
     Commands.query: "name --data --output --format",
 }
 

@@ -21,7 +21,7 @@ from landledger.functions.classes import is_change, leaf_class
 from landledger.functions.numbers import or_zero, sum_if
 from landledger.operators.joins import broadcast_if_small, lookup
 from landledger.operators.reshape import sum_years, unpivot_years
-from landledger.peers import comparison_groups
+from landledger.peers import anchor_group, comparison_groups
 from landledger.schemas import DIM_CLASS, DIM_MUNICIPALITY, FACT_COVERAGE, FACT_TRANSITION
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Snapshot
@@ -181,6 +181,19 @@ class StoredModel(LandModel):
         return facts.select(*keys, "year", "area_ha").join(self.municipalities, "geocode")
 
 
+class AnchorModel(StoredModel):
+    """The stored model narrowed to the group of the study's anchor, for a study of one city.
+
+    The group's few geocodes are looked up first, so that they reach the fact files as a filter.
+    """
+
+    @cached_property
+    def municipalities(self) -> DataFrame:
+        stored = StoredModel(self.tables).municipalities
+        group = anchor_group(stored, self.study.anchor, self.study.peer_count).collect()
+        return stored.where(F.col("geocode").isin([member.geocode for member in group]))
+
+
 def with_known_labels(transitions: DataFrame, legend: DataFrame) -> DataFrame:
     """Keep the transition rows, batch or streaming, with an area and two labels of the legend."""
     labels = broadcast_if_small(legend.select("class_name_pt"))

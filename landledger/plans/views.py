@@ -1,10 +1,12 @@
 """The eight standard questions as SQL views over a built warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.analysis import farming, growth, origins, rankings
-from landledger.model import StoredModel
+from landledger.model import AnchorModel, LandModel, StoredModel
 from landledger.operators.reshape import union_all
 from landledger.schemas import MODEL_TABLES
 from landledger.sources.warehouse import Snapshot
@@ -30,16 +32,35 @@ def publish_views(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
     """
     for table in MODEL_TABLES:
         tables.read(table).createOrReplaceTempView(table.name)
-    model = StoredModel(tables, study)
-    growth.urban_area_series(model).createOrReplaceTempView("urban_area_series")
-    growth.growth_vs_peers(model).createOrReplaceTempView("urban_growth_vs_peers")
-    origins.urban_origins(model).createOrReplaceTempView("urban_origins_by_period")
-    shares = origins.share_of_origins(tables.spark.table("urban_origins_by_period"), study)
-    shares.createOrReplaceTempView("pasture_share_by_period")
-    origins.share_vs_peers(model).createOrReplaceTempView("pasture_share_vs_peers")
-    rankings.group_ranking(model).createOrReplaceTempView("pasture_to_urban_ranking")
-    farming.composition_series(model).createOrReplaceTempView("farm_composition_series")
-    farming.transitions_by_period(model).createOrReplaceTempView("farm_transitions_by_period")
+    _define_views(StoredModel(tables, study), _publish_whole)
+
+
+def publish_anchor_views(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
+    """Publish each of the `VIEWS` once more as ``anchor_<view>``, for the study's anchor alone."""
+
+    def publish_anchor(view: str, rows: DataFrame) -> DataFrame:
+        studied = "anchor_geocode" if "anchor_geocode" in rows.columns else "geocode"
+        own = rows.where(F.col(studied) == study.anchor)
+        own.drop(studied).createOrReplaceTempView(f"anchor_{view}")
+        return own
+
+    _define_views(AnchorModel(tables, study), publish_anchor)
+
+
+def _publish_whole(view: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(view)
+    return rows.sparkSession.table(view)
+
+
+def _define_views(model: LandModel, publish: Callable[[str, DataFrame], DataFrame]) -> None:
+    publish("urban_area_series", growth.urban_area_series(model))
+    publish("urban_growth_vs_peers", growth.growth_vs_peers(model))
+    origins_view = publish("urban_origins_by_period", origins.urban_origins(model))
+    publish("pasture_share_by_period", origins.share_of_origins(origins_view, model.study))
+    publish("pasture_share_vs_peers", origins.share_vs_peers(model))
+    publish("pasture_to_urban_ranking", rankings.group_ranking(model))
+    publish("farm_composition_series", farming.composition_series(model))
+    publish("farm_transitions_by_period", farming.transitions_by_period(model))
 
 
 def cache_views(spark: SparkSession) -> None:
@@ -54,6 +75,7 @@ def publish_everything(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
         tables.read(table).createOrReplaceTempView(table.name)
     if all(map(tables.has, MODEL_TABLES)):
         publish_views(tables, study)
+        publish_anchor_views(tables, study)
 
 
 def view_totals(spark: SparkSession) -> DataFrame:

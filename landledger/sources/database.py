@@ -178,6 +178,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     manager = spark._jvm.java.sql.DriverManager
     manager.getConnection(f"{address};create=true").close()
     try:
+        # Writers to one in-memory table only get in each other's way.
         yield Database(spark, address, connections=1)
     finally:
         try:

@@ -39,8 +39,8 @@ class Study:
     """The parameters shared by loads, checks and analyses.
 
     Attributes:
-        anchor: Geocode of the city whose comparison group a build flags. Analyses treat every
-            municipality as an anchor and do not use it.
+        anchor: Geocode of the city whose comparison group a build flags, and that the
+            ``anchor_`` views show. All other analyses treat every municipality as an anchor.
         state: The state shown by reports that look at one state.
         peer_count: How many cities of similar population join an anchor in its group.
         first_year: First mapped year, and the baseline of all growth figures.

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from landledger.errors import LoadRefusedError, SettingError
 from landledger.plans.build import build
-from landledger.plans.views import VIEWS, cache_views, publish_views, view_totals
+from landledger.plans.views import (
+    VIEWS,
+    cache_views,
+    publish_everything,
+    publish_views,
+    view_totals,
+)
 from landledger.schemas import (
     DIM_CLASS,
     DIM_MUNICIPALITY,
@@ -66,6 +72,13 @@ def test_views_can_be_stacked_in_sql(spark, example_warehouse):
     assert view_totals(spark).where("row_count > 0").count() == len(VIEWS) == 8
 
 
+def test_anchor_views_are_the_anchors_slice_of_the_full_ones(spark, example_warehouse):
+    publish_everything(example_warehouse.snapshot(), STUDY)
+    for view in VIEWS:
+        full = [row[1:] for row in rows_of(spark.table(view)) if row[0] == ALFA]
+        assert rows_of(spark.table(f"anchor_{view}")) == full != []
+
+
 def test_cached_views_serve_their_slices_from_memory(spark, example_warehouse, capsys):
     publish_views(example_warehouse.snapshot(), STUDY)
     cache_views(spark)

@@ -6,7 +6,7 @@ import pytest
 
 from landledger.analysis import queries as analysis
 from landledger.catalog import QUERIES
-from landledger.plans.views import publish_views
+from landledger.plans.views import publish_anchor_views, publish_views
 from landledger.quality import queries as quality
 from landledger.session import session_settings
 from tests.worked_example import ALFA, STUDY
@@ -61,3 +61,10 @@ def test_a_view_of_one_city_filters_the_fact_files(spark, example_warehouse, pla
     publish_views(example_warehouse.snapshot(), STUDY)
     plan = plan_of(spark.sql(f"SELECT * FROM {view} WHERE geocode = {ALFA}"))
     assert re.search(rf"/fact_\w+/.*\nPushedFilters: .*EqualTo\(geocode,{ALFA}\)", plan)
+
+
+@pytest.mark.parametrize("view", ["urban_growth_vs_peers", "pasture_to_urban_ranking"])
+def test_an_anchor_view_reads_only_the_facts_of_its_group(spark, example_warehouse, plan_of, view):
+    publish_anchor_views(example_warehouse.snapshot(), STUDY)
+    plan = plan_of(spark.table(f"anchor_{view}"))
+    assert re.search(r"/fact_\w+/.*\nPushedFilters: .*In\(geocode, ", plan)
