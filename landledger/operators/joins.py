@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Class tables have a few dozen rows. One above this size is no longer treated as small.
 LEGEND_BYTES = 8 * 1024 * 1024
+
+# A salted join splits at most this many keys, each into a shard per so many rows.
 HOT_KEYS = 10_000
 ROWS_PER_SHARD = 10_000
 MAX_SHARDS = 16_384

@@ -131,7 +131,10 @@ def _radii(
 
 
 def _cells_in_sight(vectors: np.ndarray, pivots: np.ndarray, lookout: np.ndarray) -> np.ndarray:
-    """Number each vector and cell whose border is within ``lookout``, the home pivot being at 0."""
+    """Pair each vector with the cells whose border is within its ``lookout``, by row numbers.
+
+    All coordinates are relative to the vectors' own pivot.
+    """
     lengths = np.linalg.norm(pivots, axis=1)
     directions = pivots / np.where(lengths > 0, lengths, 1)[:, None]
     pairs = []
