@@ -14,7 +14,8 @@ ROWS_PER_SHARD = 10_000
 MAX_SHARDS = 16_384
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """Give the optimizer's estimate of a table's size, without running anything."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -24,7 +25,7 @@ def _broadcast_threshold(table: DataFrame) -> int:
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = LEGEND_BYTES) -> DataFrame:
     """Mark a table for broadcast if its size allows; otherwise leave the join to Spark."""
-    return F.broadcast(table) if _estimated_bytes(table) <= max_bytes else table
+    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         on: The key columns, named alike on both sides.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _estimated_bytes(table) <= _broadcast_threshold(table):
+    if estimated_bytes(table) <= _broadcast_threshold(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 

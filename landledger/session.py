@@ -25,7 +25,7 @@ def get_session(app_name: str = "landledger") -> SparkSession:
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
