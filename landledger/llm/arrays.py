@@ -71,10 +71,10 @@ def text_blocks(texts: pa.Array, row_bytes: int = 0) -> Iterator[pa.Array]:
 
 
 def row_blocks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES, row_bytes: int = 0
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with at most so much ``text``. A longer text is a block by itself."""
-    return (batch[cut] for batch in batches for cut in _cuts(batch["text"], max_bytes, 0))
+    return (batch[cut] for batch in batches for cut in _cuts(batch["text"], max_bytes, row_bytes))
 
 
 class Words:

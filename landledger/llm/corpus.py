@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,14 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(min(cores, math.ceil(size / _LEAST_TASK_BYTES)))
 
 
+def freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark drop each query's shuffle files when it ends, and not at some later collection."""
+    return session_settings(spark, _FREE_SHUFFLE_FILES)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to shared scratch space, and free the shuffle files that led to it."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with freeing_shuffle_files(rows.sparkSession):
         return materialize(rows, purpose)
 
 
@@ -66,6 +72,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def evaluated(*columns: Column) -> Column:
+    """Select named columns so that they are computed here, once a row, and not where they are used."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def pack(docs: DataFrame, *columns: Column) -> DataFrame:
     """Fold all columns into the struct ``row``, where their names can clash with nothing."""
     return docs.select(F.struct("*").alias("row"), *columns)

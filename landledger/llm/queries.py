@@ -3,9 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import decontamination, mixing, quality_rules, secret_scan, token_counts
+from landledger.llm import (
+    classifier,
+    decontamination,
+    language_model,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality_rules,
+    secret_scan,
+    substring_dedup,
+    token_counts,
+)
 from landledger.llm.corpus import read_table, spread
 
+QUALITY_THRESHOLD = 0.3
 SECRET_MASK = "[REDACTED]"
 WEIGHT_CYCLE = (1.0, 2.0, 3.0)
 
@@ -14,6 +26,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def _in_fold(fold: int) -> Column:
+    """Tell whether a document is in the given one of five folds. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
+
+
 def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens, and bring the count up to date as its secrets are masked."""
     tokenizer = token_counts.load_tokenizer()
@@ -29,6 +46,18 @@ def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all repeated strings of 200 bytes, and sum up what each document loses and keeps."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return substring_dedup.remove_repeated_substrings(_documents(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets, with counts and a digest of those that need no other part."""
 
@@ -61,6 +90,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the first of all nearly equal lines, and give each document's remaining text."""
+    return line_dedup.remove_repeated_lines(_documents(spark, data_dir)).select(
+        "doc_id", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates, and mark the one of each that stays."""
+    classes = near_dedup.with_duplicate_classes(_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds benchmark items, how many, and how much of one."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -70,3 +112,31 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.array_distinct("overlaps.item_id")).cast("long").alias("n_items"),
         F.coalesce(F.array_max("overlaps.matched_words"), F.lit(0)).alias("matched_words"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a language model that is trained on four folds of five."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1)
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, having learnt the labels of four folds of five."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0)
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    trained = classifier.train_classifier(docs, labels.where(~held_out))
+    return classifier.with_scores(docs, trained).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
