@@ -92,5 +92,6 @@ def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
     chosen = {
         name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names
     }
-    chosen.update({name: column.alias(name) for name, column in columns.items()})
-    return rows.select(*chosen.values())
+    chosen.update({name: F.col(name) for name in columns})
+    added = rows.select("row", *(column.alias(name) for name, column in columns.items()))
+    return added.select(*chosen.values())
