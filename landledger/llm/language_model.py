@@ -72,6 +72,11 @@ class LanguageModel:
     design: Architecture
     parameters: np.ndarray
 
+    @property
+    def smoothed_total(self) -> float:
+        """All counts, with half a count more for each known token and one unknown."""
+        return self.n_tokens + 0.5 * (self.n_types + 1)
+
 
 class _Block:
     """The tokens of some rows, as numbers in the block's own ``vocabulary``."""
@@ -181,7 +186,7 @@ def train_language_model(
 
 def _scored_symbols(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Give, per block, a ``scored`` struct for each row and a ``rare`` one for each rare word."""
-    symbols, masses, design = model.symbols, model.masses, model.design
+    symbols, masses, design, total = model.symbols, model.masses, model.design, model.smoothed_total
     parameters = texts.sparkSession.sparkContext.broadcast(model.parameters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,14 +196,14 @@ def _scored_symbols(texts: DataFrame, model: LanguageModel) -> DataFrame:
             is_rare = own >= len(symbols.words)
             is_known = ~is_rare & (symbols.counts.take(own, mode="clip") > 0)
             logs = network.log_probabilities(*block.stream(own, design.context)) / math.log(10)
-            log_masses = np.log10(masses[own])
+            log_shares = np.log10(masses[own] / total)
             scored = {
                 "kept": block.rows["kept"],
                 "place": np.arange(len(block.rows)),
                 "n_tokens": block.sizes,
-                "lift": block.per_row(logs - log_masses[block.tokens]),
+                "lift": block.per_row(logs - log_shares[block.tokens]),
                 "n_known": block.per_row(is_known.astype(np.int64)[block.tokens]),
-                "log_counts": block.per_row((log_masses * ~is_rare)[block.tokens]),
+                "base_score": block.per_row((log_shares * ~is_rare)[block.tokens]),
             }
             rare = {
                 "word": block.vocabulary.filter(is_rare).cast(pa.binary()),
@@ -211,18 +216,18 @@ def _scored_symbols(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(
         score,
         f"block bigint, scored struct<{texts.select('kept').schema.toNullable().toDDL()}, place bigint, "
-        "n_tokens bigint, lift double, n_known bigint, log_counts double>, "
+        "n_tokens bigint, lift double, n_known bigint, base_score double>, "
         "rare struct<word binary, places binary>",
     )
 
 
-def _add_rare_counts(rows: pa.Table, rare: pa.Table) -> pa.Table:
+def _add_rare_words(rows: pa.Table, rare: pa.Table, total: float) -> pa.Table:
     packed, bounds = flat_bytes(rare["places"].combine_chunks())
     counts = np.repeat(rare["count"].fill_null(0).to_numpy(), np.diff(bounds) // 2)
     # Sums in a fixed order come out the same, however the words arrived.
     ordered = np.sort(counts << 16 | packed.view("<u2"))
     counts, owners, places = ordered >> 16, ordered & 0xFFFF, rows["place"].to_numpy()
-    for name, values in (("n_known", counts > 0), ("log_counts", np.log10(counts + 0.5))):
+    for name, values in (("n_known", counts > 0), ("base_score", np.log10((counts + 0.5) / total))):
         sums = rows[name].to_numpy()
         sums = sums + np.bincount(owners, values, len(rows))[places].astype(sums.dtype)
         rows = rows.set_column(rows.schema.get_field_index(name), name, [sums])
@@ -243,12 +248,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, keep: Iterable[str] =
     # A rare word is looked up once per block of text, and a block bounds each group here.
     rare = parts.where("rare IS NOT NULL").select("block", "rare.*")
     rare = rare.join(model.counts, "word", "left").selectExpr("block AS of_block", "places", "count")
-    summed = rows.groupBy("block").cogroup(rare.groupBy("of_block")).applyInArrow(_add_rare_counts, rows.schema)
-    log_total = math.log10(model.n_tokens + 0.5 * (model.n_types + 1))
-    return summed.select(
-        "kept.*",
-        "n_tokens",
-        "n_known",
-        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("log_counts") + F.col("lift")).alias("score"),
+    blocks, total = rows.groupBy("block").cogroup(rare.groupBy("of_block")), model.smoothed_total
+    summed = blocks.applyInArrow(lambda own, words: _add_rare_words(own, words, total), rows.schema)
+    return summed.selectExpr(
+        "kept.*", "n_tokens", "n_known", "base_score", "base_score + lift AS score"
     )
