@@ -38,6 +38,9 @@ _OFFSET_MASK = np.uint64((1 << 24) - 1)
 # In periodic text one anchor recurs without end. Its pieces are cut at about this many windows.
 _PIECE_WINDOWS = 256
 
+# A piece has dozens of windows, so the merge of an anchor is spread more widely than its pieces.
+_MERGES_PER_SHARD = 32
+
 _PLACE = ", ".join(f"{name} bigint" for name in (*ROW_KEY, "start", "end"))
 
 
@@ -194,7 +197,7 @@ def _repeated_spans(texts: DataFrame, length: int, group_pieces: int) -> DataFra
     """Give spans that together cover exactly the repeated windows. They may overlap."""
 
     def dealt(rows: DataFrame, salt: Column, *order: str) -> DataFrame:
-        group = F.xxhash64("anchor", F.pmod(salt, "shards"))
+        group = F.xxhash64("anchor", salt)
         return rows.withColumn("group", group).repartition("group").sortWithinPartitions("group", *order)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,13 +205,14 @@ def _repeated_spans(texts: DataFrame, length: int, group_pieces: int) -> DataFra
             yield from _search_shard(shard, length)
 
     # The place in the stored file spreads even a flood of identical rows, and survives a retry.
-    salt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    salt = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), "shards")
     columns = ", ".join(f"{name} bigint" for name in (*ROW_KEY, "anchor", "shards", "start", "end", "run"))
     found = dealt(_shared_pieces(texts, length, group_pieces), salt).mapInArrow(
         search, f"{columns}, repeated boolean, slot bigint, window binary"
     )
     found = store(found, "shard-repeats")
-    across = dealt(found.where("window IS NOT NULL"), F.xxhash64("window"), "run", "slot").mapInArrow(
+    merge = F.pmod(F.xxhash64("window"), F.col("shards") * _MERGES_PER_SHARD)
+    across = dealt(found.where("window IS NOT NULL"), merge, "run", "slot").mapInArrow(
         lambda batches: _merge_runs(batches, length), _PLACE
     )
     return across.unionByName(found.where("window IS NULL").select(*across.columns))
