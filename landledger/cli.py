@@ -10,13 +10,14 @@ from landledger.catalog import QUERIES
 from landledger.errors import LandLedgerError, LoadRefusedError, SettingError
 from landledger.ingest import coverage, population, transitions, workbooks
 from landledger.model import SourceModel
-from landledger.plans import build, database_copy, dimensions, facts, updates, views
-from landledger.quality import gate
+from landledger.plans import build, database_copy, dimensions, facts, refresh, updates, views
+from landledger.quality import gate, warehouse_gate
 from landledger.schemas import (
     DIM_MUNICIPALITY,
     STAGING_COVERAGE,
     STAGING_POPULATION,
     STAGING_TRANSITION,
+    Table,
 )
 from landledger.session import get_session
 from landledger.sources.database import URL_SETTING, Database
@@ -54,23 +55,27 @@ class Commands:
 
     def ingest_population(self) -> None:
         """Replace the population staging table."""
+        sheet, set_aside = self._population_sheet()
         loaded = population.load_population(
-            self._population_sheet(),
+            sheet,
             self.warehouse,
             state=self.options.state,
             expected_rows=self.options.expected_rows,
+            set_aside=set_aside,
         )
         print(f"{loaded} population rows loaded")
 
     def ingest_coverage(self) -> None:
         """Replace the coverage staging table."""
+        sheet, set_aside = self._coverage_sheet()
         loaded = coverage.load_coverage(
-            self._coverage_sheet(),
+            sheet,
             self.warehouse,
             self.study,
             state=self.options.state,
             cities=self.options.city,
             expected_rows=self.options.expected_rows,
+            set_aside=set_aside,
         )
         print(f"{loaded} coverage rows loaded")
 
@@ -86,14 +91,17 @@ class Commands:
 
     def build(self) -> None:
         """Rebuild staging, dimensions and facts from the raw files, and publish them together."""
+        population_sheet, unread_population = self._population_sheet()
+        coverage_sheet, unread_coverage = self._coverage_sheet()
         inputs = build.BuildInputs(
-            population_sheet=self._population_sheet(),
-            coverage_sheet=self._coverage_sheet(),
+            population_sheet=population_sheet,
+            coverage_sheet=coverage_sheet,
             export_lines=self._export_lines(),
             city_folders=self._source("city_folders", self.options.city_folders),
             class_translations=self._source("class_translations", self.options.translations),
             expected_population_rows=self.options.population_rows,
             expected_coverage_rows=self.options.coverage_rows,
+            set_aside=unread_population | unread_coverage,
         )
         build.build(inputs, self.warehouse, self.study, self.options.resume)
         build.table_totals(self.warehouse.snapshot()).show(truncate=False)
@@ -125,6 +133,24 @@ class Commands:
         with self.warehouse.transaction() as draft:
             apply(rows, translations, draft)
 
+    def refresh(self) -> None:
+        """Carry coverage updates and new exports through to the facts, and show what they change."""
+        views.publish_views(self.warehouse.snapshot(), self.study)
+        before = views.answers(self.spark)
+        rows = self._source("coverage_updates", self.options.updates)
+        translations = self._source("class_translations", self.options.translations)
+        refresh.refresh(self.warehouse, translations, rows, self._intake(), self.study)
+        changes = refresh.changed_answers(before, views.answers(self.spark))
+        self._deliver(changes.where("added_rows + removed_rows + changed_rows > 0"))
+
+    def check_warehouse(self) -> None:
+        """Check the stored tables, and record the verdict on them. Fails unless all checks pass."""
+        rules = self._source("expectations", self.options.expectations)
+        warehouse_gate.check_warehouse(self.warehouse, rules, self.study)
+        failing = self.warehouse.read(warehouse_gate.FAILURES_PER_CITY).where("failures > 0")
+        failing.show(_SHOWN_ROWS, truncate=False)
+        warehouse_gate.require_passed(self.warehouse.snapshot())
+
     def quality_gate(self) -> None:
         """Run every blocking check on a folder of source tables. Fails unless all pass."""
         reports = Warehouse(self.spark, self.options.reports)
@@ -134,11 +160,12 @@ class Commands:
             raise LoadRefusedError(f"not publishable; the failing rows are in {reports.root}")
 
     def copy_to_database(self) -> None:
-        """Replace a SQL database's copy of the dimensions and facts."""
+        """Replace a SQL database's copy of the dimensions, the facts and the dashboard's views."""
         url = self.options.url or self.spark.conf.get(URL_SETTING, None)
         if not url:
             raise SettingError(f"pass --url or set {URL_SETTING}")
-        database_copy.copy_model(self.warehouse.snapshot(), Database(self.spark, url))
+        tables, database = self.warehouse.snapshot(), Database(self.spark, url)
+        database_copy.copy_warehouse(tables, database, self.study, self.options.only_if_checked)
 
     def stream(self) -> None:
         """Keep a table current from a folder in which files arrive."""
@@ -148,7 +175,7 @@ class Commands:
             job.start(self.warehouse, self.options.every).awaitTermination()
 
     def sql(self) -> None:
-        """Run a statement on the warehouse's tables and the eight analysis views."""
+        """Run a statement on the warehouse's tables and the analysis views."""
         views.publish_everything(self.warehouse.snapshot(), self.study)
         self._deliver(self.spark.sql(self.options.statement))
 
@@ -159,18 +186,17 @@ class Commands:
     def _source(self, name: str, path: str) -> DataFrame:
         return read_source(self.spark, name, path, self.study)
 
-    def _population_sheet(self) -> DataFrame:
+    def _population_sheet(self) -> tuple[DataFrame, dict[Table, DataFrame]]:
         path = self.options.population
         if _is_parquet(path):
-            return self._source("population_sheet", path)
-        return workbooks.read_population_sheets(FileTree(self.spark, path), self.warehouse)
+            return self._source("population_sheet", path), {}
+        return workbooks.read_population_sheets(FileTree(self.spark, path))
 
-    def _coverage_sheet(self) -> DataFrame:
+    def _coverage_sheet(self) -> tuple[DataFrame, dict[Table, DataFrame]]:
         path = self.options.coverage
         if _is_parquet(path):
-            return self._source("coverage_sheet", path)
-        tree = FileTree(self.spark, path)
-        return workbooks.read_coverage_sheets(tree, self.warehouse, self.study)
+            return self._source("coverage_sheet", path), {}
+        return workbooks.read_coverage_sheets(FileTree(self.spark, path), self.study)
 
     def _export_lines(self) -> DataFrame:
         path = self.options.exports
@@ -207,6 +233,7 @@ _ARGUMENTS = {
     "--translations": {"required": True, "help": _LIST_HELP + "class_name_en, class_name_pt"},
     "--updates": {"required": True, "help": "a .parquet table of later coverage figures"},
     "--reports": {"required": True, "help": "the folder for the failing rows and the verdict"},
+    "--expectations": {"required": True, "help": _LIST_HELP + "rules for the checks"},
     "--inbox": {"required": True, "help": "the folder to watch"},
     "--state": {"help": "load only this state, spelled as the sheet spells it"},
     "--city": {"action": "append", "help": "load only this city; may be repeated"},
@@ -217,6 +244,7 @@ _ARGUMENTS = {
     "--resume": {"action": "store_true", "help": "continue a build that stopped"},
     "--insert-only": {"action": "store_true", "help": "leave stored municipalities as they are"},
     "--append-only": {"action": "store_true", "help": "refuse batches that touch stored facts"},
+    "--only-if-checked": {"action": "store_true", "help": "refuse unless check-warehouse passed"},
     "--url": {"help": f"the JDBC address; by default the setting {URL_SETTING}"},
     "--every": {"help": "keep running at an interval like '1 minute' instead of catching up once"},
     "--output": {"help": f"a new folder for the result; by default {_SHOWN_ROWS} rows are shown"},
@@ -239,8 +267,12 @@ _COMMANDS: dict[Callable[[Commands], None], str] = {
     Commands.load_facts: "--warehouse --translations",
     Commands.update_population: "--warehouse --insert-only --anchor --peers",
     Commands.update_coverage: "--warehouse --updates --translations --append-only",
+    Commands.refresh: (
+        "--warehouse --updates --exports --city-folders --translations --peers --output --format"
+    ),
     Commands.quality_gate: f"--data --reports {_YEARS}",
-    Commands.copy_to_database: "--warehouse --url",
+    Commands.check_warehouse: f"--warehouse --expectations {_YEARS}",
+    Commands.copy_to_database: f"--warehouse --url --only-if-checked --peers {_YEARS}",
     Commands.stream: f"job --inbox --warehouse --data --every {_YEARS}",
     Commands.sql: f"statement --warehouse --output --format --anchor --peers {_YEARS}",
     Commands.query: "name --data --output --format",

@@ -3,11 +3,13 @@
 Each package keeps them in its ``sql`` folder, one file per result. They favour the obvious over
 the fast, so they serve as documentation and as an independent check on the Spark jobs. Opening
 lines like ``-- uses: flows, decades`` name the other files that a statement selects from.
+A line like ``-- with: flows = later_flows`` has those files read one result in place of another.
 """
 
 from pathlib import Path
 
 _USES = "-- uses:"
+_WITH = "-- with:"
 
 
 def _files() -> dict[str, Path]:
@@ -19,18 +21,30 @@ def has_definition(name: str) -> bool:
     return name in _files()
 
 
+def _header(text: str, prefix: str) -> tuple[list[str], str]:
+    """Split off the opening lines with a prefix, and list the entries on them."""
+    entries = []
+    while text.startswith(prefix):
+        line, text = text.removeprefix(prefix).split("\n", 1)
+        entries += map(str.strip, line.split(","))
+    return entries, text
+
+
 def definition(name: str) -> str:
     """Give one self-contained statement for ``name``, with the files it uses as its CTEs."""
-    files = _files()
-    statements: dict[str, str] = {}
+    texts = {stem: file.read_text(encoding="utf-8") for stem, file in _files().items()}
+    stand_ins, texts[name] = _header(texts[name], _WITH)
+    swaps = dict(entry.split(" = ") for entry in stand_ins)
+    statements = {other: definition(other) for other in swaps.values()}
+    statements |= {usual: f"SELECT * FROM {other}" for usual, other in swaps.items()}
 
     def add(wanted: str) -> None:
-        text = files[wanted].read_text(encoding="utf-8")
-        while text.startswith(_USES):
-            used, text = text.removeprefix(_USES).split("\n", 1)
-            for other in used.split(","):
-                add(other.strip())
-        statements.setdefault(wanted, text)
+        if wanted in statements:
+            return
+        used, text = _header(texts[wanted], _USES)
+        for other in used:
+            add(other)
+        statements[wanted] = definition(wanted) if text.startswith(_WITH) else text
 
     add(name)
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in statements.items())

@@ -15,3 +15,7 @@ class MissingTableError(LandLedgerError):
 
 class LoadRefusedError(LandLedgerError):
     """The input failed a check, so the stored tables were left as they were."""
+
+
+class ConflictError(LandLedgerError):
+    """Another job changed what this one had read. Nothing was published, so it can be run again."""

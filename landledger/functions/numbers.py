@@ -19,6 +19,11 @@ def parse_number(text: Column, decimal_type: str = AREA) -> Column:
     return F.when(text.rlike(_NUMBER), number.try_cast(decimal_type))
 
 
+def is_finite_number(text: Column) -> Column:
+    """Tell whether text is written as `parse_number` wants it, and is finite as a float."""
+    return text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < float("inf"))
+
+
 def parse_whole_number(text: Column) -> Column:
     """Read any number that `parse_number` accepts and cut off its fraction."""
     return parse_number(text, "decimal(38,19)").try_cast("bigint")

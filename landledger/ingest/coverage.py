@@ -1,14 +1,14 @@
 """Wide coverage sheets, with a column per year, to long staging rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.operators.constraints import require_row_count
 from landledger.operators.reshape import sum_years, unpivot_years
-from landledger.schemas import CLASS_LEVELS, STAGING_COVERAGE
+from landledger.schemas import CLASS_LEVELS, STAGING_COVERAGE, Table
 from landledger.sources.warehouse import Warehouse
 from landledger.study import DEFAULT_STUDY, Study
 
@@ -30,6 +30,7 @@ def load_coverage(
     state: str | None = None,
     cities: Sequence[str] | None = None,
     expected_rows: int | None = None,
+    set_aside: Mapping[Table, DataFrame] | None = None,
 ) -> int:
     """Replace the coverage staging table, and return its number of rows.
 
@@ -41,13 +42,15 @@ def load_coverage(
         cities: Names, to load those cities only.
         expected_rows: How many rows the sheets should have before any filter. Any other number
             refuses the load unwritten.
+        set_aside: Quarantines from reading the sheets, which are published only with the load.
     """
     require_row_count(sheet, expected_rows, "coverage sheet rows")
     if state is not None:
         sheet = sheet.where(F.col("state") == state)
     if cities is not None:
         sheet = sheet.where(F.col("municipality").isin(list(cities)))
-    warehouse.replace(STAGING_COVERAGE, stage_coverage(sheet, study))
-    loaded = warehouse.read(STAGING_COVERAGE).count()
+    with warehouse.transaction() as draft:
+        draft.replace_all({STAGING_COVERAGE: stage_coverage(sheet, study), **(set_aside or {})})
+    loaded = draft.read(STAGING_COVERAGE).count()
     log.info("loaded %d rows into %s", loaded, STAGING_COVERAGE.name)
     return loaded

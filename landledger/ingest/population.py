@@ -1,6 +1,7 @@
 """Population sheets, whose cells are known by position, to typed staging rows."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,7 @@ def load_population(
     warehouse: Warehouse,
     state: str | None = None,
     expected_rows: int | None = None,
+    set_aside: Mapping[Table, DataFrame] | None = None,
 ) -> int:
     """Replace the population staging table, and return its number of rows.
 
@@ -65,11 +67,13 @@ def load_population(
         warehouse: Receives the staging table and the quarantined rows.
         state: Two letters, to load one state only.
         expected_rows: How many rows should load. Any other number refuses the load unwritten.
+        set_aside: Quarantines from reading the sheet, which are published only with the load.
     """
     staged, rejected = screen_population(sheet, state)
     require_row_count(staged, expected_rows, "population rows")
     with warehouse.transaction() as draft:
         draft.replace_all({STAGING_POPULATION: staged, QUARANTINED_POPULATION: rejected})
+        draft.replace_all(set_aside or {})
     loaded = draft.read(STAGING_POPULATION).count()
     log.info("loaded %d rows into %s", loaded, STAGING_POPULATION.name)
     return loaded

@@ -55,8 +55,10 @@ def ingest_coverage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_population_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the population workbooks below their headers, with the numbers typed."""
     tree = _workbook_tree(spark, data_dir, POPULATION_FOLDER)
-    warehouse = Warehouse.scratch(spark, "population-workbooks")
-    return workbooks.typed_population_cells(workbooks.read_population_sheets(tree, warehouse))
+    rows, set_aside = workbooks.read_population_sheets(tree)
+    with Warehouse.scratch(spark, "population-workbooks").transaction() as draft:
+        draft.replace_all(set_aside)
+    return workbooks.typed_population_cells(rows)
 
 
 def refresh_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ split AS (
 SELECT path, is_header, fields[1] || '-' || fields[2] AS years,
        trim(fields[1], '"') AS class_from, trim(fields[2], '"') AS class_to,
        TRY_CAST(trim(fields[3]) AS DECIMAL(38, 6)) AS area_ha,
-       len(fields) = 3 AND class_from <> '' AND class_to <> '' AND area_ha IS NOT NULL
+       len(fields) = 3 AND class_from <> '' AND class_to <> ''
+           AND isfinite(TRY_CAST(trim(fields[3]) AS DOUBLE)) IS TRUE
            AND regexp_full_match(fields[3], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AS is_sound
 FROM split

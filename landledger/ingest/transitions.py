@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from landledger.errors import LoadRefusedError
 from landledger.functions.numbers import or_zero
+from landledger.functions.text import top_folder
 from landledger.operators.joins import lookup
 from landledger.schemas import STAGING_TRANSITION, Table
 from landledger.session import side_by_side
 from landledger.sources.exports import parse_lines, summarize_files
 from landledger.sources.file_tree import many_small_files
 from landledger.sources.storage import materialize
-from landledger.sources.warehouse import Warehouse
+from landledger.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +33,39 @@ class Intake:
     """What a set of collected files amounts to.
 
     Attributes:
-        rows: The staging rows of the accepted files.
-        slices: Each ``geocode`` and ``period`` that those rows cover.
-        refused_files: ``path``, ``slug``, ``reason`` and ``bad_lines`` of the exports with a bad
-            line, and of all files in a folder whose city is unknown or ambiguous.
-        missing_folders: The listed cities that have no file at all.
+        lines: The result of `listed_lines`.
+        files: The result of `judge_files`.
+        city_folders: The list of folders.
     """
 
-    rows: DataFrame
-    slices: DataFrame
-    refused_files: DataFrame
-    missing_folders: DataFrame
+    lines: DataFrame
+    files: DataFrame
+    city_folders: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The staging rows of the accepted files."""
+        lines = lookup(self.lines, self._accepted, ["path"])
+        return STAGING_TRANSITION.conform(lines.where(F.col("position") > F.col("header")))
+
+    @property
+    def slices(self) -> DataFrame:
+        """Each ``geocode`` and ``period`` that the staging rows cover."""
+        return self._accepted.where(F.col("data_lines") > 0).select("geocode", "period").distinct()
+
+    @property
+    def refused_files(self) -> DataFrame:
+        """The ``path``, ``slug``, ``reason`` and ``bad_lines`` of each refused file."""
+        return self.files.where("reason IS NOT NULL").select("path", "slug", "reason", "bad_lines")
+
+    @property
+    def missing_folders(self) -> DataFrame:
+        """The listed cities that have no file at all."""
+        return self.city_folders.join(self.files.select("slug").distinct(), "slug", "left_anti")
+
+    @property
+    def _accepted(self) -> DataFrame:
+        return self.files.where("period IS NOT NULL AND reason IS NULL")
 
 
 def resolve_folders(city_folders: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -60,29 +83,38 @@ def unresolved_reason() -> Column:
     return F.when(matches == 0, "unknown_city").when(matches > 1, "ambiguous_city")
 
 
+def listed_lines(lines: DataFrame, city_folders: DataFrame) -> DataFrame:
+    """Parse the lines of the listed folders, and no others."""
+    filed = lines.withColumn("slug", top_folder(F.col("path")))
+    return parse_lines(lookup(filed, city_folders.select("slug"), ["slug"], "left_semi"))
+
+
+def judge_files(parsed: DataFrame, city_folders: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Sum each file up, with its city and the ``reason``, if any, to refuse it.
+
+    An export is refused for a bad line, or for an area too large to be stored. Any file is refused
+    if the city of its folder is unknown or ambiguous.
+    """
+    is_export = F.col("period").isNotNull()
+    reason = (
+        unresolved_reason()
+        .when(is_export & (F.col("bad_lines") > 0), "bad_lines")
+        .when(is_export & F.col("has_huge_area"), "area_too_large")
+    )
+    folders = resolve_folders(city_folders, municipalities)
+    return lookup(summarize_files(parsed), folders, ["slug"]).withColumn("reason", reason)
+
+
 def screen_exports(lines: DataFrame, city_folders: DataFrame, municipalities: DataFrame) -> Intake:
     """Judge every file of a listed folder by all its lines, and stage the files that pass.
 
-    The files are read and parsed once. No file is ever gathered in one task: its verdict is an
-    aggregate, which is then joined back to its lines.
+    The files are parsed once. No file is ever gathered in one task: its verdict is an aggregate,
+    which is then joined back to its lines.
     """
     with many_small_files(lines.sparkSession):
-        parsed = materialize(parse_lines(lines), "export-lines")
-    is_export = F.col("period").isNotNull()
-    reason = unresolved_reason().when(is_export & (F.col("bad_lines") > 0), "bad_lines")
-    folders = resolve_folders(city_folders, municipalities)
-    listed = lookup(summarize_files(parsed), folders, ["slug"])
-    files = materialize(listed.withColumn("reason", reason), "export-files")
-
-    is_refused = F.col("reason").isNotNull()
-    accepted = files.where(is_export & ~is_refused)
-    data_lines = lookup(parsed, accepted, ["path"]).where(F.col("position") > F.col("header"))
-    return Intake(
-        rows=STAGING_TRANSITION.conform(data_lines),
-        slices=accepted.where(F.col("data_lines") > 0).select("geocode", "period").distinct(),
-        refused_files=files.where(is_refused).select("path", "slug", "reason", "bad_lines"),
-        missing_folders=city_folders.join(files.select("slug").distinct(), "slug", "left_anti"),
-    )
+        parsed = materialize(listed_lines(lines, city_folders), "export-lines")
+    files = materialize(judge_files(parsed, city_folders, municipalities), "export-files")
+    return Intake(parsed, files, city_folders)
 
 
 def load_transitions(intake: Intake, warehouse: Warehouse, strict: bool = False) -> int:
@@ -110,8 +142,17 @@ def load_transitions(intake: Intake, warehouse: Warehouse, strict: bool = False)
     return loaded
 
 
+def stage_slices(intake: Intake, draft: Transaction) -> None:
+    """Let each accepted export replace the staged rows of its city and period, and keep the rest."""
+    side_by_side(
+        draft.spark,
+        lambda: draft.upsert(STAGING_TRANSITION, intake.rows, instead_of=intake.slices),
+        lambda: draft.upsert(QUARANTINED_FILES, intake.refused_files, intake.files.select("path")),
+    )
+
+
 def merge_transitions(intake: Intake, warehouse: Warehouse) -> DataFrame:
-    """Let each accepted export replace the staged rows of its city and period, and keep the rest.
+    """Publish `stage_slices`, and report on it.
 
     Returns:
         For every stored slice, the ``action`` taken, its ``old_rows``, and its ``row_count`` and
@@ -120,11 +161,7 @@ def merge_transitions(intake: Intake, warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as draft:
         draft.declare(STAGING_TRANSITION)
         before = draft.read(STAGING_TRANSITION)
-        side_by_side(
-            warehouse.spark,
-            lambda: draft.upsert(STAGING_TRANSITION, intake.rows),
-            lambda: draft.upsert(QUARANTINED_FILES, intake.refused_files),
-        )
+        stage_slices(intake, draft)
     return _merge_report(before, draft.read(STAGING_TRANSITION), intake.slices)
 
 

@@ -1,12 +1,13 @@
 """Coverage and population deliveries that come as ``.xlsx`` workbooks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.classes import leaf_class
 from landledger.functions.numbers import parse_number, parse_whole_number
 from landledger.ingest.coverage import STAGING_GRAIN
 from landledger.ingest.population import CELLS, HEADER_ROWS, NUMBER_CELLS, named_cells
+from landledger.operators.joins import lookup
 from landledger.operators.reshape import sum_years, unpivot_years, year_column
 from landledger.schemas import Table
 from landledger.sources.file_tree import FileTree
@@ -24,17 +25,19 @@ QUARANTINED_POPULATION_WORKBOOKS = Table("quarantine_population_workbooks")
 
 
 def read_coverage_sheets(
-    tree: FileTree, warehouse: Warehouse, study: Study = DEFAULT_STUDY, sheet: str = COVERAGE_SHEET
-) -> DataFrame:
-    """Read workbooks as typed, wide coverage rows with their ``path``, quarantining bad files.
+    tree: FileTree, study: Study = DEFAULT_STUDY, sheet: str = COVERAGE_SHEET
+) -> tuple[DataFrame, dict[Table, DataFrame]]:
+    """Read workbooks as typed, wide coverage rows with their ``path``.
 
     Columns are found by their headings. A cell that should be a number and is not becomes null.
+
+    Returns:
+        The rows, and the quarantine of unreadable files, for the load to publish with them.
     """
     year_columns = [year_column(year) for year in study.years]
     rows, refused = read_sheet(tree.files(), sheet, [*STAGING_GRAIN, *year_columns])
-    warehouse.replace(QUARANTINED_COVERAGE_WORKBOOKS, refused)
     year_cells = F.slice("cells", len(STAGING_GRAIN) + 1, len(year_columns))
-    return (
+    typed = (
         rows.withColumn("areas", F.transform(year_cells, lambda cell: parse_number(cell)))
         .selectExpr(
             "path",
@@ -43,6 +46,7 @@ def read_coverage_sheets(
         )
         .withColumn("geocode", parse_whole_number(F.col("geocode")))
     )
+    return typed, {QUARANTINED_COVERAGE_WORKBOOKS: refused}
 
 
 def load_coverage_workbooks(
@@ -50,19 +54,25 @@ def load_coverage_workbooks(
 ) -> None:
     """Stage each workbook's areas per geocode, class and year, keeping the deliveries apart."""
     grain = ["path", "geocode", "class_name"]
-    rows = read_coverage_sheets(tree, warehouse, study, sheet)
+    rows, set_aside = read_coverage_sheets(tree, study, sheet)
     placed = rows.withColumn("class_name", leaf_class()).dropna(subset=grain)
     staged = unpivot_years(sum_years(placed, grain, study.years), study.years)
-    warehouse.replace(WORKBOOK_COVERAGE, staged)
+    with warehouse.transaction() as draft:
+        draft.replace_all({WORKBOOK_COVERAGE: staged, **set_aside})
 
 
 def read_population_sheets(
-    tree: FileTree, warehouse: Warehouse, sheet: str = POPULATION_SHEET
-) -> DataFrame:
-    """Read workbooks as raw population sheet rows with their ``path``, quarantining bad files."""
+    tree: FileTree, sheet: str = POPULATION_SHEET
+) -> tuple[DataFrame, dict[Table, DataFrame]]:
+    """Read workbooks as raw population sheet rows, with a ``sheet_id`` in the order of ``path``.
+
+    Returns:
+        The rows, and the quarantine of unreadable files, for the load to publish with them.
+    """
     rows, refused = read_sheet(tree.files(), sheet, len(CELLS))
-    warehouse.replace(QUARANTINED_POPULATION_WORKBOOKS, refused)
-    return rows.withColumn("sheet_id", F.xxhash64("path"))
+    number = F.row_number().over(Window.orderBy("path")).cast("bigint")
+    numbered = lookup(rows, rows.select("path").distinct().withColumn("sheet_id", number), ["path"])
+    return numbered, {QUARANTINED_POPULATION_WORKBOOKS: refused}
 
 
 def typed_population_cells(sheets: DataFrame) -> DataFrame:

@@ -53,8 +53,11 @@ class LandModel(ABC):
         """Rows with an area and two labels of the legend, not yet summed."""
 
     @abstractmethod
-    def _stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
-        """Give the stocks that meet ``where``, per ``keys`` and ``year``, with their place."""
+    def _stocks(self, where: Column, keys: list[str], years: Sequence[int] | None) -> DataFrame:
+        """Give the stocks that meet ``where``, per ``keys`` and ``year``, with their place.
+
+        Without ``years``, give every year that the model holds.
+        """
 
     def stocks(
         self, classes: Sequence[str] | None = None, years: Sequence[int] | None = None
@@ -62,12 +65,12 @@ class LandModel(ABC):
         """Give ``area_ha`` per municipality, ``class_name_en`` and ``year``; by default all."""
         name = F.col("class_name_en")
         wanted = name.isNotNull() if classes is None else name.isin(list(classes))
-        return self._stocks(wanted, ["geocode", "class_name_en"], years or self.study.years)
+        return self._stocks(wanted, ["geocode", "class_name_en"], years)
 
     def urban_stocks(self, years: Sequence[int] | None = None) -> DataFrame:
         """Give the urban ``area_ha`` per municipality and ``year``."""
         is_urban = F.col("class_name_en") == self.study.urban.name
-        return self._stocks(is_urban, ["geocode"], years or self.study.years)
+        return self._stocks(is_urban, ["geocode"], years)
 
     def flows(
         self,
@@ -150,8 +153,9 @@ class SourceModel(LandModel):
     def _transitions(self) -> DataFrame:
         return with_known_labels(self.sources["transition_rows"], self.legend)
 
-    def _stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
+    def _stocks(self, where: Column, keys: list[str], years: Sequence[int] | None) -> DataFrame:
         sheet = self.sources["coverage_sheet"].withColumn("class_name_en", leaf_class())
+        years = years or self.study.years
         # A city's rows come together while still wide, which spares later steps the shuffle.
         totals = sum_years(sheet.where(where), keys, years).repartition("geocode")
         return unpivot_years(totals.join(self.municipalities, "geocode"), years)
@@ -176,8 +180,10 @@ class StoredModel(LandModel):
     def _transitions(self) -> DataFrame:
         return named_transition_facts(self.tables, "class_name_pt")
 
-    def _stocks(self, where: Column, keys: list[str], years: Sequence[int]) -> DataFrame:
-        facts = named_coverage_facts(self.tables).where(where & F.col("year").isin(list(years)))
+    def _stocks(self, where: Column, keys: list[str], years: Sequence[int] | None) -> DataFrame:
+        facts = named_coverage_facts(self.tables).where(where)
+        if years:
+            facts = facts.where(F.col("year").isin(list(years)))
         return facts.select(*keys, "year", "area_ha").join(self.municipalities, "geocode")
 
 

@@ -2,27 +2,33 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.errors import LoadRefusedError
+from landledger.functions.numbers import or_zero
 from landledger.model import LandModel
+from landledger.operators.joins import lookup
 from landledger.operators.kmeans import fit_clusters
 from landledger.operators.neighbours import nearest_neighbours
 from landledger.operators.vectors import with_nearest_centre
 from landledger.schemas import Table
 from landledger.sources.storage import materialize
-from landledger.sources.tables import literal_rows
 
 LANDSCAPE_CENTRES = Table("landscape_centres")
 LANDSCAPE_TYPES = 6
-# A profile has a place for every class. Real legends have a few dozen.
-MAX_CLASSES = 10_000
+
+# Searches are steered by a sketch of fixed length, in which the weightiest classes each have an
+# axis. Any others are hashed onto the shared axes with random signs, which keeps distances right on
+# average. The distances that are reported always come from all classes.
+OWN_AXES = 128
+SHARED_AXES = 64
 
 # Shares are cut to this many parts by exact division, so that cities with the same proportions
 # get the very same profile whatever their size.
 _SHARE_PARTS = 10**16
-_CENTRE_SCHEMA = "cluster_id bigint, municipalities bigint, class_name string, share double"
+
+# Sums of this type do not depend on the order of their terms, and cancel exactly.
+_EXACT = "decimal(38,28)"
 
 
 @dataclass(frozen=True)
@@ -32,64 +38,103 @@ class Landscapes:
     Attributes:
         members: Each municipality's ``main_class``, ``cluster_id`` and ``distance`` from the mean
             profile of its cluster.
-        centres: That mean profile, as the ``share`` of each ``class_name`` per ``cluster_id``.
+        centres: That mean profile, as the ``share`` of each ``class_name`` found in a cluster.
     """
 
     members: DataFrame
     centres: DataFrame
 
 
-def land_profiles(model: LandModel) -> tuple[DataFrame, list[str]]:
-    """Give each municipality's ``profile``: the shares of its classes in the last year.
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def land_profiles(model: LandModel) -> DataFrame:
+    """Give each municipality's profile: the ``shares`` of its own classes in the last year.
 
-    Returns:
-        ``geocode``, ``main_class`` and ``profile``, then the classes in the profile's order.
+    Adds its ``main_class``, and the ``sketch`` of the profile.
     """
+    entries = F.sort_array(F.collect_list(F.struct("class_name_en", "area_ha")))
     areas = (
         model.stocks(years=[model.study.last_year])
         .where(F.col("area_ha") > 0)
         .groupBy("geocode")
         .agg(
             F.min(F.struct(-F.col("area_ha"), "class_name_en")).class_name_en.alias("main_class"),
-            F.map_from_entries(F.collect_list(F.struct("class_name_en", "area_ha"))).alias("areas"),
+            F.map_from_entries(entries).alias("areas"),
             F.sum("area_ha").alias("total"),
         )
     )
     share = f"(area * {_SHARE_PARTS} div total) / {_SHARE_PARTS}"
     shares = F.expr(f"transform_values(areas, (name, area) -> {share})").alias("shares")
     sparse = materialize(areas.select("geocode", "main_class", shares), "profiles")
-    names = sparse.select(F.explode(F.map_keys("shares")).alias("name")).distinct()
-    classes = [name for (name,) in names.orderBy("name").take(MAX_CLASSES + 1)]
-    if len(classes) > MAX_CLASSES:
-        raise LoadRefusedError(f"over {MAX_CLASSES} classes; the class names must be damaged")
-    profile = F.transform(
-        F.lit(classes).cast("array<string>"),
-        lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0)),
+    return materialize(sparse.withColumn("sketch", _sketch(sparse)), "sketches")
+
+
+def _sketch(profiles: DataFrame) -> Column:
+    weights = (
+        profiles.select(F.explode("shares").alias("name", "share"))
+        .groupBy("name")
+        .agg(F.sum(F.pow("share", 2).cast(_EXACT)).alias("weight"))
     )
-    return sparse.select("geocode", "main_class", profile.alias("profile")), classes
+    names = [row.name for row in weights.orderBy(F.desc("weight"), "name").take(OWN_AXES)]
+    own = F.lit(sorted(names)).cast("array<string>")
+    on_own_axes = F.transform(own, lambda name: or_zero(F.try_element_at("shares", name)))
+    if len(names) < OWN_AXES:
+        return on_own_axes
+
+    def on_shared_axis(axis: Column) -> Column:
+        def is_here(entry: Column) -> Column:
+            is_hashed_here = F.pmod(F.xxhash64(entry.key), SHARED_AXES) == axis
+            return is_hashed_here & ~F.array_contains(own, entry.key)
+
+        here = F.filter(F.map_entries("shares"), is_here)
+        return _total(F.transform(here, lambda entry: F.signum(F.xxhash64(entry.key)) * entry.value))
+
+    return F.concat(on_own_axes, F.transform(F.lit(list(range(SHARED_AXES))), on_shared_axis))
 
 
 def landscape_types(model: LandModel, count: int = LANDSCAPE_TYPES) -> Landscapes:
     """Group the municipalities into ``count`` types by k-means on their profiles."""
-    profiles, classes = land_profiles(model)
-    clusters = fit_clusters(profiles, "profile", count)
-    means = clusters.means.tolist()
-    own_mean = F.get(F.lit(means).cast("array<array<double>>"), F.col("centre").cast("int"))
-    squares = F.zip_with("profile", own_mean, lambda share, mean: F.pow(share - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    members = with_nearest_centre(profiles, "profile", clusters.centres).select(
-        "geocode", "main_class", F.col("centre").alias("cluster_id"), distance.alias("distance")
+    profiles = land_profiles(model)
+    clusters = fit_clusters(profiles.drop("shares"), "sketch", count)
+    placed = with_nearest_centre(profiles, "sketch", clusters.centres).selectExpr(
+        "geocode", "main_class", "centre AS cluster_id", "explode(shares) AS (class_name, own)"
+    )
+    placed = materialize(placed, "cluster-shares")
+    size = F.get(F.lit(clusters.sizes.tolist()).cast("array<bigint>"), F.expr("int(cluster_id)"))
+    centres = (
+        placed.groupBy("cluster_id", size.alias("municipalities"), "class_name")
+        .agg(F.sum(F.col("own").cast(_EXACT)).cast("double").alias("share"))
+        .withColumn("share", F.col("share") / F.col("municipalities"))
     )
-    centres = [
-        (cluster, size, name, share)
-        for cluster, (size, mean) in enumerate(zip(clusters.sizes.tolist(), means))
-        for name, share in zip(classes, mean)
-    ]
-    return Landscapes(members, literal_rows(model.spark, centres, _CENTRE_SCHEMA))
+    centres = materialize(centres, "landscape-centres")
+
+    # A class that a city lacks adds the square of the mean share, so those need not be listed.
+    squares = F.sum(F.pow("share", 2).cast(_EXACT))
+    members = (
+        lookup(placed, centres, ["cluster_id", "class_name"])
+        .groupBy("geocode", "main_class", "cluster_id")
+        .agg((F.sum(F.expr("pow(own - share, 2)").cast(_EXACT)) - squares).alias("gap"))
+        .join(F.broadcast(centres.groupBy("cluster_id").agg(squares.alias("norm"))), "cluster_id")
+        .selectExpr("geocode", "main_class", "cluster_id", "sqrt(greatest(gap + norm, 0)) AS distance")
+    )
+    return Landscapes(members, centres)
 
 
 def land_mix_peers(model: LandModel) -> DataFrame:
     """Find, approximately, each municipality's most similar ones by profile, in any state."""
-    profiles, _ = land_profiles(model)
-    peers = nearest_neighbours(profiles, "geocode", "profile", model.study.peer_count)
-    return peers.toDF("geocode", "peer_rank", "peer_geocode", "distance")
+    profiles = land_profiles(model)
+    found = nearest_neighbours(profiles, "geocode", "sketch", model.study.peer_count)
+    peers = profiles.selectExpr("geocode AS peer_geocode", "shares AS peer_shares")
+    squares = F.map_zip_with(
+        "shares", "peer_shares", lambda _, own, other: F.pow(or_zero(own) - or_zero(other), 2)
+    )
+    by_distance = Window.partitionBy("geocode").orderBy("distance", "peer_geocode")
+    return (
+        lookup(found.selectExpr("geocode", "neighbour AS peer_geocode"), peers, ["peer_geocode"])
+        .join(profiles, "geocode")
+        .withColumn("distance", F.sqrt(_total(F.sort_array(F.map_values(squares)))))
+        .withColumn("peer_rank", F.row_number().over(by_distance))
+        .select("geocode", "peer_rank", "peer_geocode", "distance")
+    )

@@ -22,8 +22,6 @@ FEATURES = ("recent_pace", "earlier_pace")
 
 # A decade's log growth that strays this far from its median pace counts half in the fit.
 _SUSPECT_GAP = 0.1
-# No pace or forecast goes beyond this log growth per decade, which is about twentyfold.
-_MAX_LOG_GROWTH = 3.0
 
 
 def trend_fit(model: LandModel) -> DataFrame:
@@ -62,7 +60,7 @@ def backtest_forecast(model: LandModel, warehouse: Warehouse) -> DataFrame:
     learner = LinearRegression(solver="normal", weightCol="trust", regParam=1e-4)
     fitted = LinearModel.fit(learner, past.withColumns({"label": growth, "trust": trust}), FEATURES)
 
-    predicted = F.col("base_ha") * F.exp(_within_limits(fitted.score()))
+    predicted = F.col("base_ha") * F.exp(fitted.score())
     forecasts = cases.where(F.col("base_year") == base_year).select(
         "geocode", "base_ha", "actual_ha", predicted.alias("predicted_ha")
     )
@@ -88,7 +86,7 @@ def _cases(model: LandModel, base_years: list[int]) -> DataFrame:
 
     def pace(ending: int) -> Column:
         in_decade = F.when(offset.between(ending - DECADE + 1, ending), F.col("growth"))
-        return _within_limits(F.coalesce(DECADE * F.median(in_decade), F.lit(0.0)))
+        return F.coalesce(DECADE * F.median(in_decade), F.lit(0.0))
 
     def stock(at: int) -> Column:
         return F.max(F.when(offset == at, F.col("area_ha").cast("double")))
@@ -109,9 +107,5 @@ def _cases(model: LandModel, base_years: list[int]) -> DataFrame:
     )
 
 
-def _within_limits(log_growth: Column) -> Column:
-    return F.greatest(F.lit(-_MAX_LOG_GROWTH), F.least(F.lit(_MAX_LOG_GROWTH), log_growth))
-
-
 def _median_error(forecast: str) -> Column:
     return F.percentile_approx(F.abs(F.col(forecast) - F.col("actual_ha")) / F.col("base_ha"), 0.5)

@@ -9,6 +9,14 @@ from landledger.errors import LoadRefusedError
 from landledger.operators.reshape import union_all
 from landledger.schemas import Table
 
+# A table that has been summed up tells in this column how many rows each of its rows stands for.
+MERGED_ROWS = "merged_rows"
+
+
+def row_weight(rows: DataFrame) -> Column:
+    """Give the number of original rows that each row counts as."""
+    return F.col(MERGED_ROWS) if MERGED_ROWS in rows.columns else F.lit(1)
+
 
 def require_row_count(rows: DataFrame, expected: int | None, what: str) -> None:
     """Refuse a load whose row count is not the expected one. ``None`` expects nothing."""
@@ -21,15 +29,17 @@ def require_row_count(rows: DataFrame, expected: int | None, what: str) -> None:
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count nulls in one pass, as ``column_name``, ``checked_rows`` and ``null_rows``."""
-    counts = ", ".join(f"'{column}', count(*) - count({column})" for column in columns)
-    totals = rows.selectExpr("count(*) AS checked_rows", f"map({counts}) AS nulls")
+    count = f"coalesce(sum({MERGED_ROWS}) FILTER (WHERE {{}}), 0)".format
+    counts = ", ".join(f"'{column}', {count(f'{column} IS NULL')}" for column in columns)
+    weighted = rows.withColumn(MERGED_ROWS, row_weight(rows))
+    totals = weighted.selectExpr(f"{count('true')} AS checked_rows", f"map({counts}) AS nulls")
     by_column = totals.selectExpr("explode(nulls) AS (column_name, null_rows)", "checked_rows")
     return by_column.select("column_name", "checked_rows", "null_rows")
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count the ``copies`` of each key. As in SQL, a key with a null in it is no key."""
-    return rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("copies"))
+    return rows.dropna(subset=list(key)).groupBy(*key).agg(F.sum(row_weight(rows)).alias("copies"))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,7 +15,6 @@ from landledger.operators.vectors import draw_vectors, with_nearest_centre
 
 SEEDS_PER_CLUSTER = 10
 STARTS = 64
-MAX_PASSES = 20
 MIN_GAIN = 0.005
 
 # Centres that steer an assignment are rounded, so that the order of a sum cannot move a row.
@@ -52,9 +51,8 @@ def fit_clusters(rows: DataFrame, vector: str, count: int) -> Clusters:
         return Clusters(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), 0.0)
     micro = _split(rows, vector, seeds)
     clusters = _split(rows, vector, _best_start(micro, count))
-    for _ in range(MAX_PASSES):
-        if clusters.is_settled:
-            break
+    # Every further pass lowers the cost by a fixed share at least, so this comes to an end.
+    while not clusters.is_settled:
         clusters = _split(rows, vector, clusters.means)
     return clusters
 
@@ -89,18 +87,19 @@ def _best_start(micro: Clusters, count: int) -> np.ndarray:
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return np.square(points[:, None] - centres).sum(axis=2)
 
+    def cost(centres: np.ndarray) -> float:
+        return weights @ squared_distances(centres).min(axis=1)
+
     def one_start() -> np.ndarray:
         centres = points[[random.choice(len(points), p=weights / weights.sum())]]
         while len(centres) < count:
             pull = weights * squared_distances(centres).min(axis=1)
             centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        for _ in range(MAX_PASSES):
+        while True:
             labels = squared_distances(centres).argmin(axis=1)
             members = weights * (labels == np.unique(labels)[:, None])
             centres, earlier = members @ points / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, earlier):
-                break
-        return centres
+            if cost(centres) >= cost(earlier):
+                return centres
 
-    starts = (one_start() for _ in range(STARTS))
-    return min(starts, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+    return min((one_start() for _ in range(STARTS)), key=cost)

@@ -1,9 +1,9 @@
 """Nearest neighbours of every vector at once, without comparing all pairs.
 
-Space is cut into cells around pivots drawn from the distinct vectors, so crowded regions get more
-cells. A vector learns a search radius in its own cell, then visits every other cell whose border
-is near enough. See Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce"
-(VLDB 2012).
+At any size, n distinct vectors are cut into sqrt(n) cells around pivots drawn from among them, so
+crowded regions get more cells. A vector learns a search radius in its own cell, then visits every
+other cell whose border is near enough. See Lu et al., "Efficient Processing of k Nearest Neighbor
+Joins using MapReduce" (VLDB 2012).
 """
 
 import math
@@ -28,11 +28,8 @@ from landledger.sources.storage import materialize
 ship_to_executors(__name__)
 
 DEFAULT_REACH = 0.5
-MIN_CELL_SIZE = 256
-# The pivots are broadcast, so their coordinates are held to 16 MB.
-MAX_PIVOT_COORDINATES = 2_000_000
-# A larger cell is dealt out to several tasks.
-ASKERS_PER_SHARD = 4_096
+# A cell with more members is dealt out to several tasks.
+MEMBERS_PER_SHARD = 4_096
 
 _SPARE_PIVOTS = 100
 _RADIUS_SLACK = 1 + 1e-9
@@ -44,7 +41,6 @@ def nearest_neighbours(
     vector: str,
     count: int,
     reach: float = DEFAULT_REACH,
-    min_cell_size: int = MIN_CELL_SIZE,
 ) -> DataFrame:
     """Find ``count`` close other rows for every row, or all others if there are fewer.
 
@@ -56,7 +52,6 @@ def nearest_neighbours(
         reach: The share of its radius within which a vector looks across borders. At 1 the result
             is exact. Below that, a missed neighbour is at least that share as far away as the last
             one returned.
-        min_cell_size: The fewest vectors that are worth a cell.
 
     Returns:
         ``key``, the ``rank`` from 1, the ``neighbour``'s key and the true ``distance``.
@@ -70,7 +65,7 @@ def nearest_neighbours(
     wanted = count + 1
     copy = F.row_number().over(Window.partitionBy("vector_id").orderBy("member"))
     members = materialize(identified.withColumn("copy", copy).where(f"copy <= {wanted}"), "vectors")
-    shortlists = _shortlists(members, wanted, reach, min_cell_size)
+    shortlists = _shortlists(members, wanted, reach)
     others = F.filter("found", lambda found: found.neighbour != F.col("member"))
     return (
         lookup(identified.drop("vector"), shortlists, ["vector_id"])
@@ -79,23 +74,27 @@ def nearest_neighbours(
     )
 
 
-def _shortlists(members: DataFrame, wanted: int, reach: float, min_cell_size: int) -> DataFrame:
+def _shortlists(members: DataFrame, wanted: int, reach: float) -> DataFrame:
     """Give each distinct vector its ``found`` members, nearest first."""
     distinct = members.where(F.col("copy") == 1).select("vector")
-    total, length = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    cells = max(1, min(total // min_cell_size, math.isqrt(total), MAX_PIVOT_COORDINATES // length))
-    shards = total // cells // ASKERS_PER_SHARD + 1
+    total = distinct.count()
+    cells = math.isqrt(total)
     eligible = distinct.where(fixed_uniform(["vector"]) * total < 2 * cells + _SPARE_PIVOTS)
     pivots = draw_vectors(eligible, "vector", cells)
-    placed = with_nearest_centre(members, "vector", pivots).drop("distance")
-
-    shard = F.pmod(F.hash("vector_id"), F.lit(shards))
-    visits = _plan_visits(placed.withColumn("shard", shard), pivots, wanted, reach)
-    hosts = placed.select(
-        "centre", "member", "vector", F.explode(F.lit(list(range(shards)))).alias("shard")
-    )
+    placed = materialize(with_nearest_centre(members, "vector", pivots).drop("distance"), "cells")
+    shards = F.ceil(F.count("*") / MEMBERS_PER_SHARD).alias("shards")
+    sizes = F.broadcast(placed.groupBy("centre").agg(shards))
+
+    def dealt(rows: DataFrame, shard: str) -> DataFrame:
+        return rows.join(sizes, "centre").withColumn(shard, F.pmod(F.hash("vector_id"), "shards"))
+
+    # In a crowded cell, every shard of its visitors meets every shard of its members.
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    hosts = dealt(placed, "shard").withColumn("visitor_shard", every_shard)
+    visits = _plan_visits(dealt(placed, "shard"), pivots, wanted, reach)
+    visits = dealt(visits, "visitor_shard").withColumn("shard", every_shard)
     closest = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))
-    candidates = _search(visits.withColumn("shard", shard), hosts, wanted)
+    candidates = _search(visits, hosts, wanted)
     return candidates.groupBy("vector_id").agg(F.slice(closest, 1, wanted).alias("found"))
 
 
@@ -164,5 +163,6 @@ def _search(visits: DataFrame, hosts: DataFrame, wanted: int) -> DataFrame:
             }
         )
 
-    meetings = visits.groupBy("centre", "shard").cogroup(hosts.groupBy("centre", "shard"))
+    tile = ["centre", "shard", "visitor_shard"]
+    meetings = visits.groupBy(tile).cogroup(hosts.select(*tile, "member", "vector").groupBy(tile))
     return meetings.applyInArrow(search, "vector_id string, neighbour bigint, distance double")

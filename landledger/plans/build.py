@@ -6,8 +6,8 @@ all are, the warehouse takes the branch over in one release.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,7 @@ from landledger.schemas import (
     Table,
 )
 from landledger.session import side_by_side
-from landledger.sources.file_tree import archived_lines
+from landledger.sources.file_tree import archived_lines, many_small_files
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Snapshot, Warehouse
 from landledger.study import DEFAULT_STUDY, Study
@@ -48,7 +48,8 @@ _OPEN_BUILD = "open_build"
 class BuildInputs:
     """The raw material of a build. ``export_lines`` comes from a folder tree or an archive.
 
-    If an expected number of rows is given, any other number refuses the build.
+    If an expected number of rows is given, any other number refuses the build. ``set_aside`` holds
+    the quarantines from reading workbooks, which are published with the build.
     """
 
     population_sheet: DataFrame
@@ -58,6 +59,18 @@ class BuildInputs:
     class_translations: DataFrame
     expected_population_rows: int | None = None
     expected_coverage_rows: int | None = None
+    set_aside: Mapping[Table, DataFrame] = field(default_factory=dict)
+
+    def digests(self) -> dict[str, str]:
+        """Know each input by the sum of its rows' hashes, wherever it is read from."""
+        tables = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        hashes = union_all(
+            rows.drop("position").select(F.lit(name).alias("input"), F.xxhash64("*").alias("hash"))
+            for name, rows in tables.items()
+        )
+        total = F.sum(F.col("hash").cast("decimal(20,0)")).cast("string")
+        with many_small_files(hashes.sparkSession):
+            return dict(hashes.groupBy("input").agg(total).collect())
 
 
 def inputs_from_sources(sources: SourceTables) -> BuildInputs:
@@ -76,17 +89,21 @@ def build(
 ) -> list[str]:
     """Rebuild all seven tables from nothing, publish them together, and register the views.
 
+    Whatever was derived from the previous build, such as groups and reports, goes with it.
+
     Args:
         inputs: The raw sheets, exports and hand-kept lists.
         warehouse: Where to publish. Its readers see the previous build until this one is whole.
         study: The anchor and peer count to flag, and the years to load.
         resume: Continue a build that stopped, if there is one, and skip its complete stages.
-            The inputs must be the ones that it started with.
 
     Returns:
         The names of the tables that this call built.
+
+    Raises:
+        SettingError: If the build to resume started with other inputs or another study.
     """
-    branch = _open_branch(warehouse, study, resume)
+    branch = _open_branch(warehouse, {"parameters": repr(study), "inputs": inputs.digests()}, resume)
     built = []
     for stages in _Stages(inputs, branch, study).in_order():
         complete = branch.snapshot()
@@ -97,17 +114,19 @@ def build(
             built.extend(pending)
     with warehouse.transaction() as draft:
         draft.adopt(branch.snapshot())
+        draft.replace_all(inputs.set_aside)
         draft.marks[_OPEN_BUILD] = None
     publish_views(draft, study)
     return built
 
 
-def _open_branch(warehouse: Warehouse, study: Study, resume: bool) -> Warehouse:
+def _open_branch(warehouse: Warehouse, given: dict[str, object], resume: bool) -> Warehouse:
     with warehouse.transaction() as draft:
         if not (resume and draft.marks.get(_OPEN_BUILD)):
-            draft.marks[_OPEN_BUILD] = {"branch": f"build-{uuid4().hex}", "study": repr(study)}
-        if draft.marks[_OPEN_BUILD]["study"] != repr(study):
-            raise SettingError("the stopped build had other parameters; start a new one instead")
+            draft.marks[_OPEN_BUILD] = {"branch": f"build-{uuid4().hex}", **given}
+        for name, value in given.items():
+            if draft.marks[_OPEN_BUILD][name] != value:
+                raise SettingError(f"the stopped build had other {name}; start a new one instead")
         for table in (*STAGING_TABLES, *MODEL_TABLES):
             draft.declare(table)
     return warehouse.branch(draft.marks[_OPEN_BUILD]["branch"])
@@ -154,7 +173,7 @@ class _Stages:
 
     def coverage_facts(self) -> None:
         with self.branch.transaction() as draft:
-            facts.load_coverage_facts(draft.read(STAGING_COVERAGE), draft)
+            facts.load_coverage_facts_from_sheet(self.inputs.coverage_sheet, draft, self.study)
 
     def transition_facts(self) -> None:
         with self.branch.transaction() as draft:

@@ -1,18 +1,43 @@
 """Loading the two fact tables. Every input row ends up in a fact or in quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.functions.classes import leaf_class
 from landledger.operators.joins import broadcast_if_small, lookup
 from landledger.operators.reshape import sum_years, unpivot_years
-from landledger.schemas import DIM_CLASS, DIM_MUNICIPALITY, FACT_COVERAGE, FACT_TRANSITION, Table
+from landledger.schemas import (
+    AREA,
+    DIM_CLASS,
+    DIM_MUNICIPALITY,
+    FACT_COVERAGE,
+    FACT_TRANSITION,
+    Table,
+)
+from landledger.session import side_by_side
+from landledger.sources.storage import materialize
 from landledger.sources.warehouse import Snapshot, Transaction
 from landledger.study import DEFAULT_STUDY, Study
 
 QUARANTINED_COVERAGE = Table("quarantine_coverage")
 QUARANTINED_TRANSITIONS = Table("quarantine_transitions")
 
+# The version of each coverage fact that came from an update, and not from the sheets.
+FIGURE_KEY = ("geocode", "class_name_en", "year")
+COVERAGE_VERSIONS = Table(
+    "coverage_versions",
+    {
+        "geocode": "bigint",
+        "class_name_en": "string",
+        "year": "bigint",
+        "issued_at": "timestamp_ntz",
+        "area_ha": AREA,
+    },
+    key=FIGURE_KEY,
+)
+
 
 def with_class_ids(rows: DataFrame, tables: Snapshot) -> DataFrame:
     """Add the ``class_id`` of each row's ``class_name_en``, dropping rows without a class."""
@@ -30,14 +55,19 @@ def load_coverage_facts(staged: DataFrame, draft: Transaction) -> None:
 def load_coverage_facts_from_sheet(
     sheet: DataFrame, draft: Transaction, study: Study = DEFAULT_STUDY
 ) -> None:
-    """Replace the coverage facts straight from wide sheet rows, when no staging table is kept."""
+    """Replace the coverage facts from sheet rows, which are summed before they are unfolded."""
     rows = sheet.withColumn("class_name_en", leaf_class())
     totals = sum_years(with_class_ids(rows, draft), ["geocode", "class_id"], study.years)
     _store_coverage(unpivot_years(_of_known_places(totals, draft), study.years), rows, draft)
 
 
-def load_transition_facts(transitions: DataFrame, draft: Transaction) -> None:
-    """Replace the transition facts, resolving both Portuguese labels to class ids."""
+def load_transition_facts(
+    transitions: DataFrame, draft: Transaction, slices: DataFrame | None = None
+) -> None:
+    """Replace the transition facts, resolving both Portuguese labels to class ids.
+
+    Given ``slices``, rows of ``geocode`` and ``period``, only the facts of those are replaced.
+    """
     labels = broadcast_if_small(draft.read(DIM_CLASS).select("class_id", "class_name_pt"))
     with_origin = transitions.join(labels.toDF("class_id_from", "class_from"), "class_from", "left")
     rows = with_origin.join(labels.toDF("class_id_to", "class_to"), "class_to", "left")
@@ -47,15 +77,29 @@ def load_transition_facts(transitions: DataFrame, draft: Transaction) -> None:
         "area_ha": "no_area",
     }
     facts = _of_known_places(_sum_by_key(rows.dropna(subset=list(needed)), FACT_TRANSITION), draft)
-    rejected = _rejects(rows, needed, draft).select(*transitions.columns, "reason")
-    draft.replace_all({FACT_TRANSITION: facts, QUARANTINED_TRANSITIONS: rejected})
-    draft.verify(FACT_TRANSITION)
+    write = draft.replace if slices is None else partial(draft.upsert, instead_of=slices)
+
+    def store_facts() -> None:
+        write(FACT_TRANSITION, facts)
+        draft.verify(FACT_TRANSITION)
+
+    def store_rejects() -> None:
+        rejected = _rejects(rows, needed, draft)
+        write(QUARANTINED_TRANSITIONS, rejected.select(*transitions.columns, "reason"))
+
+    side_by_side(draft.spark, store_facts, store_rejects)
 
 
 def _store_coverage(facts: DataFrame, rows: DataFrame, draft: Transaction) -> None:
-    rejected = _rejects(rows, {"class_name_en": "no_class"}, draft)
-    draft.replace_all({FACT_COVERAGE: facts, QUARANTINED_COVERAGE: rejected})
-    draft.verify(FACT_COVERAGE)
+    def store_facts() -> None:
+        draft.replace(FACT_COVERAGE, facts)
+        draft.drop(COVERAGE_VERSIONS)
+        draft.verify(FACT_COVERAGE)
+
+    def store_rejects() -> None:
+        draft.replace(QUARANTINED_COVERAGE, _rejects(rows, {"class_name_en": "no_class"}, draft))
+
+    side_by_side(draft.spark, store_facts, store_rejects)
 
 
 def _sum_by_key(rows: DataFrame, fact: Table) -> DataFrame:
@@ -69,11 +113,16 @@ def _of_known_places(totals: DataFrame, tables: Snapshot) -> DataFrame:
 
 
 def _rejects(rows: DataFrame, needed: dict[str, str], tables: Snapshot) -> DataFrame:
-    """Pick the rows of unknown places or with a null in a ``needed`` column, giving the reason."""
+    """Pick the rows of unknown places or with a null in a ``needed`` column, giving the reason.
+
+    The rows meet only the few unknown geocodes, so they stay in place however many are known.
+    """
+    named = rows.select("geocode").distinct()
+    unknown = named.join(tables.read(DIM_MUNICIPALITY), "geocode", "left_anti")
+    unknown = materialize(unknown, "unknown-geocodes").withColumn("is_unknown", F.lit(True))
     reason = F.coalesce(
-        F.when(F.col("is_known").isNull(), "unknown_geocode"),
+        F.when(F.col("is_unknown") | F.col("geocode").isNull(), "unknown_geocode"),
         *(F.when(F.col(column).isNull(), complaint) for column, complaint in needed.items()),
     )
-    places = tables.read(DIM_MUNICIPALITY).select("geocode", F.lit(True).alias("is_known"))
-    judged = lookup(rows, places, ["geocode"], "left").select(*rows.columns, reason.alias("reason"))
+    judged = lookup(rows, unknown, ["geocode"], "left").select(*rows.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())

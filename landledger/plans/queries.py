@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.ingest.population import screen_population
+from landledger.ingest.transitions import screen_exports
 from landledger.model import named_coverage_facts, named_transition_facts
 from landledger.operators.reshape import as_report
-from landledger.plans import build, database_copy, dimensions, facts, updates, views
+from landledger.plans import build, database_copy, dimensions, facts, pages, refresh, updates, views
 from landledger.schemas import (
     DIM_CLASS,
     DIM_MUNICIPALITY,
     FACT_COVERAGE,
     FACT_TRANSITION,
     MODEL_TABLES,
+    STAGING_TRANSITION,
     Table,
 )
 from landledger.session import side_by_side
 from landledger.sources.database import open_database
+from landledger.sources.file_tree import archived_lines
 from landledger.sources.storage import materialize
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Warehouse
 
 _COVERAGE_MODEL = (DIM_MUNICIPALITY, DIM_CLASS, FACT_COVERAGE)
 _TRANSITION_MODEL = (DIM_MUNICIPALITY, DIM_CLASS, FACT_TRANSITION)
+_STAGED_MODEL = (*MODEL_TABLES, STAGING_TRANSITION)
 
 
 def load_dim_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,24 +125,57 @@ def copy_model_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(as_report(database_copy.period_totals(database)), "database-totals")
 
 
+def publish_answers_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's rows in all that a dashboard reads, counted by the database that holds them."""
+    tables = _stored(SourceTables(spark, data_dir), _STAGED_MODEL).snapshot()
+    with open_database(spark) as database:
+        database_copy.copy_answers(tables, database)
+        return materialize(as_report(database_copy.answer_totals(database)), "database-totals")
+
+
+def refresh_published_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city's answers change when the coverage updates and the new exports are taken in."""
+    sources = SourceTables(spark, data_dir)
+    lines = archived_lines(sources["transition_files"])
+    warehouse, exports = side_by_side(
+        spark,
+        lambda: _stored(sources, _STAGED_MODEL),
+        lambda: screen_exports(lines, sources["city_folders"], sources["municipalities"]),
+    )
+    views.publish_views(warehouse.snapshot())
+    before = views.answers(spark)
+    refresh.refresh(warehouse, sources["class_translations"], sources["coverage_updates"], exports)
+    return as_report(refresh.changed_answers(before, views.answers(spark)))
+
+
+def serve_dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and hectares in each panel of every visitor's page, served from cached answers."""
+    sources = SourceTables(spark, data_dir)
+    views.publish_views(_stored(sources, MODEL_TABLES).snapshot())
+    views.cache_views(spark)
+    return as_report(pages.page_totals(sources["dashboard_selections"]))
+
+
 def _new_edition(sources: SourceTables) -> DataFrame:
     staged, _ = screen_population(sources["population_sheet"])
     return dimensions.edition_places(staged)
 
 
 def _stored(sources: SourceTables, wanted: Sequence[Table]) -> Warehouse:
-    """Load the ``wanted`` dimensions and facts from the source tables into a new warehouse."""
+    """Load the ``wanted`` tables from the source tables into a new warehouse."""
     warehouse = Warehouse.scratch(sources.spark, "warehouse")
     places, sheet = sources["municipalities"], sources["coverage_sheet"]
+    transitions = sources["transition_rows"].select(*STAGING_TRANSITION.columns)
     with warehouse.transaction() as draft:
-        dimension_loads = {
+        first_loads = {
             DIM_MUNICIPALITY: lambda: dimensions.add_municipalities(places, draft),
             DIM_CLASS: lambda: dimensions.add_classes(sheet, sources["class_translations"], draft),
+            STAGING_TRANSITION: lambda: draft.replace(STAGING_TRANSITION, transitions),
         }
         fact_loads = {
             FACT_COVERAGE: lambda: facts.load_coverage_facts_from_sheet(sheet, draft),
-            FACT_TRANSITION: lambda: facts.load_transition_facts(sources["transition_rows"], draft),
+            FACT_TRANSITION: lambda: facts.load_transition_facts(transitions, draft),
         }
-        for loads in (dimension_loads, fact_loads):
+        for loads in (first_loads, fact_loads):
             side_by_side(sources.spark, *(loads[table] for table in wanted if table in loads))
     return warehouse

@@ -9,4 +9,4 @@ JOIN (
     HAVING count(*) = 1
 ) USING (slug)
 WHERE NOT is_header AND period IS NOT NULL
-QUALIFY bool_and(is_sound) OVER (PARTITION BY path)
+QUALIFY bool_and(is_sound AND area_ha IS NOT NULL) OVER (PARTITION BY path)

@@ -8,13 +8,12 @@ from landledger.functions.numbers import or_zero
 from landledger.model import named_coverage_facts
 from landledger.operators.joins import lookup
 from landledger.plans.dimensions import add_classes
-from landledger.plans.facts import with_class_ids
+from landledger.plans.facts import COVERAGE_VERSIONS, FIGURE_KEY, with_class_ids
 from landledger.schemas import CLASS_LEVELS, DIM_MUNICIPALITY, FACT_COVERAGE, Table
 from landledger.session import side_by_side
 from landledger.sources.warehouse import Snapshot, Transaction
 
 BATCH_KEY = ("geocode", "year")
-FIGURE_KEY = ("geocode", "class_name_en", "year")
 
 BATCH_VERDICTS = Table("coverage_batch_verdicts")
 COVERAGE_CHANGES = Table("coverage_changes")
@@ -37,6 +36,7 @@ def append_coverage(updates: DataFrame, translations: DataFrame, draft: Transact
     def store_accepted() -> None:
         add_classes(judged.where(is_accepted), translations, draft)
         draft.append(FACT_COVERAGE, with_class_ids(judged.where(is_accepted), draft))
+        draft.append(COVERAGE_VERSIONS, judged.where(is_accepted))
 
     refused = judged.where(~is_accepted)
     side_by_side(draft.spark, store_accepted, lambda: draft.upsert(QUARANTINED_BATCHES, refused))
@@ -89,8 +89,9 @@ def latest_version(*carried: str) -> Column:
 def upsert_coverage(updates: DataFrame, translations: DataFrame, draft: Transaction) -> None:
     """Let the latest version of each figure replace the stored fact, or add one.
 
-    Only the changed facts are written. Updates for unknown cities are quarantined, and new classes
-    join the class dimension. `change_report` tells what changed.
+    A version that is older than the stored one changes nothing, so updates may come in any order
+    and in any number of calls. Those for unknown cities are quarantined, and new classes join the
+    class dimension. `change_report` tells what changed.
     """
     rows = updates.withColumn("class_name_en", leaf_class())
     places = draft.read(DIM_MUNICIPALITY).select("geocode")
@@ -100,12 +101,18 @@ def upsert_coverage(updates: DataFrame, translations: DataFrame, draft: Transact
         .select(*FIGURE_KEY, "latest.*")
         .join(places, "geocode", "left_semi")
     )
+    if draft.has(COVERAGE_VERSIONS):
+        version = F.struct("issued_at", "area_ha")
+        stored = draft.read(COVERAGE_VERSIONS).select(*FIGURE_KEY, version.alias("stored"))
+        is_current = F.col("stored").isNull() | (version >= F.col("stored"))
+        winners = winners.join(stored, list(FIGURE_KEY), "left").where(is_current).drop("stored")
 
     def store_winners() -> None:
         draft.replace(COVERAGE_CHANGES, _with_previous_area(winners, draft))
         changes = draft.read(COVERAGE_CHANGES)
         add_classes(changes, translations, draft)
         draft.upsert(FACT_COVERAGE, with_class_ids(changes, draft))
+        draft.upsert(COVERAGE_VERSIONS, changes)
 
     unknown = lookup(rows, places, ["geocode"], "left_anti")
     side_by_side(draft.spark, store_winners, lambda: draft.upsert(QUARANTINED_UPDATES, unknown))

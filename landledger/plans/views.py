@@ -1,45 +1,77 @@
 """The eight standard questions as SQL views over a built warehouse."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.analysis import farming, growth, origins, rankings
+from landledger.analysis import dashboard, farming, growth, origins, rankings
 from landledger.model import AnchorModel, LandModel, StoredModel
 from landledger.operators.reshape import union_all
-from landledger.schemas import MODEL_TABLES
+from landledger.quality.collection import data_availability
+from landledger.schemas import FACT_TRANSITION, MODEL_TABLES, STAGING_TRANSITION
+from landledger.session import side_by_side
+from landledger.sources.storage import compact_caches
 from landledger.sources.warehouse import Snapshot
 from landledger.study import DEFAULT_STUDY, Study
 
-# Each view, with the column that holds its hectares.
+
+@dataclass(frozen=True)
+class View:
+    """A published result's ``key``, and the column, if any, that holds its ``hectares``."""
+
+    key: tuple[str, ...]
+    hectares: str | None
+
+    @property
+    def owner(self) -> str:
+        """The column that tells which city's answer a row belongs to."""
+        return self.key[0]
+
+
+# The eight standard questions.
 VIEWS = {
-    "urban_area_series": "area_ha",
-    "urban_growth_vs_peers": "area_ha",
-    "urban_origins_by_period": "area_ha",
-    "pasture_share_by_period": "total_ha",
-    "pasture_share_vs_peers": "total_ha",
-    "pasture_to_urban_ranking": "pastagem_to_urban_ha",
-    "farm_composition_series": "area_ha",
-    "farm_transitions_by_period": "area_ha",
+    "urban_area_series": View(("geocode", "year"), "area_ha"),
+    "urban_growth_vs_peers": View(("anchor_geocode", "geocode", "year"), "area_ha"),
+    "urban_origins_by_period": View(("geocode", "period", "origin_class"), "area_ha"),
+    "pasture_share_by_period": View(("geocode", "period"), "total_ha"),
+    "pasture_share_vs_peers": View(("anchor_geocode", "geocode", "period"), "total_ha"),
+    "pasture_to_urban_ranking": View(("anchor_geocode", "geocode"), "pastagem_to_urban_ha"),
+    "farm_composition_series": View(("geocode", "class_name_en", "year"), "area_ha"),
+    "farm_transitions_by_period": View(
+        ("geocode", "period", "origin_class", "destination_class"), "area_ha"
+    ),
+}
+
+# All that a dashboard reads: the answers, which of them are unknown, and the choices to offer.
+DASHBOARD_VIEWS = VIEWS | {
+    "flag_data_availability": View(("geocode", "period"), "new_urban_ha"),
+    "dashboard_filter_options": View(("anchor_geocode", "control", "choice"), None),
 }
 
 
 def publish_views(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
-    """Name the dimensions, the facts and the `VIEWS` in the session, replacing earlier ones.
+    """Name the dimensions, the facts and the `DASHBOARD_VIEWS` in the session.
 
-    The views hold no data. A filter on one city is pushed down into the fact files.
+    Earlier views go, and their cached results with them. The views hold no data and show every
+    stored year. A filter on one city is pushed down into the fact files.
     """
     for table in MODEL_TABLES:
         tables.read(table).createOrReplaceTempView(table.name)
-    _define_views(StoredModel(tables, study), _publish_whole)
+    model = StoredModel(tables, study)
+    _define_views(model, _publish_whole)
+    # Only staging shows an export of which no row became a fact.
+    exported = tables.read(STAGING_TRANSITION if tables.has(STAGING_TRANSITION) else FACT_TRANSITION)
+    _publish_whole("flag_data_availability", data_availability(model, exported))
+    _publish_whole("dashboard_filter_options", dashboard.filter_options(model))
 
 
 def publish_anchor_views(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
     """Publish each of the `VIEWS` once more as ``anchor_<view>``, for the study's anchor alone."""
 
     def publish_anchor(view: str, rows: DataFrame) -> DataFrame:
-        studied = "anchor_geocode" if "anchor_geocode" in rows.columns else "geocode"
+        studied = VIEWS[view].owner
         own = rows.where(F.col(studied) == study.anchor)
         own.drop(studied).createOrReplaceTempView(f"anchor_{view}")
         return own
@@ -64,9 +96,16 @@ def _define_views(model: LandModel, publish: Callable[[str, DataFrame], DataFram
 
 
 def cache_views(spark: SparkSession) -> None:
-    """Have each published view computed once, on first use, for a session that slices it often."""
-    for view in VIEWS:
-        spark.catalog.cacheTable(view)
+    """Compute each of the published `VIEWS` once, and keep it for a session that slices it often."""
+    with compact_caches(spark):
+        for view in VIEWS:
+            spark.catalog.cacheTable(view)
+    side_by_side(spark, *(rows.count for rows in answers(spark).values()))
+
+
+def answers(spark: SparkSession) -> dict[str, DataFrame]:
+    """Give the `VIEWS` as now published. The results stay the same when others are published."""
+    return {view: spark.table(view) for view in VIEWS}
 
 
 def publish_everything(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
@@ -81,10 +120,10 @@ def publish_everything(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
 def view_totals(spark: SparkSession) -> DataFrame:
     """Query each published view for its ``row_count`` and its total ``hectares``."""
     return union_all(
-        spark.table(view).agg(
+        rows.agg(
             F.lit(view).alias("view_name"),
             F.count("*").alias("row_count"),
-            F.sum(hectares).alias("hectares"),
+            F.sum(VIEWS[view].hectares).alias("hectares"),
         )
-        for view, hectares in VIEWS.items()
+        for view, rows in answers(spark).items()
     )

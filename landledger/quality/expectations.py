@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.functions.classes import leaf_class
-from landledger.functions.numbers import or_zero
-from landledger.model import LandModel, SourceModel
+from landledger.model import LandModel
 from landledger.operators.joins import lookup
-from landledger.operators.reshape import sum_years, union_all, unpivot_years
+from landledger.operators.reshape import union_all
 
 
 def territory_bounds(expectations: DataFrame) -> DataFrame:
@@ -36,37 +34,31 @@ def area_conservation(model: LandModel, expectations: DataFrame) -> DataFrame:
     return bounded.withColumn("status", status)
 
 
-def spot_values(model: SourceModel) -> DataFrame:
+def fits_territory() -> Column:
+    """Tell whether a row of `area_conservation` passes. A city without bounds does."""
+    return F.col("status").isin("ok", "unchecked")
+
+
+def spot_values(model: LandModel, rules: DataFrame, transitions: DataFrame) -> DataFrame:
     """Evaluate each rule on a city's population, its number of periods, or one class's area."""
-    observers = {
-        "population": _observe_population,
-        "period_count": _observe_period_count,
-        "class_area": _observe_class_area,
+    measure, observed, series = F.col("measure"), F.col("observed"), ["geocode", "class_name"]
+    asked = rules.where(measure == "class_area").select(*series).distinct()
+    stocks = model.stocks().withColumnRenamed("class_name_en", "class_name")
+    observations = {
+        "population": model.municipalities.select("geocode", "population"),
+        "period_count": transitions.groupBy("geocode").agg(F.count_distinct("period")),
+        "class_area": stocks.join(asked, series, "left_semi").select(*series, "year", "area_ha"),
     }
-    rules, measure, observed = model.sources["expectations"], F.col("measure"), F.col("observed")
+
+    def observe(name: str, figures: DataFrame) -> DataFrame:
+        key = figures.columns[:-1]
+        return lookup(rules.where(measure == name), figures.toDF(*key, "observed"), key, "left")
+
     is_within_bounds = observed.isNotNull() & broken_bound(observed).isNull()
     is_as_expected = F.coalesce(observed == F.col("expected"), F.lit(False))
     passed = F.when(measure == "class_area", is_within_bounds).otherwise(is_as_expected)
-    found = (observe(rules.where(measure == name), model) for name, observe in observers.items())
-    return union_all(found).select("rule_id", measure, observed, passed.alias("passed"))
-
-
-def _observe_population(rules: DataFrame, model: SourceModel) -> DataFrame:
-    populations = model.municipalities.selectExpr("geocode", "population AS observed")
-    return lookup(rules, populations, ["geocode"], "left")
-
-
-def _observe_period_count(rules: DataFrame, model: SourceModel) -> DataFrame:
-    per_city = model.sources["transition_rows"].groupBy("geocode")
-    periods = per_city.agg(F.count_distinct("period").alias("observed"))
-    return lookup(rules, periods, ["geocode"], "left").withColumn("observed", or_zero("observed"))
-
-
-def _observe_class_area(rules: DataFrame, model: SourceModel) -> DataFrame:
-    """Look the stocks up, unfolding the years of only those series that some rule asks about."""
-    years, series = model.study.years, ["geocode", "class_name"]
-    sheet = model.sources["coverage_sheet"].withColumn("class_name", leaf_class())
-    asked = rules.select(*series).distinct().join(model.municipalities, "geocode", "left_semi")
-    totals = sum_years(sheet, series, years).join(asked, series, "left_semi")
-    stocks = unpivot_years(totals, years).withColumnRenamed("area_ha", "observed")
-    return lookup(rules, stocks, [*series, "year"], "left")
+    return (
+        union_all(observe(*item) for item in observations.items())
+        .withColumn("observed", F.coalesce(observed, F.when(measure == "period_count", 0)))
+        .select("rule_id", measure, "geocode", observed, passed.alias("passed"))
+    )

@@ -1,12 +1,18 @@
 """The quality gate: every blocking check in one job, with one verdict."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.model import SourceModel
+from landledger.ingest.coverage import STAGING_GRAIN
+from landledger.model import FLOW_GRAIN, SourceModel
+from landledger.operators.constraints import MERGED_ROWS
+from landledger.operators.reshape import year_column
 from landledger.quality import collection, expectations, keys, sheets
 from landledger.schemas import Table
 from landledger.session import side_by_side
+from landledger.sources.storage import materialize
 from landledger.sources.tables import literal_rows
 from landledger.sources.warehouse import Warehouse
 
@@ -17,20 +23,39 @@ GATE_SUMMARY = Table(
 PUBLISHABLE = "publishable"
 
 
+def _summed_up(model: SourceModel) -> SourceModel:
+    """Read the two large tables once each, into the sums and counts that all checks can share."""
+    count = F.count("*").alias(MERGED_ROWS)
+    areas = (F.sum(column).alias(column) for column in map(year_column, model.study.years))
+    sheet = model.sources["coverage_sheet"].groupBy("sheet_id", *STAGING_GRAIN).agg(count, *areas)
+    flows = (
+        model.sources["transition_rows"]
+        .groupBy("geocode", "municipality", *FLOW_GRAIN, F.isnull("area_ha").alias("is_blank"))
+        .agg(count, F.sum("area_ha").alias("area_ha"))
+    )
+    sheet, flows = side_by_side(
+        model.spark, lambda: materialize(sheet, "sheet-sums"), lambda: materialize(flows, "flow-sums")
+    )
+    summed = SourceModel(model.spark, model.sources.folder, model.study)
+    summed.sources = ChainMap({"coverage_sheet": sheet, "transition_rows": flows}, model.sources)
+    return summed
+
+
 def failing_rows(model: SourceModel) -> dict[str, DataFrame]:
     """Give the rows that fail each blocking check, by the check's name."""
     sources, status, failed = model.sources, F.col("status"), ~F.col("passed")
     territories = expectations.area_conservation(model, sources["expectations"])
     periods = collection.period_sets(model, sources["transition_rows"])
+    spots = expectations.spot_values(model, sources["expectations"], sources["transition_rows"])
     return {
         "check_sheet_row_counts": sheets.row_counts(sources).where(status == "refused"),
         "check_required_columns": sheets.required_columns(sources).where(failed),
         "check_unique_keys": keys.repeated_fact_keys(model),
         "check_foreign_keys": keys.broken_links(model).where(failed),
         "orphan_coverage_rows": keys.orphan_coverage(model),
-        "check_area_conservation": territories.where(status.isin("too_small", "too_large")),
+        "check_area_conservation": territories.where(~expectations.fits_territory()),
         "check_period_sets": periods.where(failed),
-        "check_spot_values": expectations.spot_values(model).where(failed),
+        "check_spot_values": spots.where(failed),
     }
 
 
@@ -40,7 +65,7 @@ def run_gate(model: SourceModel, reports: Warehouse) -> bool:
     ``reports`` receives a table of failing rows per check and the `GATE_SUMMARY`. In the same
     release, its `PUBLISHABLE` mark is set to the checked folder, or cleared if any check failed.
     """
-    findings = {Table(name): rows for name, rows in failing_rows(model).items()}
+    findings = {Table(name): rows for name, rows in failing_rows(_summed_up(model)).items()}
     with reports.transaction() as draft:
         draft.replace_all(findings)
         failures = side_by_side(model.spark, *(draft.read(check).count for check in findings))

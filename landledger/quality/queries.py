@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landledger.ingest.transitions import screen_exports
 from landledger.model import SourceModel
 from landledger.operators.reshape import as_report
-from landledger.quality import collection, expectations, gate, keys, reconciliation, sheets
+from landledger.plans.build import build, inputs_from_sources
+from landledger.quality import (
+    collection,
+    expectations,
+    gate,
+    keys,
+    reconciliation,
+    sheets,
+    warehouse_gate,
+)
 from landledger.sources.file_tree import archived_lines
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Warehouse
@@ -59,7 +69,9 @@ def check_area_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_spot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed figure and the verdict for each hand-written spot check."""
-    return as_report(expectations.spot_values(SourceModel(spark, data_dir)))
+    model = SourceModel(spark, data_dir)
+    rules, transitions = model.sources["expectations"], model.sources["transition_rows"]
+    return as_report(expectations.spot_values(model, rules, transitions).drop("geocode"))
 
 
 def check_city_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +102,9 @@ def flag_data_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decade exports not yet collected, with the comparison groups that wait for each."""
     model = SourceModel(spark, data_dir)
-    return collection.backlog(model, model.sources["transition_rows"])
+    lines = archived_lines(model.sources["transition_files"])
+    collected = screen_exports(lines, model.sources["city_folders"], model.municipalities)
+    return collection.backlog(model, model.sources["transition_rows"], collected)
 
 
 def find_coarse_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +133,11 @@ def run_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = Warehouse.scratch(spark, "quality-reports")
     gate.run_gate(SourceModel(spark, data_dir), reports)
     return reports.read(gate.GATE_SUMMARY)
+
+
+def gate_built_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's failures in a warehouse built from the raw files, and whether it may go out."""
+    sources, warehouse = SourceTables(spark, data_dir), Warehouse.scratch(spark, "warehouse")
+    build(inputs_from_sources(sources), warehouse)
+    warehouse_gate.check_warehouse(warehouse, sources["expectations"])
+    return warehouse.read(warehouse_gate.FAILURES_PER_CITY)

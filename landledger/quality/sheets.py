@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.classes import leaf_class
-from landledger.functions.numbers import sum_if
+from landledger.functions.numbers import or_zero, sum_if
 from landledger.functions.text import composed, has_non_ascii, misread_as_latin1
 from landledger.ingest.population import CELLS, is_place_row, named_cells
-from landledger.operators.constraints import null_counts
+from landledger.operators.constraints import null_counts, row_weight
 from landledger.operators.joins import lookup
 from landledger.operators.reshape import union_all
 from landledger.schemas import CLASS_LEVELS, STAGING_TRANSITION
@@ -23,7 +23,11 @@ def row_counts(sources: SourceTables) -> DataFrame:
         "population_rows": (named_cells(sources["population_sheet"]), is_place_row()),
     }
     delivered = union_all(
-        rows.select(F.lit(measure).alias("measure"), "sheet_id", counts.alias("counts"))
+        rows.select(
+            F.lit(measure).alias("measure"),
+            "sheet_id",
+            F.when(counts, row_weight(rows)).alias("counted"),
+        )
         for measure, (rows, counts) in counted.items()
     )
     rules = sources["expectations"].where(F.col("measure").isin(list(counted)))
@@ -36,7 +40,7 @@ def row_counts(sources: SourceTables) -> DataFrame:
         delivered.unionByName(rules.where(F.col("sheet_id").isNotNull()), allowMissingColumns=True)
         .groupBy("measure", "sheet_id")
         .agg(
-            F.count_if("counts").alias("observed"),
+            or_zero(F.sum("counted")).alias("observed"),
             F.max_by("expected", "rule_id").alias("expected"),
         )
         .withColumn("status", status)

@@ -26,6 +26,7 @@ class Table:
         parents: Foreign keys, from a column to the table whose key it holds.
         slice_key: In a table without a primary key, the columns whose rows an upsert replaces
             together.
+        streamed: Whether a stream alone feeds the table, so that a rebuild leaves it in place.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     unique: tuple[str, ...] = ()
     parents: Mapping[str, Table] = field(default_factory=dict)
     slice_key: tuple[str, ...] = ()
+    streamed: bool = False
 
     @property
     def ddl(self) -> str:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.errors import SettingError
-from landledger.schemas import AREA, Table
+from landledger.schemas import AREA, PERCENT, Table
+from landledger.session import is_single_machine
 
 URL_SETTING = "spark.landledger.database.url"
 
@@ -24,6 +25,7 @@ _SQL_TYPES = {
     "boolean": "BOOLEAN",
     "string": "VARCHAR(32672)",
     AREA: "DECIMAL(31,6)",
+    PERCENT: "DECIMAL(31,1)",
 }
 _DERBY_DROPPED = "08006"
 
@@ -111,7 +113,7 @@ class Database:
         types = _column_types(table)
         rows = table.conform(rows).withColumns(
             {f"{column}_length": F.length(column) for column in _text_keys(table)}
-            | {c: F.col(c).cast(types[c]) for c, kind in table.columns.items() if kind == AREA}
+            | {c: F.col(c).cast(kind) for c, kind in types.items() if kind.startswith("DECIMAL")}
         )
         rows.orderBy(*table.key).write.options(
             createTableColumnTypes=", ".join(f"{c} {types[c]}" for c in table.required),
@@ -170,7 +172,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     if url := spark.conf.get(URL_SETTING, None):
         yield Database(spark, url)
         return
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise SettingError(f"set {URL_SETTING} to a database that all executors can reach")
     # Left alone, Derby writes a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

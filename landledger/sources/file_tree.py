@@ -11,16 +11,17 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from landledger.functions.text import export_period
 from landledger.session import session_settings, ship_to_executors
 from landledger.sources.storage import Folder
 
 ship_to_executors(__name__)
 
-# By default a file stream skips files that are dated a week before the newest one it has seen.
-KEEP_LATE_FILES = {"maxFileAge": "36500d"}
-
-SMALL_FILE_BYTES = 1024 * 1024
+# How much of a backlog a stream takes in at a time. The rest waits for the next batch.
+BATCH_SETTING = "spark.landledger.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -32,8 +33,8 @@ _LONGEST_NAME = 200
 class FileTree:
     """The files below one folder, each known by its ``path`` relative to that folder.
 
-    As everywhere in Spark, files of zero bytes and names that start with ``.`` or ``_`` are not
-    seen, so a collector can upload under such a name and rename the file once it is complete.
+    As everywhere in Spark, names that start with ``.`` or ``_`` are not seen, so a collector can
+    upload under such a name and rename the file once it is complete.
 
     Attributes:
         escaped: Whether the names were written by `unpack`, and must be decoded.
@@ -45,41 +46,61 @@ class FileTree:
 
     def files(self) -> DataFrame:
         """Read each file whole, as ``path`` and binary ``content``."""
-        return self._scan("binaryFile").select(self._path(), "content")
+        scan = self._scan("binaryFile")
+        filled = scan.select(self._path(), "content")
+        # A scan passes over files of zero bytes.
+        empty = self._listing(scan).join(filled, "path", "left_anti")
+        return filled.union(empty.withColumn("content", F.lit(b"")))
 
     def lines(self) -> DataFrame:
-        """Read text files as ``path``, ``position`` and ``line``.
+        """Read the exports as ``path``, ``position`` and ``line``; long ones in several tasks.
 
-        Long files are split over several tasks. Small ones are read whole, which is much faster.
+        Only ``<folder>/<stem>.csv`` files are opened. Every file, whatever its name or size, also
+        gives one empty line, which tells that it is there.
         """
-        is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
-        texts = self._scan("binaryFile").where(is_small).select(self._path(), _text().alias("text"))
-        small = texts.select("path", F.lit(0).alias("block"), F.explode(F.split("text", "\n")))
-        long = self._split_lines(self._scan("text").where(~is_small))
-        return with_positions(long.union(small))
+        scan = self._scan("text")
+        present = self._listing(scan).select("path", F.lit(0).alias("block"), F.lit(""))
+        return with_positions(self._export_lines(scan).union(present))
 
     def line_stream(self) -> DataFrame:
-        """Stream the lines of files as they appear. Pass each batch through `with_positions`."""
-        reader = self.spark.readStream.options(**_OPTIONS, **KEEP_LATE_FILES)
-        return self._split_lines(reader.schema("value string").text(self.root))
+        """Stream the lines of exports as they appear. Pass each batch through `with_positions`."""
+        reader = file_stream(self.spark).options(**_OPTIONS).schema("value string")
+        return self._export_lines(reader.text(self.root))
 
     def _scan(self, file_format: str) -> DataFrame:
         with many_small_files(self.spark):
             return self.spark.read.load(self.root, file_format, **_OPTIONS)
 
-    def _split_lines(self, text: DataFrame) -> DataFrame:
+    def _listing(self, scan: DataFrame) -> DataFrame:
+        """Turn the list of files that a scan has made into a table, without leaving the JVM."""
+        jvm = self.spark._jvm
+        addresses = self.spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        return DataFrame(addresses.toDF(), self.spark).select(self._path("value"))
+
+    def _export_lines(self, text: DataFrame) -> DataFrame:
         block = F.col("_metadata.file_block_start").alias("block")
-        return text.select(self._path(), block, F.col("value").alias("line"))
+        # Spark applies a filter on the path to its list of files, before it opens any.
+        exports = text.where(export_period(self._path()).isNotNull())
+        return exports.select(self._path(), block, F.col("value").alias("line"))
 
-    def _path(self) -> Column:
+    def _path(self, address: str = "_metadata.file_path") -> Column:
         root = re.sub(r"^[^:]+:(//[^/]*)?", "", Folder(self.spark, self.root).address)
         above = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{root.rstrip('/').count('/')}}}/"
-        path = _percent_decoded(F.regexp_replace("_metadata.file_path", above, ""))
+        path = _percent_decoded(F.regexp_replace(address, above, ""))
         if self.escaped:
             path = _percent_decoded(F.regexp_replace(path, "!/!|@", ""))
         return path.alias("path")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Begin a stream that takes in every file, however old, in batches of bounded size."""
+    batch_bytes = spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+
+
 def _text() -> Column:
     return F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
 

@@ -1,12 +1,15 @@
 """Folders on whatever file system the cluster shares, and scratch space within them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landledger.errors import SettingError
-from landledger.session import is_single_machine
+from landledger.session import is_single_machine, session_settings
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -63,6 +66,11 @@ class Folder:
         return False
 
 
+@cache
+def _single_machine_scratch() -> str:
+    return tempfile.mkdtemp(prefix="landledger-")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, where every executor can reach it.
 
@@ -70,13 +78,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         SettingError: If the setting is missing on a cluster. A session on a single machine falls
             back on a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_single_machine(spark):
             raise SettingError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="landledger-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_scratch()
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
@@ -88,3 +94,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def compact_caches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let results that are cached within a block merge their small partitions, as others do."""
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    return session_settings(spark, {setting: "true"})
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the steps within a block, and leave nothing behind."""
+    with compact_caches(rows.sparkSession):
+        rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

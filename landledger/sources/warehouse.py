@@ -6,19 +6,20 @@ write goes to a fresh folder, and a small numbered release file says which folde
     <root>/<table>/<write id>/part-*.parquet
     <root>/_releases/<number>.json
 
-A table is a short list of layers of such folders, oldest first. The rows of a layer that was
-upserted stand in for the older rows with their keys.
+Reading a table is a plain scan of its folders. A table that outgrows `PART_BYTES` is cut into parts
+by geocode at its next upsert, and from then on an upsert rewrites only the parts that it touches.
 
-Nothing is ever overwritten or deleted, so a reader keeps a consistent picture while jobs run.
-Jobs may run side by side as long as each table has one writer at a time. Jobs in separate processes
-also need a file system that refuses to rename onto an existing file, as HDFS does.
+Nothing is ever overwritten or deleted, so a reader keeps a consistent picture while jobs run. Of
+two jobs that overlap, the later fails if the earlier changed anything that it had read. Between
+processes, that takes a file system that refuses to rename onto an existing file, as HDFS does.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import ChainMap
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from threading import Lock
@@ -26,19 +27,26 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landledger.errors import MissingTableError
+from landledger.errors import ConflictError, MissingTableError
 from landledger.operators.constraints import require_constraints
-from landledger.operators.joins import lookup
+from landledger.operators.joins import estimated_bytes, lookup
 from landledger.operators.reshape import union_all
 from landledger.schemas import Table
 from landledger.session import side_by_side
 from landledger.sources.storage import Folder, scratch_folder
 
-MAX_LAYERS = 8
+PART_BYTES = 1024**3
+MAX_PARTS = 4096
+
+# Appended folders are folded into the parts once there are this many.
+MAX_APPENDS = 8
 
 _publishing = Lock()
 
+Entry = dict[str, Any]
+
 
 class Snapshot:
     """The tables of a warehouse as of one release.
@@ -56,120 +64,161 @@ class Snapshot:
 
     def tables(self) -> list[Table]:
         """List the stored tables. A name is all that it takes to `read` one."""
-        return [Table(name) for name in sorted(self._tables)]
+        return [Table(name) for name in sorted(self._tables) if self._tables[name]]
 
     def folders(self) -> list[str]:
         """List the data folders in use. A retention job may remove those that no reader needs."""
-        layers = (layer for entry in self._tables.values() for layer in entry["layers"])
-        return sorted(f"{self._root}/{folder}" for layer in layers for folder in layer["folders"])
+        entries = filter(None, self._tables.values())
+        return sorted(f"{self._root}/{folder}" for entry in entries for folder in _folders(entry))
 
     def has(self, table: Table) -> bool:
         """Tell whether a table is stored."""
-        return table.name in self._tables
+        return self._entry(table) is not None
 
     def read(self, table: Table) -> DataFrame:
-        """Give a table's current rows: all that were written, less those an upsert replaced."""
-        if not self.has(table):
+        """Give a table's rows."""
+        if not (entry := self._entry(table)):
             raise MissingTableError(f"{table.name} has not been loaded into {self._root}")
-        entry = self._tables[table.name]
-        current, upserted = [], []
-        for layer in reversed(entry["layers"]):
-            folders = (f"{self._root}/{folder}" for folder in layer["folders"])
-            rows = self.spark.read.schema(entry["schema"]).parquet(*folders)
-            current.append(_without(rows, union_all(upserted), entry) if upserted else rows)
-            if layer["upsert"]:
-                upserted.append(rows)
-        return union_all(current)
+        return self._scan(entry, _folders(entry))
+
+    def version(self, tables: Iterable[Table]) -> str:
+        """Give a digest that changes whenever one of some tables is written."""
+        return hashlib.sha256(json.dumps(list(map(self._entry, tables))).encode()).hexdigest()
 
+    def _entry(self, table: Table) -> Entry | None:
+        return self._tables.get(table.name)
 
-def _without(rows: DataFrame, newer: DataFrame, entry: dict[str, Any]) -> DataFrame:
-    if entry["key"]:
-        return rows.join(newer, entry["key"], "left_anti")
-    slices = newer.select(*entry["slice_key"]).distinct()
-    return lookup(rows, slices, entry["slice_key"], "left_anti")
+    def _scan(self, entry: Entry, folders: Iterable[str | None]) -> DataFrame:
+        paths = (f"{self._root}/{folder}" for folder in folders if folder)
+        return self.spark.read.schema(entry["schema"]).parquet(*paths)
+
+
+def _folders(entry: Entry) -> list[str]:
+    return [*filter(None, entry["parts"]), *entry["appended"]]
 
 
 class Transaction(Snapshot):
     """Changes that only their own job can read until they are published together."""
 
     def __init__(self, spark: SparkSession, root: str, release: dict[str, Any]) -> None:
-        self.changes: dict[str, dict[str, Any]] = {part: {} for part in release}
-        pending = {part: ChainMap(self.changes[part], release[part]) for part in release}
+        self.changes: dict[str, dict[str, Any]] = {section: {} for section in release}
+        self._base, self._looked_at = release, set()
+        pending = {section: ChainMap(self.changes[section], release[section]) for section in release}
         super().__init__(spark, root, pending)
 
     def declare(self, table: Table) -> None:
         """Create a table with its declared columns and no rows, unless it is stored already."""
         if not self.has(table):
-            self._start(table, table.ddl, [])
+            self._point(table, table.ddl, [None])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._start(table, table.ddl or rows.schema.toDDL(), [self._write(table, rows)])
+        self._point(table, table.ddl or rows.schema.toDDL(), [self._write(table, rows)])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, writing them at the same time."""
         side_by_side(self.spark, *(partial(self.replace, *item) for item in contents.items()))
 
+    def drop(self, table: Table) -> None:
+        """Leave a table out of the next release. Its files stay, for earlier readers."""
+        self._tables[table.name] = None
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` without touching the stored ones."""
+        """Add ``rows``, keeping the stored ones."""
         if not self._has_data(table):
             self.replace(table, rows)
             return
-        *layers, last = self._tables[table.name]["layers"]
-        folders = [self._write(table, rows)]
-        if last["upsert"]:
-            layers.append(last)
-        else:
-            folders = [*last["folders"], *folders]
-        self._set_layers(table, [*layers, {"folders": folders, "upsert": False}])
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+        entry = self._entry(table)
+        appended = [*entry["appended"], self._write(table, rows)]
+        self._tables[table.name] = entry | {"appended": appended}
+        if len(appended) >= MAX_APPENDS:
+            self._rewrite(table)
+
+    def upsert(self, table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
         """Let ``rows`` replace the stored rows with the same key, or slice key, and add the rest.
 
-        Only ``rows`` are written, so a small change to a large table is cheap. Once `MAX_LAYERS`
-        changes have piled up, the table is rewritten to keep reading cheap too.
+        Args:
+            table: The table to change.
+            rows: The new rows. They are read more than once.
+            instead_of: The keys to replace, if not just those of ``rows``. It must have the
+                table's geocode, or else its first column.
         """
-        if not (table.key or table.slice_key):
+        if instead_of is None and not (table.key or table.slice_key):
             raise ValueError(f"{table.name} declares no key to upsert on")
         if not self._has_data(table):
             self.replace(table, rows)
             return
-        newest = {"folders": [self._write(table, rows)], "upsert": True}
-        layers = [*self._tables[table.name]["layers"], newest]
-        self._set_layers(table, layers)
-        if len(layers) > MAX_LAYERS:
-            self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends or upserts have scattered, into one folder."""
-        self.replace(table, self.read(table))
+        keys = rows.select(*table.key or table.slice_key) if instead_of is None else instead_of
+        self._rewrite(table, rows, keys.distinct())
 
     def adopt(self, other: Snapshot) -> None:
-        """Take over every table of a `Warehouse.branch`, without copying any data."""
+        """Make the tables of a `Warehouse.branch` the only ones, but for those that streams feed."""
+        for table in self.tables():
+            if not self._tables[table.name]["streamed"]:
+                self.drop(table)
         self._tables.update(other._tables)
 
     def verify(self, table: Table) -> None:
         """Fail the transaction if the table, as it would be published, breaks one of its rules."""
         require_constraints(table, self.read)
 
+    def applied_to(self, release: dict[str, Any]) -> dict[str, Any]:
+        """Give the release that follows another by these changes.
+
+        Raises:
+            ConflictError: If a table that was read, or a mark that is set, has changed meanwhile.
+        """
+        for section, names in {"tables": self._looked_at, "marks": self.changes["marks"]}.items():
+            for name in names:
+                if release[section].get(name) != self._base[section].get(name):
+                    raise ConflictError(f"another job changed {name} in {self._root}; run again")
+        merged = {section: release[section] | self.changes[section] for section in release}
+        return merged | {"tables": {name: e for name, e in merged["tables"].items() if e}}
+
+    def _entry(self, table: Table) -> Entry | None:
+        if table.name not in self.changes["tables"]:
+            self._looked_at.add(table.name)
+        return super()._entry(table)
+
     def _has_data(self, table: Table) -> bool:
-        return self.has(table) and bool(self._tables[table.name]["layers"][0]["folders"])
+        return self.has(table) and bool(_folders(self._entry(table)))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
         table.conform(rows).write.parquet(f"{self._root}/{folder}")
         return folder
 
-    def _start(self, table: Table, schema: str, folders: list[str]) -> None:
-        self._tables[table.name] = {
-            "schema": schema,
-            "key": list(table.key),
-            "slice_key": list(table.slice_key),
-            "layers": [{"folders": folders, "upsert": False}],
-        }
+    def _point(self, table: Table, schema: str, parts: list[str | None]) -> None:
+        entry = {"schema": schema, "parts": parts, "appended": [], "streamed": table.streamed}
+        self._tables[table.name] = entry
+
+    def _rewrite(
+        self, table: Table, added: DataFrame | None = None, gone: DataFrame | None = None
+    ) -> None:
+        """Write anew the parts that appended or ``added`` rows, or the keys ``gone``, fall into."""
+        entry, stored = self._entry(table), self.read(table)
+        parts, count = entry["parts"], len(entry["parts"])
+        while count < MAX_PARTS and count * PART_BYTES < estimated_bytes(stored):
+            count *= 2
+        column = "geocode" if "geocode" in stored.columns else stored.columns[0]
+        part = F.pmod(F.xxhash64(F.col(column).cast("string")), count).alias("part")
+        touched = range(count)
+        if count == len(parts) > 1:
+            changes = (self._scan(entry, entry["appended"]), added, gone)
+            numbers = union_all(rows.select(part) for rows in changes if rows is not None)
+            touched = {number for (number,) in numbers.distinct().collect()}
+
+        old = (folder for number, folder in enumerate(parts) if number in touched)
+        rows = self._scan(entry, [*old, *entry["appended"]])
+        if gone is not None:
+            rows = lookup(rows, gone, gone.columns, "left_anti").unionByName(table.conform(added))
+        folder = f"{table.name}/{uuid4().hex}"
+        dealt = rows.select("*", part).hint("rebalance", "part").sortWithinPartitions("part", column)
+        dealt.write.parquet(f"{self._root}/{folder}", partitionBy="part")
 
-    def _set_layers(self, table: Table, layers: list[dict[str, Any]]) -> None:
-        self._tables[table.name] = {**self._tables[table.name], "layers": layers}
+        written = set(Folder(self.spark, f"{self._root}/{folder}").names())
+        fresh = {n: f"{folder}/part={n}" if f"part={n}" in written else None for n in touched}
+        self._point(table, entry["schema"], list((dict(enumerate(parts)) | fresh).values()))
 
 
 class Warehouse:
@@ -205,11 +254,15 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Gather changes, and publish them as one release if the block ends without an error."""
+        """Gather changes, and publish them as one release if the block ends without an error.
+
+        Raises:
+            ConflictError: If another job has changed a table that the block read.
+        """
         draft = Transaction(self.spark, self.root, self._latest()[1])
         yield draft
         if any(draft.changes.values()):
-            self._publish(draft.changes)
+            self._publish(draft)
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
         """Find the newest release. After one listing, it is enough to look for the next number."""
@@ -221,13 +274,13 @@ class Warehouse:
             return 0, {"tables": {}, "marks": {}}
         return number, json.loads(self._log.read_text(_release_name(number)))
 
-    def _publish(self, changes: dict[str, dict[str, Any]]) -> None:
+    def _publish(self, draft: Transaction) -> None:
         """Write the next release, building on that of any job that takes the number first."""
         published = False
         with _publishing:
             while not published:
                 number, release = self._latest()
-                text = json.dumps({part: release[part] | changes[part] for part in release})
+                text = json.dumps(draft.applied_to(release))
                 published = self._log.create_text(_release_name(number + 1), text)
 
 

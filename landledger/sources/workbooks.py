@@ -28,7 +28,7 @@ PIECE_BYTES = 512 * 1024
 
 _PIECES = (
     "path string, piece int, xml binary, strings map<int,string>, places array<int>, "
-    "header_index bigint, reason string"
+    "last_row bigint, header_index bigint, reason string"
 )
 _ROWS = "path string, row_index bigint, cells array<string>, reason string"
 
@@ -82,10 +82,11 @@ def _cut_workbook(
 ) -> Iterator[list[dict]]:
     layout = {"places": range(columns), "header_index": -1} if isinstance(columns, int) else None
     with ZipFile(io.BytesIO(file["content"])) as book:
-        for piece, (xml, strings) in enumerate(sheet_pieces(book, sheet, size)):
-            layout = layout or _find_headings(piece_rows(xml, strings), columns)
+        for number, piece in enumerate(sheet_pieces(book, sheet, size)):
+            layout = layout or _find_headings(piece_rows(*piece), columns)
             if layout:
-                yield [dict(layout, path=file["path"], piece=piece, xml=xml, strings=strings)]
+                content = zip(("xml", "strings", "last_row"), piece)
+                yield [dict(content, **layout, path=file["path"], piece=number)]
 
 
 def _find_headings(rows: Iterator[tuple[int, dict]], headings: Sequence[str]) -> dict | None:
@@ -98,6 +99,6 @@ def _find_headings(rows: Iterator[tuple[int, dict]], headings: Sequence[str]) ->
 def _read_piece(piece: dict) -> Iterator[list[dict]]:
     yield [
         {"path": piece["path"], "row_index": index, "cells": list(map(cells.get, piece["places"]))}
-        for index, cells in piece_rows(piece["xml"], dict(piece["strings"]))
+        for index, cells in piece_rows(piece["xml"], dict(piece["strings"]), piece["last_row"])
         if index > piece["header_index"]
     ]

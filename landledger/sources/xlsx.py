@@ -5,7 +5,8 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from lzma import LZMAError
-from xml.etree.ElementTree import Element, ParseError, fromstring
+from typing import IO
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
 from landledger.session import ship_to_executors
@@ -16,47 +17,62 @@ ship_to_executors(__name__)
 _BAD_COMPRESSION = (EOFError, LZMAError, OSError, zlib.error)
 DAMAGE = (*_BAD_COMPRESSION, BadZipFile, LookupError, ParseError, RuntimeError, ValueError)
 
-_ROWS_BEGIN = re.compile(rb"<(\w+:|)sheetData>")
-_NUMBERED_ROW = re.compile(rb'<(\w+:|)row r="')
-_WHOLE_NUMBER = re.compile(rb"v>(\d+)<")
+_ROWS_BEGIN = re.compile(rb"<([\w.-]+:|)sheetData(?:\s[^>]*)?(?<!/)>")
+_ROW = re.compile(rb"<(?:[\w.-]+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*[\"'](\d+))?")
+_WHOLE_NUMBER = re.compile(rb">\s*(\d{1,10})\s*</")
 
 
-def sheet_pieces(book: ZipFile, sheet: str, size: int) -> Iterator[tuple[bytes, dict[int, str]]]:
+def sheet_pieces(book: ZipFile, sheet: str, size: int) -> Iterator[tuple[bytes, dict[int, str], int]]:
     """Cut a sheet's XML between rows into documents of about ``size`` bytes, without parsing it.
 
-    Each piece comes with the shared strings that it may point to, so it can be read on its own.
+    Each piece comes with the shared strings that it may point to and with the number of the row
+    before it, so it can be read on its own.
     """
     sheet_part, string_parts = _locate(book, sheet)
-    strings = [_text(item) for part in string_parts for item in fromstring(book.read(part))]
-
-    def with_strings(piece: bytes) -> tuple[bytes, dict[int, str]]:
-        numbers = map(int, set(_WHOLE_NUMBER.findall(piece)))
-        return piece, {number: strings[number] for number in numbers if number < len(strings)}
-
+    strings = [text for part in string_parts for text in _shared_strings(book, part)]
+    last_row = 0
     with book.open(sheet_part) as xml:
-        pending = [xml.read(size)]
-        begin = _ROWS_BEGIN.search(pending[0])
-        while more := xml.read(size):
-            if begin and (cut := _NUMBERED_ROW.search(more)):
-                closing = begin.expand(rb"</\1sheetData></\1worksheet>")
-                yield with_strings(b"".join([*pending, more[: cut.start()], closing]))
-                pending, more = [begin.string[: begin.end()]], more[cut.start() :]
-            pending.append(more)
-        yield with_strings(b"".join(pending))
-
-
-def piece_rows(piece: bytes, strings: Mapping[int, str]) -> Iterator[tuple[int, dict[int, str]]]:
+        for piece in _cut_between_rows(xml, size):
+            numbers = map(int, set(_WHOLE_NUMBER.findall(piece)))
+            yield piece, {n: strings[n] for n in numbers if n < len(strings)}, last_row
+            for number in _ROW.findall(piece):
+                last_row = int(number or last_row + 1)
+
+
+def _cut_between_rows(xml: IO[bytes], size: int) -> Iterator[bytes]:
+    pending = [xml.read(size)]
+    begin = _ROWS_BEGIN.search(pending[0])
+    while more := xml.read(size):
+        if begin and (cut := _ROW.search(more)):
+            closing = begin.expand(rb"</\1sheetData></\1worksheet>")
+            yield b"".join([*pending, more[: cut.start()], closing])
+            pending, more = [begin.string[: begin.end()]], more[cut.start() :]
+        pending.append(more)
+        begin = begin or _ROWS_BEGIN.search(b"".join(pending))
+    yield b"".join(pending)
+
+
+def _shared_strings(book: ZipFile, part: str) -> Iterator[str]:
+    with book.open(part) as xml:
+        for _, item in iterparse(xml):
+            if item.tag.endswith("}si"):
+                yield _text(item)
+                item.clear()
+
+
+def piece_rows(
+    piece: bytes, strings: Mapping[int, str], last_row: int
+) -> Iterator[tuple[int, dict[int, str]]]:
     """Yield each row that has a value, with its index from 0 and its texts by column number."""
-    number = 0
     for row in fromstring(piece).iterfind("{*}sheetData/{*}row"):
-        number = int(row.get("r", number + 1))
+        last_row = int(row.get("r", last_row + 1))
         cells, place = {}, -1
         for cell in row:
             place = _column_number(address) if (address := cell.get("r")) else place + 1
             if (value := _value(cell, strings)) is not None:
                 cells[place] = value
         if cells:
-            yield number - 1, cells
+            yield last_row - 1, cells
 
 
 def _locate(book: ZipFile, sheet: str) -> tuple[str, list[str]]:

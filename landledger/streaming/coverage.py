@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.functions.classes import leaf_class
-from landledger.plans.updates import FIGURE_KEY, latest_version
+from landledger.plans.facts import FIGURE_KEY
+from landledger.plans.updates import latest_version
 from landledger.schemas import AREA, Table
 from landledger.session import side_by_side
 from landledger.sources.warehouse import Transaction
@@ -23,6 +24,7 @@ LATEST_FIGURES = Table(
         "deliveries": "bigint",
     },
     key=FIGURE_KEY,
+    streamed=True,
 )
 QUARANTINED_FIGURES = replace(LATEST_FIGURES, name="quarantine_latest_coverage")
 

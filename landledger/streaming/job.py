@@ -1,16 +1,18 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from landledger.errors import ConflictError
 from landledger.schemas import Table
 from landledger.session import is_single_machine, session_settings
 from landledger.sources.file_tree import many_small_files
-from landledger.sources.storage import materialize
+from landledger.sources.storage import cached
 from landledger.sources.warehouse import Transaction, Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -85,10 +87,14 @@ class StreamJob:
             self.start(warehouse).awaitTermination()
 
     def apply(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
-        """Store one batch, unless it is stored already."""
-        if self.aggregated:
-            # Spark saves its state only when the whole batch is computed, even a repeated one.
-            batch = materialize(batch, self.name)
+        """Store one batch, unless it is stored already. If another job gets in first, try again."""
+        # Spark saves its state only when the whole batch is computed, even a repeated one.
+        with cached(batch) if self.aggregated else nullcontext():
+            while True:
+                with suppress(ConflictError):
+                    return self._store_once(batch, number, warehouse)
+
+    def _store_once(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         with warehouse.transaction() as draft:
             if number > draft.marks.get(self.name, -1):
                 self.store(batch, draft)

@@ -28,6 +28,7 @@ OPEN_ALERTS = Table(
     },
     optional=("low_ha", "high_ha"),
     key=EXPORT_KEY,
+    streamed=True,
 )
 
 PROGRESS = Table(
@@ -41,6 +42,7 @@ PROGRESS = Table(
     },
     optional=("completed_at",),
     key=("geocode",),
+    streamed=True,
 )
 
 DAILY_INTAKE = Table(
@@ -53,6 +55,7 @@ DAILY_INTAKE = Table(
         "area_ha": AREA,
     },
     key=("export_day", "state"),
+    streamed=True,
 )
 
 
@@ -66,8 +69,7 @@ def area_alerts(lines: DataFrame, expectations: DataFrame) -> StreamJob:
     def store(changed: DataFrame, draft: Transaction) -> None:
         judged = lookup(changed, territory_bounds(expectations), ["geocode"])
         raised = judged.withColumn("alert", broken_bound(F.col("total_ha"))).dropna(subset="alert")
-        untouched = draft.read(OPEN_ALERTS).join(changed, list(EXPORT_KEY), "left_anti")
-        draft.replace(OPEN_ALERTS, untouched.unionByName(raised))
+        draft.upsert(OPEN_ALERTS, raised, instead_of=changed.select(*EXPORT_KEY))
 
     return StreamJob("area_alerts", totals, store, OPEN_ALERTS, aggregated=True)
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from landledger.analysis.origins import pasture_sums, with_pasture_percent
 from landledger.functions.classes import is_new_urban
-from landledger.ingest.transitions import QUARANTINED_FILES, screen_exports
+from landledger.ingest.transitions import QUARANTINED_FILES, Intake, judge_files, listed_lines
 from landledger.model import LandModel, with_known_labels
 from landledger.schemas import AREA, PERCENT, STAGING_TRANSITION, Table
 from landledger.session import side_by_side
 from landledger.sources.file_tree import FileTree, with_positions
-from landledger.sources.storage import materialize
+from landledger.sources.storage import cached, materialize
 from landledger.sources.warehouse import Transaction
 from landledger.streaming.job import StreamJob, first_deliveries
 
@@ -24,6 +24,7 @@ PASTURE_SHARES = Table(
     },
     optional=("pastagem_ha", "pastagem_pct"),
     key=("geocode", "period"),
+    streamed=True,
 )
 
 
@@ -34,12 +35,16 @@ def stage_files(tree: FileTree, city_folders: DataFrame, municipalities: DataFra
     """
 
     def store(lines: DataFrame, draft: Transaction) -> None:
-        intake = screen_exports(with_positions(lines), city_folders, municipalities)
-        side_by_side(
-            draft.spark,
-            lambda: draft.append(STAGING_TRANSITION, intake.rows),
-            lambda: draft.upsert(QUARANTINED_FILES, intake.refused_files),
-        )
+        with (
+            cached(listed_lines(with_positions(lines), city_folders)) as parsed,
+            cached(judge_files(parsed, city_folders, municipalities)) as files,
+        ):
+            intake = Intake(parsed, files, city_folders)
+            side_by_side(
+                draft.spark,
+                lambda: draft.append(STAGING_TRANSITION, intake.rows),
+                lambda: draft.upsert(QUARANTINED_FILES, intake.refused_files),
+            )
 
     return StreamJob("stage_files", tree.line_stream(), store, STAGING_TRANSITION)
 

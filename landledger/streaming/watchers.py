@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from landledger.model import SourceModel
-from landledger.sources.file_tree import KEEP_LATE_FILES, FileTree
+from landledger.sources.file_tree import FileTree, file_stream
 from landledger.sources.tables import source_schema
 from landledger.streaming import coverage, monitoring, transitions
 from landledger.streaming.job import StreamJob
@@ -48,8 +48,7 @@ def coverage_updates(inbox: str, model: SourceModel) -> StreamJob:
 
 def _arriving(table: str, inbox: str, model: SourceModel) -> DataFrame:
     """Stream the Parquet files of a source table as they appear in the inbox."""
-    reader = model.spark.readStream.schema(source_schema(table))
-    return reader.options(**KEEP_LATE_FILES).parquet(inbox)
+    return file_stream(model.spark).schema(source_schema(table)).parquet(inbox)
 
 
 WATCHERS: dict[str, Watcher] = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landledger.errors import LoadRefusedError, SettingError
 from landledger.plans.build import build
+from landledger.plans.dimensions import COMPARISON_GROUPS, store_groups
 from landledger.plans.views import (
     VIEWS,
     cache_views,
@@ -24,6 +25,7 @@ from landledger.schemas import (
     STAGING_TRANSITION,
 )
 from landledger.sources.warehouse import Transaction
+from landledger.streaming.monitoring import DAILY_INTAKE
 from tests.compare import rows_of
 from tests.worked_example import ALFA, STUDY
 
@@ -95,6 +97,9 @@ def test_a_build_that_stops_in_every_step_ends_like_an_unbroken_one(
         assert not any(contents(warehouse).values())
     with pytest.raises(SettingError, match="other parameters"):
         build(example_inputs, warehouse, replace(STUDY, peer_count=2), resume=True)
+    fewer_rows = replace(example_inputs, coverage_sheet=example_inputs.coverage_sheet.limit(3))
+    with pytest.raises(SettingError, match="other inputs"):
+        build(fewer_rows, warehouse, STUDY, resume=True)
 
     assert build(example_inputs, warehouse, STUDY, resume=True) == [FACT_COVERAGE.name]
     assert contents(warehouse) == contents(example_warehouse)
@@ -115,5 +120,9 @@ def test_a_rerun_replaces_everything_and_a_refused_one_nothing(
         build(replace(example_inputs, expected_coverage_rows=3), warehouse, STUDY)
     assert contents(warehouse) == before
 
+    with warehouse.transaction() as draft:
+        store_groups(draft)
+        draft.declare(DAILY_INTAKE)
     assert len(build(example_inputs, warehouse, STUDY)) == 7
     assert contents(warehouse) == contents(example_warehouse)
+    assert warehouse.snapshot().has(DAILY_INTAKE) and not warehouse.snapshot().has(COMPARISON_GROUPS)

@@ -1,9 +1,12 @@
 """The command line, from raw workbooks and CSV files to answers in SQL."""
 
+from functools import partial
+
 import pytest
 
 from landledger.cli import main
 from landledger.quality.gate import PUBLISHABLE
+from landledger.quality.warehouse_gate import FAILURES_PER_CITY
 from landledger.schemas import FACT_COVERAGE, MODEL_TABLES, Table
 from landledger.sources.database import open_database
 from landledger.streaming.monitoring import DAILY_INTAKE
@@ -12,8 +15,10 @@ from tests.compare import rows_of
 from tests.delivery import (
     DECADES,
     TRANSLATIONS,
+    export_text,
     flow,
     place,
+    population_rows,
     sheet_row,
     update,
     workbook,
@@ -86,6 +91,7 @@ def test_the_single_steps_add_up_to_a_build(raw, warehouse, example_warehouse, t
     translations = raw / "translations.csv"
     assert step("ingest-transitions", **exports) == 1
     assert step("ingest-population", population=raw / "population", expected_rows=6) == 1
+    assert warehouse.snapshot().tables() == []
     assert step("ingest-population", population=raw / "population", expected_rows=7) == 0
     assert step("ingest-coverage", coverage=raw / "coverage") == 0
     assert step("update-population", "--insert-only", peers=4) == 0
@@ -99,6 +105,12 @@ def test_the_single_steps_add_up_to_a_build(raw, warehouse, example_warehouse, t
     assert step("update-coverage", updates=later, translations=translations) == 0
     assert rows_of(warehouse.read(FACT_COVERAGE).where("year = 2026"), "area_ha") == [(7,)]
 
+    write_table(later, "coverage_updates", [update(example.ALFA, "pasture", 2026, 8)])
+    output = tmp_path / "changes"
+    assert step("refresh", updates=later, translations=translations, output=output, **exports) == 0
+    changes = rows_of(warehouse.spark.read.parquet(str(output)), "view_name", "geocode", "added_rows")
+    assert changes == [("farm_composition_series", example.ALFA, 1)]
+
 
 def test_the_gate_opens_only_while_every_check_passes(warehouse, tmp_path):
     def gate(name, decades):
@@ -116,6 +128,40 @@ def test_the_gate_opens_only_while_every_check_passes(warehouse, tmp_path):
     assert rows_of(warehouse.read(Table("check_period_sets")), "missing_periods") == [(DECADES[0],)]
 
 
+def test_an_export_of_the_wrong_territory_keeps_a_build_out_of_the_database(spark, raw, warehouse, tmp_path):
+    def collect(*areas):
+        for decade, area in zip(DECADES, areas):
+            text = export_text(decade, [flow(example.ALFA, decade, "urban", "urban", area)])
+            write_files(tmp_path / "exports", {f"city-{example.ALFA}/{decade}.csv": text})
+        return {"exports": tmp_path / "exports", "city_folders": raw / "folders.csv"}
+
+    def step(*words, **options):
+        return run(*words, warehouse=warehouse.root, **options)
+
+    rule = {"rule_id": 1, "measure": "territory_area", "geocode": example.ALFA, "high_ha": 11}
+    sheet = population_rows(example.POPULATION_CELLS[:1])
+    data = write_delivery(tmp_path / "data", population_sheet=sheet, expectations=[rule])
+    rules, translations = f"{data}/expectations.parquet", raw / "translations.csv"
+    sheets = {"population": f"{data}/population_sheet.parquet", "coverage": raw / "coverage"}
+    assert step("build", translations=translations, **sheets, **collect(10, 500, 10, 10)) == 0
+
+    with open_database(spark) as database:
+        copy = partial(step, "copy-to-database", "--only-if-checked", url=database.url)
+        assert [copy(), step("check-warehouse", expectations=rules), copy()] == [1, 1, 1]
+        assert rows_of(warehouse.read(FAILURES_PER_CITY)) == [
+            ("check_area_conservation", example.ALFA, 4, 1, False),
+            ("check_period_sets", example.ALFA, 1, 0, False),
+        ]
+        assert rows_of(warehouse.read(Table("check_area_conservation")), "period") == [(DECADES[1],)]
+        assert not database.has("fact_transition")
+
+        no_updates = f"{data}/coverage_updates.parquet"
+        assert step("refresh", updates=no_updates, translations=translations, **collect(10, 10)) == 0
+        assert [step("check-warehouse", expectations=rules), copy()] == [0, 0]
+        assert database.number('SELECT sum("area_ha") FROM fact_transition') == 40
+        assert [step("load-facts", translations=translations), copy()] == [0, 1]
+
+
 def test_a_stream_catches_up_with_its_inbox(example_dir, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     write_table(inbox / "1.parquet", "transition_rows", example.FLOWS)

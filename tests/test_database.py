@@ -6,12 +6,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from landledger.plans.database_copy import copy_model
+from landledger.plans.database_copy import copy_answers, copy_model
+from landledger.plans.views import DASHBOARD_VIEWS
 from landledger.schemas import AREA, MODEL_TABLES, Table
 from landledger.session import session_settings
 from landledger.sources.database import URL_SETTING, open_database
 from landledger.sources.tables import literal_rows
+from landledger.study import Study
 from tests.compare import rows_of
+from tests.worked_example import ALFA, STUDY
 
 PARENT = Table("parent", {"id": "int"}, key=("id",))
 CHILD = Table(
@@ -49,6 +52,16 @@ def test_the_whole_model_survives_two_copies(database, example_warehouse):
         assert stored(database, table) == rows_of(example_warehouse.read(table))
 
 
+def test_a_dashboard_finds_every_answer_in_the_database_and_no_stale_one(spark, database, example_warehouse):
+    for peer_count in (5, STUDY.peer_count):
+        copy_answers(example_warehouse.snapshot(), database, Study(peer_count=peer_count))
+    for name in DASHBOARD_VIEWS:
+        view = spark.table(name)
+        assert rows_of(database.query(f"SELECT * FROM {name}"), *view.columns) == rows_of(view) != []
+    decades = database.query(f'SELECT * FROM flag_data_availability WHERE "geocode" = {ALFA}')
+    assert [row[2:4] for row in rows_of(decades)] == [(True, 1000), *[(False, None)] * 2, (True, 500)]
+
+
 @pytest.mark.parametrize("bad_row", [(1, "São", "repeated key", 1), (2, "orphan", None, 1)])
 def test_a_copy_that_breaks_a_key_leaves_the_old_one(database, bad_row):
     fill(database, CHILDREN)

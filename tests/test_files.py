@@ -1,6 +1,7 @@
 """Folder trees, CSV exports and workbooks: what is read, and what becomes of damaged files."""
 
 import io
+import re
 from decimal import Decimal
 from zipfile import ZipFile
 
@@ -41,12 +42,11 @@ def test_any_archive_survives_being_unpacked_and_read_back(spark, awkward_dir, t
     files = SourceTables(spark, awkward_dir)["transition_files"]
     root = tmp_path / "inner" / "árvore 100%+"
     read_back = unpack(files, str(root)).files().selectExpr("path", "string(content)")
-    assert rows_of(read_back) == rows_of(files.where("content != ''"), "path", "content")
+    assert rows_of(read_back) == rows_of(files, "path", "content")
     assert all(root in file.parents for file in tmp_path.rglob("*") if file.is_file())
 
 
-def test_a_file_that_is_split_over_tasks_has_only_one_header(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("landledger.sources.file_tree.SMALL_FILE_BYTES", 1000)
+def test_a_file_that_is_split_over_tasks_has_only_one_header(spark, tmp_path):
     content = "\n" * 3000 + "1985,1995,7\r\n" + "Soja,Café,1\r\n" * 2000 + "Soja,Café,n/d"
     tree = FileTree(spark, write_files(tmp_path, {"são+brás/1985-1995.csv": content}))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -63,14 +63,24 @@ def test_an_archived_text_of_many_blocks_keeps_every_line(spark):
     assert found[-1].position.block > 2
 
 
-@pytest.mark.parametrize("small", [0, 100, 10**6])
-def test_a_tree_and_its_archive_read_alike(spark, awkward_dir, tmp_path, monkeypatch, small):
-    monkeypatch.setattr("landledger.sources.file_tree.SMALL_FILE_BYTES", small)
-    files = SourceTables(spark, awkward_dir)["transition_files"].where("length(content) > 1")
+def test_a_tree_and_its_archive_read_alike(spark, awkward_dir, tmp_path):
+    files = SourceTables(spark, awkward_dir)["transition_files"]
     tree = unpack(files, str(tmp_path))
     assert rows_of(audit_files(tree.lines())) == rows_of(audit_files(archived_lines(files)))
 
 
+def test_a_line_is_judged_by_its_syntax_and_finiteness_alone(spark):
+    lines = {
+        "huge": "Soja,Cana,1e32",
+        "commas": f'"Soja""{"," * 150_000}",Cana,1',
+        "infinite": "Soja,Cana,1e999",
+        "fields": f'So"ja{"," * 150_000}",Cana,1',
+    }
+    files = [(f"{name}/1-2.csv", f"1,2\n{line}") for name, line in lines.items()]
+    audit = audit_files(archived_lines(literal_rows(spark, files, "path string, content string")))
+    assert rows_of(audit.where("status = 'ok'"), "path") == [("commas/1-2.csv",), ("huge/1-2.csv",)]
+
+
 def test_a_hand_kept_list_can_be_csv(spark, tmp_path):
     text = 'class_name_en,class_name_pt\n"Sand, Gravel","Areia, ""Seixo"""\n'
     path = f"{write_files(tmp_path, {'names.csv': text})}/names.csv"
@@ -121,10 +131,29 @@ def small_pieces(monkeypatch):
     monkeypatch.setattr("landledger.sources.workbooks.PIECE_BYTES", 300)
 
 
+def respelled(content, pattern, replacement):
+    rewritten = io.BytesIO()
+    with ZipFile(io.BytesIO(content)) as old, ZipFile(rewritten, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(pattern, replacement, old.read(name).decode()))
+    return rewritten.getvalue()
+
+
 @pytest.mark.usefixtures("small_pieces")
-def test_a_long_sheet_reads_the_same_in_pieces(spark, tmp_path):
+@pytest.mark.parametrize(
+    "spelling",
+    [
+        ("", ""),
+        (r'<row r="\d+"', "<row"),
+        (r'<row r="\d*[1-9]"', "<row"),
+        (r'<row r="(\d+)"', r"<row spans='1:2' r='\1'"),
+        ("<v>", '<v xml:space="preserve">'),
+    ],
+)
+def test_a_long_sheet_reads_the_same_in_pieces_however_it_is_spelled(spark, tmp_path, spelling):
     cells = [[f"Cidade <row r={number}>", str(number)] for number in range(500)]
     content = workbook({"S": [["number", "name"], *([int(text), name] for name, text in cells)]})
+    content = respelled(content, *spelling)
     assert len(list(sheet_pieces(ZipFile(io.BytesIO(content)), "S", 300))) > 100
     files = FileTree(spark, write_files(tmp_path, {"long.xlsx": content})).files()
     rows, refused = read_sheet(files, "S", ["name", "number"])
@@ -141,6 +170,7 @@ def test_damaged_workbooks_give_no_rows_and_are_quarantined(spark, tmp_path, war
         "cut-off sheet.xlsx": workbook({"COVERAGE_11": COVERAGE_ROWS * 300}, cut_at=-50),
         "scrambled.xlsx": sound[:100] + bytes(50) + sound[150:],
         "text.xlsx": b"not a workbook",
+        "zero bytes.xlsx": b"",
         "wrong sheet.xlsx": workbook({"coverage_11": COVERAGE_ROWS}),
     }
     root = write_files(tmp_path / "delivery", damaged | {"sound.xlsx": sound})
@@ -151,3 +181,10 @@ def test_damaged_workbooks_give_no_rows_and_are_quarantined(spark, tmp_path, war
     assert rows_of(totals) == [("sound.xlsx", Decimal("32.5"))]
     assert reasons.keys() == damaged.keys()
     assert "no sheet named COVERAGE_11" in reasons["wrong sheet.xlsx"]
+
+
+def test_population_workbooks_are_numbered_in_the_order_of_their_paths(spark, tmp_path):
+    names = [f"{letter}.xlsx" for letter in "abcdef"]
+    root = write_files(tmp_path, dict.fromkeys(names, workbook({"Municípios": POPULATION_ROWS})))
+    rows, _ = workbooks.read_population_sheets(FileTree(spark, root))
+    assert rows_of(rows.select("sheet_id", "path").distinct()) == list(enumerate(names, start=1))

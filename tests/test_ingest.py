@@ -106,6 +106,23 @@ def test_bad_files_and_unresolved_folders_are_set_aside(screen, warehouse, caplo
     assert "beta" in caplog.text
 
 
+def test_a_large_damaged_archive_beside_an_export_changes_nothing(screen):
+    # This corrupted file is made up for the test.
+    backup = b"\x1f\x8b\x08" + bytes(2_000_000)
+    intake = screen({"alfa/a.csv": HEADER + "Soja,Cana,1", "alfa/backup.tar.gz": backup})
+    assert rows_of(intake.rows, "period", "area_ha") == [("a", 1)]
+    assert intake.refused_files.isEmpty()
+
+
+def test_empty_files_and_huge_areas_are_accounted_for(screen):
+    intake = screen({"alfa/a.csv": "", "nowhere/a.csv": "", "beta/a.csv": HEADER + "Soja,Cana,1e32"})
+    assert rows_of(intake.missing_folders, "slug") == [("twins",)]
+    assert rows_of(intake.refused_files, "path", "reason") == [
+        ("beta/a.csv", "area_too_large"),
+        ("nowhere/a.csv", "unknown_city"),
+    ]
+
+
 def test_a_strict_load_names_the_bad_file_and_keeps_the_old_rows(screen, warehouse):
     load_transitions(screen({"alfa/a.csv": HEADER + "Soja,Cana,1"}), warehouse, strict=True)
     intake = screen({"alfa/a.csv": HEADER + "Soja,Cana,2", "beta/a.csv": HEADER + "Soja,2"})

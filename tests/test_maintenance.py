@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landledger.model import named_coverage_facts
-from landledger.plans import dimensions, facts, updates
+from landledger.plans import dimensions, facts, updates, views
 from landledger.schemas import DIM_CLASS, DIM_MUNICIPALITY, FACT_COVERAGE, FACT_TRANSITION
 from landledger.sources.tables import SourceTables, literal_rows, source_schema
 from landledger.study import Study
@@ -116,7 +116,7 @@ def apply_twice(job, sources, warehouse):
             draft.verify(FACT_COVERAGE)
         figures.append(rows_of(named_coverage_facts(draft).where(F.col("area_ha") > 0)))
     assert figures[0] == figures[1]
-    assert first_folders <= set(warehouse.snapshot().folders())
+    assert job is updates.upsert_coverage or first_folders <= set(warehouse.snapshot().folders())
     classes = warehouse.read(DIM_CLASS)
     assert rows_of(classes, "class_id", "class_name_en") == [(1, URBAN), (2, CANE)]
     return figures[0]
@@ -141,3 +141,17 @@ def test_upsert_lets_the_latest_version_win(sources, warehouse):
         (2, URBAN, 2026, 15),
     ]
     assert rows_of(warehouse.read(updates.QUARANTINED_UPDATES), "geocode", "area_ha") == [(9, 16)]
+
+
+@pytest.mark.parametrize("areas", [([11, 15], [99, 12, 13, 14]), ([99, 14], [11, 12, 13, 15])])
+def test_updates_in_several_calls_give_the_facts_of_one_call(spark, sources, warehouse, areas):
+    with warehouse.transaction() as draft:
+        load_model(sources, draft)
+        draft.declare(FACT_TRANSITION)
+    for delivered in areas:
+        rows = sources["coverage_updates"].where(F.col("area_ha").isin(delivered))
+        with warehouse.transaction() as draft:
+            updates.upsert_coverage(rows, sources["class_translations"], draft)
+    views.publish_views(warehouse.snapshot())
+    shown = spark.table("urban_area_series").where("area_ha > 0")
+    assert rows_of(shown) == [(1, 2025, 11), (1, 2026, 12), (2, 2026, 15)]

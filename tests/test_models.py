@@ -120,7 +120,7 @@ def test_landscape_types_are_close_to_the_best_split(spark, request, tables):
     members = found.members.toPandas().set_index("geocode").sort_index()
     means = profiles.groupby(members.cluster_id).mean()
     distances = np.linalg.norm(profiles - means.loc[members.cluster_id].to_numpy(), axis=1)
-    centres = found.centres.toPandas().pivot_table("share", "cluster_id", "class_name")
+    centres = found.centres.toPandas().pivot_table("share", "cluster_id", "class_name").fillna(0)
 
     assert means.index.tolist() == list(range(6))
     assert members.main_class.tolist() == profiles.idxmax(axis=1).tolist()
@@ -142,6 +142,21 @@ def test_cities_of_equal_proportions_share_a_landscape_type(spark, tmp_path):
     assert rows_of(members, "cluster_id") == [(0,)] * len(sizes)
 
 
+def test_twelve_thousand_classes_are_clustered_and_compared(spark, tmp_path):
+    kinds, cities = ["urban", "pasture", "cane", "coffee", "citrus", "mosaic"], range(60)
+    sheet = [sheet_row(city, kinds[city % 6], {2025: 200}) for city in cities]
+    sheet += [sheet_row(at % 60, "water", {2025: 1}, class_level_4=str(at)) for at in range(12_000)]
+    data_dir = write_delivery(tmp_path, municipalities=list(map(place, cities)), coverage_sheet=sheet)
+
+    members = modelling.cluster_land_profiles(spark, data_dir).collect()
+    types = {(row.main_class, row.cluster_id) for row in members}
+    assert sorted(cluster for _, cluster in types) == list(range(6))
+    # A city has 200 classes of its own, at 1/400 each, and shares its cluster with nine others.
+    assert [row.distance for row in members] == pytest.approx([(200 * 0.9) ** 0.5 / 400] * 60)
+    peers = modelling.approx_land_mix_peers(spark, data_dir).collect()
+    assert [row.distance for row in peers] == pytest.approx([400**0.5 / 400] * 300)
+
+
 def test_forecast_beats_assuming_no_change_and_says_by_how_much(spark, sample_dir, warehouse):
     result = urban_forecast.backtest_forecast(SourceModel(spark, sample_dir), warehouse).toPandas()
     urban = brute_force.table("urban_area_series", sample_dir)

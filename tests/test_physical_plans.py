@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from landledger.analysis import queries as analysis
 from landledger.catalog import QUERIES
@@ -37,6 +38,21 @@ def test_reports_join_only_on_keys_and_stay_in_the_jvm(spark, example_dir, plan_
     assert bool(re.search("Python|Pandas|InArrow", plan)) == (name == "check_name_encoding")
 
 
+@pytest.mark.parametrize("name", ["run_quality_gate", "national_ranking_for_state"])
+def test_the_large_tables_are_scanned_once(spark, example_dir, monkeypatch, name):
+    steps, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    steps.append(QUERIES[name](spark, example_dir))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
+    assert [plans.count(f"/{table}.parquet") for table in ("coverage_sheet", "transition_rows")] == [1, 1]
+
+
 def test_a_question_about_two_years_reads_two_year_columns(spark, example_dir, plan_of):
     plan = plan_of(analysis.population_band_benchmark(spark, example_dir))
     assert set(re.findall(r"\b(y\d{4}):decimal", plan)) == {"y1985", "y2025"}

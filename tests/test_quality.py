@@ -116,10 +116,22 @@ def test_the_backlog_shows_which_export_would_complete_groups(run):
     lacking = [(1, DECADES[0]), (1, DECADES[1]), (2, DECADES[1])]
     exports = [(city, period) for city in range(1, 5) for period in DECADES]
     flows = [flow(*export, "urban", "urban", 1) for export in exports if export not in lacking]
-    report = run(queries.collection_backlog, transition_rows=flows).drop("municipality")
+    report = run(queries.collection_backlog, transition_rows=flows).drop("municipality", "status")
     assert rows_of(report) == [(*lacking[0], 4, 4), (*lacking[1], 4, 0), (*lacking[2], 4, 0)]
 
 
+def test_the_backlog_leaves_out_accepted_files_and_asks_again_for_refused_ones(run):
+    files = {f"alfa/{DECADES[0]}.csv": "h\nSoja,Cana,1", f"alfa/{DECADES[1]}.csv": "h\nSoja,Cana"}
+    report = run(
+        queries.collection_backlog,
+        municipalities=[place(1)],
+        city_folders=[place(1) | {"slug": "alfa"}],
+        transition_files=archive(files),
+        transition_rows=[flow(1, DECADES[3], "urban", "urban", 1)],
+    )
+    assert rows_of(report, "period", "status") == [(DECADES[1], "refused"), (DECADES[2], "absent")]
+
+
 @pytest.mark.parametrize(("inflow", "agrees"), [(13, True), (13.000001, False)])
 def test_net_flow_may_miss_the_change_in_stock_by_one_hectare(run, inflow, agrees):
     flows = [

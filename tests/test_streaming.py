@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from landledger.ingest.transitions import QUARANTINED_FILES
 from landledger.model import SourceModel
 from landledger.session import session_settings
+from landledger.sources.file_tree import BATCH_SETTING
 from landledger.streaming import watchers
 from landledger.streaming.coverage import QUARANTINED_FIGURES
 from landledger.streaming.job import StreamJob
@@ -141,3 +142,21 @@ def test_files_are_staged_once_however_old_they_are(model, inbox, warehouse):
     job.catch_up(warehouse)
     assert rows_of(warehouse.read(job.table), "period", "area_ha") == [("a", 1), ("late 1", 4)]
     assert rows_of(warehouse.read(QUARANTINED_FILES), "path") == [("alfa/bad.csv",)]
+
+
+def test_a_backlog_comes_in_batches_that_leave_few_folders_and_no_copies(model, inbox, warehouse, monkeypatch):
+    monkeypatch.setattr("landledger.sources.warehouse.MAX_APPENDS", 3)
+    exports = {f"alfa/{number}.csv": f"h\nSoja,Cana,{number}" for number in range(8)}
+    # The corrupted archive is made up for the test.
+    write_files(inbox, exports | {"alfa/backup.gz": b"\x1f\x8b\x08" + bytes(99)})
+    spark, job = model.spark, watchers.export_files(str(inbox), model)
+    scratch = os.listdir(spark.conf.get("spark.checkpoint.dir"))
+    spark.catalog.clearCache()
+    with session_settings(spark, {BATCH_SETTING: "1"}):
+        watchers.export_files(str(inbox), model).catch_up(warehouse)
+
+    stored = warehouse.snapshot()
+    assert rows_of(stored.read(job.table), "area_ha") == [(number,) for number in range(8)]
+    assert stored.marks[job.name] == 8 and len(stored.folders()) <= 4
+    assert os.listdir(spark.conf.get("spark.checkpoint.dir")) == scratch
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -16,13 +16,13 @@ def as_rows(spark, vectors):
 
 @pytest.mark.parametrize("shard_size", [10, 1000])
 def test_full_reach_is_exact_among_copies_and_near_copies(spark, monkeypatch, shard_size):
-    monkeypatch.setattr("landledger.operators.neighbours.ASKERS_PER_SHARD", shard_size)
+    monkeypatch.setattr("landledger.operators.neighbours.MEMBERS_PER_SHARD", shard_size)
     random = np.random.default_rng(3)
     scattered = random.dirichlet([0.4] * 8, 400)
     copies = np.tile(scattered[0], (300, 1))
     near_copies = scattered[1] + random.normal(scale=1e-10, size=(200, 8))
     vectors = random.permutation(np.vstack([scattered, copies, near_copies]))
-    found = nearest_neighbours(as_rows(spark, vectors), "id", "v", 5, reach=1, min_cell_size=4)
+    found = nearest_neighbours(as_rows(spark, vectors), "id", "v", 5, reach=1)
     found = np.array(found.orderBy("id", "rank").collect()).reshape(len(vectors), 5, 4)
 
     distances = pairwise_distances(vectors)
@@ -33,7 +33,7 @@ def test_full_reach_is_exact_among_copies_and_near_copies(spark, monkeypatch, sh
 
 def test_default_reach_finds_nearly_all_neighbours_across_many_cells(spark):
     vectors = np.random.default_rng(4).dirichlet([0.5] * 20, 2500)
-    found = nearest_neighbours(as_rows(spark, vectors), "id", "v", 5, min_cell_size=20).collect()
+    found = nearest_neighbours(as_rows(spark, vectors), "id", "v", 5).collect()
     fifth = np.sort(pairwise_distances(vectors))[:, 4]
     assert len(found) == 5 * len(vectors)
     assert np.mean([row.distance <= fifth[row.id] + 1e-12 for row in found]) >= 0.97
@@ -41,7 +41,7 @@ def test_default_reach_finds_nearly_all_neighbours_across_many_cells(spark):
 
 def test_rows_in_nearly_empty_cells_still_get_all_their_neighbours(spark):
     rows = as_rows(spark, np.random.default_rng(6).normal(size=(900, 30)))
-    found = nearest_neighbours(rows, "id", "v", 5, reach=0.01, min_cell_size=1)
+    found = nearest_neighbours(rows, "id", "v", 5, reach=0.01)
     assert found.count() == 5 * 900
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from landledger.errors import LoadRefusedError, MissingTableError, SettingError
+from landledger.errors import ConflictError, LoadRefusedError, MissingTableError, SettingError
 from landledger.schemas import Table
 from landledger.sources import warehouse as warehouse_module
 from landledger.sources.storage import scratch_folder
@@ -80,18 +80,48 @@ def test_an_upsert_replaces_whole_slices_but_no_later_rows(warehouse, rows):
     assert rows_of(warehouse.read(SLICED)) == [(1, "e"), (1, "e"), (1, "g"), (2, "c"), (3, "h")]
 
 
-def test_piled_up_upserts_are_folded_into_one_folder(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_LAYERS", 2)
-    folders = []
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_of_two_overlapping_writers_the_later_fails(warehouse, rows, change):
+    warehouse.replace(KEYED, rows((1, "old")))
+    with pytest.raises(ConflictError, match="keyed"), warehouse.transaction() as slow:
+        getattr(slow, change)(KEYED, rows((2, "slow")))
+        with Warehouse(warehouse.spark, warehouse.root).transaction() as quick:
+            quick.append(KEYED, rows((3, "quick")))
+    assert rows_of(warehouse.read(KEYED)) == [(1, "old"), (3, "quick")]
+
+
+def test_nothing_is_published_that_was_derived_from_an_outdated_table(warehouse, rows):
+    warehouse.replace(KEYED, rows((1, "old")))
+    with pytest.raises(ConflictError), warehouse.transaction() as slow:
+        slow.replace(SLICED, slow.read(KEYED))
+        warehouse.replace(KEYED, rows((1, "new")))
+    assert not warehouse.snapshot().has(SLICED)
+
+
+def test_a_small_table_stays_one_folder_through_upserts(warehouse, rows):
     for step in range(4):
         with warehouse.transaction() as draft:
             draft.upsert(KEYED, rows((step, "first"), (step - 1, "second")))
-        folders.append(len(warehouse.snapshot().folders()))
-    assert folders == [1, 2, 1, 2]
+        assert len(warehouse.snapshot().folders()) == 1
     overwritten = [(key, "second") for key in range(-1, 3)]
     assert rows_of(warehouse.read(KEYED)) == [*overwritten, (3, "first")]
 
 
+def test_an_upsert_into_a_large_table_rewrites_only_the_parts_it_touches(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", 1)
+    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 8)
+    warehouse.replace(KEYED, rows(*((key, "old") for key in range(200))))
+    with warehouse.transaction() as draft:
+        draft.upsert(KEYED, rows((0, "new")))
+        before = set(draft.folders())
+        draft.upsert(KEYED, rows((1, "new")))
+        assert len(before) == 8 and len(before - set(draft.folders())) == 1
+        draft.append(KEYED, rows((200, "old"), (201, "old")))
+        draft.upsert(KEYED, rows(), instead_of=rows((2, ""), (201, "")).select("id"))
+    untouched = [(key, "old") for key in range(3, 201)]
+    assert rows_of(warehouse.read(KEYED)) == [(0, "new"), (1, "new"), *untouched]
+
+
 def test_scratch_space_lies_under_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
