@@ -35,7 +35,7 @@ _ENDING_BYTES = 3
 _SYMBOLS_PER_ENDING = 9
 
 # A block's rows are numbered in 16 bits.
-_BLOCK_BYTES = 6 * 1024 * 1024
+_BLOCK_BYTES = 14 * 1024 * 1024
 _ROW_BYTES = _BLOCK_BYTES >> 16
 
 # A task's steps start small, so that it learns even from few rows, and grow with what it has seen.
@@ -247,7 +247,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, keep: Iterable[str] =
     rows = parts.where("scored IS NOT NULL").select("block", "scored.*")
     # A rare word is looked up once per block of text, and a block bounds each group here.
     rare = parts.where("rare IS NOT NULL").select("block", "rare.*")
-    rare = rare.join(model.counts, "word", "left").selectExpr("block AS of_block", "places", "count")
+    rare = rare.join(model.counts.hint("shuffle_hash"), "word", "left").selectExpr("block AS of_block", "places", "count")
     blocks, total = rows.groupBy("block").cogroup(rare.groupBy("of_block")), model.smoothed_total
     summed = blocks.applyInArrow(lambda own, words: _add_rare_words(own, words, total), rows.schema)
     return summed.selectExpr(

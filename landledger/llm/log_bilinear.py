@@ -7,6 +7,7 @@ contrasts both choices with a few noise draws (Mnih and Teh, 2012) and never nor
 normalises both exactly, by two small matrix products.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from landledger.session import ship_to_executors
 ship_to_executors(__name__)
 
 _NOISE_SLOTS = 2048
-_SCORING_BATCH = 2048
+_SCORING_BATCH = 1024
 _LEAST_SHARE = 1e-30
 
 
@@ -59,9 +60,9 @@ class Architecture:
         return parameters
 
 
-def _row_sums(rows: np.ndarray, columns: np.ndarray, sums: np.ndarray) -> None:
-    for index, column in enumerate(columns):
-        sums[:, index] = np.bincount(rows, column.ravel(), len(sums))
+def _row_sums(rows: np.ndarray, columns: Iterable[np.ndarray], sums: np.ndarray) -> None:
+    for total, column in zip(sums.T, columns):
+        np.add.at(total, rows, column.ravel())
 
 
 class LogBilinear:
@@ -109,12 +110,13 @@ class LogBilinear:
         log_odds = np.einsum("ktd,td->kt", candidates, predicted) + self._log_odds[rows]
         errors = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
         errors[: len(observed)] -= 1
-        back = np.matmul(errors.T[:, None], candidates.transpose(1, 0, 2))[:, 0, :-1]
+        back = np.einsum("kt,ktd->td", errors, candidates)[:, :-1]
 
-        gradient = np.empty_like(self._parameters)
+        gradient = np.zeros_like(self._parameters)
         inputs, positions, outputs = views(gradient, *self._design.shapes)
         _row_sums(rows.ravel(), (errors * column for column in predicted.T.copy()), outputs)
-        _row_sums(contexts.ravel(), (back @ self._positions.T).reshape(contexts.size, -1).T, inputs)
+        by_position = (self._positions @ back.T).reshape(self._design.context, -1, len(places))
+        _row_sums(contexts.T.ravel(), by_position.swapaxes(0, 1), inputs)
         positions[:] = vectors.T @ back
         self._squares += gradient * gradient
         # The position matrices take part in every prediction, so they take smaller steps.
