@@ -73,7 +73,7 @@ def _repeated_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     linked = near_duplicate_components(lines.where(F.col("text").rlike(WORD)), similarity)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY, "line")
     placed = linked.select("component", place.alias("place"))
-    firsts = placed.groupBy("component").agg(F.min("place").alias("first"))
+    firsts = store(placed.groupBy("component").agg(F.min("place").alias("first")), "first-lines")
     return placed.join(firsts, "component").where("place != first").select("place.*")
 
 

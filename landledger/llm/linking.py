@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.llm.corpus import TEXT_KEY, evaluated, fingerprint, let, store
+from landledger.llm.corpus import TEXT_KEY, evaluated, fingerprint, store
 from landledger.llm.union_find import find, union
 
 CROWDED_BUCKET = 16
@@ -68,26 +68,20 @@ def _rare_feature_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Reduce pairs of bucket members, ``one`` and ``other``, to the links between their nodes."""
-
-    def jaccard(both: Column) -> Column:
-        sizes = F.size(both[0]) + F.size(both[1])
-        return let(F.size(F.array_union(both[0], both[1])), lambda union: (sizes - union) / union)
-
     most_shared = F.least("one.rest", "other.rest")
     bound = most_shared / (F.col("one.size") + F.col("other.size") - most_shared)
-    hopeful = pairs.where(bound >= similarity.threshold - _SLACK)
-    return (
-        hopeful.selectExpr("one.node AS one", "other.node AS other")
+    measured = (
+        pairs.where(bound >= similarity.threshold - _SLACK)
+        .selectExpr("one.node AS one", "other.node AS other")
         .distinct()
-        .join(texts.selectExpr("node AS one", "text AS one_text"), "one")
-        .join(texts.selectExpr("node AS other", "text AS other_text"), "other")
-        .select("one", "other", evaluated(F.col("one_text"), F.col("other_text")))
-        .where(
-            let(F.array(*map(similarity.features, map(F.col, ("one_text", "other_text")))), jaccard)
-            >= similarity.threshold
-        )
-        .select("one", "other")
+        .join(texts.selectExpr("node AS one", "text AS ones"), "one")
+        .join(texts.selectExpr("node AS other", "text AS others"), "other")
+        .withColumns({side: similarity.features(F.col(side)) for side in ("ones", "others")})
+        .withColumn("either", F.size(F.array_union("ones", "others")))
+        .selectExpr("one", "other", "(size(ones) + size(others) - either) / either AS jaccard")
     )
+    measured = measured.select("one", "other", evaluated(F.col("jaccard")))
+    return measured.where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
 
 
 def _unsettled_pairs(followers: DataFrame, forest: DataFrame | None) -> DataFrame:

@@ -102,7 +102,7 @@ def _memberships(docs: DataFrame, rule: BagRule) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY).alias("place")
     placed = near_duplicate_components(items, _similarity(rule)).select("component", place)
     classes = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
-    members = placed.distinct().join(classes, "component").select(
+    members = placed.distinct().join(store(classes, "class-sizes"), "component").select(
         *(F.col("place")[half].alias(half) for half in ROW_KEY),
         F.col("first.doc_id").alias("first_id"),
         "rows",
