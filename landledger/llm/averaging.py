@@ -56,8 +56,8 @@ def averaged_pass(rows: DataFrame, parameters: np.ndarray, learn: Learner) -> np
             yield pa.record_batch({"start": list(sums), "values": means})
 
     copies = rows.mapInArrow(train, "start bigint, values binary, seen bigint")
-    means = copies.repartition("start").mapInArrow(average, "start bigint, values binary")
     with freeing_shuffle_files(rows.sparkSession):
-        chunks = sorted(means.collect())
+        means = copies.repartition("start").mapInArrow(average, "start bigint, values binary")
+        averaged = b"".join(values for _, values in sorted(means.collect()))
     shared.destroy()
-    return np.frombuffer(b"".join(values for _, values in chunks), np.float32) if chunks else parameters
+    return np.frombuffer(averaged, np.float32) if averaged else parameters

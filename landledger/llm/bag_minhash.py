@@ -30,7 +30,7 @@ def _seeds(elements: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarra
 
 def _single_levels(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarray) -> tuple:
     """Split ranges of levels, giving the element, seed and first point of each level in time."""
-    # The outermost ranges are (0, 1], (1, 2], (2, 4] and so on, up to the one that holds the weight.
+    # The outermost ranges are (0, 1], (1, 2], (2, 4] and so on, as far as the weight goes.
     owner, power = unfold(np.frexp(weights - 1)[1] + 1)
     low, high = (1 << power) >> 1, 1 << power
     time, inherits = np.zeros(len(owner)), np.zeros(len(owner), bool)
@@ -39,7 +39,8 @@ def _single_levels(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarr
         seeds = _seeds(elements[owner], low, high)
         time = np.where(inherits, time, time + _waiting_times(seeds) / (high - low))
         matters = (low < weights[owner]) & (time <= horizons[owner])
-        single, wide = (np.flatnonzero(matters & test) for test in (high - low == 1, high - low > 1))
+        single = np.flatnonzero(matters & (high - low == 1))
+        wide = np.flatnonzero(matters & (high - low > 1))
         found.append((owner[single], seeds[single], time[single]))
         # The range's first point belongs to one half; the other half has none until later.
         middle, in_lower = (low[wide] + high[wide]) >> 1, (seeds[wide] & np.uint64(1)).astype(bool)
@@ -49,7 +50,9 @@ def _single_levels(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarr
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def signatures(bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+def signatures(
+    bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, size: int
+) -> np.ndarray:
     """Give a row of ``size`` 32-bit values per bag.
 
     Args:
@@ -78,5 +81,6 @@ def signatures(bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, size
             going = np.flatnonzero(times[-1] <= horizons[bag])
             bag, seeds, time, drawn = bag[going], seeds[going], times[-1, going], drawn + count
         again = (earliest.max(axis=1) > horizons)[bags]
-        bags, elements, weights, horizons = bags[again], elements[again], weights[again], 2 * horizons
+        bags, elements, weights = bags[again], elements[again], weights[again]
+        horizons *= 2
     return earliest.astype(np.float32).view(np.uint32)

@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.arrays import GOLDEN, Words, bounds_of, flat_bytes, row_blocks, scramble, text_blocks, unfold
+from landledger.llm.arrays import (
+    GOLDEN,
+    Words,
+    bounds_of,
+    flat_bytes,
+    row_blocks,
+    scramble,
+    text_blocks,
+    unfold,
+)
 from landledger.llm.averaging import averaged_pass, views
 from landledger.llm.corpus import store, text_of
 from landledger.session import ship_to_executors
@@ -89,7 +98,9 @@ class _Subwords:
         self.tokens = np.concatenate((np.zeros(len(texts), int), np.ones(len(again), int), tokens))
         self.owners = np.concatenate((np.arange(len(texts)), again, owners))
 
-        vocabulary = pa.concat_arrays([pa.array([_END, _AGAIN]), encoded.dictionary.cast(pa.string())])
+        vocabulary = pa.concat_arrays(
+            [pa.array([_END, _AGAIN]), encoded.dictionary.cast(pa.string())]
+        )
         marked = pc.binary_join_element_wise(" ", vocabulary, " ", "")
         chars = np.frombuffer(flat_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         word = unfold(pc.utf8_length(marked).to_numpy())[0]
@@ -108,12 +119,15 @@ class _Subwords:
     def means(self, values: np.ndarray) -> np.ndarray:
         """Average one value per table row over the features of each text."""
         sums = np.bincount(self.holders, values[self.features])
-        totals, counts = (np.bincount(self.owners, each[self.tokens]) for each in (sums, self.sizes))
+        totals, counts = (
+            np.bincount(self.owners, each[self.tokens]) for each in (sums, self.sizes)
+        )
         return totals / counts
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Give each text's distinct table rows, and their shares of its features."""
-        by_word, starts = self.features[np.argsort(self.holders, kind="stable")], bounds_of(self.sizes)
+        starts = bounds_of(self.sizes)
+        by_word = self.features[np.argsort(self.holders, kind="stable")]
         by_text = self.tokens[np.argsort(self.owners, kind="stable")]
         for tokens in np.split(by_text, np.cumsum(np.bincount(self.owners))[:-1]):
             words, counts = np.unique(tokens, return_counts=True)
@@ -129,7 +143,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _descend(
-    settings: ClassifierSettings, rate: float, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
+    settings: ClassifierSettings,
+    rate: float,
+    parameters: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> int:
     vectors, output, biases = views(parameters, *settings.shapes)
     seen = 0
@@ -170,16 +187,18 @@ def train_classifier(
         .orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")
         .limit(settings.max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = store(examples.select("doc_id", text_of().alias("text"), "label").distinct(), "examples")
+    examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
+    examples = store(examples.drop("highest").distinct(), "examples")
     tasks = max(math.ceil(examples.count() / _EXAMPLES_PER_TASK), 1)
 
     parameters = np.zeros(sum(map(math.prod, settings.shapes)), np.float32)
     output = views(parameters, *settings.shapes)[1]
-    output[:] = np.random.default_rng(settings.seed).normal(0, settings.dimensions**-0.5, output.shape)
+    random = np.random.default_rng(settings.seed)
+    output[:] = random.normal(0, settings.dimensions**-0.5, output.shape)
     for epoch in range(settings.epochs):
         draw = F.xxhash64(F.lit(settings.seed), F.lit(epoch), "doc_id", "text")
-        shuffled = examples.repartitionById(tasks, F.pmod(draw, tasks).cast("int")).sortWithinPartitions(draw)
+        task = F.pmod(draw, tasks).cast("int")
+        shuffled = examples.repartitionById(tasks, task).sortWithinPartitions(draw)
         rate = settings.learning_rate * (1 - epoch / settings.epochs)
         parameters = averaged_pass(shuffled, parameters, partial(_descend, settings, rate))
     return Classifier(settings, parameters)

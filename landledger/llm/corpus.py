@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to give each core a split. Larger ones stay as they are."""
+    """Deal out a table that is too small to give each core a split. Others stay as they are."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(docs)
     if not _LEAST_TASK_BYTES < size < cores * _SMALL_SPLIT_BYTES:
@@ -73,7 +73,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def evaluated(*columns: Column) -> Column:
-    """Select named columns so that they are computed here, once a row, and not where they are used."""
+    """Select named columns so that they are computed here, once, and not wherever used."""
     return F.inline(F.array(F.struct(*columns)))
 
 

@@ -86,7 +86,9 @@ class _Block:
         encoded = words.spellings().dictionary_encode()
         self.rows = rows
         self.vocabulary = pa.concat_arrays([encoded.dictionary, pa.array([END], pa.large_binary())])
-        self.tokens = np.insert(encoded.indices.to_numpy(), words.bounds[1:], len(encoded.dictionary))
+        self.tokens = np.insert(
+            encoded.indices.to_numpy(), words.bounds[1:], len(encoded.dictionary)
+        )
         self.sizes = np.diff(words.bounds) + 1
         self.owners = np.repeat(np.arange(len(rows), dtype=np.int32), self.sizes)
 
@@ -159,7 +161,8 @@ def train_language_model(
         return pa.array(symbols.of(words))
 
     tokens, types = np.zeros((2, design.symbols), np.int64)
-    for symbol, *totals in counts.groupBy(symbol_of("word")).agg(F.sum("count"), F.count("*")).collect():
+    per_symbol = counts.groupBy(symbol_of("word")).agg(F.sum("count"), F.count("*"))
+    for symbol, *totals in per_symbol.collect():
         tokens[symbol], types[symbol] = totals
     masses = tokens + 0.5 * types
     masses[0] = symbols.counts[0] + 0.5
@@ -181,7 +184,9 @@ def train_language_model(
     for share in range(passes):
         rows = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), passes) == share)
         parameters = averaged_pass(rows, parameters, partial(learn, share))
-    return LanguageModel(counts, int(tokens.sum()), int(types.sum()), symbols, masses, design, parameters)
+    return LanguageModel(
+        counts, int(tokens.sum()), int(types.sum()), symbols, masses, design, parameters
+    )
 
 
 def _scored_symbols(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -189,6 +194,9 @@ def _scored_symbols(texts: DataFrame, model: LanguageModel) -> DataFrame:
     symbols, masses, design, total = model.symbols, model.masses, model.design, model.smoothed_total
     parameters = texts.sparkSession.sparkContext.broadcast(model.parameters)
 
+    def numbered(block: int, scored: pa.Array, rare: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"block": np.full(len(rare), block), "scored": scored, "rare": rare})
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = LogBilinear(design, masses, parameters.value)
         for number, block in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
@@ -210,14 +218,14 @@ def _scored_symbols(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 "places": block.postings(is_rare),
             }
             scored, rare = (pa.record_batch(part).to_struct_array() for part in (scored, rare))
-            for parts in ((scored, pa.nulls(len(scored), rare.type)), (pa.nulls(len(rare), scored.type), rare)):
-                yield pa.record_batch([np.full(len(parts[0]), number), *parts], ["block", "scored", "rare"])
+            yield numbered(number, scored, pa.nulls(len(scored), rare.type))
+            yield numbered(number, pa.nulls(len(rare), scored.type), rare)
 
+    kept = texts.select("kept").schema.toNullable().toDDL()
     return texts.mapInArrow(
         score,
-        f"block bigint, scored struct<{texts.select('kept').schema.toNullable().toDDL()}, place bigint, "
-        "n_tokens bigint, lift double, n_known bigint, base_score double>, "
-        "rare struct<word binary, places binary>",
+        f"block bigint, scored struct<{kept}, place bigint, n_tokens bigint, lift double, "
+        "n_known bigint, base_score double>, rare struct<word binary, places binary>",
     )
 
 
@@ -234,7 +242,9 @@ def _add_rare_words(rows: pa.Table, rare: pa.Table, total: float) -> pa.Table:
     return rows
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, keep: Iterable[str] = ("doc_id",)) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, keep: Iterable[str] = ("doc_id",)
+) -> DataFrame:
     """Give the columns ``keep`` of each row, with its token counts and log10 probabilities.
 
     ``n_tokens`` includes the end, and ``n_known`` counts those seen in training. ``score`` is the
@@ -247,7 +257,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, keep: Iterable[str] =
     rows = parts.where("scored IS NOT NULL").select("block", "scored.*")
     # A rare word is looked up once per block of text, and a block bounds each group here.
     rare = parts.where("rare IS NOT NULL").select("block", "rare.*")
-    rare = rare.join(model.counts.hint("shuffle_hash"), "word", "left").selectExpr("block AS of_block", "places", "count")
+    counted = rare.join(model.counts.hint("shuffle_hash"), "word", "left")
+    rare = counted.selectExpr("block AS of_block", "places", "count")
     blocks, total = rows.groupBy("block").cogroup(rare.groupBy("of_block")), model.smoothed_total
     summed = blocks.applyInArrow(lambda own, words: _add_rare_words(own, words, total), rows.schema)
     return summed.selectExpr(

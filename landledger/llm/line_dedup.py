@@ -11,7 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.corpus import ROW_KEY, WORD, attach, evaluated, let, row_key, store, text_of, unpack
+from landledger.llm.corpus import (
+    ROW_KEY,
+    WORD,
+    attach,
+    evaluated,
+    let,
+    row_key,
+    store,
+    text_of,
+    unpack,
+)
 from landledger.llm.linking import Similarity, near_duplicate_components
 
 _CHAR_BYTES = 4
@@ -50,7 +60,9 @@ class LineRule:
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
         """Add ``buckets``, a hash of each band of the signature of ``text``."""
-        points = [F.lit(2**64 * band // self.bands - 2**63).cast("long") for band in range(self.bands)]
+        points = [
+            F.lit(2**64 * band // self.bands - 2**63).cast("long") for band in range(self.bands)
+        ]
         ringed = lines.withColumn("hashes", F.sort_array(self.shingles(F.col("text")))).select(
             *lines.columns,
             F.size("hashes").alias("size"),
@@ -68,7 +80,9 @@ class LineRule:
 
 def _repeated_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     keyed = docs.select("doc_id", "text", evaluated(*row_key()))
-    lines = keyed.select("doc_id", *ROW_KEY, F.posexplode(F.split(text_of(), "\n")).alias("line", "text"))
+    lines = keyed.select(
+        "doc_id", *ROW_KEY, F.posexplode(F.split(text_of(), "\n")).alias("line", "text")
+    )
     similarity = Similarity(rule.with_buckets, rule.shingles, rule.threshold)
     linked = near_duplicate_components(lines.where(F.col("text").rlike(WORD)), similarity)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY, "line")

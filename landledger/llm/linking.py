@@ -56,7 +56,9 @@ def _rare_feature_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
     If this is the rarest feature that two texts share, they share at most ``rest`` of ``size``.
     """
     listed = texts.select("node", evaluated(similarity.features(F.col("text")).alias("features")))
-    held = listed.select("node", F.size("features").alias("size"), F.explode("features").alias("bucket"))
+    held = listed.select(
+        "node", F.size("features").alias("size"), F.explode("features").alias("bucket")
+    )
     shared = held.groupBy("bucket").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     return (
@@ -100,9 +102,10 @@ def _unsettled_pairs(followers: DataFrame, forest: DataFrame | None) -> DataFram
 
 
 def near_duplicate_components(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """List the items that equal or are linked to another, with a ``component`` in place of ``text``.
+    """List the items that equal or resemble another, with a ``component`` in place of ``text``.
 
-    The numbers of the components mean nothing beyond telling them apart.
+    An item that was a candidate in vain is listed too, in a component of its own. The numbers of
+    the components mean nothing beyond telling them apart.
 
     Args:
         items: A non-null ``text``, and the columns that identify an item. It is read twice.

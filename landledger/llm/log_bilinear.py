@@ -46,9 +46,9 @@ class Architecture:
 
     @property
     def shapes(self) -> tuple[tuple[int, int], ...]:
-        """Those of the context vectors, the position matrices, and the output vectors with biases."""
-        width = self.dimensions
-        return (self.symbols, width), (self.context * width, width), (self.symbols + self.classes, width + 1)
+        """Those of the context vectors, position matrices, and output vectors with biases."""
+        width, choices = self.dimensions, self.symbols + self.classes
+        return (self.symbols, width), (self.context * width, width), (choices, width + 1)
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Start from small random vectors and the plain mean of the context."""
@@ -123,7 +123,9 @@ class LogBilinear:
         positions *= 0.1
         self._parameters -= self._design.learning_rate * gradient / np.sqrt(self._squares)
 
-    def _log_softmax(self, group: int, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    def _log_softmax(
+        self, group: int, predicted: np.ndarray, chosen: np.ndarray | int
+    ) -> np.ndarray:
         classes = self._design.classes
         scores = self._outputs[group * classes : (group + 1) * classes] @ predicted.T
         scores += self._priors[group][:, None]

@@ -36,7 +36,7 @@ def _bundles(sizes: np.ndarray, counts: np.ndarray, limit: int) -> Iterator[tupl
 
 
 def nearest_subset_sum(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Take up to ``counts`` of each positive size so as to come nearest to a budget; ties go low."""
+    """Take up to ``counts`` of each positive size to come nearest to a budget; ties go low."""
     limit = 2 * budget
     reachable = np.zeros(limit + 1, bool)
     reachable[0] = True
@@ -120,7 +120,8 @@ def _planned(
 ) -> DataFrame:
     def fit(lengths: pa.Table) -> pa.Table:
         # The knapsack favours the lengths that it meets first, so their order is drawn too.
-        lengths = lengths.sort_by("size").take(np.random.default_rng(seed).permutation(len(lengths)))
+        order = np.random.default_rng(seed).permutation(len(lengths))
+        lengths = lengths.sort_by("size").take(order)
         sizes, counts = lengths["size"].to_numpy(), lengths["documents"].to_numpy()
         takes, filled = np.zeros_like(counts), sizes > 0
         if filled.any():

@@ -73,7 +73,9 @@ class _Bags:
         return pa.ListArray.from_arrays(bounds_of(self.sizes), numbered.view(np.int64))
 
     def buckets(self, bands: int, rows: int) -> pa.Array:
-        entries = (column[self.highest] for column in (self.owners, self.shingles, self.occurrences))
+        entries = (
+            column[self.highest] for column in (self.owners, self.shingles, self.occurrences)
+        )
         slots = signatures(*entries, bands * rows).reshape(-1, bands, rows)
         hashes = np.arange(bands, dtype=np.uint64) << np.uint64(32)
         for row in range(rows):
@@ -93,7 +95,9 @@ def _similarity(rule: BagRule) -> Similarity:
         bags = (_Bags(block, rule.shingle_words) for block in text_blocks(texts))
         return pa.concat_arrays([bag.features() for bag in bags])
 
-    return Similarity(lambda rows: rows.withColumn("buckets", buckets("text")), features, rule.threshold)
+    return Similarity(
+        lambda rows: rows.withColumn("buckets", buckets("text")), features, rule.threshold
+    )
 
 
 def _memberships(docs: DataFrame, rule: BagRule) -> DataFrame:
@@ -101,7 +105,9 @@ def _memberships(docs: DataFrame, rule: BagRule) -> DataFrame:
     items = docs.select("doc_id", *row_key(), text_of().alias("text"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY).alias("place")
     placed = near_duplicate_components(items, _similarity(rule)).select("component", place)
-    classes = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+    classes = placed.groupBy("component").agg(
+        F.min("place").alias("first"), F.count("*").alias("rows")
+    )
     members = placed.distinct().join(store(classes, "class-sizes"), "component").select(
         *(F.col("place")[half].alias(half) for half in ROW_KEY),
         F.col("first.doc_id").alias("first_id"),

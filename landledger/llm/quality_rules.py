@@ -111,16 +111,20 @@ def _judged(
     measured = store(measured.withColumns({"base_failed": failed, **features}), "text-statistics")
 
     # Each document is judged in its narrowest stratum that is large enough.
-    points = measured.where("NOT base_failed").select(F.explode("strata").alias("stratum"), *FEATURES)
+    sound = measured.where("NOT base_failed")
+    points = sound.select(F.explode("strata").alias("stratum"), *FEATURES)
     large = store(points.groupBy("stratum").count().where(F.col("count") >= min_stratum), "strata")
     count = large.count()
     placed = measured.withColumn("stratum", F.col("strata")[0])
     for wider in range(1, len(_LEVELS)):
         chosen = F.nvl2("count", "stratum", F.col("strata")[wider])
-        placed = join_strata(placed, large, count, "left").withColumn("stratum", chosen).drop("count")
+        sized = join_strata(placed, large, count, "left")
+        placed = sized.withColumn("stratum", chosen).drop("count")
 
     ridges = {name: ridge for name, (_, ridge) in FEATURES.items()}
-    estimates = fit_robust_estimates(join_strata(points, large, count, "left_semi"), ridges, support)
+    estimates = fit_robust_estimates(
+        join_strata(points, large, count, "left_semi"), ridges, support
+    )
     squared = F.col("squared_distance") * words / (words + _NOISY_WORDS)
     is_outlier = F.coalesce(squared > chi_square_quantile(confidence, len(FEATURES)), F.lit(False))
     return estimates.measure(placed, "left").select(

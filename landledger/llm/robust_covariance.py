@@ -56,7 +56,7 @@ class RobustEstimates:
     features: tuple[str, ...]
 
     def measure(self, points: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the estimates of each point's ``stratum``, and its ``squared_distance`` under them."""
+        """Add the estimates of each point's ``stratum``, and its ``squared_distance``."""
         whitened = [
             f"({feature} - mean_{i}{''.join(f' - factor_{i}_{j} * white_{j}' for j in range(i))})"
             f" / factor_{i}_{i} AS white_{i}"
@@ -78,7 +78,9 @@ def _around_medians(points: DataFrame, ridges: Mapping[str, float]) -> DataFrame
         F.expr(f"median(round({feature} / {ridge / 4}D)) * {ridge / 4}D AS mean_{i}")
         for i, (feature, ridge) in enumerate(ridges.items())
     ]
-    factors = [f"{spreads[i] * (i == j)}D AS factor_{i}_{j}" for i, j in _lower_triangle(len(ridges))]
+    factors = [
+        f"{spreads[i] * (i == j)}D AS factor_{i}_{j}" for i, j in _lower_triangle(len(ridges))
+    ]
     centred = points.groupBy("stratum").agg(*medians)
     return centred.selectExpr("*", *factors, "double('inf') AS log_determinant")
 

@@ -79,7 +79,10 @@ def _anchored_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
             heads = np.flatnonzero(np.diff(runs[:3], prepend=-1).any(axis=0))
             uses = np.diff(heads, append=runs.shape[1])
             rows, anchors, _, starts, _ = runs[:, heads]
-            place = {"start": starts - bounds[rows], "end": runs[4, heads + uses - 1] - bounds[rows]}
+            place = {
+                "start": starts - bounds[rows],
+                "end": runs[4, heads + uses - 1] - bounds[rows],
+            }
             keys = {name: block[name].take(rows) for name in ROW_KEY}
             yield pa.record_batch(keys | place | {"anchor": anchors, "uses": uses})
 
@@ -124,7 +127,11 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
     spans = bounds_of(spans_per_piece)[piece_of_row[rows]] + nth
     yield pa.record_batch(
         placed(rows, offset[firsts[spans]], offset[lasts[spans]] + length)
-        | {"repeated": np.ones(len(rows), bool), "slot": spans, "window": pa.nulls(len(rows), pa.binary())}
+        | {
+            "repeated": np.ones(len(rows), bool),
+            "slot": spans,
+            "window": pa.nulls(len(rows), pa.binary()),
+        }
     )
 
     spread = np.flatnonzero((shard["shards"].to_numpy()[row_of_piece] > 1)[piece])
@@ -138,7 +145,9 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
     )
 
 
-def _sorted_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[int, np.ndarray]]:
+def _sorted_runs(
+    batches: Iterable[pa.RecordBatch], length: int
+) -> Iterator[tuple[int, np.ndarray]]:
     fields = [(name, np.int64) for name in (*ROW_KEY, "start", "end")] + [("repeated", bool)]
     for batch in batches:
         entries = np.empty(len(batch), [*fields, ("window", f"S{length}")])
@@ -179,7 +188,9 @@ def _shared_pieces(texts: DataFrame, length: int, group_pieces: int) -> DataFram
         lambda batches: _anchored_pieces(batches, length), f"{_PLACE}, anchor bigint, uses bigint"
     )
     shared = pieces.groupBy("anchor").agg(F.sum("uses").alias("all_uses")).where("all_uses > 1")
-    piece = F.struct("start", "end", "anchor", F.ceil(F.col("all_uses") / group_pieces).alias("shards"))
+    piece = F.struct(
+        "start", "end", "anchor", F.ceil(F.col("all_uses") / group_pieces).alias("shards")
+    )
     wanted = (
         pieces.join(shared.hint("shuffle_hash"), "anchor")
         .groupBy(*ROW_KEY)
@@ -187,7 +198,9 @@ def _shared_pieces(texts: DataFrame, length: int, group_pieces: int) -> DataFram
     )
 
     def cut_out(text: Column) -> Column:
-        return F.transform("pieces", lambda p: p.withField("text", _between(text, p["start"], p["end"])))
+        return F.transform(
+            "pieces", lambda p: p.withField("text", _between(text, p["start"], p["end"]))
+        )
 
     holders = texts.join(store(wanted, "wanted-pieces"), list(ROW_KEY))
     return store(holders.select(*ROW_KEY, F.inline(let(F.col("text"), cut_out))), "pieces")
@@ -197,8 +210,8 @@ def _repeated_spans(texts: DataFrame, length: int, group_pieces: int) -> DataFra
     """Give spans that together cover exactly the repeated windows. They may overlap."""
 
     def dealt(rows: DataFrame, salt: Column, *order: str) -> DataFrame:
-        group = F.xxhash64("anchor", salt)
-        return rows.withColumn("group", group).repartition("group").sortWithinPartitions("group", *order)
+        grouped = rows.withColumn("group", F.xxhash64("anchor", salt))
+        return grouped.repartition("group").sortWithinPartitions("group", *order)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -206,7 +219,9 @@ def _repeated_spans(texts: DataFrame, length: int, group_pieces: int) -> DataFra
 
     # The place in the stored file spreads even a flood of identical rows, and survives a retry.
     salt = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), "shards")
-    columns = ", ".join(f"{name} bigint" for name in (*ROW_KEY, "anchor", "shards", "start", "end", "run"))
+    columns = ", ".join(
+        f"{name} bigint" for name in (*ROW_KEY, "anchor", "shards", "start", "end", "run")
+    )
     found = dealt(_shared_pieces(texts, length, group_pieces), salt).mapInArrow(
         search, f"{columns}, repeated boolean, slot bigint, window binary"
     )
@@ -248,7 +263,11 @@ def remove_repeated_substrings(
         _repeated_spans(texts, min_bytes, group_pieces)
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .select(*ROW_KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+        .select(
+            *ROW_KEY,
+            F.sort_array("spans.start").alias("starts"),
+            F.sort_array("spans.end").alias("ends"),
+        )
     )
     # With starts and ends sorted apart, a gap opens wherever a start lies past the end before it.
     maximal = listed.selectExpr(

@@ -34,7 +34,9 @@ def sort_suffixes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, rank
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int) -> np.ndarray:
+def common_prefixes(
+    data: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int
+) -> np.ndarray:
     """Give the bytes, up to a limit, that each sorted suffix shares with the one before it.
 
     As Kasai et al. (2001) showed, that number falls by at most one from each text position to the

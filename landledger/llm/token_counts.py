@@ -227,12 +227,16 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: Tokenizer) -> Data
             return _edited(encoder, text, _SegmentTree(**tree), _in_order(edits, len(text)))
 
         for jobs in batches:
-            yield pa.array([apply(**job.as_py()) if job.is_valid else None for job in jobs], outcome)
+            yield pa.array(
+                [apply(**job.as_py()) if job.is_valid else None for job in jobs], outcome
+            )
 
     wanted = F.transform(
         edits, lambda one: F.struct(*(one[f].alias(f) for f in ("start", "end", "replacement")))
     )
-    job = F.struct(text_of().alias("text"), F.col("token_tree").alias("tree"), wanted.alias("edits"))
+    job = F.struct(
+        text_of().alias("text"), F.col("token_tree").alias("tree"), wanted.alias("edits")
+    )
     tree = F.coalesce("edited.tree", "row.token_tree")
     return unpack(
         pack(counted, edit(F.when(F.size(edits) > 0, job)).alias("edited")),

@@ -12,7 +12,7 @@ from landledger.llm.corpus import store
 
 
 def find(rows: DataFrame, forest: DataFrame | None, node: str, root: str) -> DataFrame:
-    """Set the column ``root`` to the parent of the column ``node``, or to the node if it has none."""
+    """Set the column ``root`` to the parent of ``node``, or to that node if it has none."""
     if forest is None:
         return rows.withColumn(root, F.col(node))
     parents = forest.select(F.col("child").alias(node), F.col("parent").alias("found"))

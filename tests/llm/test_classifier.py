@@ -26,8 +26,13 @@ def test_words_never_seen_are_judged_by_their_parts(spark):
     docs = documents(spark, [text(at) for at in range(300)])
     labels = labelled(spark, *((at, at % 2) for at in range(200)))
     trained = train_classifier(docs, labels, QUICK)
-    assert all((score > 0.5) == at % 2 for at, score in rows_of(with_scores(docs, trained), "doc_id", "score")[200:])
-    assert np.array_equal(train_classifier(docs.repartition(7), labels, QUICK).parameters, trained.parameters)
+    assert all(
+        (score > 0.5) == at % 2
+        for at, score in rows_of(with_scores(docs, trained), "doc_id", "score")[200:]
+    )
+    assert np.array_equal(
+        train_classifier(docs.repartition(7), labels, QUICK).parameters, trained.parameters
+    )
 
 
 def test_odd_rows_and_labels_have_a_defined_result(spark):
@@ -36,7 +41,9 @@ def test_odd_rows_and_labels_have_a_defined_result(spark):
     untaught = train_classifier(docs, labelled(spark, *unusable), QUICK)
     assert rows_of(with_scores(docs, untaught), "score") == [(0.5,)] * 11
 
-    taught = train_classifier(docs, labelled(spark, *unusable, (1, 0), (4, 1), (7, 1), (7, 1)), QUICK)
+    taught = train_classifier(
+        docs, labelled(spark, *unusable, (1, 0), (4, 1), (7, 1), (7, 1)), QUICK
+    )
     scored = with_scores(docs, taught)
     scores = dict(rows_of(scored, "doc_id", "score"))
     assert 0 < scores[1] == scores[2] == scores[3] < 0.5 < scores[4] < 1
@@ -48,7 +55,11 @@ def test_odd_rows_and_labels_have_a_defined_result(spark):
 def test_held_out_labels_are_predicted_and_never_used(spark, sample_dir, sample_quality, tmp_path):
     rows = rows_of(queries.quality_scores(spark, sample_dir))
     assert all(held == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held, *_ in rows)
-    tested = [predicted == sample_quality[d] for d, held, _, predicted in rows if held and d in sample_quality]
+    tested = [
+        predicted == sample_quality[d]
+        for d, held, _, predicted in rows
+        if held and d in sample_quality
+    ]
     assert len(tested) > 50 and np.mean(tested) > 0.95
 
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")

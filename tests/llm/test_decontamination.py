@@ -33,7 +33,9 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     spoilt = [*combinations(range(13), 2), *combinations(range(13), 3)]
     docs = documents(spark, [f"before {reworded(item, *places)} after" for places in spoilt])
     clean = drop_contaminated(docs, benchmark(spark, (1, item)))
-    assert rows_of(clean, "doc_id") == [(at,) for at, places in enumerate(spoilt) if len(places) == 3]
+    assert rows_of(clean, "doc_id") == [
+        (at,) for at, places in enumerate(spoilt) if len(places) == 3
+    ]
 
 
 @pytest.mark.parametrize("filter_bits", [7, 25])
@@ -42,9 +44,16 @@ def test_overlaps_equal_those_of_every_alignment(spark, filter_bits):
     items = [" ".join(draw.choices("abc", k=size)) for size in (7, 8, 10, 12, 13, 14, 25)]
     texts = [" ".join(draw.choices("abc", k=at % 70)) for at in range(300)]
     rule = OverlapRule(filter_bits=filter_bits)
-    result = with_benchmark_overlaps(documents(spark, texts), benchmark(spark, *enumerate(items)), rule)
+    result = with_benchmark_overlaps(
+        documents(spark, texts), benchmark(spark, *enumerate(items)), rule
+    )
     found = {(row.doc_id, overlap.item_id) for row in result.collect() for overlap in row.overlaps}
-    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if lines_up(text, item)}
+    expected = {
+        (d, i)
+        for d, text in enumerate(texts)
+        for i, item in enumerate(items)
+        if lines_up(text, item)
+    }
     assert found == expected and len(expected) > 20
 
 
@@ -62,20 +71,29 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_odd_rows_and_odd_items_have_a_defined_result(spark):
     rows = odd_rows()
-    items = benchmark(spark, (None, rows[3][1][-200:]), (1, None), (2, ""), *[(3, prose(907, 20))] * 2)
+    items = benchmark(
+        spark, (None, rows[3][1][-200:]), (1, None), (2, ""), *[(3, prose(907, 20))] * 2
+    )
     clean = drop_contaminated(documents(spark, rows), items)
-    assert_same_rows(clean.select("doc_id", "text", "lang", "source").collect(), rows[:3] + rows[4:6] + rows[8:])
+    assert_same_rows(
+        clean.select("doc_id", "text", "lang", "source").collect(), rows[:3] + rows[4:6] + rows[8:]
+    )
     assert keeps_extras(clean)
     assert drop_contaminated(documents(spark, rows), benchmark(spark)).count() == len(rows)
     assert with_benchmark_overlaps(documents(spark, []), items).collect() == []
 
 
 def test_the_samples_leaks_are_found_and_nothing_else(spark, sample_dir, sample_docs):
-    items = [text.split() for text in pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()]
+    items = [
+        text.split()
+        for text in pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
+    ]
     runs = {tuple(item[at : at + 11]) for item in items for at in range(len(item) - 10)}
     leaks = [
         (doc["doc_id"],)
         for doc in sample_docs
         if not runs.isdisjoint(zip(*(doc["text"].split()[at:] for at in range(11))))
     ]
-    assert leaks and rows_of(queries.benchmark_overlaps(spark, sample_dir).where("contaminated"), "doc_id") == leaks
+    assert leaks and rows_of(
+        queries.benchmark_overlaps(spark, sample_dir).where("contaminated"), "doc_id"
+    ) == leaks

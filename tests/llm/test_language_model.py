@@ -26,7 +26,12 @@ def plain_scores(training, rows):
     counts = Counter(token for text in training for token in tokens_of(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     return [
-        (doc_id, len(own), sum(map(bool, own)), math.fsum(math.log10((count + 0.5) / total) for count in own))
+        (
+            doc_id,
+            len(own),
+            sum(map(bool, own)),
+            math.fsum(math.log10((count + 0.5) / total) for count in own),
+        )
         for doc_id, text, *_ in rows
         for own in [[counts[token] for token in tokens_of(text)]]
     ]
@@ -40,7 +45,9 @@ def test_the_probabilities_of_all_words_sum_to_one_in_any_context(spark):
     network = LogBilinear(SMALL, model.masses, model.parameters)
     for context in ([0, 0, 0], [3, 35, 1]):
         stream = np.array([[*context, symbol] for symbol in range(SMALL.symbols)]).ravel()
-        per_count = np.exp(network.log_probabilities(stream, np.arange(3, len(stream), 4))) / model.masses
+        per_count = np.exp(
+            network.log_probabilities(stream, np.arange(3, len(stream), 4))
+        ) / model.masses
         total = per_count[own] @ (np.array(counts) + 0.5) + 0.5 * per_count[unknown].sum()
         assert total == pytest.approx(1, abs=1e-5)
 
@@ -49,10 +56,17 @@ def test_the_model_learns_an_order_that_lies_two_words_back(spark):
     draw = random.Random(9)
 
     def text(shift):
-        return " ".join(f"a{n} b{draw.randrange(5)} c{(n + shift) % 5}" for n in draw.choices(range(5), k=50))
+        return " ".join(
+            f"a{n} b{draw.randrange(5)} c{(n + shift) % 5}" for n in draw.choices(range(5), k=50)
+        )
 
     model = train_language_model(documents(spark, [text(0) for _ in range(400)]), SMALL)
-    scores = rows_of(score_documents(documents(spark, [text(0), text(1)]), model), "doc_id", "score", "base_score")
+    scores = rows_of(
+        score_documents(documents(spark, [text(0), text(1)]), model),
+        "doc_id",
+        "score",
+        "base_score",
+    )
     (_, usual, unigram), (_, unusual, _) = scores
     assert unusual < unigram < 1.25 * 100 * math.log10(1 / 5) < usual
 
@@ -62,7 +76,9 @@ def test_odd_rows_are_scored_whatever_was_learnt(spark, training):
     rows = odd_rows()
     model = train_language_model(documents(spark, rows[training]), SMALL, passes=1)
     scored = score_documents(documents(spark, rows), model).collect()
-    assert_same_rows([row[:4] for row in scored], plain_scores([row[1] for row in rows[training]], rows))
+    assert_same_rows(
+        [row[:4] for row in scored], plain_scores([row[1] for row in rows[training]], rows)
+    )
     assert all(-math.inf < row.score < 0 for row in scored)
     assert score_documents(documents(spark, []), model).collect() == []
 
@@ -72,8 +88,13 @@ def test_the_model_beats_the_unigram_on_held_out_documents(spark, sample_dir, sa
     held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     training = [text for doc_id, text in docs if doc_id not in held_out]
     rows = queries.language_model_scores(spark, sample_dir).collect()
-    assert_same_rows([(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in rows], plain_scores(training, docs))
+    assert_same_rows(
+        [(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in rows],
+        plain_scores(training, docs),
+    )
     assert {row.train_tokens for row in rows} == {sum(len(tokens_of(text)) for text in training)}
     tested = [row for row in rows if row.held_out]
     assert {row.doc_id for row in tested} == held_out
-    assert sum(row.score - row.base_score for row in tested) > 0.2 * sum(row.n_tokens for row in tested)
+    assert sum(row.score - row.base_score for row in tested) > 0.2 * sum(
+        row.n_tokens for row in tested
+    )

@@ -6,7 +6,16 @@ from functools import cache
 from landledger.llm import queries
 from landledger.llm.line_dedup import LineRule, drop_repeated_lines, remove_repeated_lines
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import components, documents, keeps_extras, odd_rows, prose, reworded, runs_python, words_of
+from tests.llm.corpora import (
+    components,
+    documents,
+    keeps_extras,
+    odd_rows,
+    prose,
+    reworded,
+    runs_python,
+    words_of,
+)
 
 
 @cache
@@ -22,7 +31,9 @@ def test_the_first_line_of_each_component_stays(spark, stored_steps):
     draw = random.Random(6)
     lines = ["", " ", "ok", "é😀", "Read more about us", "Read more about us!"]
     for seed, size in enumerate((12, 30, 30, 60, 200)):
-        lines += [reworded(prose(seed, size), *draw.sample(range(size), at % 6)) for at in range(40)]
+        lines += [
+            reworded(prose(seed, size), *draw.sample(range(size), at % 6)) for at in range(40)
+        ]
     texts = ["\n".join(draw.choices(lines, k=4)) for _ in range(120)]
     firsts = components("\n".join(texts).split("\n"), lambda one, other: jaccard(one, other) >= 0.8)
     seen, expected = set(), []
@@ -54,7 +65,9 @@ def test_odd_rows_have_a_defined_result(spark):
     rows = odd_rows()
     result = drop_repeated_lines(documents(spark, rows))
     # The only row to lose its line has a null id, and so comes after its copy.
-    assert_same_rows(result.select("doc_id", "text", "lang", "source").collect(), rows[:4] + rows[5:])
+    assert_same_rows(
+        result.select("doc_id", "text", "lang", "source").collect(), rows[:4] + rows[5:]
+    )
     assert keeps_extras(result)
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from landledger.llm import queries
-from landledger.llm.mixing import cyclic_weights, fit_budget, mix_sources, nearest_subset_sum, plan_mix
+from landledger.llm.mixing import (
+    cyclic_weights,
+    fit_budget,
+    mix_sources,
+    nearest_subset_sum,
+    plan_mix,
+)
 from landledger.session import session_settings
 from landledger.sources.tables import literal_rows
 from tests.compare import rows_of
@@ -31,7 +37,10 @@ def per_source(plan):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.dictionaries(st.integers(1, 60), st.integers(0, 5), min_size=1, max_size=4), st.integers(0, 400))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(0, 5), min_size=1, max_size=4),
+    st.integers(0, 400),
+)
 def test_the_knapsack_finds_the_nearest_sum(histogram, budget):
     sizes, counts = np.array(list(histogram.items())).T
     takes = nearest_subset_sum(sizes, counts, budget)
@@ -54,7 +63,12 @@ def test_repeats_turn_uneven_only_when_one_document_outweighs_the_rest():
 def test_what_exceeds_a_cap_is_reshared_until_none_is_exceeded(spark):
     docs = sized(spark, a=[10] * 86, b=[5, 5], c=[10] * 12, unweighted=[10])
     plan = plan_mix(docs, weighing(spark, a=1.0, b=3.0, c=2.0, absent=9.0))
-    assert per_source(plan) == [("a", 610.0, 610), ("b", 30.0, 30), ("c", 360.0, 360), ("unweighted", 0.0, 0)]
+    assert per_source(plan) == [
+        ("a", 610.0, 610),
+        ("b", 30.0, 30),
+        ("c", 360.0, 360),
+        ("unweighted", 0.0, 0),
+    ]
 
 
 def test_the_choice_follows_the_seed_and_not_the_partitions(spark):

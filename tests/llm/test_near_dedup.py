@@ -11,7 +11,15 @@ from landledger.llm import queries
 from landledger.llm.bag_minhash import signatures
 from landledger.llm.near_dedup import drop_near_duplicates, with_duplicate_classes
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import components, documents, keeps_extras, odd_rows, prose, reworded, words_of
+from tests.llm.corpora import (
+    components,
+    documents,
+    keeps_extras,
+    odd_rows,
+    prose,
+    reworded,
+    words_of,
+)
 
 
 @cache
@@ -34,7 +42,13 @@ def brute_force(texts):
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1], [2]), ([3], [4]), ([5, 1], [7, 1]), ([1000, 3, 1], [700, 9, 200]), ([1] * 50, [1] * 40 + [3] * 10)],
+    [
+        ([1], [2]),
+        ([3], [4]),
+        ([5, 1], [7, 1]),
+        ([1000, 3, 1], [700, 9, 200]),
+        ([1] * 50, [1] * 40 + [3] * 10),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(one, other):
     trials, size = 300, 64

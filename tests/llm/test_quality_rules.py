@@ -19,7 +19,9 @@ def plain_statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     counts = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(8)})
+    repeats = len(
+        {at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -44,7 +46,11 @@ def test_the_estimate_ignores_a_quarter_of_outliers(spark, monkeypatch, broadcas
     sound = draw.multivariate_normal([5, -5], [[1, 0.95], [0.95, 1]], 1500)
     # Each coordinate of these is ordinary. Only the correlation gives them away.
     values = np.vstack((sound, draw.normal([6.5, -6.5], 0.3, (500, 2))))
-    points = literal_rows(spark, [(1, at, *xy) for at, xy in enumerate(values)], "stratum long, at int, x double, y double")
+    points = literal_rows(
+        spark,
+        [(1, at, *xy) for at, xy in enumerate(values)],
+        "stratum long, at int, x double, y double",
+    )
     measured = fit_robust_estimates(points, {"x": 0.01, "y": 0.01}, 0.6).measure(points)
     squared = np.array(rows_of(measured, "at", "squared_distance"))[:, 1]
     assert squared[:1500].max() < min(chi_square_quantile(0.9999, 2), squared[1500:].min())
@@ -62,7 +68,10 @@ def test_each_stratum_has_its_own_norm_and_a_small_one_borrows_its_languages(spa
     rows += [(at, prose(at, 150).upper(), "en", None) for at in range(120, 160)]
     rows += [(at, prose(at, 150), "en", "rare") for at in range(160, 163)]
     rows += [(200, prose(0, 150).upper(), "en", "web"), (201, prose(0, 150), "en", None)]
-    rows += [(202, prose(0, 150).replace(" ", " | "), "en", "rare"), (203, prose(0, 150).upper(), "xx", "rare")]
+    rows += [
+        (202, prose(0, 150).replace(" ", " | "), "en", "rare"),
+        (203, prose(0, 150).upper(), "xx", "rare"),
+    ]
     verdicts = judge_quality(documents(spark, rows))
     assert rows_of(verdicts.where("NOT kept"), "doc_id") == [(200,), (201,), (202,), (203,)]
     assert not any(map(runs_python, [*stored_steps, verdicts]))
@@ -79,9 +88,14 @@ def test_the_filter_keeps_odd_rows_as_they_are(spark):
     assert drop_poor_documents(documents(spark, [])).collect() == []
 
 
-def test_the_sample_corpus_loses_its_junk_and_keeps_its_prose(spark, sample_dir, sample_docs, sample_quality):
+def test_the_sample_corpus_loses_its_junk_and_keeps_its_prose(
+    spark, sample_dir, sample_docs, sample_quality
+):
     rows = queries.quality_verdicts(spark, sample_dir).collect()
-    assert_same_rows([row[:7] for row in rows], [(d["doc_id"], *plain_statistics(d["text"])) for d in sample_docs])
+    assert_same_rows(
+        [row[:7] for row in rows],
+        [(d["doc_id"], *plain_statistics(d["text"])) for d in sample_docs],
+    )
     assert not any(row.kept and row.base_failed for row in rows)
     judged = [(sample_quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed]
     assert np.mean([kept for label, kept in judged if label == 1]) > 0.99

@@ -9,14 +9,15 @@ from landledger.llm.secret_scan import BASE_KINDS, with_secrets
 from tests.compare import rows_of
 from tests.llm.corpora import documents, keeps_extras, odd_rows
 
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Every credential in this file is made up for the test.
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 OPAQUE = "madeUp/Example0" * 2
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = ((assign, re.A | re.I, 2, 6), ("AKIA[A-Z0-9]+", 0, 0, 20), ("[0-9a-f]+", 0, 0, 24))
+    rules = ((ASSIGN, re.A | re.I, 2, 6), ("AKIA[A-Z0-9]+", 0, 0, 20), ("[0-9a-f]+", 0, 0, 24))
     spans = [
         (kind, *match.span())
         for kind, (pattern, flags, group, least) in zip(BASE_KINDS, rules)
@@ -32,7 +33,16 @@ def found(spark, *texts, **options):
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
-    pieces = ["TOKEN", "toKen", "api_key", "secret", *"=:\"' \n😀Z", "AKIA", "A1B2C3D4", "abcdef012345"]
+    pieces = [
+        "TOKEN",
+        "toKen",
+        "api_key",
+        "secret",
+        *"=:\"' \n😀Z",
+        "AKIA",
+        "A1B2C3D4",
+        "abcdef012345",
+    ]
     draw = random.Random(3)
     texts = ["".join(draw.choices(pieces, k=80)) for _ in range(1000)]
     rows = with_secrets(documents(spark, texts)).collect()
@@ -42,16 +52,31 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
 
 
 def test_weak_candidates_alone_are_not_reported(spark):
-    texts = ["pwd=tiny", OPAQUE, "user: ada", f"see https://docs.example/{OPAQUE}", "user=ada host=db.example"]
+    texts = [
+        "pwd=tiny",
+        OPAQUE,
+        "user: ada",
+        f"see https://docs.example/{OPAQUE}",
+        "user=ada host=db.example",
+    ]
     assert found(spark, *texts) == [[]] * 5
 
 
 def test_complementary_parts_are_reported_together(spark):
-    texts = ["user: ada\npwd=tiny", f"{ACCESS} {OPAQUE}", "pg://ada:tiny@db.example:5432/x", "token=abcdef login=ada"]
+    texts = [
+        "user: ada\npwd=tiny",
+        f"{ACCESS} {OPAQUE}",
+        "pg://ada:tiny@db.example:5432/x",
+        "token=abcdef login=ada",
+    ]
     assert found(spark, *texts) == [
         [("identifier", "user: ada"), ("weak_secret", "pwd=tiny")],
         [("access", ACCESS), ("opaque", OPAQUE)],
-        [("endpoint", "pg://ada:tiny@db.example:5432"), ("identifier", "ada"), ("weak_secret", "tiny")],
+        [
+            ("endpoint", "pg://ada:tiny@db.example:5432"),
+            ("identifier", "ada"),
+            ("weak_secret", "tiny"),
+        ],
         [("assign", "token=abcdef"), ("identifier", "login=ada")],
     ]
 
@@ -75,5 +100,7 @@ def test_the_sample_corpus_is_digested(spark, sample_dir, sample_docs):
         spans = plain_spans(doc["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        )
     assert rows_of(queries.secret_spans(spark, sample_dir)) == sorted(expected)

@@ -45,7 +45,10 @@ def assert_exact(docs, length, **options):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 40]), min_size=1), st.integers(1, 99))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 40]), min_size=1),
+    st.integers(1, 99),
+)
 def test_suffixes_are_sorted_and_their_prefixes_measured(pieces, limit):
     text = b"".join(pieces)
     data = np.frombuffer(text, np.uint8)
@@ -86,7 +89,13 @@ def test_the_sample_corpus_is_cut_exactly(spark, data_root):
     docs = rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
     results = brute_force([text for _, text in docs], 200)
     expected = [
-        (doc_id, len(text.encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len(text.encode()),
+            sum(b - a for a, b in spans),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc_id, text in docs
         for spans, kept in [results[text]]
     ]

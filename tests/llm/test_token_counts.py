@@ -87,11 +87,15 @@ def test_odd_rows_are_counted(spark, tokenizer, count):
 
 
 def test_a_huge_run_of_white_space_is_counted(spark, tokenizer):
-    assert with_token_trees(documents(spark, [" " * 1_100_000]), tokenizer).first().n_tokens == 1_100_000
+    assert with_token_trees(
+        documents(spark, [" " * 1_100_000]), tokenizer
+    ).first().n_tokens == 1_100_000
 
 
 def test_masking_secrets_updates_the_counts(spark, sample_dir, sample_docs, count):
     rows = {row.doc_id: row for row in queries.tokens_after_masking(spark, sample_dir).collect()}
-    assert [rows[doc["doc_id"]].n_tokens for doc in sample_docs] == [count(doc["text"]) for doc in sample_docs]
+    assert [rows[doc["doc_id"]].n_tokens for doc in sample_docs] == [
+        count(doc["text"]) for doc in sample_docs
+    ]
     assert any(row.n_edits for row in rows.values())
     assert all((row.n_tokens_edited < row.n_tokens) == (row.n_edits > 0) for row in rows.values())
