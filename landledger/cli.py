@@ -134,7 +134,7 @@ class Commands:
             apply(rows, translations, draft)
 
     def refresh(self) -> None:
-        """Carry coverage updates and new exports through to the facts, and show what they change."""
+        """Carry coverage updates and new exports through to the facts, and show the changes."""
         views.publish_views(self.warehouse.snapshot(), self.study)
         before = views.answers(self.spark)
         rows = self._source("coverage_updates", self.options.updates)

@@ -143,7 +143,7 @@ def load_transitions(intake: Intake, warehouse: Warehouse, strict: bool = False)
 
 
 def stage_slices(intake: Intake, draft: Transaction) -> None:
-    """Let each accepted export replace the staged rows of its city and period, and keep the rest."""
+    """Let each accepted export replace the staged rows of its city and period. Others stay."""
     side_by_side(
         draft.spark,
         lambda: draft.upsert(STAGING_TRANSITION, intake.rows, instead_of=intake.slices),

@@ -89,7 +89,9 @@ def _sketch(profiles: DataFrame) -> Column:
             return is_hashed_here & ~F.array_contains(own, entry.key)
 
         here = F.filter(F.map_entries("shares"), is_here)
-        return _total(F.transform(here, lambda entry: F.signum(F.xxhash64(entry.key)) * entry.value))
+        return _total(
+            F.transform(here, lambda entry: F.signum(F.xxhash64(entry.key)) * entry.value)
+        )
 
     return F.concat(on_own_axes, F.transform(F.lit(list(range(SHARED_AXES))), on_shared_axis))
 
@@ -117,7 +119,9 @@ def landscape_types(model: LandModel, count: int = LANDSCAPE_TYPES) -> Landscape
         .groupBy("geocode", "main_class", "cluster_id")
         .agg((F.sum(F.expr("pow(own - share, 2)").cast(_EXACT)) - squares).alias("gap"))
         .join(F.broadcast(centres.groupBy("cluster_id").agg(squares.alias("norm"))), "cluster_id")
-        .selectExpr("geocode", "main_class", "cluster_id", "sqrt(greatest(gap + norm, 0)) AS distance")
+        .selectExpr(
+            "geocode", "main_class", "cluster_id", "sqrt(greatest(gap + norm, 0)) AS distance"
+        )
     )
     return Landscapes(members, centres)
 

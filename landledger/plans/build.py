@@ -103,7 +103,9 @@ def build(
     Raises:
         SettingError: If the build to resume started with other inputs or another study.
     """
-    branch = _open_branch(warehouse, {"parameters": repr(study), "inputs": inputs.digests()}, resume)
+    branch = _open_branch(
+        warehouse, {"parameters": repr(study), "inputs": inputs.digests()}, resume
+    )
     built = []
     for stages in _Stages(inputs, branch, study).in_order():
         complete = branch.snapshot()

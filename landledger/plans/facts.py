@@ -124,5 +124,5 @@ def _rejects(rows: DataFrame, needed: dict[str, str], tables: Snapshot) -> DataF
         F.when(F.col("is_unknown") | F.col("geocode").isNull(), "unknown_geocode"),
         *(F.when(F.col(column).isNull(), complaint) for column, complaint in needed.items()),
     )
-    judged = lookup(rows, unknown, ["geocode"], "left").select(*rows.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = lookup(rows, unknown, ["geocode"], "left")
+    return judged.select(*rows.columns, reason.alias("reason")).where("reason IS NOT NULL")

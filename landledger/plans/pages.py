@@ -19,13 +19,16 @@ _SLICERS = {
         ["urban_growth_vs_peers", "pasture_share_vs_peers", "pasture_to_urban_ranking"],
     ),
     select_periods: (["period"], ["urban_origins_by_period", "farm_transitions_by_period"]),
-    select_anchor: ([], ["urban_area_series", "pasture_share_by_period", "farm_composition_series"]),
+    select_anchor: (
+        [],
+        ["urban_area_series", "pasture_share_by_period", "farm_composition_series"],
+    ),
 }
 
 
 def _panel(selections: DataFrame, view: str) -> DataFrame:
-    rows = selections.sparkSession.table(view).withColumnRenamed(VIEWS[view].owner, "anchor_geocode")
-    return rows.withColumn("panel", F.lit(view))
+    rows = selections.sparkSession.table(view).withColumn("panel", F.lit(view))
+    return rows.withColumnRenamed(VIEWS[view].owner, "anchor_geocode")
 
 
 def page_panels(selections: DataFrame) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from landledger.model import named_coverage_facts
 from landledger.operators.joins import lookup
 from landledger.plans.dimensions import add_classes
 from landledger.plans.facts import COVERAGE_VERSIONS, FIGURE_KEY, with_class_ids
-from landledger.schemas import CLASS_LEVELS, DIM_MUNICIPALITY, FACT_COVERAGE, Table
+from landledger.schemas import AREA, CLASS_LEVELS, DIM_MUNICIPALITY, FACT_COVERAGE, Table
 from landledger.session import side_by_side
 from landledger.sources.warehouse import Snapshot, Transaction
 
@@ -102,7 +102,7 @@ def upsert_coverage(updates: DataFrame, translations: DataFrame, draft: Transact
         .join(places, "geocode", "left_semi")
     )
     if draft.has(COVERAGE_VERSIONS):
-        version = F.struct("issued_at", "area_ha")
+        version = F.struct("issued_at", F.col("area_ha").cast(AREA))
         stored = draft.read(COVERAGE_VERSIONS).select(*FIGURE_KEY, version.alias("stored"))
         is_current = F.col("stored").isNull() | (version >= F.col("stored"))
         winners = winners.join(stored, list(FIGURE_KEY), "left").where(is_current).drop("stored")

@@ -62,7 +62,9 @@ def publish_views(tables: Snapshot, study: Study = DEFAULT_STUDY) -> None:
     model = StoredModel(tables, study)
     _define_views(model, _publish_whole)
     # Only staging shows an export of which no row became a fact.
-    exported = tables.read(STAGING_TRANSITION if tables.has(STAGING_TRANSITION) else FACT_TRANSITION)
+    exported = tables.read(
+        STAGING_TRANSITION if tables.has(STAGING_TRANSITION) else FACT_TRANSITION
+    )
     _publish_whole("flag_data_availability", data_availability(model, exported))
     _publish_whole("dashboard_filter_options", dashboard.filter_options(model))
 
@@ -96,7 +98,7 @@ def _define_views(model: LandModel, publish: Callable[[str, DataFrame], DataFram
 
 
 def cache_views(spark: SparkSession) -> None:
-    """Compute each of the published `VIEWS` once, and keep it for a session that slices it often."""
+    """Compute each of the published `VIEWS` once, for a session that slices them often."""
     with compact_caches(spark):
         for view in VIEWS:
             spark.catalog.cacheTable(view)

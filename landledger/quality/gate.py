@@ -34,7 +34,9 @@ def _summed_up(model: SourceModel) -> SourceModel:
         .agg(count, F.sum("area_ha").alias("area_ha"))
     )
     sheet, flows = side_by_side(
-        model.spark, lambda: materialize(sheet, "sheet-sums"), lambda: materialize(flows, "flow-sums")
+        model.spark,
+        lambda: materialize(sheet, "sheet-sums"),
+        lambda: materialize(flows, "flow-sums"),
     )
     summed = SourceModel(model.spark, model.sources.folder, model.study)
     summed.sources = ChainMap({"coverage_sheet": sheet, "transition_rows": flows}, model.sources)

@@ -1,4 +1,4 @@
-"""The quality gate of a built warehouse, which reads nothing but the stored tables and the rules."""
+"""The quality gate of a built warehouse, which reads only the stored tables and the rules."""
 
 from functools import partial
 
@@ -75,7 +75,9 @@ def check_warehouse(warehouse: Warehouse, rules: DataFrame, study: Study = DEFAU
     The verdict names the content that was checked, so any later load voids it.
     """
     with warehouse.transaction() as draft:
-        checks = (partial(_run_check, *item, draft) for item in _reports(draft, rules, study).items())
+        checks = (
+            partial(_run_check, *item, draft) for item in _reports(draft, rules, study).items()
+        )
         counts = union_all(side_by_side(warehouse.spark, *checks))
         passed = counts.where("failures > 0").isEmpty()
         draft.replace_all(

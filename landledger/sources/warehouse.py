@@ -103,7 +103,9 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: str, release: dict[str, Any]) -> None:
         self.changes: dict[str, dict[str, Any]] = {section: {} for section in release}
         self._base, self._looked_at = release, set()
-        pending = {section: ChainMap(self.changes[section], release[section]) for section in release}
+        pending = {
+            section: ChainMap(self.changes[section], release[section]) for section in release
+        }
         super().__init__(spark, root, pending)
 
     def declare(self, table: Table) -> None:
@@ -152,7 +154,7 @@ class Transaction(Snapshot):
         self._rewrite(table, rows, keys.distinct())
 
     def adopt(self, other: Snapshot) -> None:
-        """Make the tables of a `Warehouse.branch` the only ones, but for those that streams feed."""
+        """Make the tables of a `Warehouse.branch` the only ones, besides the streamed."""
         for table in self.tables():
             if not self._tables[table.name]["streamed"]:
                 self.drop(table)
@@ -213,8 +215,9 @@ class Transaction(Snapshot):
         if gone is not None:
             rows = lookup(rows, gone, gone.columns, "left_anti").unionByName(table.conform(added))
         folder = f"{table.name}/{uuid4().hex}"
-        dealt = rows.select("*", part).hint("rebalance", "part").sortWithinPartitions("part", column)
-        dealt.write.parquet(f"{self._root}/{folder}", partitionBy="part")
+        dealt = rows.select("*", part).hint("rebalance", "part")
+        ordered = dealt.sortWithinPartitions("part", column)
+        ordered.write.parquet(f"{self._root}/{folder}", partitionBy="part")
 
         written = set(Folder(self.spark, f"{self._root}/{folder}").names())
         fresh = {n: f"{folder}/part={n}" if f"part={n}" in written else None for n in touched}

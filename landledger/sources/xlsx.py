@@ -22,7 +22,9 @@ _ROW = re.compile(rb"<(?:[\w.-]+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*[\"'](\d+))?"
 _WHOLE_NUMBER = re.compile(rb">\s*(\d{1,10})\s*</")
 
 
-def sheet_pieces(book: ZipFile, sheet: str, size: int) -> Iterator[tuple[bytes, dict[int, str], int]]:
+def sheet_pieces(
+    book: ZipFile, sheet: str, size: int
+) -> Iterator[tuple[bytes, dict[int, str], int]]:
     """Cut a sheet's XML between rows into documents of about ``size`` bytes, without parsing it.
 
     Each piece comes with the shared strings that it may point to and with the number of the row

@@ -125,4 +125,6 @@ def test_a_rerun_replaces_everything_and_a_refused_one_nothing(
         draft.declare(DAILY_INTAKE)
     assert len(build(example_inputs, warehouse, STUDY)) == 7
     assert contents(warehouse) == contents(example_warehouse)
-    assert warehouse.snapshot().has(DAILY_INTAKE) and not warehouse.snapshot().has(COMPARISON_GROUPS)
+    assert warehouse.snapshot().has(DAILY_INTAKE) and not warehouse.snapshot().has(
+        COMPARISON_GROUPS
+    )

@@ -108,7 +108,9 @@ def test_the_single_steps_add_up_to_a_build(raw, warehouse, example_warehouse, t
     write_table(later, "coverage_updates", [update(example.ALFA, "pasture", 2026, 8)])
     output = tmp_path / "changes"
     assert step("refresh", updates=later, translations=translations, output=output, **exports) == 0
-    changes = rows_of(warehouse.spark.read.parquet(str(output)), "view_name", "geocode", "added_rows")
+    changes = rows_of(
+        warehouse.spark.read.parquet(str(output)), "view_name", "geocode", "added_rows"
+    )
     assert changes == [("farm_composition_series", example.ALFA, 1)]
 
 
@@ -128,7 +130,9 @@ def test_the_gate_opens_only_while_every_check_passes(warehouse, tmp_path):
     assert rows_of(warehouse.read(Table("check_period_sets")), "missing_periods") == [(DECADES[0],)]
 
 
-def test_an_export_of_the_wrong_territory_keeps_a_build_out_of_the_database(spark, raw, warehouse, tmp_path):
+def test_an_export_of_the_wrong_territory_keeps_a_build_out_of_the_database(
+    spark, raw, warehouse, tmp_path
+):
     def collect(*areas):
         for decade, area in zip(DECADES, areas):
             text = export_text(decade, [flow(example.ALFA, decade, "urban", "urban", area)])
@@ -140,9 +144,14 @@ def test_an_export_of_the_wrong_territory_keeps_a_build_out_of_the_database(spar
 
     rule = {"rule_id": 1, "measure": "territory_area", "geocode": example.ALFA, "high_ha": 11}
     sheet = population_rows(example.POPULATION_CELLS[:1])
-    data = write_delivery(tmp_path / "data", population_sheet=sheet, expectations=[rule])
+    data = write_delivery(
+        tmp_path / "data",
+        population_sheet=sheet,
+        coverage_sheet=example.SHEET[:1],
+        expectations=[rule],
+    )
     rules, translations = f"{data}/expectations.parquet", raw / "translations.csv"
-    sheets = {"population": f"{data}/population_sheet.parquet", "coverage": raw / "coverage"}
+    sheets = {kind: f"{data}/{kind}_sheet.parquet" for kind in ("population", "coverage")}
     assert step("build", translations=translations, **sheets, **collect(10, 500, 10, 10)) == 0
 
     with open_database(spark) as database:
@@ -152,11 +161,15 @@ def test_an_export_of_the_wrong_territory_keeps_a_build_out_of_the_database(spar
             ("check_area_conservation", example.ALFA, 4, 1, False),
             ("check_period_sets", example.ALFA, 1, 0, False),
         ]
-        assert rows_of(warehouse.read(Table("check_area_conservation")), "period") == [(DECADES[1],)]
+        assert rows_of(
+            warehouse.read(Table("check_area_conservation")), "period"
+        ) == [(DECADES[1],)]
         assert not database.has("fact_transition")
 
         no_updates = f"{data}/coverage_updates.parquet"
-        assert step("refresh", updates=no_updates, translations=translations, **collect(10, 10)) == 0
+        assert step(
+            "refresh", updates=no_updates, translations=translations, **collect(10, 10)
+        ) == 0
         assert [step("check-warehouse", expectations=rules), copy()] == [0, 0]
         assert database.number('SELECT sum("area_ha") FROM fact_transition') == 40
         assert [step("load-facts", translations=translations), copy()] == [0, 1]

@@ -52,14 +52,20 @@ def test_the_whole_model_survives_two_copies(database, example_warehouse):
         assert stored(database, table) == rows_of(example_warehouse.read(table))
 
 
-def test_a_dashboard_finds_every_answer_in_the_database_and_no_stale_one(spark, database, example_warehouse):
+def test_a_dashboard_finds_every_answer_in_the_database_and_no_stale_one(
+    spark, database, example_warehouse
+):
     for peer_count in (5, STUDY.peer_count):
         copy_answers(example_warehouse.snapshot(), database, Study(peer_count=peer_count))
     for name in DASHBOARD_VIEWS:
         view = spark.table(name)
-        assert rows_of(database.query(f"SELECT * FROM {name}"), *view.columns) == rows_of(view) != []
+        assert rows_of(
+            database.query(f"SELECT * FROM {name}"), *view.columns
+        ) == rows_of(view) != []
     decades = database.query(f'SELECT * FROM flag_data_availability WHERE "geocode" = {ALFA}')
-    assert [row[2:4] for row in rows_of(decades)] == [(True, 1000), *[(False, None)] * 2, (True, 500)]
+    assert [
+        row[2:4] for row in rows_of(decades)
+    ] == [(True, 1000), *[(False, None)] * 2, (True, 500)]
 
 
 @pytest.mark.parametrize("bad_row", [(1, "São", "repeated key", 1), (2, "orphan", None, 1)])

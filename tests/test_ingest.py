@@ -115,7 +115,9 @@ def test_a_large_damaged_archive_beside_an_export_changes_nothing(screen):
 
 
 def test_empty_files_and_huge_areas_are_accounted_for(screen):
-    intake = screen({"alfa/a.csv": "", "nowhere/a.csv": "", "beta/a.csv": HEADER + "Soja,Cana,1e32"})
+    intake = screen(
+        {"alfa/a.csv": "", "nowhere/a.csv": "", "beta/a.csv": HEADER + "Soja,Cana,1e32"}
+    )
     assert rows_of(intake.missing_folders, "slug") == [("twins",)]
     assert rows_of(intake.refused_files, "path", "reason") == [
         ("beta/a.csv", "area_too_large"),

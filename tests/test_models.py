@@ -146,7 +146,9 @@ def test_twelve_thousand_classes_are_clustered_and_compared(spark, tmp_path):
     kinds, cities = ["urban", "pasture", "cane", "coffee", "citrus", "mosaic"], range(60)
     sheet = [sheet_row(city, kinds[city % 6], {2025: 200}) for city in cities]
     sheet += [sheet_row(at % 60, "water", {2025: 1}, class_level_4=str(at)) for at in range(12_000)]
-    data_dir = write_delivery(tmp_path, municipalities=list(map(place, cities)), coverage_sheet=sheet)
+    data_dir = write_delivery(
+        tmp_path, municipalities=list(map(place, cities)), coverage_sheet=sheet
+    )
 
     members = modelling.cluster_land_profiles(spark, data_dir).collect()
     types = {(row.main_class, row.cluster_id) for row in members}

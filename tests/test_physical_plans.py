@@ -48,9 +48,16 @@ def test_the_large_tables_are_scanned_once(spark, example_dir, monkeypatch, name
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     steps.append(QUERIES[name](spark, example_dir))
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
-    assert [plans.count(f"/{table}.parquet") for table in ("coverage_sheet", "transition_rows")] == [1, 1]
+    whole_plans = {
+        "spark.sql.maxMetadataStringLength": "999",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, whole_plans):
+        planned = (step.select("*")._jdf.queryExecution().executedPlan() for step in steps)
+        plans = "".join(plan.toString() for plan in planned)
+    assert [
+        plans.count(f"/{table}.parquet") for table in ("coverage_sheet", "transition_rows")
+    ] == [1, 1]
 
 
 def test_a_question_about_two_years_reads_two_year_columns(spark, example_dir, plan_of):

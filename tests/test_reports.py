@@ -60,8 +60,12 @@ def test_a_selected_city_keeps_its_rank_within_the_whole_group(spark, region):
 def test_selected_growth_and_shares_are_slices_of_the_comparisons(spark, region):
     growth = queries.growth_for_selections(spark, region).where("year = 2005")
     shares = queries.pasture_share_for_selections(spark, region).where(f"period = '{FIRST}'")
-    assert rows_of(growth, "selection_id", "geocode", "growth_pct") == [(1, 1, 300), (1, 2, 0), (2, 1, 300)]
-    assert rows_of(shares, "selection_id", "geocode", "pastagem_pct") == [(1, 1, 75), (1, 2, 100), (2, 1, 75)]
+    assert rows_of(
+        growth, "selection_id", "geocode", "growth_pct"
+    ) == [(1, 1, 300), (1, 2, 0), (2, 1, 300)]
+    assert rows_of(
+        shares, "selection_id", "geocode", "pastagem_pct"
+    ) == [(1, 1, 75), (1, 2, 100), (2, 1, 75)]
 
 
 def test_each_panel_defaults_to_its_own_first_period(spark, region):
@@ -84,13 +88,17 @@ def test_names_are_offered_in_dictionary_order(spark, region):
 
 
 def test_preference_compares_a_class_with_all_open_land(spark, region):
-    rows = queries.urban_origin_preference(spark, region).where(f"geocode = 1 AND period = '{SECOND}'")
+    rows = queries.urban_origin_preference(spark, region).where(
+        f"geocode = 1 AND period = '{SECOND}'"
+    )
     expected = [(CANE, 12, 10, 10 / 12, 31 / 24), (PASTURE, 19, 10, 10 / 19, 31 / 38)]
     assert [row[2:] for row in rows_of(rows)] == [pytest.approx(row) for row in expected]
 
 
 def test_opposite_flows_are_netted_and_balanced_ones_vanish(spark, region):
-    assert rows_of(queries.farm_net_exchanges(spark, region)) == [(1, SECOND, PASTURE, CANE, 9, 2, 7)]
+    assert rows_of(queries.farm_net_exchanges(spark, region)) == [
+        (1, SECOND, PASTURE, CANE, 9, 2, 7)
+    ]
 
 
 def test_reliance_is_compared_only_with_the_decade_directly_before(spark, region):
@@ -119,7 +127,9 @@ def test_rolled_up_shares_are_ratios_of_sums_with_one_total_at_every_grain(spark
 
 
 def test_a_chart_series_needs_a_baseline(spark, region):
-    doubling, constant, unfounded = (row[2] for row in rows_of(queries.growth_chart_series(spark, region)))
+    doubling, constant, unfounded = (
+        row[2] for row in rows_of(queries.growth_chart_series(spark, region))
+    )
     assert doubling.startswith("1985:0.0,1986:-100.0,") and ",2005:300.0," in doubling
     assert constant == ",".join(f"{year}:0.0" for year in YEARS) and unfounded is None
 

@@ -144,7 +144,9 @@ def test_files_are_staged_once_however_old_they_are(model, inbox, warehouse):
     assert rows_of(warehouse.read(QUARANTINED_FILES), "path") == [("alfa/bad.csv",)]
 
 
-def test_a_backlog_comes_in_batches_that_leave_few_folders_and_no_copies(model, inbox, warehouse, monkeypatch):
+def test_a_backlog_comes_in_batches_that_leave_few_folders_and_no_copies(
+    model, inbox, warehouse, monkeypatch
+):
     monkeypatch.setattr("landledger.sources.warehouse.MAX_APPENDS", 3)
     exports = {f"alfa/{number}.csv": f"h\nSoja,Cana,{number}" for number in range(8)}
     # The corrupted archive is made up for the test.

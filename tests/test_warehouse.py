@@ -107,7 +107,9 @@ def test_a_small_table_stays_one_folder_through_upserts(warehouse, rows):
     assert rows_of(warehouse.read(KEYED)) == [*overwritten, (3, "first")]
 
 
-def test_an_upsert_into_a_large_table_rewrites_only_the_parts_it_touches(warehouse, rows, monkeypatch):
+def test_an_upsert_into_a_large_table_rewrites_only_the_parts_it_touches(
+    warehouse, rows, monkeypatch
+):
     monkeypatch.setattr(warehouse_module, "PART_BYTES", 1)
     monkeypatch.setattr(warehouse_module, "MAX_PARTS", 8)
     warehouse.replace(KEYED, rows(*((key, "old") for key in range(200))))
