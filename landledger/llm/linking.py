@@ -68,12 +68,33 @@ def _rare_feature_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
     )
 
 
+def _can_reach(shared: str, one_size: str, other_size: str, threshold: float) -> Column:
+    """Tell whether sets of two sizes would be similar enough with so many features in common."""
+    return F.expr(f"{shared} >= {threshold - _SLACK}D * ({one_size} + {other_size} - {shared})")
+
+
+def _followers(members: DataFrame, threshold: float) -> DataFrame:
+    """Pair each member, as ``one``, with its bucket's pivot, as ``other``.
+
+    The pivot has the fewest rarer features, which makes it the most typical. The smaller text of a
+    similar pair could also reach one of its own size, so a member that cannot reach the smallest
+    such text has no partner here.
+    """
+    member = F.struct(F.expr("size - rest AS rarer"), "node", "size", "rest")
+    smallest = F.min(F.when(_can_reach("rest", "size", "size", threshold), F.col("size")))
+    pivots = members.groupBy("bucket").agg(F.min(member).alias("other"), smallest.alias("smallest"))
+    return (
+        members.join(store(pivots.dropna(), "pivots"), "bucket")
+        .where(_can_reach("rest", "size", "smallest", threshold) & F.expr("node != other.node"))
+        .select("bucket", member.alias("one"), "other")
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Reduce pairs of bucket members, ``one`` and ``other``, to the links between their nodes."""
-    most_shared = F.least("one.rest", "other.rest")
-    bound = most_shared / (F.col("one.size") + F.col("other.size") - most_shared)
+    most_shared = "least(one.rest, other.rest)"
     measured = (
-        pairs.where(bound >= similarity.threshold - _SLACK)
+        pairs.where(_can_reach(most_shared, "one.size", "other.size", similarity.threshold))
         .selectExpr("one.node AS one", "other.node AS other")
         .distinct()
         .join(texts.selectExpr("node AS one", "text AS ones"), "one")
@@ -128,11 +149,7 @@ def near_duplicate_components(items: DataFrame, similarity: Similarity) -> DataF
 
     sparse = members.where("NOT crowded").selectExpr("bucket", "node", "1 AS size", "1 AS rest")
     refined = store(_rare_feature_buckets(texts.where("crowded"), similarity), "rare-features")
-    # The member with the fewest rarer features is the most typical, and so the best pivot.
-    member = F.struct(F.expr("size - rest AS rarer"), "node", "size", "rest").alias("one")
-    members = sparse.unionByName(refined).select("bucket", member)
-    pivots = members.groupBy("bucket").agg(F.min("one").alias("other"))
-    followers = store(members.join(pivots, "bucket").where("one.node != other.node"), "followers")
+    followers = store(_followers(sparse.unionByName(refined), similarity.threshold), "followers")
 
     forest = union(_verified(followers, texts, similarity))
     forest = union(_verified(_unsettled_pairs(followers, forest), texts, similarity), forest)
