@@ -39,7 +39,8 @@ def averaged_pass(rows: DataFrame, parameters: np.ndarray, learn: Learner) -> np
     shared = rows.sparkSession.sparkContext.broadcast(parameters)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value.copy()
+        # Unlike a copy, this sheds the unpickled dtype, which keeps NumPy off its fast loops.
+        own = shared.value.astype(np.float32)
         if seen := learn(own, batches):
             starts = np.arange(0, len(own), _CHUNK)
             values = [own[start : start + _CHUNK].tobytes() for start in starts]
