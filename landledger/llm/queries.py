@@ -116,9 +116,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a language model that is trained on four folds of five."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(1)
-    model = language_model.train_language_model(docs.where(~held_out))
-    return language_model.score_documents(docs, model).select(
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1)
+    model = language_model.train_language_model(spread(docs.where(~held_out)))
+    return language_model.score_documents(spread(docs), model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -94,6 +94,5 @@ def test_the_samples_leaks_are_found_and_nothing_else(spark, sample_dir, sample_
         for doc in sample_docs
         if not runs.isdisjoint(zip(*(doc["text"].split()[at:] for at in range(11))))
     ]
-    assert leaks and rows_of(
-        queries.benchmark_overlaps(spark, sample_dir).where("contaminated"), "doc_id"
-    ) == leaks
+    flagged = queries.benchmark_overlaps(spark, sample_dir).where("contaminated")
+    assert rows_of(flagged, "doc_id") == leaks != []

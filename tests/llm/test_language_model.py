@@ -45,9 +45,8 @@ def test_the_probabilities_of_all_words_sum_to_one_in_any_context(spark):
     network = LogBilinear(SMALL, model.masses, model.parameters)
     for context in ([0, 0, 0], [3, 35, 1]):
         stream = np.array([[*context, symbol] for symbol in range(SMALL.symbols)]).ravel()
-        per_count = np.exp(
-            network.log_probabilities(stream, np.arange(3, len(stream), 4))
-        ) / model.masses
+        logs = network.log_probabilities(stream, np.arange(3, len(stream), 4))
+        per_count = np.exp(logs) / model.masses
         total = per_count[own] @ (np.array(counts) + 0.5) + 0.5 * per_count[unknown].sum()
         assert total == pytest.approx(1, abs=1e-5)
 
@@ -95,6 +94,5 @@ def test_the_model_beats_the_unigram_on_held_out_documents(spark, sample_dir, sa
     assert {row.train_tokens for row in rows} == {sum(len(tokens_of(text)) for text in training)}
     tested = [row for row in rows if row.held_out]
     assert {row.doc_id for row in tested} == held_out
-    assert sum(row.score - row.base_score for row in tested) > 0.2 * sum(
-        row.n_tokens for row in tested
-    )
+    gain = sum(row.score - row.base_score for row in tested)
+    assert gain > 0.2 * sum(row.n_tokens for row in tested)

@@ -19,9 +19,8 @@ def test_long_chains_are_united_and_a_forest_can_be_added_to(spark):
         literal_rows(spark, links, "one long, other long") for links in (chain[::2], chain[1::2])
     )
     assert union(first.where("one < 0")) is None
-    assert dict(union(second, union(first)).select("child", "parent").collect()) == dict.fromkeys(
-        range(1, 300), 0
-    )
+    forest = union(second, union(first)).select("child", "parent")
+    assert dict(forest.collect()) == dict.fromkeys(range(1, 300), 0)
 
 
 @pytest.mark.parametrize("crowded_bucket", [16, 1000])
@@ -29,17 +28,15 @@ def test_no_link_is_lost_when_all_texts_share_one_bucket(spark, monkeypatch, cro
     monkeypatch.setattr(linking, "CROWDED_BUCKET", crowded_bucket)
     draw = random.Random(2)
     sets = [frozenset(draw.sample(range(15), draw.randint(1, 9))) for _ in range(250)]
-    docs = documents(spark, [" ".join(map(str, sorted(own))) for own in sets]).select(
-        "doc_id", "text"
-    )
+    texts = [" ".join(map(str, sorted(own))) for own in sets]
+    docs = documents(spark, texts).select("doc_id", "text")
     similarity = Similarity(
         lambda rows: rows.withColumn("buckets", F.array(F.lit(-1).cast("long"))),
         lambda text: F.split(text, " ").cast("array<bigint>"),
         0.8,
     )
-    found = near_duplicate_components(docs, similarity).groupBy("component").agg(
-        F.collect_set("doc_id")
-    )
+    linked = near_duplicate_components(docs, similarity)
+    found = linked.groupBy("component").agg(F.collect_set("doc_id"))
     firsts = components(sets, lambda one, other: 5 * len(one & other) >= 4 * len(one | other))
     expected = {
         frozenset(at for at, own in enumerate(sets) if firsts[own] == first) for first in sets
