@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from landledger.session import ship_to_executors
 
@@ -56,6 +57,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Decode texts without nulls into one run of code points, with the offsets between them."""
+    wide = flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(texts).to_numpy())
+
+
 def _cuts(texts: pa.Array, max_bytes: int, row_bytes: int) -> Iterator[slice]:
     bounds = flat_bytes(texts)[1] + row_bytes * np.arange(len(texts) + 1)
     start = 0

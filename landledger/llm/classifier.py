@@ -21,7 +21,7 @@ from landledger.llm.arrays import (
     GOLDEN,
     Words,
     bounds_of,
-    flat_bytes,
+    code_points,
     row_blocks,
     scramble,
     text_blocks,
@@ -101,9 +101,8 @@ class _Subwords:
         vocabulary = pa.concat_arrays(
             [pa.array([_END, _AGAIN]), encoded.dictionary.cast(pa.string())]
         )
-        marked = pc.binary_join_element_wise(" ", vocabulary, " ", "")
-        chars = np.frombuffer(flat_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        word = unfold(pc.utf8_length(marked).to_numpy())[0]
+        chars, bounds = code_points(pc.binary_join_element_wise(" ", vocabulary, " ", ""))
+        word = unfold(np.diff(bounds))[0]
         hashes, holders = [Words(vocabulary, b"").hashes()], [np.arange(len(vocabulary))]
         grams = np.ones(len(chars) + 1, np.uint64)
         for size in range(1, max(settings.gram_chars) + 1):

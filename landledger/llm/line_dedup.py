@@ -3,7 +3,9 @@
 Lines are compared as sets of character shingles. The MinHash signature needs a single permutation:
 the hashes lie on a ring, and each band holds the few smallest after one of several fixed points.
 Two lines agree on a band when those hashes of their union are all common to both. Candidates are
-verified by their exact Jaccard similarity and united into components. Everything runs in the JVM.
+verified by their exact Jaccard similarity and united into components.
+
+With a plain `LineRule`, everything runs in the JVM. `line_arrays.NumPyLineRule` hashes faster.
 """
 
 from dataclasses import dataclass

@@ -16,6 +16,7 @@ from landledger.llm import (
     token_counts,
 )
 from landledger.llm.corpus import read_table, spread
+from landledger.llm.line_arrays import NumPyLineRule
 
 QUALITY_THRESHOLD = 0.3
 SECRET_MASK = "[REDACTED]"
@@ -92,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of all nearly equal lines, and give each document's remaining text."""
-    return line_dedup.remove_repeated_lines(_documents(spark, data_dir)).select(
+    return line_dedup.remove_repeated_lines(_documents(spark, data_dir), NumPyLineRule()).select(
         "doc_id", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text"
     )
 

@@ -3,7 +3,10 @@
 import random
 from functools import cache
 
+import pytest
+
 from landledger.llm import queries
+from landledger.llm.line_arrays import NumPyLineRule
 from landledger.llm.line_dedup import LineRule, drop_repeated_lines, remove_repeated_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import (
@@ -18,6 +21,11 @@ from tests.llm.corpora import (
 )
 
 
+@pytest.fixture(params=[LineRule, NumPyLineRule])
+def rule(request):
+    return request.param()
+
+
 @cache
 def shingles(line):
     return {line[at : at + 7] for at in range(max(len(line) - 6, 1))}
@@ -27,7 +35,7 @@ def jaccard(one, other):
     return len(shingles(one) & shingles(other)) / len(shingles(one) | shingles(other))
 
 
-def test_the_first_line_of_each_component_stays(spark, stored_steps):
+def test_the_first_line_of_each_component_stays(spark, stored_steps, rule):
     draw = random.Random(6)
     lines = ["", " ", "ok", "é😀", "Read more about us", "Read more about us!"]
     for seed, size in enumerate((12, 30, 30, 60, 200)):
@@ -46,30 +54,30 @@ def test_the_first_line_of_each_component_stays(spark, stored_steps):
                 kept.append(line)
             seen.add(firsts[line])
         expected.append((doc_id, "\n".join(kept), removed))
-    result = remove_repeated_lines(documents(spark, texts))
+    result = remove_repeated_lines(documents(spark, texts), rule)
     assert rows_of(result, "doc_id", "text", "removed_lines") == expected
-    assert not any(map(runs_python, [*stored_steps, result]))
+    assert any(map(runs_python, [*stored_steps, result])) == isinstance(rule, NumPyLineRule)
 
 
-def test_the_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
+def test_the_bands_find_nearly_all_pairs_just_above_the_threshold(spark, rule):
     originals = [prose(seed, 8 + seed % 80) for seed in range(2000)]
     pairs = [(line, line[: round(0.81 * (len(line) - 6)) + 6]) for line in originals]
     pairs = [pair for pair in pairs if jaccard(*pair) >= 0.8]
     lines = documents(spark, [line for pair in pairs for line in pair]).select("text")
-    buckets = {text: set(own) for text, own in LineRule().with_buckets(lines).collect()}
+    buckets = {text: set(own) for text, own in rule.with_buckets(lines).collect()}
     assert len(pairs) > 1500
     assert sum(bool(buckets[one] & buckets[other]) for one, other in pairs) >= 0.99 * len(pairs)
 
 
-def test_odd_rows_have_a_defined_result(spark):
+def test_odd_rows_have_a_defined_result(spark, rule):
     rows = odd_rows()
-    result = drop_repeated_lines(documents(spark, rows))
+    result = drop_repeated_lines(documents(spark, rows), rule)
     # The only row to lose its line has a null id, and so comes after its copy.
     assert_same_rows(
         result.select("doc_id", "text", "lang", "source").collect(), rows[:4] + rows[5:]
     )
     assert keeps_extras(result)
-    assert remove_repeated_lines(documents(spark, [])).collect() == []
+    assert remove_repeated_lines(documents(spark, []), rule).collect() == []
 
 
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_docs):
