@@ -18,7 +18,7 @@ _BAD_COMPRESSION = (EOFError, LZMAError, OSError, zlib.error)
 DAMAGE = (*_BAD_COMPRESSION, BadZipFile, LookupError, ParseError, RuntimeError, ValueError)
 
 _ROWS_BEGIN = re.compile(rb"<([\w.-]+:|)sheetData(?:\s[^>]*)?(?<!/)>")
-_ROW = re.compile(rb"<(?:[\w.-]+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*[\"'](\d+))?")
+_ROW = re.compile(rb"<([\w.-]+:|)row(?=[\s/>])(?:[^>]*?\sr\s*=\s*[\"'](\d+))?")
 _WHOLE_NUMBER = re.compile(rb">\s*(\d{1,10})\s*</")
 
 
@@ -35,17 +35,23 @@ def sheet_pieces(
     last_row = 0
     with book.open(sheet_part) as xml:
         for piece in _cut_between_rows(xml, size):
+            begin = _ROWS_BEGIN.search(piece)
             numbers = map(int, set(_WHOLE_NUMBER.findall(piece)))
             yield piece, {n: strings[n] for n in numbers if n < len(strings)}, last_row
-            for number in _ROW.findall(piece):
-                last_row = int(number or last_row + 1)
+            for row in _row_tags(piece, begin):
+                last_row = int(row[2] or last_row + 1)
+
+
+def _row_tags(xml: bytes, begin: re.Match | None) -> Iterator[re.Match]:
+    """Find the sheet's own rows. Drawings have a tag of that name in another namespace."""
+    return (row for row in _ROW.finditer(xml) if begin and row[1] == begin[1])
 
 
 def _cut_between_rows(xml: IO[bytes], size: int) -> Iterator[bytes]:
     pending = [xml.read(size)]
     begin = _ROWS_BEGIN.search(pending[0])
     while more := xml.read(size):
-        if begin and (cut := _ROW.search(more)):
+        if cut := next(_row_tags(more, begin), None):
             closing = begin.expand(rb"</\1sheetData></\1worksheet>")
             yield b"".join([*pending, more[: cut.start()], closing])
             pending, more = [begin.string[: begin.end()]], more[cut.start() :]
