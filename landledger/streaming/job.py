@@ -88,11 +88,13 @@ class StreamJob:
 
     def apply(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         """Store one batch, unless it is stored already. If another job gets in first, try again."""
-        # Spark saves its state only when the whole batch is computed, even a repeated one.
-        with cached(batch) if self.aggregated else nullcontext():
+        # Spark saves its state only when the whole batch is computed, even a repeated one. It
+        # cannot cache a batch that still claims the sort order of its aggregate.
+        ordered = batch.sortWithinPartitions(batch.columns[0])
+        with cached(ordered) if self.aggregated else nullcontext(batch) as rows:
             while True:
                 with suppress(ConflictError):
-                    return self._store_once(batch, number, warehouse)
+                    return self._store_once(rows, number, warehouse)
 
     def _store_once(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         with warehouse.transaction() as draft:
