@@ -11,7 +11,7 @@ arbitrary shards would have every shard meet every other, so shards are formed b
 3. An anchor with many pieces is spread over several shards. Each passes on its distinct windows in
    suffix order, and those sorted runs are merged by binary search.
 
-Hashes only choose where bytes are compared. No collision can change the result.
+Anchors only choose where bytes are compared, so a collision of their hashes changes nothing.
 """
 
 from collections.abc import Iterable, Iterator
@@ -54,35 +54,40 @@ def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchored_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Give each piece's place, its ``anchor``, and how many ``uses`` of the anchor it holds.
+
+    A stretch is either whole documents or part of one, so equal texts are always cut alike.
+    """
     half, longest = (length + 1) // 2, _SCAN_WINDOWS + length
     powers = np.cumprod(np.full(longest, GOLDEN))
     inverse_powers = np.cumprod(np.full(longest, pow(int(GOLDEN), -1, 1 << 64), np.uint64)) * GOLDEN
-    for block in row_blocks(batches):
+    for block in row_blocks(batches, _SCAN_WINDOWS):
         data, bounds = flat_bytes(block["text"])
         edges = np.union1d(bounds, bounds - length + 1)
         for first in range(0, len(data) - length + 1, _SCAN_WINDOWS):
             stretch = data[first : first + _SCAN_WINDOWS + length - 1]
+            # Prefix sums give the polynomial hash of every substring at once.
             sums = np.append(np.uint64(0), np.cumsum(stretch * powers[: len(stretch)]))
             hashes = (sums[half:] - sums[:-half]) * inverse_powers[: len(sums) - half]
             tagged = hashes & ~_OFFSET_MASK | np.arange(len(hashes), dtype=np.uint64)
             chosen = _least_of_each(tagged, length - half + 1)
 
+            # Windows with the same choice form a run, unless they cross the end of a document.
             inner_edges = edges[(edges > first) & (edges < first + len(chosen))] - first
             moves = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
             cuts = np.union1d(moves, [0, *inner_edges, len(chosen)])
             anchors = hashes[chosen[cuts[:-1]] & _OFFSET_MASK].view(np.int64)
-            starts, ends = first + cuts[:-1], first + cuts[1:] + length - 1
-            rows = np.searchsorted(bounds, starts, "right") - 1
+            rows = np.searchsorted(bounds, first + cuts[:-1], "right") - 1
+            starts = first + cuts[:-1] - bounds[rows]
+            ends = starts + np.diff(cuts) + length - 1
             runs = np.stack((rows, anchors, starts // _PIECE_WINDOWS, starts, ends))
-            runs = runs[:, ends <= bounds[rows + 1]]
+            runs = runs[:, ends <= np.diff(bounds)[rows]]
 
+            # Neighbouring runs whose anchors are equal strings form one piece.
             heads = np.flatnonzero(np.diff(runs[:3], prepend=-1).any(axis=0))
             uses = np.diff(heads, append=runs.shape[1])
             rows, anchors, _, starts, _ = runs[:, heads]
-            place = {
-                "start": starts - bounds[rows],
-                "end": runs[4, heads + uses - 1] - bounds[rows],
-            }
+            place = {"start": starts, "end": runs[4, heads + uses - 1]}
             keys = {name: block[name].take(rows) for name in ROW_KEY}
             yield pa.record_batch(keys | place | {"anchor": anchors, "uses": uses})
 
