@@ -63,7 +63,8 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(texts).to_numpy())
 
 
-def _cuts(texts: pa.Array, max_bytes: int, row_bytes: int) -> Iterator[slice]:
+def block_cuts(texts: pa.Array, max_bytes: int, row_bytes: int) -> Iterator[slice]:
+    """Give runs of texts of at most ``max_bytes``, counting ``row_bytes`` more for each text."""
     bounds = flat_bytes(texts)[1] + row_bytes * np.arange(len(texts) + 1)
     start = 0
     while start < len(texts):
@@ -74,14 +75,16 @@ def _cuts(texts: pa.Array, max_bytes: int, row_bytes: int) -> Iterator[slice]:
 
 def text_blocks(texts: pa.Array, row_bytes: int = 0) -> Iterator[pa.Array]:
     """Cut texts into blocks of about `BLOCK_BYTES`, counting ``row_bytes`` more for each text."""
-    return (texts[cut] for cut in _cuts(texts, BLOCK_BYTES, row_bytes))
+    return (texts[cut] for cut in block_cuts(texts, BLOCK_BYTES, row_bytes))
 
 
 def row_blocks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES, row_bytes: int = 0
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with at most so much ``text``. A longer text is a block by itself."""
-    return (batch[cut] for batch in batches for cut in _cuts(batch["text"], max_bytes, row_bytes))
+    return (
+        batch[cut] for batch in batches for cut in block_cuts(batch["text"], max_bytes, row_bytes)
+    )
 
 
 class Words:

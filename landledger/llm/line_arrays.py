@@ -4,21 +4,32 @@ Spark interprets an array lambda once per character, which makes hashing the dea
 dedup. Here whole blocks of lines are hashed and sorted at once. All later steps are the same.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.arrays import BLOCK_BYTES, GOLDEN, bounds_of, code_points, text_blocks, unfold
+from landledger.llm.arrays import (
+    BLOCK_BYTES,
+    GOLDEN,
+    block_cuts,
+    bounds_of,
+    code_points,
+    text_blocks,
+    unfold,
+)
 from landledger.llm.line_dedup import LineRule
+from landledger.llm.linking import Similarity
 from landledger.session import ship_to_executors
 
 ship_to_executors(__name__)
 
 # A line's number in its block goes above each hash, so that one sort orders every line's ring.
 _HASH_BITS = 52
-_ROW_BYTES = 2 * BLOCK_BYTES >> 64 - _HASH_BITS
+_ROW_BYTES = 2 * BLOCK_BYTES >> (64 - _HASH_BITS)
 
 
 class _Rings:
@@ -44,6 +55,12 @@ class _Rings:
     def shingles(self) -> pa.Array:
         return pa.ListArray.from_arrays(self._bounds, self._hashes.view(np.int64))
 
+    def jaccard(self, others: "_Rings") -> np.ndarray:
+        """Compare each line with the one of the same number among ``others``."""
+        merged = np.sort(np.concatenate((self._placed, others._placed)))
+        both = np.diff(np.searchsorted(merged[1:][merged[1:] == merged[:-1]], self._origins))
+        return both / (np.diff(self._bounds) + np.diff(others._bounds) - both)
+
     def buckets(self, bands: int, rows: int) -> pa.Array:
         sizes = np.diff(self._bounds)
         is_short = sizes <= bands * rows
@@ -61,22 +78,29 @@ class _Rings:
 class NumPyLineRule(LineRule):
     """A `LineRule` with the same meaning and recall, at a fraction of the cost."""
 
-    def shingles(self, line: Column) -> Column:
-        width = self.shingle_chars
+    def similarity(self) -> Similarity:
+        width, bands, rows = self.shingle_chars, self.bands, self.rows
+
+        def rings(lines: pa.Array) -> Iterator[_Rings]:
+            return (_Rings(block, width) for block in text_blocks(lines, _ROW_BYTES))
 
         @F.arrow_udf("array<bigint>")
-        def shingles(lines: pa.Array) -> pa.Array:
-            blocks = text_blocks(lines, _ROW_BYTES)
-            return pa.concat_arrays([_Rings(block, width).shingles() for block in blocks])
+        def buckets(lines: pa.Array) -> pa.Array:
+            return pa.concat_arrays([block.buckets(bands, rows) for block in rings(lines)])
 
-        return shingles(line)
+        @F.arrow_udf("array<bigint>")
+        def shingles(lines: pa.Array) -> pa.Array:
+            return pa.concat_arrays([block.shingles() for block in rings(lines)])
 
-    def with_buckets(self, lines: DataFrame) -> DataFrame:
-        width, bands, rows = self.shingle_chars, self.bands, self.rows
+        @F.arrow_udf("double")
+        def jaccard(ones: pa.Array, others: pa.Array) -> pa.Array:
+            cuts = block_cuts(
+                pc.binary_join_element_wise(ones, others, ""), BLOCK_BYTES, _ROW_BYTES
+            )
+            blocks = [_Rings(ones[cut], width).jaccard(_Rings(others[cut], width)) for cut in cuts]
+            return pa.array(np.concatenate(blocks))
 
-        @F.arrow_udf("array<bigint>")
-        def buckets(lines: pa.Array) -> pa.Array:
-            blocks = text_blocks(lines, _ROW_BYTES)
-            return pa.concat_arrays([_Rings(block, width).buckets(bands, rows) for block in blocks])
+        def with_buckets(lines: DataFrame) -> DataFrame:
+            return lines.withColumn("buckets", buckets("text"))
 
-        return lines.withColumn("buckets", buckets("text"))
+        return Similarity(with_buckets, shingles, self.threshold, jaccard)

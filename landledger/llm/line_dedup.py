@@ -49,7 +49,11 @@ class LineRule:
     bands: int = 12
     rows: int = 4
 
-    def shingles(self, line: Column) -> Column:
+    def similarity(self) -> Similarity:
+        """Describe the rule to the search for components."""
+        return Similarity(self._with_buckets, self._shingles, self.threshold)
+
+    def _shingles(self, line: Column) -> Column:
         """Hash a line's distinct shingles. In UTF-32, finding a character takes constant time."""
         width = _CHAR_BYTES * self.shingle_chars
 
@@ -60,12 +64,12 @@ class LineRule:
 
         return F.array_distinct(let(F.encode(line, "UTF-32"), hashed))
 
-    def with_buckets(self, lines: DataFrame) -> DataFrame:
+    def _with_buckets(self, lines: DataFrame) -> DataFrame:
         """Add ``buckets``, a hash of each band of the signature of ``text``."""
         points = [
             F.lit(2**64 * band // self.bands - 2**63).cast("long") for band in range(self.bands)
         ]
-        ringed = lines.withColumn("hashes", F.sort_array(self.shingles(F.col("text")))).select(
+        ringed = lines.withColumn("hashes", F.sort_array(self._shingles(F.col("text")))).select(
             *lines.columns,
             F.size("hashes").alias("size"),
             F.concat("hashes", F.slice("hashes", 1, self.rows)).alias("ring"),
@@ -85,8 +89,7 @@ def _repeated_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     lines = keyed.select(
         "doc_id", *ROW_KEY, F.posexplode(F.split(text_of(), "\n")).alias("line", "text")
     )
-    similarity = Similarity(rule.with_buckets, rule.shingles, rule.threshold)
-    linked = near_duplicate_components(lines.where(F.col("text").rlike(WORD)), similarity)
+    linked = near_duplicate_components(lines.where(F.col("text").rlike(WORD)), rule.similarity())
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY, "line")
     placed = linked.select("component", place.alias("place"))
     firsts = store(placed.groupBy("component").agg(F.min("place").alias("first")), "first-lines")

@@ -36,11 +36,23 @@ class Similarity:
         with_buckets: Adds ``buckets``, an array of distinct bigints, to a table with a ``text``.
         features: Turns a text into a non-empty array of distinct bigints.
         threshold: The least Jaccard similarity of the features of two linked texts.
+        jaccard: Computes that similarity from two texts, if there is a faster way than Spark's.
     """
 
     with_buckets: Callable[[DataFrame], DataFrame]
     features: Callable[[Column], Column]
     threshold: float
+    jaccard: Callable[[Column, Column], Column] | None = None
+
+    def with_jaccard(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``jaccard`` similarity of the texts ``ones`` and ``others``."""
+        if self.jaccard:
+            return pairs.withColumn("jaccard", self.jaccard(F.col("ones"), F.col("others")))
+        return (
+            pairs.withColumns({side: self.features(F.col(side)) for side in ("ones", "others")})
+            .withColumn("either", F.size(F.array_union("ones", "others")))
+            .withColumn("jaccard", F.expr("(size(ones) + size(others) - either) / either"))
+        )
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -93,17 +105,14 @@ def _followers(members: DataFrame, threshold: float) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Reduce pairs of bucket members, ``one`` and ``other``, to the links between their nodes."""
     most_shared = "least(one.rest, other.rest)"
-    measured = (
+    hopeful = (
         pairs.where(_can_reach(most_shared, "one.size", "other.size", similarity.threshold))
         .selectExpr("one.node AS one", "other.node AS other")
         .distinct()
         .join(texts.selectExpr("node AS one", "text AS ones"), "one")
         .join(texts.selectExpr("node AS other", "text AS others"), "other")
-        .withColumns({side: similarity.features(F.col(side)) for side in ("ones", "others")})
-        .withColumn("either", F.size(F.array_union("ones", "others")))
-        .selectExpr("one", "other", "(size(ones) + size(others) - either) / either AS jaccard")
     )
-    measured = measured.select("one", "other", evaluated(F.col("jaccard")))
+    measured = similarity.with_jaccard(hopeful).select("one", "other", evaluated(F.col("jaccard")))
     return measured.where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
 
 

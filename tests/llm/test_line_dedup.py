@@ -64,7 +64,7 @@ def test_the_bands_find_nearly_all_pairs_just_above_the_threshold(spark, rule):
     pairs = [(line, line[: round(0.81 * (len(line) - 6)) + 6]) for line in originals]
     pairs = [pair for pair in pairs if jaccard(*pair) >= 0.8]
     lines = documents(spark, [line for pair in pairs for line in pair]).select("text")
-    buckets = {text: set(own) for text, own in rule.with_buckets(lines).collect()}
+    buckets = {text: set(own) for text, own in rule.similarity().with_buckets(lines).collect()}
     assert len(pairs) > 1500
     assert sum(bool(buckets[one] & buckets[other]) for one, other in pairs) >= 0.99 * len(pairs)
 
