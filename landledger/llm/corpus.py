@@ -57,9 +57,9 @@ def fingerprint(names: Sequence[str], *values: Column) -> list[Column]:
     return [F.xxhash64(F.lit(part), *values).alias(name) for part, name in enumerate(names)]
 
 
-def row_key() -> list[Column]:
-    """Identify a document by id and text together, since ids alone may be null or repeat."""
-    return fingerprint(ROW_KEY, F.col("doc_id"), F.col("text"))
+def row_key(*more: Column) -> list[Column]:
+    """Identify a document by its id, its text and any more values, as ids may be null or repeat."""
+    return fingerprint(ROW_KEY, F.col("doc_id"), F.col("text"), *more)
 
 
 def group_key(*columns: str) -> Column:
@@ -82,9 +82,9 @@ def pack(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
-def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, facts: DataFrame, *more: Column) -> DataFrame:
     """`pack` the documents and left-join ``facts``, which has at most one row per `ROW_KEY`."""
-    return pack(docs, *row_key()).join(facts, list(ROW_KEY), "left")
+    return pack(docs, *row_key(*more)).join(facts, list(ROW_KEY), "left")
 
 
 def unpack(rows: DataFrame, **columns: Column) -> DataFrame:

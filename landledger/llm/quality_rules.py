@@ -103,7 +103,7 @@ def _judged(
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     measured = docs.select(
         "doc_id",
-        *row_key(),
+        *row_key(group_key(*_LEVELS[0])),
         F.array(*strata).alias("strata"),
         F.inline(F.array(text_statistics(text_of()))),
     )
@@ -158,6 +158,6 @@ def judge_quality(docs: DataFrame, **options) -> DataFrame:
 
 def drop_poor_documents(docs: DataFrame, **options) -> DataFrame:
     """Keep, unchanged, the rows that `judge_quality` keeps."""
-    rejected = _judged(docs, **options).select(*ROW_KEY, "kept")
-    rejected = store(rejected, "verdicts").where("NOT kept").distinct()
-    return unpack(attach(docs, rejected).where(F.col("kept").isNull()))
+    verdicts = store(_judged(docs, **options).select(*ROW_KEY, "kept"), "verdicts")
+    rejected = verdicts.where("NOT kept").distinct()
+    return unpack(attach(docs, rejected, group_key(*_LEVELS[0])).where(F.col("kept").isNull()))

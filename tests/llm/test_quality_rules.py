@@ -77,6 +77,13 @@ def test_each_stratum_has_its_own_norm_and_a_small_one_borrows_its_languages(spa
     assert not any(map(runs_python, [*stored_steps, verdicts]))
 
 
+def test_one_document_in_two_sources_is_judged_in_each(spark):
+    rows = [(at, prose(at, 150), "en", "web") for at in range(40)]
+    rows += [(at, prose(at, 150).upper(), "en", "loud") for at in range(40)]
+    kept = drop_poor_documents(documents(spark, [*rows, (*rows[0][:3], "loud")]))
+    assert_same_rows(kept.select("doc_id", "text", "lang", "source").collect(), rows)
+
+
 def test_a_stratum_of_identical_rows_is_kept(spark):
     assert drop_poor_documents(documents(spark, [(1, prose(1, 50))] * 40)).count() == 40
 
