@@ -22,10 +22,11 @@ def find(rows: DataFrame, forest: DataFrame | None, node: str, root: str) -> Dat
 
 def _compressed(forest: DataFrame) -> DataFrame:
     while True:
-        forest = store(find(forest, forest, "parent", "parent"), "forest")
+        forest = store(forest, "forest")
         children = forest.select(F.col("child").alias("parent"))
         if forest.join(children, "parent", "left_semi").isEmpty():
             return forest
+        forest = find(find(forest, forest, "parent", "parent"), forest, "parent", "parent")
 
 
 def union(links: DataFrame, forest: DataFrame | None = None) -> DataFrame | None:
