@@ -89,7 +89,9 @@ def _repeated_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     lines = keyed.select(
         "doc_id", *ROW_KEY, F.posexplode(F.split(text_of(), "\n")).alias("line", "text")
     )
-    linked = near_duplicate_components(lines.where(F.col("text").rlike(WORD)), rule.similarity())
+    # Most lines begin with a word, and need not be decoded for a search.
+    has_word = (F.ascii("text") > ord(" ")) | F.col("text").rlike(WORD)
+    linked = near_duplicate_components(lines.where(has_word), rule.similarity())
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEY, "line")
     placed = linked.select("component", place.alias("place"))
     firsts = store(placed.groupBy("component").agg(F.min("place").alias("first")), "first-lines")
@@ -108,7 +110,7 @@ def _with_remainder(docs: DataFrame, rule: LineRule) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     cut = F.when(F.col("removed").isNotNull(), let(F.split(text_of("row.text"), "\n"), remainder))
-    attached = attach(docs, store(removed, "removed-lines"))
+    attached = attach(docs, store(removed, "removed-lines").hint("shuffle_hash"))
     return attached.select("row", "removed", evaluated(cut.alias("remainder")))
 
 

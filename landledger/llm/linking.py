@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from landledger.llm.corpus import TEXT_KEY, evaluated, fingerprint, store
 from landledger.llm.union_find import find, union
+from landledger.session import session_settings
 
 CROWDED_BUCKET = 16
 
 # Keeps rounding from tightening a bound that is met exactly.
 _SLACK = 1e-9
+# A join hashes a side whose partitions all turn out this small, and sorts both sides otherwise.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
 
 
 @dataclass(frozen=True)
@@ -131,16 +134,7 @@ def _unsettled_pairs(followers: DataFrame, forest: DataFrame | None) -> DataFram
     return outsiders.join(others, "bucket").where("other_root = largest OR other_root < root")
 
 
-def near_duplicate_components(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """List the items that equal or resemble another, with a ``component`` in place of ``text``.
-
-    An item that was a candidate in vain is listed too, in a component of its own. The numbers of
-    the components mean nothing beyond telling them apart.
-
-    Args:
-        items: A non-null ``text``, and the columns that identify an item. It is read twice.
-        similarity: What links two different texts.
-    """
+def _components(items: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = items.select("*", *fingerprint(TEXT_KEY, F.col("text")))
     nodes = similarity.with_buckets(keyed.select(*TEXT_KEY, "text"))
     nodes = nodes.groupBy(*TEXT_KEY, "buckets").count()
@@ -163,3 +157,17 @@ def near_duplicate_components(items: DataFrame, similarity: Similarity) -> DataF
     forest = union(_verified(followers, texts, similarity))
     forest = union(_verified(_unsettled_pairs(followers, forest), texts, similarity), forest)
     return find(found.drop("text", "crowded"), forest, "node", "component").drop("node")
+
+
+def near_duplicate_components(items: DataFrame, similarity: Similarity) -> DataFrame:
+    """List the items that equal or resemble another, with a ``component`` in place of ``text``.
+
+    An item that was a candidate in vain is listed too, in a component of its own. The numbers of
+    the components mean nothing beyond telling them apart.
+
+    Args:
+        items: A non-null ``text``, and the columns that identify an item. It is read twice.
+        similarity: What links two different texts.
+    """
+    with session_settings(items.sparkSession, _HASH_JOINS):
+        return _components(items, similarity)

@@ -80,6 +80,13 @@ def test_odd_rows_have_a_defined_result(spark, rule):
     assert remove_repeated_lines(documents(spark, []), rule).collect() == []
 
 
+def test_a_line_has_words_whatever_it_begins_with(spark):
+    blank = ["", " \t", "\r"]
+    text = "\n".join([*blank, "  indented", "\x01", "\u00a0", "😀"])
+    result = remove_repeated_lines(documents(spark, [text, text]))
+    assert rows_of(result, "doc_id", "text") == [(0, text), (1, "\n".join(blank))]
+
+
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_docs):
     rows = queries.repeated_lines(spark, sample_dir).collect()
     left = [line for row in rows for line in row.text.split("\n") if words_of(line)]
