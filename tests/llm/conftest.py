@@ -1,9 +1,12 @@
 """The corpus tables that the tests share."""
 
+from uuid import uuid4
+
 import pyarrow.parquet as pq
 import pytest
 
 from landledger.llm import corpus
+from landledger.sources import storage
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +31,14 @@ def stored_steps(monkeypatch):
 
     monkeypatch.setattr(corpus, "materialize", recording)
     return steps
+
+
+@pytest.fixture
+def scratch(spark, tmp_path, monkeypatch):
+    """An empty folder that takes all that the operators write to scratch space."""
+    folder = tmp_path / "scratch"
+    folder.mkdir()
+    monkeypatch.setattr(
+        storage, "scratch_folder", lambda _, purpose: f"{folder}/{purpose}-{uuid4().hex}"
+    )
+    return folder
