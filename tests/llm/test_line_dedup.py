@@ -93,3 +93,11 @@ def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_docs):
     given = [line for doc in sample_docs for line in doc["text"].split("\n") if words_of(line)]
     assert len(left) == len(set(left)) == len(given) - sum(row.n_removed_lines for row in rows)
     assert 0.9 * len(set(given)) < len(left) < len(set(given))
+
+
+def test_the_query_needs_no_python_on_the_executors(spark, stored_steps, tmp_path):
+    texts = [prose(1, 200), reworded(prose(1, 200), 7)]
+    documents(spark, texts).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_lines(spark, str(tmp_path))
+    assert rows_of(result) == [(0, 0, texts[0]), (1, 1, "")]
+    assert not any(map(runs_python, [*stored_steps, result]))
