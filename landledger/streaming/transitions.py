@@ -1,14 +1,17 @@
 """Streams over arriving transition exports: staging them, and keeping the pasture share current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landledger.analysis.origins import pasture_sums, with_pasture_percent
 from landledger.functions.classes import is_new_urban
+from landledger.functions.text import export_period
 from landledger.ingest.transitions import QUARANTINED_FILES, Intake, judge_files, listed_lines
 from landledger.model import LandModel, with_known_labels
+from landledger.operators.reshape import first_per_key
 from landledger.schemas import AREA, PERCENT, STAGING_TRANSITION, Table
 from landledger.session import side_by_side
-from landledger.sources.file_tree import FileTree, with_positions
+from landledger.sources.file_tree import FileTree, archived_lines, with_positions
 from landledger.sources.storage import cached, materialize
 from landledger.sources.warehouse import Transaction
 from landledger.streaming.job import StreamJob, first_deliveries
@@ -27,16 +30,38 @@ PASTURE_SHARES = Table(
     streamed=True,
 )
 
+RECEIVED_FILES = Table("received_export_files", {"path": "string"}, streamed=True)
 
-def stage_files(tree: FileTree, city_folders: DataFrame, municipalities: DataFrame) -> StreamJob:
+
+def _first_received(archive: DataFrame, draft: Transaction) -> DataFrame:
+    """Pick a batch's new exports, and note their paths. As in a folder tree, a path counts once."""
+    draft.declare(RECEIVED_FILES)
+    exports = archive.where(export_period(F.col("path")).isNotNull())
+    new = exports.join(draft.read(RECEIVED_FILES).hint("shuffle_hash"), "path", "left_anti")
+    draft.append(RECEIVED_FILES, new.select("path").distinct())
+    return first_per_key(new, ["path"], ["modified_at"])
+
+
+def stage_files(
+    source: FileTree | DataFrame, city_folders: DataFrame, municipalities: DataFrame
+) -> StreamJob:
     """Append each new file of a folder tree to the staging table, or quarantine it.
 
     A file always falls within one batch, so it is judged by the same rules as in a full load.
+
+    Args:
+        source: The tree itself, or a stream of its files' ``path``, ``content`` and
+            ``modified_at``. Spark gathers a list of the whole tree at every start, so a tree of
+            very many files is best delivered as such rows.
+        city_folders: The list of folders.
+        municipalities: The places that the folders name.
     """
+    is_tree = isinstance(source, FileTree)
 
-    def store(lines: DataFrame, draft: Transaction) -> None:
+    def store(batch: DataFrame, draft: Transaction) -> None:
+        lines = with_positions(batch) if is_tree else archived_lines(_first_received(batch, draft))
         with (
-            cached(listed_lines(with_positions(lines), city_folders)) as parsed,
+            cached(listed_lines(lines, city_folders)) as parsed,
             cached(judge_files(parsed, city_folders, municipalities)) as files,
         ):
             intake = Intake(parsed, files, city_folders)
@@ -46,7 +71,8 @@ def stage_files(tree: FileTree, city_folders: DataFrame, municipalities: DataFra
                 lambda: draft.upsert(QUARANTINED_FILES, intake.refused_files),
             )
 
-    return StreamJob("stage_files", tree.line_stream(), store, STAGING_TRANSITION)
+    stream = source.line_stream() if is_tree else source
+    return StreamJob("stage_files", stream, store, STAGING_TRANSITION)
 
 
 def pasture_shares(lines: DataFrame, model: LandModel) -> StreamJob:

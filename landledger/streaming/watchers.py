@@ -13,10 +13,18 @@ from landledger.streaming.job import StreamJob
 Watcher = Callable[[str, SourceModel], StreamJob]
 
 
-def export_files(inbox: str, model: SourceModel, escaped: bool = False) -> StreamJob:
-    """Stage the CSV exports that collectors drop into a folder tree."""
-    tree = FileTree(model.spark, inbox, escaped)
-    return transitions.stage_files(tree, model.sources["city_folders"], model.municipalities)
+def export_files(
+    inbox: str, model: SourceModel, escaped: bool = False, archived: bool = False
+) -> StreamJob:
+    """Stage the CSV exports that collectors drop into a folder tree.
+
+    If they come ``archived``, the inbox gets Parquet files with a row per export instead.
+    """
+    if archived:
+        source = _arriving("transition_files", inbox, model)
+    else:
+        source = FileTree(model.spark, inbox, escaped)
+    return transitions.stage_files(source, model.sources["city_folders"], model.municipalities)
 
 
 def pasture_shares(inbox: str, model: SourceModel) -> StreamJob:
