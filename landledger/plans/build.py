@@ -112,7 +112,8 @@ def build(
         pending = {table.name: stage for table, stage in stages.items() if not complete.has(table)}
         if pending:
             log.info("building %s", " and ".join(pending))
-            side_by_side(warehouse.spark, *pending.values())
+            with complete.sized_tasks():
+                side_by_side(warehouse.spark, *pending.values())
             built.extend(pending)
     with warehouse.transaction() as draft:
         draft.adopt(branch.snapshot())

@@ -20,7 +20,7 @@ import hashlib
 import json
 from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from threading import Lock
 from typing import Any
@@ -35,7 +35,7 @@ from landledger.operators.joins import estimated_bytes, lookup
 from landledger.operators.reshape import union_all
 from landledger.schemas import Table
 from landledger.session import side_by_side
-from landledger.sources.storage import Folder, scratch_folder
+from landledger.sources.storage import TASK_BYTES, Folder, scratch_folder, small_tasks
 
 PART_BYTES = 1024**3
 MAX_PARTS = 4096
@@ -43,6 +43,9 @@ MAX_PARTS = 4096
 # Appended folders are folded into the parts once there are this many.
 MAX_APPENDS = 8
 
+# A scan can split a file only between its row groups.
+_FILE_OPTIONS = {"parquet.block.size": TASK_BYTES}
+
 _publishing = Lock()
 
 Entry = dict[str, Any]
@@ -85,6 +88,12 @@ class Snapshot:
         """Give a digest that changes whenever one of some tables is written."""
         return hashlib.sha256(json.dumps(list(map(self._entry, tables))).encode()).hexdigest()
 
+    def sized_tasks(self) -> AbstractContextManager[None]:
+        """Run a block in `small_tasks`, as many as the stored tables call for."""
+        entries = filter(None, self._tables.values())
+        sizes = (estimated_bytes(self._scan(entry, _folders(entry))) for entry in entries)
+        return small_tasks(self.spark, sum(sizes))
+
     def _entry(self, table: Table) -> Entry | None:
         return self._tables.get(table.name)
 
@@ -187,7 +196,7 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
-        table.conform(rows).write.parquet(f"{self._root}/{folder}")
+        table.conform(rows).write.options(**_FILE_OPTIONS).parquet(f"{self._root}/{folder}")
         return folder
 
     def _point(self, table: Table, schema: str, parts: list[str | None]) -> None:
@@ -217,7 +226,7 @@ class Transaction(Snapshot):
         folder = f"{table.name}/{uuid4().hex}"
         dealt = rows.select("*", part).hint("rebalance", "part")
         ordered = dealt.sortWithinPartitions("part", column)
-        ordered.write.parquet(f"{self._root}/{folder}", partitionBy="part")
+        ordered.write.options(**_FILE_OPTIONS).parquet(f"{self._root}/{folder}", partitionBy="part")
 
         written = set(Folder(self.spark, f"{self._root}/{folder}").names())
         fresh = {n: f"{folder}/part={n}" if f"part={n}" in written else None for n in touched}
