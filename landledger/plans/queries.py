@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landledger.ingest.population import screen_population
 from landledger.ingest.transitions import screen_exports
 from landledger.model import named_coverage_facts, named_transition_facts
+from landledger.operators.joins import estimated_bytes
 from landledger.operators.reshape import as_report
 from landledger.plans import build, database_copy, dimensions, facts, pages, refresh, updates, views
 from landledger.schemas import (
@@ -22,7 +23,7 @@ from landledger.schemas import (
 from landledger.session import side_by_side
 from landledger.sources.database import open_database
 from landledger.sources.file_tree import archived_lines
-from landledger.sources.storage import materialize
+from landledger.sources.storage import materialize, small_tasks
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Warehouse
 
@@ -145,7 +146,8 @@ def refresh_published_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     views.publish_views(warehouse.snapshot())
     before = views.answers(spark)
     refresh.refresh(warehouse, sources["class_translations"], sources["coverage_updates"], exports)
-    return as_report(refresh.changed_answers(before, views.answers(spark)))
+    with warehouse.snapshot().sized_tasks():
+        return as_report(refresh.changed_answers(before, views.answers(spark)))
 
 
 def serve_dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +168,8 @@ def _stored(sources: SourceTables, wanted: Sequence[Table]) -> Warehouse:
     warehouse = Warehouse.scratch(sources.spark, "warehouse")
     places, sheet = sources["municipalities"], sources["coverage_sheet"]
     transitions = sources["transition_rows"].select(*STAGING_TRANSITION.columns)
-    with warehouse.transaction() as draft:
+    size = estimated_bytes(sheet) + estimated_bytes(transitions)
+    with warehouse.transaction() as draft, small_tasks(sources.spark, size):
         first_loads = {
             DIM_MUNICIPALITY: lambda: dimensions.add_municipalities(places, draft),
             DIM_CLASS: lambda: dimensions.add_classes(sheet, sources["class_translations"], draft),

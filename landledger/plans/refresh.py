@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.ingest.transitions import Intake, stage_slices
@@ -10,8 +10,9 @@ from landledger.operators.reshape import union_all
 from landledger.plans.dimensions import add_classes
 from landledger.plans.facts import load_transition_facts
 from landledger.plans.updates import upsert_coverage
-from landledger.plans.views import VIEWS, publish_views
+from landledger.plans.views import VIEWS, View, publish_views
 from landledger.schemas import DIM_CLASS, STAGING_TRANSITION
+from landledger.sources.storage import materialize, small_tasks
 from landledger.sources.warehouse import Snapshot, Warehouse
 from landledger.study import DEFAULT_STUDY, Study
 
@@ -32,7 +33,7 @@ def refresh(
     Deliveries may come in either order, and more than once. Usually only the transition facts of
     the new exports are loaded; a class with a new label gives the older rows another chance too.
     """
-    with warehouse.transaction() as draft:
+    with warehouse.transaction() as draft, draft.sized_tasks():
         labels = _label_count(draft)
         if updates is not None:
             add_classes(updates, translations, draft)
@@ -46,24 +47,51 @@ def refresh(
     publish_views(draft, study)
 
 
+def _per_city(rows: DataFrame, view: View, side: str) -> DataFrame:
+    """Pack each city's answer, which its years, periods and classes bound, into one row."""
+    values = (column for column in rows.columns if column not in view.key)
+    row = F.struct(F.struct(*view.key[1:]).alias("key"), *values)
+    return rows.groupBy(view.owner).agg(
+        F.collect_list(row).alias(side), F.sum(view.hectares).alias(f"{side}_hectares")
+    )
+
+
+def _repeats(ordered: Column) -> Column:
+    """Count the items of an array that equal the next one."""
+    neighbours = F.arrays_zip(
+        ordered.alias("item"), F.slice(ordered, 2, F.size(ordered)).alias("following")
+    )
+    return F.size(F.filter(neighbours, lambda pair: pair["item"] == pair["following"]))
+
+
 def changed_answers(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, per view and city, the rows that were added, removed, changed and kept."""
+    """Count, per view and city, the rows that were added, removed, changed and kept.
 
-    def paired(name: str) -> DataFrame:
+    A view has each key once and delivers a city's rows together, so they are paired where they lie.
+    """
+
+    def compared(name: str) -> DataFrame:
         view = VIEWS[name]
-        old, new = (
-            views[name].select(*view.key, F.struct("*").alias(side))
-            for side, views in (("old", before), ("new", after))
+        both = _per_city(before[name], view, "old").join(
+            _per_city(after[name], view, "new"), view.owner, "full"
+        )
+        old, new = (F.coalesce(side, F.array()) for side in ("old", "new"))
+        counted = both.withColumn("rows", F.sort_array(F.concat(old, new))).withColumns(
+            {
+                "paired": _repeats(F.col("rows.key")).cast("bigint"),
+                "kept_rows": _repeats(F.col("rows")).cast("bigint"),
+            }
         )
-        return old.join(new, list(view.key), "full").selectExpr(
-            f"'{name}' AS view_name",
-            f"{view.owner} AS geocode",
-            f"new.{view.hectares} AS hectares",
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' "
-            "WHEN old <=> new THEN 'kept' ELSE 'changed' END AS fate",
+        return counted.select(
+            F.lit(name).alias("view_name"),
+            F.col(view.owner).alias("geocode"),
+            (F.size(new) - F.col("paired")).alias("added_rows"),
+            (F.size(old) - F.col("paired")).alias("removed_rows"),
+            (F.col("paired") - F.col("kept_rows")).alias("changed_rows"),
+            "kept_rows",
+            F.col("new_hectares").alias("hectares"),
         )
 
-    fates = ("added", "removed", "changed", "kept")
-    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in fates)
-    per_city = union_all(map(paired, VIEWS)).groupBy("view_name", "geocode")
-    return per_city.agg(*counts, F.sum("hectares").alias("hectares"))
+    changes = union_all(map(compared, VIEWS))
+    with small_tasks(changes.sparkSession):
+        return materialize(changes, "changed-answers")

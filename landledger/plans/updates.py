@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landledger.functions.classes import leaf_class
 from landledger.functions.numbers import or_zero
 from landledger.model import named_coverage_facts
-from landledger.operators.joins import lookup
+from landledger.operators.joins import lookup, sieve
 from landledger.plans.dimensions import add_classes
 from landledger.plans.facts import COVERAGE_VERSIONS, FIGURE_KEY, with_class_ids
 from landledger.schemas import AREA, CLASS_LEVELS, DIM_MUNICIPALITY, FACT_COVERAGE, Table
@@ -48,7 +48,8 @@ def _with_previous_area(figures: DataFrame, tables: Snapshot) -> DataFrame:
     An outer join alone would shuffle all facts even for a few figures, so they are narrowed first.
     """
     key = list(FIGURE_KEY)
-    stored = named_coverage_facts(tables).join(figures, key, "left_semi")
+    near, _ = sieve(named_coverage_facts(tables), figures, key)
+    stored = near.join(figures, key, "left_semi")
     return figures.join(stored.withColumnRenamed("area_ha", "previous_ha"), key, "left")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from landledger.errors import ConflictError, MissingTableError
 from landledger.operators.constraints import require_constraints
-from landledger.operators.joins import estimated_bytes, lookup
+from landledger.operators.joins import estimated_bytes, lookup, sieve
 from landledger.operators.reshape import union_all
 from landledger.schemas import Table
 from landledger.session import side_by_side
@@ -43,6 +43,9 @@ MAX_PARTS = 4096
 # Appended folders are folded into the parts once there are this many.
 MAX_APPENDS = 8
 
+# A large upsert writes rows from where they lie, unless a task would then write more files.
+_MAX_PIECES = 8
+
 # A scan can split a file only between its row groups.
 _FILE_OPTIONS = {"parquet.block.size": TASK_BYTES}
 
@@ -221,11 +224,17 @@ class Transaction(Snapshot):
 
         old = (folder for number, folder in enumerate(parts) if number in touched)
         rows = self._scan(entry, [*old, *entry["appended"]])
+        untouched = []
         if gone is not None:
+            if estimated_bytes(rows) > TASK_BYTES and count <= _MAX_PIECES * len(parts):
+                rows, *untouched = sieve(rows, gone, gone.columns)
             rows = lookup(rows, gone, gone.columns, "left_anti").unionByName(table.conform(added))
         folder = f"{table.name}/{uuid4().hex}"
-        dealt = rows.select("*", part).hint("rebalance", "part")
-        ordered = dealt.sortWithinPartitions("part", column)
+        dealt = rows.select("*", part)
+        if not untouched or count > _MAX_PIECES:
+            dealt = dealt.hint("rebalance", "part")
+        placed = union_all([dealt, *(kept.select("*", part) for kept in untouched)])
+        ordered = placed.sortWithinPartitions("part", column)
         ordered.write.options(**_FILE_OPTIONS).parquet(f"{self._root}/{folder}", partitionBy="part")
 
         written = set(Folder(self.spark, f"{self._root}/{folder}").names())
