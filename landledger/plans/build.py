@@ -7,7 +7,8 @@ all are, the warehouse takes the branch over in one release.
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,7 @@ from landledger.schemas import (
 )
 from landledger.session import side_by_side
 from landledger.sources.file_tree import archived_lines, many_small_files
+from landledger.sources.storage import materialize, splittable
 from landledger.sources.tables import SourceTables
 from landledger.sources.warehouse import Snapshot, Warehouse
 from landledger.study import DEFAULT_STUDY, Study
@@ -106,15 +108,7 @@ def build(
     branch = _open_branch(
         warehouse, {"parameters": repr(study), "inputs": inputs.digests()}, resume
     )
-    built = []
-    for stages in _Stages(inputs, branch, study).in_order():
-        complete = branch.snapshot()
-        pending = {table.name: stage for table, stage in stages.items() if not complete.has(table)}
-        if pending:
-            log.info("building %s", " and ".join(pending))
-            with complete.sized_tasks():
-                side_by_side(warehouse.spark, *pending.values())
-            built.extend(pending)
+    built = _run_pending_stages(inputs, branch, study)
     with warehouse.transaction() as draft:
         draft.adopt(branch.snapshot())
         draft.replace_all(inputs.set_aside)
@@ -135,6 +129,23 @@ def _open_branch(warehouse: Warehouse, given: dict[str, object], resume: bool) -
     return warehouse.branch(draft.marks[_OPEN_BUILD]["branch"])
 
 
+def _run_pending_stages(inputs: BuildInputs, branch: Warehouse, study: Study) -> list[str]:
+    built, sheets = [], []
+    with ExitStack() as copies:
+        if not all(map(branch.snapshot().has, (STAGING_COVERAGE, FACT_COVERAGE))):
+            sheet = copies.enter_context(splittable(inputs.coverage_sheet, "coverage-sheet-copy"))
+            inputs, sheets = replace(inputs, coverage_sheet=sheet), [sheet]
+        for stages in _Stages(inputs, branch, study).in_order():
+            complete = branch.snapshot()
+            pending = {table.name: run for table, run in stages.items() if not complete.has(table)}
+            if pending:
+                log.info("building %s", " and ".join(pending))
+                with complete.sized_tasks(*sheets):
+                    side_by_side(branch.spark, *pending.values())
+                built.extend(pending)
+    return built
+
+
 @dataclass(frozen=True)
 class _Stages:
     inputs: BuildInputs
@@ -202,8 +213,10 @@ def table_totals(tables: Snapshot) -> DataFrame:
 def facts_per_municipality(tables: Snapshot) -> DataFrame:
     """Give every municipality's number and total area of facts of either kind."""
     report = tables.read(DIM_MUNICIPALITY).select("geocode", "municipality")
-    for kind, fact in {"coverage": FACT_COVERAGE, "transition": FACT_TRANSITION}.items():
-        count, area = F.count("*").alias(f"{kind}_facts"), F.sum("area_ha").alias(f"{kind}_ha")
-        totals = tables.read(fact).groupBy("geocode").agg(count, area)
-        report = report.join(totals, "geocode", "left").fillna({f"{kind}_facts": 0})
-    return report
+    with tables.sized_tasks():
+        for kind, fact in {"coverage": FACT_COVERAGE, "transition": FACT_TRANSITION}.items():
+            count, area = F.count("*").alias(f"{kind}_facts"), F.sum("area_ha").alias(f"{kind}_ha")
+            # Stored apart, so that no task holds both sums on top of the sorts of the joins.
+            totals = materialize(tables.read(fact).groupBy("geocode").agg(count, area), "totals")
+            report = report.join(totals, "geocode", "left").fillna({f"{kind}_facts": 0})
+        return materialize(report, "facts-per-municipality")

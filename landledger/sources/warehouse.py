@@ -91,11 +91,11 @@ class Snapshot:
         """Give a digest that changes whenever one of some tables is written."""
         return hashlib.sha256(json.dumps(list(map(self._entry, tables))).encode()).hexdigest()
 
-    def sized_tasks(self) -> AbstractContextManager[None]:
-        """Run a block in `small_tasks`, as many as the stored tables call for."""
+    def sized_tasks(self, *inputs: DataFrame) -> AbstractContextManager[None]:
+        """Run a block in `small_tasks`, as many as the stored tables and ``inputs`` call for."""
         entries = filter(None, self._tables.values())
-        sizes = (estimated_bytes(self._scan(entry, _folders(entry))) for entry in entries)
-        return small_tasks(self.spark, sum(sizes))
+        stored = (self._scan(entry, _folders(entry)) for entry in entries)
+        return small_tasks(self.spark, sum(map(estimated_bytes, (*stored, *inputs))))
 
     def _entry(self, table: Table) -> Entry | None:
         return self._tables.get(table.name)
