@@ -1,13 +1,16 @@
 """Removed lines against a comparison of all pairs."""
 
 import random
+from bisect import bisect_left
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from landledger.llm import queries
+from landledger.llm import line_dedup, linking, queries
 from landledger.llm.line_arrays import NumPyLineRule
 from landledger.llm.line_dedup import LineRule, drop_repeated_lines, remove_repeated_lines
+from landledger.sources.tables import literal_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import (
     components,
@@ -101,3 +104,28 @@ def test_the_query_needs_no_python_on_the_executors(spark, stored_steps, tmp_pat
     result = queries.repeated_lines(spark, str(tmp_path))
     assert rows_of(result) == [(0, 0, texts[0]), (1, 1, "")]
     assert not any(map(runs_python, [*stored_steps, result]))
+
+
+def test_bisection_finds_every_place_in_arrays_of_any_size(spark):
+    rows = [(list(range(0, 2 * size, 2)), list(range(-1, 2 * size + 1))) for size in range(1, 70)]
+    arrays = literal_rows(spark, rows, "ordered array<bigint>, wanted array<bigint>")
+    found = arrays.select("*", line_dedup._places(F.col("wanted"), F.col("ordered"))).collect()
+    assert len(found) == len(rows)
+    for ordered, wanted, places in found:
+        assert places == [bisect_left(ordered, value) + 1 for value in wanted]
+
+
+def test_lines_are_compared_only_if_their_sizes_allow_a_link(spark, monkeypatch):
+    # Made up for the test: no character comes twice, so each adds exactly one shingle.
+    line = "".join(map(chr, range(0x4E00, 0x4E00 + 46)))
+    texts = [line[: size + 6] for size in (40, 32, 25, 10)]
+    compared, links = [], linking._links
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(linking, "_links", counting)
+    result = remove_repeated_lines(documents(spark, texts), LineRule(bands=48, rows=1))
+    assert rows_of(result, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, []), (3, [])]
+    assert sum(compared) == 1
