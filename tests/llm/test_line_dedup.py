@@ -129,3 +129,27 @@ def test_lines_are_compared_only_if_their_sizes_allow_a_link(spark, monkeypatch)
     result = remove_repeated_lines(documents(spark, texts), LineRule(bands=48, rows=1))
     assert rows_of(result, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, []), (3, [])]
     assert sum(compared) == 1
+
+
+def test_lines_of_usual_length_get_the_same_bands_without_bisection(spark, monkeypatch):
+    texts = [prose(seed, seed) for seed in range(1, 150)] + ["ok", "-" * 300, prose(1, 12) * 9]
+    lines = documents(spark, texts).select("text")
+    with monkeypatch.context() as patch:
+        patch.setattr(line_dedup, "_places", lambda *_: F.array(F.raise_error("slow").cast("int")))
+        scanned = dict(LineRule().similarity().with_buckets(lines).collect())
+    monkeypatch.setattr(line_dedup, "_SCANNED_HASHES", 0)
+    assert scanned == dict(LineRule().similarity().with_buckets(lines).collect())
+    assert scanned.keys() == set(texts)
+
+
+def test_lines_with_repeated_shingles_are_compared_by_one_set(spark, stored_steps):
+    # Made up for the test: cycles of 40 and of 39 shingles, and each with a tail of ten more.
+    chars = "".join(map(chr, range(0x4E00, 0x4E00 + 99)))
+    near, far = chars[:40] * 5, chars[50:89] * 5
+    texts = [near, near + chars[40:50], far, far + chars[89:]]
+    assert jaccard(*texts[2:]) < jaccard(*texts[:2]) == 0.8
+    result = remove_repeated_lines(documents(spark, texts))
+    assert rows_of(result, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, []), (3, [])]
+    plans = [step._jdf.queryExecution().optimizedPlan().toString() for step in stored_steps]
+    comparisons = [plan for plan in plans if "array_union" in plan]
+    assert comparisons and not any("array_distinct" in plan for plan in comparisons)
