@@ -44,3 +44,50 @@ def test_no_link_is_lost_when_all_texts_share_one_bucket(spark, monkeypatch, cro
     assert {frozenset(ids) for _, ids in found.collect() if len(ids) > 1} == {
         ids for ids in expected if len(ids) > 1
     }
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """Every pair of nodes whose texts are compared, as often as that happens."""
+    pairs, links = [], linking._links
+
+    def recording(part, *rest):
+        pairs.extend(frozenset(row) for row in part.select("one", "other").collect())
+        return links(part, *rest)
+
+    monkeypatch.setattr(linking, "_links", recording)
+    return pairs
+
+
+def linked_ids(spark, texts):
+    """List the classes of two or more among texts of the form ``<buckets>|<features>``."""
+
+    def numbers(text, part):
+        return F.split(F.split(text, r"\|")[part], " ").cast("array<bigint>")
+
+    def with_buckets(rows):
+        return rows.withColumn("buckets", numbers("text", 0))
+
+    def with_sized_buckets(rows):
+        return with_buckets(rows).withColumn("size", F.size(numbers("text", 1)))
+
+    similarity = Similarity(
+        with_buckets, lambda text: numbers(text, 1), 0.8, with_sized_buckets=with_sized_buckets
+    )
+    linked = near_duplicate_components(documents(spark, texts).select("doc_id", "text"), similarity)
+    found = linked.groupBy("component").agg(F.collect_set("doc_id")).collect()
+    return sorted(sorted(ids) for _, ids in found if len(ids) > 1)
+
+
+def test_two_texts_are_compared_once_however_many_buckets_they_share(spark, compared):
+    # Each two texts have a bucket of their own, and all three share one.
+    texts = ["-1 -2 -4|1 2 3", "-1 -3 -4|4 5 6", "-2 -3 -4|7 8 9"]
+    assert linked_ids(spark, texts) == []
+    assert len(compared) == len(set(compared)) == 3
+
+
+def test_crowded_texts_meet_each_other_by_their_features_alone(spark, monkeypatch, compared):
+    monkeypatch.setattr(linking, "CROWDED_BUCKET", 3)
+    crowded = ["-1 -2|1 2 3 4 5", "-1 -2|6 7 8 9 10", "-1 -3|1 2 3 4", "-1 -3 -4|11 12 13 14 15"]
+    assert linked_ids(spark, [*crowded, "-4|11 12 13 14"]) == [[0, 2], [3, 4]]
+    assert len(compared) == 2
